@@ -3,7 +3,7 @@
 Entities are hashed into folds, and a row is predicted from the other folds. Features may be
 null: each pattern of known features gets a model of its own, so nothing has to be filled in.
 One aggregation by fold and pattern holds the moments for all these models, and their weights,
-a table whose size does not depend on the data, are broadcast back to the rows.
+a table whose size does not depend on the number of rows, are broadcast back to the rows.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections import Counter, defaultdict
 from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,10 +26,23 @@ N_FOLDS = 5
 MOST_FEATURES = 10
 _ROWS_PER_WEIGHT = 5
 
+_MODELS_SCHEMA = pa.schema(
+    {"_fold": pa.int32(), "_pattern": pa.int32(), "_lines": pa.list_(pa.list_(pa.float64()))}
+)
+
+# A solver turns the moments of each label's training rows into an intercept and weights for it.
 _Line = tuple[float, np.ndarray]
 _Solver = Callable[[Mapping[str, Moments]], Mapping[str, _Line]]
 
 
+class _Cell(NamedTuple):
+    """Rows alike in fold, known features (a bit for each) and label (empty if they have none)."""
+
+    fold: int
+    pattern: int
+    label: str
+
+
 def with_estimate(
     df: DataFrame, target: str, features: Sequence[str], name: str, entity: str = COUNTRY
 ) -> DataFrame:
@@ -47,7 +61,7 @@ def with_predicted_class(
 ) -> DataFrame:
     """Add the likeliest class by linear discriminant analysis.
 
-    ``label`` gives one of a few classes on the rows to learn from, and null on the others. The
+    ``label`` names one of a few classes on the rows to learn from, and is null on the others. The
     prediction is null only if no other entity has a label.
     """
     best = F.col("_best")
@@ -58,9 +72,10 @@ def with_predicted_class(
 def _discriminants(classes: Mapping[str, Moments]) -> Mapping[str, _Line]:
     overall = Moments.pooled(classes.values())
     within = Moments(overall.n, overall.mean, sum(part.scatter for part in classes.values()))
+    precision = within.precision
     lines = {}
     for label, part in classes.items():
-        weights = within.precision @ (part.mean - overall.mean)
+        weights = precision @ (part.mean - overall.mean)
         lines[label] = math.log(part.n) - weights @ (part.mean + overall.mean) / 2, weights
     return lines
 
@@ -76,90 +91,94 @@ def _with_best_score(
     """Add ``_best``: the label whose line, as ``solve`` fits it, scores highest, and that score."""
     if len(features) > MOST_FEATURES:
         raise ValueError(f"At most {MOST_FEATURES} features can be fitted pattern by pattern")
-    inputs = [f"_input_{index}" for index in range(len(features))]
     known_bits = [f"if({quoted(name)} IS NULL, 0, {1 << bit})" for bit, name in enumerate(features)]
-    prepared = df.withColumn("_label", label).selectExpr(
+    rows = df.withColumn("_label", label).selectExpr(
         "*",
         f"int(pmod(xxhash64({quoted(entity)}), {N_FOLDS})) AS _fold",
         f"{' + '.join(known_bits)} AS _pattern",
-        *(f"coalesce(double({quoted(old)}), 0) AS {new}" for old, new in zip(features, inputs)),
     )
+    cells = _summarise(rows, [*features, *outcomes])
+    if len({cell.fold for cell in cells if cell.label}) == 1:
+        rows = _with_one_entity_apart(rows, entity)
+        cells = _summarise(rows, [*features, *outcomes])
 
-    def summarise(rows: DataFrame) -> dict[tuple, Moments]:
-        filled = rows.fillna(0.0, list(outcomes)) if outcomes else rows
-        return grouped_moments(filled, [*inputs, *outcomes], ["_fold", "_pattern", "_label"])
-
-    cells = summarise(prepared)
-    if len({fold for fold, _, label in cells if label is not None}) == 1:
-        prepared = _with_one_entity_apart(prepared, entity)
-        cells = summarise(prepared)
-
-    labels = sorted({label for _, _, label in cells if label is not None})
+    labels = sorted({cell.label for cell in cells if cell.label})
     if not labels:
         return df.withColumn("_best", F.lit(None).cast("struct<score: double, label: string>"))
-    models = [
-        {"_fold": fold, "_pattern": pattern, "_lines": _fit(cells, fold, pattern, labels, len(inputs), solve)}
-        for fold, pattern in {key[:2] for key in cells}
-    ]
-    layout = pa.schema(
-        {"_fold": pa.int32(), "_pattern": pa.int32(), "_lines": pa.list_(pa.list_(pa.float64()))}
+    models = []
+    for fold, pattern in sorted({(cell.fold, cell.pattern) for cell in cells}):
+        training = {cell: part for cell, part in cells.items() if cell.label and cell.fold != fold}
+        lines = _fit(training, pattern, len(features), solve) if training else {}
+        models.append({"_fold": fold, "_pattern": pattern, "_lines": list(map(lines.get, labels))})
+    weights = df.sparkSession.createDataFrame(pa.Table.from_pylist(models, _MODELS_SCHEMA))
+    with_weights = rows.join(F.broadcast(weights), ["_fold", "_pattern"], "left")
+    return with_weights.withColumn("_best", _best_line(labels, features))
+
+
+def _summarise(rows: DataFrame, columns: Sequence[str]) -> dict[_Cell, Moments]:
+    filled = rows.selectExpr(
+        "concat_ws(' ', _fold, _pattern, coalesce(_label, '')) AS _cell",
+        *(f"{_zero_if_null(name)} AS {quoted(name)}" for name in columns),
     )
-    weights = df.sparkSession.createDataFrame(pa.Table.from_pylist(models, layout))
+    cells = {}
+    for text, part in grouped_moments(filled, columns, F.col("_cell")).items():
+        fold, pattern, label = text.split(" ", 2)
+        cells[_Cell(int(fold), int(pattern), label)] = part
+    return cells
 
-    def scored(line: int, label: str) -> Column:
-        terms = (f"_lines[{line}][{index}] * {name}" for index, name in enumerate(["1", *inputs]))
-        return F.struct(F.expr(" + ".join(terms)).alias("score"), F.lit(label).alias("label"))
-
-    best = F.array_max(F.array(*(scored(line, label) for line, label in enumerate(labels))))
-    return prepared.join(F.broadcast(weights), ["_fold", "_pattern"], "left").withColumn("_best", best)
 
-
-def _with_one_entity_apart(prepared: DataFrame, entity: str) -> DataFrame:
+def _with_one_entity_apart(rows: DataFrame, entity: str) -> DataFrame:
     """If all labelled entities share a fold, none could learn; move the first to one of its own."""
-    first = prepared.where(F.col("_label").isNotNull()).agg(F.min(entity)).first()[0]
+    first = rows.where(F.col("_label").isNotNull()).agg(F.min(entity)).first()[0]
     fold = F.when(F.col(entity).eqNullSafe(first), N_FOLDS).otherwise(F.col("_fold"))
-    return prepared.withColumn("_fold", fold)
+    return rows.withColumn("_fold", fold)
 
 
 def _fit(
-    cells: Mapping[tuple, Moments],
-    fold: int,
-    pattern: int,
-    labels: Sequence[str],
-    n_inputs: int,
-    solve: _Solver,
-) -> list[list[float] | None]:
-    """Each label's intercept and weights for the rows of one fold and pattern."""
-    training = {key[1:] + key[:1]: cell for key, cell in cells.items() if key[0] != fold and key[2] is not None}
-    if not training:
-        return [None] * len(labels)
-    sizes = Counter()
-    for (known, _, _), cell in training.items():
-        sizes[known] += cell.n
-    usable = _usable_features(pattern, sizes)
-    used = [index for index in range(n_inputs) if usable >> index & 1]
-
+    training: Mapping[_Cell, Moments], pattern: int, n_features: int, solve: _Solver
+) -> dict[str, list[float]]:
+    """Each label's intercept and weights for the rows of a pattern; unused features weigh 0."""
+    usable = _usable_features(training, pattern)
+    used = [index for index in range(n_features) if usable >> index & 1]
     parts = defaultdict(list)
-    for (known, label, _), cell in training.items():
-        if known & usable == usable:
-            parts[label].append(cell)
-    pooled = {label: Moments.pooled(group) for label, group in parts.items()}
-    lines = solve({label: m.of([*used, *range(n_inputs, len(m.mean))]) for label, m in pooled.items()})
+    for cell, part in training.items():
+        if cell.pattern & usable == usable:
+            parts[cell.label].append(part)
+
+    def used_and_outcomes(part: Moments) -> Moments:
+        return part.of([*used, *range(n_features, len(part.mean))])
 
     def padded(intercept: float, weights: np.ndarray) -> list[float]:
-        full = np.zeros(n_inputs)
+        full = np.zeros(n_features)
         full[used] = weights
         return [intercept, *full]
 
-    return [padded(*lines[label]) if label in lines else None for label in labels]
+    lines = solve({label: used_and_outcomes(Moments.pooled(own)) for label, own in parts.items()})
+    return {label: padded(*line) for label, line in lines.items()}
 
 
-def _usable_features(pattern: int, sizes: Mapping[int, int]) -> int:
+def _usable_features(training: Mapping[_Cell, Moments], pattern: int) -> int:
     """The largest part of a pattern that enough training rows have in full, perhaps none of it."""
+    sizes = Counter()
+    for cell, part in training.items():
+        sizes[cell.pattern & pattern] += part.n
+
+    def is_supported(wanted: int) -> bool:
+        n_rows = sum(n for known, n in sizes.items() if known & wanted == wanted)
+        return n_rows >= _ROWS_PER_WEIGHT * (wanted.bit_count() + 1)
+
+    return max(filter(is_supported, sorted(sizes)), key=int.bit_count, default=0)
+
+
+def _best_line(labels: Sequence[str], features: Sequence[str]) -> Column:
+    inputs = ["1", *map(_zero_if_null, features)]
+
+    def scored(line: int, label: str) -> Column:
+        terms = (f"_lines[{line}][{index}] * {value}" for index, value in enumerate(inputs))
+        return F.struct(F.expr(" + ".join(terms)).alias("score"), F.lit(label).alias("label"))
+
+    return F.array_max(F.array(*(scored(line, label) for line, label in enumerate(labels))))
 
-    def is_supported(part: int) -> bool:
-        n_rows = sum(n for known, n in sizes.items() if known & part == part)
-        return n_rows >= _ROWS_PER_WEIGHT * (part.bit_count() + 1)
 
-    parts = sorted({pattern & known for known in sizes})
-    return max(filter(is_supported, parts), key=int.bit_count, default=0)
+def _zero_if_null(name: str) -> str:
+    return f"coalesce(double({quoted(name)}), 0)"

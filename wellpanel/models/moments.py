@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain
+from typing import Any
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wellpanel.functions.text import quoted
-
 # Below these relative sizes, a spread or an eigenvalue is floating-point noise.
 _CONSTANT = 1e-12
 _COLLINEAR = 1e-11
@@ -24,13 +25,22 @@ class Moments:
     mean: np.ndarray
     scatter: np.ndarray
 
+    @staticmethod
+    def of_rows(values: np.ndarray) -> Moments:
+        """The moments of a matrix with at least one row."""
+        # Starting from the first row keeps the deviations of a constant column exactly 0.
+        shifted = values - values[0]
+        mean = shifted.mean(axis=0)
+        deviations = shifted - mean
+        return Moments(len(values), values[0] + mean, deviations.T @ deviations)
+
     @staticmethod
     def pooled(parts: Iterable[Moments]) -> Moments:
         """The moments of all the parts' rows together."""
         parts = list(parts)
         sizes = np.array([part.n for part in parts])
         means = np.array([part.mean for part in parts])
-        mean = sizes @ means / sizes.sum()
+        mean = means[0] + sizes @ (means - means[0]) / sizes.sum()
         between = (means - mean).T * sizes @ (means - mean)
         return Moments(int(sizes.sum()), mean, sum(part.scatter for part in parts) + between)
 
@@ -74,26 +84,49 @@ class Moments:
         return float(self.mean[-1] - weights @ inputs.mean), weights
 
 
-def grouped_moments(
-    df: DataFrame, columns: Sequence[str], by: Sequence[str]
-) -> dict[tuple, Moments]:
-    """The moments of non-null ``columns`` in each group. ``by`` must have few possible values."""
-    names = [quoted(name) for name in columns]
-    upper = np.triu_indices(len(names))
-    means = ", ".join(f"avg({name})" for name in names)
-    products = ", ".join(f"regr_sxy({names[i]}, {names[j]})" for i, j in zip(*upper))
-    summary = df.groupBy(*by).agg(F.count("*"), F.expr(f"array({means})"), F.expr(f"array({products})"))
+def grouped_moments(df: DataFrame, columns: Sequence[str], group: Column) -> dict[Any, Moments]:
+    """The moments of non-null ``columns`` for each value of ``group``, which must have few.
+
+    Like any aggregation, it runs in two steps: each task pools its own rows, then the tasks'
+    summaries are shuffled and pooled. The first step is a matrix product per Arrow batch, which
+    is many times faster than one ``covar`` aggregate for each pair of columns.
+    """
+    width = len(columns)
+
+    def of_rows(batch: pd.DataFrame) -> Iterator[tuple[Any, Moments]]:
+        values = batch[list(columns)].to_numpy(dtype=float)
+        for key, rows in batch.groupby("_group").indices.items():
+            yield key, Moments.of_rows(values[rows])
 
-    groups = {}
-    for *key, n, mean, triangle in summary.collect():
-        if n > 0:
-            scatter = np.zeros((len(names), len(names)))
-            scatter[upper] = scatter.T[upper] = triangle
-            groups[tuple(key)] = Moments(n, np.array(mean), scatter)
-    return groups
+    def of_summaries(batch: pd.DataFrame) -> Iterator[tuple[Any, Moments]]:
+        for key, n, mean, scatter in batch.itertuples(index=False):
+            yield key, Moments(n, mean, scatter.reshape(width, width))
+
+    rows = df.select(group.alias("_group"), *columns)
+    schema = f"_group {rows.dtypes[0][1]}, n bigint, mean array<double>, scatter array<double>"
+    summaries = (
+        rows.mapInPandas(_pooling(of_rows), schema)
+        .repartition("_group")
+        .mapInPandas(_pooling(of_summaries), schema)
+    )
+    return dict(of_summaries(summaries.toArrow().to_pandas()))
 
 
 def moments(df: DataFrame, columns: Sequence[str]) -> Moments:
     """The moments of non-null ``columns`` over all rows; all zero if there are none."""
     nothing = Moments(0, np.zeros(len(columns)), np.zeros((len(columns), len(columns))))
-    return grouped_moments(df, columns, []).get((), nothing)
+    return grouped_moments(df, columns, F.lit(0)).get(0, nothing)
+
+
+def _pooling(parts_of: Callable[[pd.DataFrame], Iterable[tuple[Any, Moments]]]):
+    """A task that pools, group by group, the moments which ``parts_of`` finds in each batch."""
+
+    def pool(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        pooled = {}
+        for key, part in chain.from_iterable(map(parts_of, batches)):
+            pooled[key] = Moments.pooled([pooled[key], part]) if key in pooled else part
+        if pooled:
+            rows = [(key, m.n, m.mean, m.scatter.ravel()) for key, m in pooled.items()]
+            yield pd.DataFrame(rows, columns=["_group", "n", "mean", "scatter"])
+
+    return pool

@@ -6,8 +6,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +17,6 @@ from wellpanel.operators.series import complete
 # decimal point cannot drag a prediction far.
 _KNOT_QUANTILES = (0.005, 0.2, 0.4, 0.6, 0.8, 0.995)
 _KNOT_ERROR = 0.001
-_RIDGE = 1e-4
 
 
 @dataclass(frozen=True)
@@ -70,14 +67,12 @@ def fit_additive(df: DataFrame, target: str, features: Sequence[str]) -> Additiv
         for feature, values in zip(features, knots)
         for low, high in pairwise(sorted(set(values)))
     ]
-    names = [f"piece_{number}" for number in range(len(pieces))]
-    design = rows.select(target, *(piece for _, piece in pieces)).toDF(target, *names)
-    baseline, *means = design.agg(*map(F.avg, design.columns)).first()
+    names = [*(f"piece_{number}" for number in range(len(pieces))), target]
+    summary = moments(rows.select(*(piece for _, piece in pieces), target).toDF(*names), names)
+    *means, baseline = summary.mean.tolist()
+    _, weights = summary.least_squares()
 
     contributions = dict.fromkeys(features, F.lit(0.0))
-    if pieces:
-        vectors = VectorAssembler(inputCols=names, outputCol="features").transform(design)
-        model = LinearRegression(labelCol=target, solver="normal", regParam=_RIDGE).fit(vectors)
-        for (feature, piece), mean, weight in zip(pieces, means, model.coefficients.toArray()):
-            contributions[feature] += F.coalesce(float(weight) * (piece - mean), F.lit(0.0))
-    return AdditiveFit(baseline, contributions)
+    for (feature, piece), mean, weight in zip(pieces, means, weights.tolist()):
+        contributions[feature] += F.coalesce(weight * (piece - mean), F.lit(0.0))
+    return AdditiveFit(baseline if summary.n else None, contributions)

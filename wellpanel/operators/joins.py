@@ -46,7 +46,8 @@ class Lookup:
         hot = find_hot_slots(rows, left_keys)
         if hot.pieces:
             return _salted_join(rows, table, left_keys, right_keys, how, hot)
-        return _join(rows, table, left_keys, right_keys, how)
+        # The hint keeps the optimiser's estimate, which may be far too low, from overruling this.
+        return _join(rows, table.hint("merge"), left_keys, right_keys, how)
 
 
 def lookup_join(
@@ -92,7 +93,7 @@ def _salted_join(
     every_salt = F.explode(F.sequence(F.lit(0), n_salts - 1))
     return _join(
         salted(rows, left_keys, "_salt", row_salt),
-        salted(table, keys_as_in_rows, "_lookup_salt", every_salt),
+        salted(table, keys_as_in_rows, "_lookup_salt", every_salt).hint("merge"),
         [*left_keys, "_salt"],
         [*right_keys, "_lookup_salt"],
         how,

@@ -9,17 +9,20 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wellpanel.functions.text import quoted
-from wellpanel.operators.harmonise import stack_labelled
+from wellpanel.operators.harmonise import stack, stack_labelled
 
 
 def column_profile(df: DataFrame) -> DataFrame:
-    """One row of statistics per column, all from a single pass and typed, unlike ``describe``.
+    """One row of statistics per column, reading each column once; typed, unlike ``describe``.
 
     Every column gets ``n``, its number of non-null values. Numbers also get their mean, sample
     standard deviation and range; strings get their first and last value by code point.
     """
-    summaries = F.array(*map(_summary, df.schema)).alias("summaries")
-    return df.agg(summaries).select(F.inline("summaries"))
+    # Strings are summed up apart, because they would take the numbers out of generated code.
+    strings = [field for field in df.schema if isinstance(field.dataType, T.StringType)]
+    others = [field for field in df.schema if field not in strings]
+    summaries = [F.array(*map(_summary, fields)) for fields in (strings, others) if fields]
+    return stack(*(df.agg(part.alias("part")).select(F.inline("part")) for part in summaries))
 
 
 def source_profiles(sources: Mapping[str, DataFrame]) -> DataFrame:

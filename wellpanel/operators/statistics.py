@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from wellpanel.columns import COUNTRY
 from wellpanel.functions.arithmetic import pearson, percent_change
+from wellpanel.functions.text import quoted
 from wellpanel.operators.joins import Lookup, lookup_join
 from wellpanel.operators.ranking import value_standings
 from wellpanel.operators.series import complete
@@ -28,16 +29,18 @@ _ORIGINAL_SAMPLE = 0
 
 def correlations(df: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Pearson's coefficient for each pair of measures, over the rows that have both; one pass."""
-    pairs = [
-        F.struct(
-            F.lit(first).alias("measure_a"),
-            F.lit(second).alias("measure_b"),
-            F.regr_count(first, second).alias("n_rows"),
-            pearson(first, second).alias("correlation"),
-        )
-        for first, second in combinations(sorted(measures), 2)
-    ]
-    return df.agg(F.array(*pairs).alias("pairs")).select(F.inline("pairs"))
+    pairs = list(combinations(sorted(measures), 2))
+    # One narrow aggregate per pair compiles to far faster code than a wide one for all pairs.
+    values = ", ".join(f"{n}, {quoted(a)}, {quoted(b)}" for n, (a, b) in enumerate(pairs))
+    stacked = df.selectExpr(f"stack({len(pairs)}, {values}) AS (pair, a, b)")
+    every_pair = df.sparkSession.range(len(pairs), numPartitions=1).selectExpr("int(id) AS pair")
+    names = F.lit([list(pair) for pair in pairs])[F.col("pair")]
+    return (
+        stacked.unionByName(every_pair, allowMissingColumns=True)
+        .groupBy("pair")
+        .agg(F.regr_count("a", "b").alias("n_rows"), pearson("a", "b").alias("correlation"))
+        .select(names[0].alias("measure_a"), names[1].alias("measure_b"), "n_rows", "correlation")
+    )
 
 
 def rank_correlation(df: DataFrame, first: str, second: str, by: Sequence[str]) -> DataFrame:
@@ -142,6 +145,7 @@ def bootstrap_mean_change(
     )
     change, is_original = F.col("change"), F.col("sample") == _ORIGINAL_SAMPLE
     tail = (1 - confidence) / 2
+    ends = F.when(F.col("pct_change").isNotNull(), F.col("ends"))
     return (
         # Sorted, a retried task meets its values in the same order and draws the same weights.
         counts.sortWithinPartitions("is_target", measure)
@@ -150,7 +154,7 @@ def bootstrap_mean_change(
         .agg(percent_change(base_mean, target_mean).alias("change"))
         .agg(
             F.max(F.when(is_original, change)).alias("pct_change"),
-            F.percentile(F.when(~is_original, change), tail).alias("ci_low"),
-            F.percentile(F.when(~is_original, change), 1 - tail).alias("ci_high"),
+            F.percentile(F.when(~is_original, change), [tail, 1 - tail]).alias("ends"),
         )
+        .select("pct_change", ends[0].alias("ci_low"), ends[1].alias("ci_high"))
     )

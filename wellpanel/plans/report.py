@@ -64,6 +64,11 @@ class ReportSettings:
     lookup_year: int = 2019
     rules: tuple[Rule, ...] = CONTINENT_RULES
 
+    @classmethod
+    def for_edition(cls, year: int) -> ReportSettings:
+        """The same questions, with all their years moved along with the edition's."""
+        return cls(year, base_year=year - 1, means_after=year - 5, lookup_year=year - 2)
+
 
 DEFAULT_SETTINGS = ReportSettings()
 

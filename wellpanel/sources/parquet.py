@@ -26,9 +26,11 @@ def save_balanced(df: DataFrame, root: str, name: str, n_files: int) -> DataFram
     """
     # Each dealing task may give a file one row above its share, so a small table must not be
     # dealt by more tasks than a file has rows.
-    dealt = spread(df.coalesce(max(1, min(df.count() // n_files, 2**31 - 1))), n_files)
+    most_dealers = max(1, df.count() // n_files)
+    if df.rdd.getNumPartitions() > most_dealers:
+        df = checkpoint(df.coalesce(most_dealers))
     path = below(root, name)
-    dealt.write.mode("overwrite").option("maxRecordsPerFile", 0).parquet(path)
+    spread(df, n_files).write.mode("overwrite").option("maxRecordsPerFile", 0).parquet(path)
     return _read_like(df, path)
 
 

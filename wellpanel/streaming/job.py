@@ -9,7 +9,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from wellpanel.runtime import cached
+from wellpanel.runtime import checkpoint
 from wellpanel.sources.files import below
 from wellpanel.sources.stores import BatchFolders
 
@@ -75,13 +75,10 @@ class StreamJob(ABC):
 
 
 class StatefulJob(StreamJob):
-    """A stream job whose :meth:`prepare` keeps state, which each batch must update only once."""
+    """A stream job whose :meth:`prepare` keeps state, so each batch is computed exactly once."""
 
     def _take_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            # Spark commits a partition's state only when it has been read to its end.
-            batch.count()
-            self.store(batch, batch_id)
+        self.store(checkpoint(batch), batch_id)
 
 
 @contextmanager
