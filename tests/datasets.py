@@ -154,7 +154,8 @@ def _revisions(rng: random.Random) -> list[tuple]:
     delays = [timedelta(0), timedelta(hours=-3), week, week + timedelta(microseconds=1), 9 * week]
     revisions = []
     for revision_id in rng.sample(range(10_000), 500):
-        key = (HOT_COUNTRY, 2020) if rng.random() < 1 / 3 else (rng.choice(NAMES), rng.choice(YEARS))
+        is_hot = rng.random() < 1 / 3
+        key = (HOT_COUNTRY, 2020) if is_hot else (rng.choice(NAMES), rng.choice(YEARS))
         change = "delete" if rng.random() < 0.25 else "upsert"
         score, gdp, _, life, *_ = _figures(rng)
         issued = datetime(2021, 4, 1) + timedelta(hours=12 * rng.randrange(200))
@@ -200,11 +201,12 @@ def _lines(rng: random.Random) -> list[tuple]:
 
         return [*(line() for _ in range(n_lines)), "", ",,,,", " ", history]
 
+    with_note = f'"Note, ""free""",{history}'
     files = [
         ("history", [history, *body("history", 300)]),
         ("snapshot", [snapshot, *body("snapshot", 100)]),
         ("snapshot", [snapshot.upper().replace(",", " , "), *body("snapshot", 20)]),
-        ("history", [f'"Note, ""free""",{history}', *(f"x,{line}" for line in body("history", 20))]),
+        ("history", [with_note, *(f"x,{line}" for line in body("history", 20))]),
         ("history", [f"{history},ladder_score", *body("history", 5)]),
         ("history", [f"{history},,", *body("history", 5)]),
         ("history", [snapshot, *body("snapshot", 5)]),

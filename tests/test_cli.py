@@ -27,18 +27,24 @@ def test_a_job_takes_its_options_and_saves_its_result(spark, small_dir, tmp_path
 
 
 def test_the_report_runs_from_tables(spark, small_dir, tmp_path):
-    snapshot, history = (f"{small_dir}/wellbeing_{kind}.parquet" for kind in ("snapshot", "history"))
+    snapshot, history = (
+        f"{small_dir}/wellbeing_{kind}.parquet" for kind in ("snapshot", "history")
+    )
     main(["report", "--snapshot", snapshot, "--history", history, "--out", str(tmp_path)])
     assert_matches_sql(read_report(spark, str(tmp_path)), report_sql.MAIN_FIGURES, small_dir)
 
 
-def test_the_report_runs_from_csv_folders(spark, tmp_path):
+@pytest.mark.parametrize("command", ["report-csv", "report --format csv --cache"])
+def test_the_report_runs_from_csv_folders(spark, tmp_path, command):
     snapshot, history = write_csv_folders(tmp_path)
-    main(["report-csv", "--snapshot", snapshot, "--history", history, "--out", str(tmp_path / "out")])
-    assert_same_rows(read_report(spark, str(tmp_path / "out")), MAIN_FIGURES)
+    out = str(tmp_path / "out")
+    main([*command.split(), "--snapshot", snapshot, "--history", history, "--out", out])
+    assert_same_rows(read_report(spark, out), MAIN_FIGURES)
 
 
-@pytest.mark.parametrize("name", [name for name, job in all_jobs().items() if job not in STATEMENTS])
+@pytest.mark.parametrize(
+    "name", [name for name, job in all_jobs().items() if job not in STATEMENTS]
+)
 def test_jobs_without_sql_run_on_empty_tables(spark, empty_dir, tmp_path, name):
     main(["run", name, "--data", empty_dir, "--out", str(tmp_path)])
     (saved,) = tmp_path.iterdir()

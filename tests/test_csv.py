@@ -38,7 +38,9 @@ def parse(spark, lines):
 
 
 def history_file(spark, *texts):
-    return spark.createDataFrame([(1, "history", *line) for line in enumerate(texts, 1)], LINES_SCHEMA)
+    return spark.createDataFrame(
+        [(1, "history", *line) for line in enumerate(texts, 1)], LINES_SCHEMA
+    )
 
 
 def test_every_short_line_parses_as_the_standard_says(spark):
@@ -49,7 +51,11 @@ def test_every_short_line_parses_as_the_standard_says(spark):
 def test_very_long_lines_parse_whole(spark):
     long_field, many_fields = '"' + 'a""' * 40_000 + '"', ",".join(['"x"'] * 20_000)
     parsed = parse(spark, [long_field, many_fields, long_field[:-1]])
-    assert parsed == {long_field: ['a"' * 40_000], many_fields: ["x"] * 20_000, long_field[:-1]: None}
+    assert parsed == {
+        long_field: ['a"' * 40_000],
+        many_fields: ["x"] * 20_000,
+        long_field[:-1]: None,
+    }
 
 
 def test_each_line_is_accepted_or_gets_its_first_reason(spark):

@@ -43,7 +43,9 @@ def true_tiers(points: pd.DataFrame, n_tiers: int) -> list[tuple]:
     rows = []
     for tier in range(1, n_tiers + 1):
         values = points.to_numpy()
-        beaten = np.array([((values >= own).all(1) & (values > own).any(1)).any() for own in values], bool)
+        beaten = np.array(
+            [((values >= own).all(1) & (values > own).any(1)).any() for own in values], bool
+        )
         rows += [(name, tier, *own) for name, *own in points[~beaten].itertuples()]
         points = points[beaten]
     return rows

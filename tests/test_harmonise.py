@@ -49,14 +49,23 @@ def test_colliding_names_are_both_reported(spark, names):
 def test_sources_in_different_layouts_stack_by_name(spark, any_ansi_mode):
     layout = {"name": "string", "year": "bigint", "ladder_score": "double"}
     new = spark.createDataFrame([(5, " A ", "x")] * 2, ["Ladder score", "NAME", "No. of notes"])
-    old = spark.createDataFrame([("B", "2019", "6.5"), (None, None, None)], ["name", "year", "Life Ladder"])
-    panel = stack(conform(new, layout, constants={"year": 2021}), conform(old, layout, HISTORY_RENAMES))
+    old = spark.createDataFrame(
+        [("B", "2019", "6.5"), (None, None, None)], ["name", "year", "Life Ladder"]
+    )
+    panel = stack(
+        conform(new, layout, constants={"year": 2021}), conform(old, layout, HISTORY_RENAMES)
+    )
     assert panel.dtypes == list(layout.items())
     assert_same_rows(panel, [(" A ", 2021, 5.0)] * 2 + [("B", 2019, 6.5), (None, None, None)])
 
 
 @pytest.mark.parametrize(
-    ("value", "kind"), [("NA", "double"), ("NaN", "double"), ("2019/20", "bigint"), (2019.5, "bigint")]
+    ("value", "kind"), [
+        ("NA", "double"),
+        ("NaN", "double"),
+        ("2019/20", "bigint"),
+        (2019.5, "bigint"),
+    ]
 )
 def test_a_value_that_is_not_the_number_fails_the_job(spark, any_ansi_mode, value, kind):
     df = spark.createDataFrame([(value,)], ["figure"])

@@ -58,11 +58,13 @@ STATEMENTS = {
     quality.source_reconciliation: quality_sql.SOURCE_RECONCILIATION,
     quality.country_coverage: quality_sql.COUNTRY_COVERAGE,
     quality.score_outliers: quality_sql.SCORE_OUTLIERS,
+    quality.cleaned_panel: quality_sql.CLEANED_PANEL,
     regions.region_rows: regions_sql.REGION_ROWS,
     regions.distinct_regions: regions_sql.DISTINCT_REGIONS,
     regions.label_continent: regions_sql.LABEL_CONTINENT,
     regions.continent_year_means: regions_sql.CONTINENT_YEAR_MEANS,
     regions.continent_most_frequent_leader: regions_sql.CONTINENT_MOST_FREQUENT_LEADER,
+    regions.continent_variance_split: regions_sql.CONTINENT_VARIANCE_SPLIT,
     regions.continent_region_rollup: regions_sql.CONTINENT_REGION_ROLLUP,
     rules.label_by_rule_table: rules_sql.LABEL_BY_RULE_TABLE,
     rules.rule_coverage_audit: rules_sql.RULE_COVERAGE_AUDIT,
@@ -76,9 +78,11 @@ STATEMENTS = {
     rankings.top_gdp_rank_by_year: rankings_sql.TOP_GDP_RANK_BY_YEAR,
     rankings.rank_movers: rankings_sql.RANK_MOVERS,
     rankings.top_decile_streaks: rankings_sql.TOP_DECILE_STREAKS,
+    rankings.decile_transitions: rankings_sql.DECILE_TRANSITIONS,
     trends.country_means_since: trends_sql.COUNTRY_MEANS_SINCE,
     trends.yearly_mean_changes: trends_sql.YEARLY_MEAN_CHANGES,
     trends.like_for_like_gdp_change: trends_sql.LIKE_FOR_LIKE_GDP_CHANGE,
+    trends.gdp_change_parts: trends_sql.GDP_CHANGE_PARTS,
     trends.country_year_over_year: trends_sql.COUNTRY_YEAR_OVER_YEAR,
     trends.rolling_life_expectancy: trends_sql.ROLLING_LIFE_EXPECTANCY,
     trends.interpolated_panel: trends_sql.INTERPOLATED_PANEL,
@@ -90,6 +94,7 @@ STATEMENTS = {
     revisions.history_upsert: revisions_sql.HISTORY_UPSERT,
     revisions.revision_validity_periods: revisions_sql.REVISION_VALIDITY_PERIODS,
     revisions.gdp_mean_by_vintage: revisions_sql.GDP_MEAN_BY_VINTAGE,
+    revisions.report_as_of: revisions_sql.REPORT_AS_OF_OCTOBER,
     streams.stream_latest_revisions: streams_sql.LATEST_REVISIONS,
     streams.stream_yearly_leaders: streams_sql.YEARLY_LEADERS,
     streams.stream_region_year_means: streams_sql.REGION_YEAR_MEANS,

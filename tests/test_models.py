@@ -22,7 +22,7 @@ from wellpanel.columns import (
     YEAR,
 )
 from wellpanel.models.clustering import k_means
-from wellpanel.models.cross_fitting import N_FOLDS, with_estimate, with_predicted_class
+from wellpanel.models.cross_fitting import N_FOLDS, estimate, with_predicted_class
 from wellpanel.models.fixed_effects import period_levels
 from wellpanel.models.moments import moments
 from wellpanel.models.profiles import principal_index, standard_profiles
@@ -72,11 +72,24 @@ def test_year_levels_equal_a_direct_solution(spark, data_dir):
 
 
 def test_years_that_share_no_country_are_levelled_apart(spark):
-    rows = [("a", 1, 1.0), ("a", 2, 2.0), ("b", 2, 5.0), ("c", 3, 7.0), ("c", 4, 9.0), ("d", 5, 4.0)]
+    rows = [
+        ("a", 1, 1.0),
+        ("a", 2, 2.0),
+        ("b", 2, 5.0),
+        ("c", 3, 7.0),
+        ("c", 4, 9.0),
+        ("d", 5, 4.0),
+    ]
     levels = period_levels(spark.createDataFrame(rows, [COUNTRY, YEAR, LADDER]), LADDER)
     assert_same_rows(levels.select(YEAR, "adjusted_mean"), enumerate([2.0, 3.0, 7.0, 9.0, 4.0], 1))
 
 
+def test_a_full_panel_of_many_periods_needs_no_adjustment(spark):
+    rows = spark.range(600).selectExpr("id % 3 AS country_name", "id DIV 3 AS year", "sin(id) AS x")
+    levels = period_levels(rows, "x")
+    assert_same_rows(levels.select(YEAR, "adjusted_mean"), rows.groupBy(YEAR).avg("x"))
+
+
 def test_the_index_is_the_first_principal_component(spark, data_dir):
     profiles = load_profiles(data_dir)
     _, singular, directions = np.linalg.svd(profiles, full_matrices=False)
@@ -103,7 +116,8 @@ def test_clusters_are_settled_and_tighter_than_bands(spark, data_dir):
     found = found.loc[profiles.index]
     means = profiles.groupby(found.cluster_no).mean().to_numpy()
     distances = np.linalg.norm(profiles.to_numpy()[:, None] - means, axis=2)
-    assert found.distance.to_numpy() == pytest.approx(distances[range(len(found)), found.cluster_no - 1])
+    to_own_mean = distances[range(len(found)), found.cluster_no - 1]
+    assert found.distance.to_numpy() == pytest.approx(to_own_mean)
     assert (found.distance <= distances.min(axis=1) + 1e-9).mean() >= 0.95
     bands = pd.qcut(profiles[LADDER].rank(method="first"), 6, labels=False)
     within_bands = profiles - profiles.groupby(bands).transform("mean")
@@ -133,11 +147,15 @@ def test_the_forecast_lists_every_scored_country_and_ignores_the_future(spark, o
     last = earlier.groupby([COUNTRY, YEAR])[LADDER].mean().dropna().groupby(COUNTRY).last()
     actual = load(odd_dir, "wellbeing_snapshot").groupby(COUNTRY)[LADDER].mean().dropna()
     found = modelling.ladder_forecast(spark, odd_dir)
-    assert_same_rows(found.drop("predicted_score"), [(*row, actual.get(row[0])) for row in last.items()])
+    assert_same_rows(
+        found.drop("predicted_score"), [(*row, actual.get(row[0])) for row in last.items()]
+    )
     assert np.isfinite(found.toPandas().predicted_score).all()
 
     past = [row for row in odd_tables()["wellbeing_history"] if row and (row[1] or 2021) < 2021]
-    without_future = modelling.ladder_forecast(spark, write_tables(tmp_path, wellbeing_history=past))
+    without_future = modelling.ladder_forecast(
+        spark, write_tables(tmp_path, wellbeing_history=past)
+    )
     assert_same_rows(without_future.drop("actual_score"), found.drop("actual_score"))
 
 
@@ -147,9 +165,18 @@ def test_gdp_estimates_are_good_on_held_out_countries(spark, small_dir):
     assert error <= 0.5 * found.log_gdp_per_capita.std()
 
 
+def test_the_reported_error_is_that_of_the_estimates(spark, data_dir):
+    table, rmse, stddev = estimate(read_history(spark, data_dir), GDP, [LADDER, LIFE], "estimate")
+    found = table.toPandas()
+    assert rmse == pytest.approx(np.sqrt(((found.estimate - found[GDP]) ** 2).mean()))
+    assert stddev == pytest.approx(found[GDP].std())
+
+
 def test_every_history_row_gets_an_estimate_and_keeps_a_known_gdp(spark, odd_dir):
     filled = modelling.gdp_imputation(spark, odd_dir)
-    assert_same_rows(filled.select(filled.columns[:3]), read_history(spark, odd_dir, [COUNTRY, YEAR, GDP]))
+    assert_same_rows(
+        filled.select(filled.columns[:3]), read_history(spark, odd_dir, [COUNTRY, YEAR, GDP])
+    )
     found = filled.toPandas()
     assert np.isfinite(found.estimated_gdp).all()
     assert found.filled_gdp.equals(found.log_gdp_per_capita.fillna(found.estimated_gdp))
@@ -163,19 +190,21 @@ def test_a_countrys_own_values_and_labels_do_not_reach_its_predictions(spark, od
     def predictions(own_gdp: float):
         rows = history.withColumn(GDP, F.when(is_own, own_gdp).otherwise(F.col(GDP)))
         label = F.when(F.col(GDP) > 9, "rich").when(F.col(GDP) <= 9, "poor")
-        estimated = with_estimate(rows, GDP, [LADDER, LIFE], "estimate")
-        return with_predicted_class(estimated, label, [LADDER, LIFE], "class").where(is_own).drop(GDP)
+        estimated = estimate(rows, GDP, [LADDER, LIFE], "estimate").table
+        classified = with_predicted_class(estimated, label, [LADDER, LIFE], "class")
+        return classified.where(is_own).drop(GDP)
 
     assert_same_rows(predictions(1000.0), predictions(0.0))
 
 
 @pytest.mark.parametrize(("second_gdp", "first_estimate"), [(9.0, 9.0), (None, None)])
 def test_an_estimate_is_null_only_with_nothing_to_learn_from(spark, second_gdp, first_estimate):
-    one_fold = spark.range(50).selectExpr("string(id) AS name").where(f"pmod(xxhash64(name), {N_FOLDS}) = 0")
+    names = spark.range(50).selectExpr("string(id) AS name")
+    one_fold = names.where(f"pmod(xxhash64(name), {N_FOLDS}) = 0")
     first, second = (row.name for row in one_fold.take(2))
     rows = [(first, 1.0, 8.0), (second, None, second_gdp)]
     df = spark.createDataFrame(rows, "country_name string, x double, y double")
-    estimates = with_estimate(df, "y", ["x"], "estimate").select(COUNTRY, "estimate")
+    estimates = estimate(df, "y", ["x"], "estimate").table.select(COUNTRY, "estimate")
     assert_same_rows(estimates, [(first, first_estimate), (second, 8.0)])
 
 

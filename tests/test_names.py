@@ -39,7 +39,9 @@ def expected_suggestions(data_dir: str) -> list[tuple]:
     for name, n_rows in load(data_dir, "wellbeing_history")[COUNTRY].value_counts().items():
         if name not in known:
             own = fold(name)
-            near = [(edits(own, other, 1), spelled) for spelled, other in known.items() if own and other]
+            near = [
+                (edits(own, other, 1), spelled) for spelled, other in known.items() if own and other
+            ]
             distance, suggested = min((pair for pair in near if pair[0] <= 1), default=(None, None))
             rows.append((name, n_rows, suggested, distance))
     return rows
@@ -84,7 +86,9 @@ def test_components_are_found_although_no_task_sees_a_whole_one(spark, any_scale
     rng = random.Random(5)
     names = [f"name {number}" for number in rng.sample(range(400), 400)]
     chain, star, ring, pair = names[:150], names[150:350], names[350:398], names[398:]
-    links = [*pairwise(chain), *((leaf, star[0]) for leaf in star), *pairwise([*ring, ring[0]]), pair]
+    links = [
+        *pairwise(chain), *((leaf, star[0]) for leaf in star), *pairwise([*ring, ring[0]]), pair
+    ]
     rng.shuffle(links)
     df = spark.createDataFrame([*links, ("alone", "alone"), ("half", None)], "x string, y string")
 

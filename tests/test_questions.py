@@ -26,7 +26,9 @@ def test_a_tie_for_happiest_goes_to_the_first_name_by_code_point(panel):
 
 
 def test_ranks_leave_gaps_and_put_nulls_last(panel):
-    scores = panel(*((name, None, x) for name, x in zip("abcdef", [8.0, 7.0, 7.0, -1.0, None, None])))
+    scores = panel(
+        *((name, None, x) for name, x in zip("abcdef", [8.0, 7.0, 7.0, -1.0, None, None]))
+    )
     ranked = with_rank(scores, "ladder_score", ["year"]).select("country_name", "rank")
     assert_same_rows(ranked, zip("abcdef", [1, 2, 2, 4, 5, 5]))
 
@@ -42,7 +44,11 @@ def test_tied_and_repeated_leaders_all_win(panel):
 
 
 def test_the_richest_country_without_a_score_ranks_behind_all_scores(spark):
-    rows = [("rich", 2020, None, 12.0, None), ("a", 2020, 1.0, None, None), (None, 2020, None, 1.0, None)]
+    rows = [
+        ("rich", 2020, None, 12.0, None),
+        ("a", 2020, 1.0, None, None),
+        (None, 2020, None, 1.0, None),
+    ]
     answer = questions.happiness_of_richest(spark.createDataFrame(rows, PANEL), 2020)
     assert_same_rows(answer, [(*rows[0], 2)])
 
@@ -62,6 +68,11 @@ def test_the_gdp_change_and_its_direction(panel, base, target, change, direction
     assert_same_rows(answer, [(base, target, change, direction)])
 
 
+def test_means_that_differ_only_by_rounding_are_unchanged(panel):
+    answer = questions.gdp_change(panel(*[("a", 2021, 0.1)] * 3), panel(("a", 2020, 0.1)), 2020)
+    assert answer.select("pct_change", "direction").first() == (0.0, "unchanged")
+
+
 def test_equal_means_tie_although_their_sums_differ_in_the_last_bit(panel):
     assert (0.1 + 0.1 + 0.1) / 3 > 0.1
     rows = panel(("a", 2020, 0.1), *[("b", 2020, 0.1)] * 3, ("c", 2016, 99.0))

@@ -16,7 +16,13 @@ from wellpanel.functions.rules import Rule
 from wellpanel.operators.harmonise import SchemaError
 from wellpanel.plans import questions, report
 from wellpanel.plans.deliveries import report_from_folders
-from wellpanel.plans.report import DEFAULT_SETTINGS, FOLDERS, ReportSettings, read_report, run_report
+from wellpanel.plans.report import (
+    DEFAULT_SETTINGS,
+    FOLDERS,
+    ReportSettings,
+    read_report,
+    run_report,
+)
 from wellpanel.sources.csv_files import read_csv
 
 
@@ -26,8 +32,9 @@ def sources(spark, tmp_path_factory):
     return [read_csv(spark, folder) for folder in folders]
 
 
-def test_each_folder_holds_the_worked_answer(spark, sources, tmp_path):
-    assert run_report(*sources, str(tmp_path)) == list(FOLDERS)
+@pytest.mark.parametrize("cache", [False, True])
+def test_each_folder_holds_the_worked_answer(spark, sources, tmp_path, cache):
+    assert run_report(*sources, str(tmp_path), cache=cache) == list(FOLDERS)
     for folder, rows in ANSWERS.items():
         assert_same_rows(spark.read.parquet(str(tmp_path / folder)), rows)
     assert nothing_is_cached(spark)
@@ -53,7 +60,11 @@ def test_bad_deliveries_are_quarantined_and_change_no_answer(spark, tmp_path):
     file_name = F.substring_index("file_path", "/", -1)
     assert_same_rows(
         quarantine.join(files, "file_id").select(file_name, "line_no", "reason"),
-        [("no_region.csv", 2, "bad_header"), ("late.csv", 2, "bad_number"), ("late.csv", 3, "malformed")],
+        [
+            ("no_region.csv", 2, "bad_header"),
+            ("late.csv", 2, "bad_number"),
+            ("late.csv", 3, "malformed"),
+        ],
     )
     gdp = profile.where("source = 'snapshot' AND column_name = 'logged_gdp_per_capita'").first()
     assert gdp[2:7] == pytest.approx((12, 10.25, 0.825723, 8.75, 11.5))
@@ -66,7 +77,7 @@ def test_a_restart_finishes_after_a_failure(spark, sources, tmp_path, monkeypatc
 
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
         patch.setattr(questions, "longest_lived", fail)
-        run_report(*sources, str(tmp_path))
+        run_report(*sources, str(tmp_path), cache=True)
     assert nothing_is_cached(spark)
 
     assert run_report(*sources, str(tmp_path)) == list(FOLDERS[-2:])
@@ -75,7 +86,7 @@ def test_a_restart_finishes_after_a_failure(spark, sources, tmp_path, monkeypatc
 
 
 def test_a_restart_replaces_damaged_folders(spark, sources, tmp_path):
-    run_report(*sources, str(tmp_path), cache=False)
+    run_report(*sources, str(tmp_path))
     # Made-up damage: one file cut short, and one left over from another attempt.
     cut = next((tmp_path / report.HAPPIEST).glob("part-*"))
     cut.write_bytes(cut.read_bytes()[:20])
@@ -88,7 +99,9 @@ def test_a_restart_replaces_damaged_folders(spark, sources, tmp_path):
 def test_answers_from_other_input_or_settings_do_not_survive(spark, sources, tmp_path):
     snapshot, history = sources
     one_world = replace(DEFAULT_SETTINGS, rules=(Rule("World"),))
-    run_report(snapshot.where("`Country name` != 'Finland'"), history, str(tmp_path), folders=FOLDERS[:1])
+    run_report(
+        snapshot.where("`Country name` != 'Finland'"), history, str(tmp_path), folders=FOLDERS[:1]
+    )
     run_report(snapshot, history, str(tmp_path), one_world, folders=FOLDERS[1:2])
 
     assert run_report(snapshot, history, str(tmp_path)) == list(FOLDERS)
@@ -101,7 +114,9 @@ def test_unusable_input_is_refused_before_anything_is_written(spark, sources, tm
         run_report(snapshot.drop("Regional indicator"), history, str(tmp_path))
     with pytest.raises(PySparkException, match="must be double: Finland"):
         finland = history.where("`Country name` = 'Finland'")
-        run_report(snapshot, finland.withColumn("Life Ladder", F.col("Country name")), str(tmp_path))
+        run_report(
+            snapshot, finland.withColumn("Life Ladder", F.col("Country name")), str(tmp_path)
+        )
     with pytest.raises(ValueError, match="no answers named"):
         run_report(snapshot, history, str(tmp_path), folders=["Ejercicio7"])
     assert not list(tmp_path.iterdir())

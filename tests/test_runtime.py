@@ -48,6 +48,7 @@ def test_actions_run_together_keep_the_callers_job_properties(spark):
     context = spark.sparkContext
     context.setLocalProperty("owner", "report")
     try:
-        assert runtime.map_together(spark, context.getLocalProperty, ["owner"] * 2) == ["report"] * 2
+        owners = runtime.map_together(spark, context.getLocalProperty, ["owner"] * 2)
+        assert owners == ["report"] * 2
     finally:
         context.setLocalProperty("owner", None)

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from tests.comparison import assert_same_rows
 from tests.datasets import load, load_panel
 from wellpanel.columns import COUNTRY, GDP, LADDER, PANEL_MEASURES, YEAR
+from wellpanel.operators.cross_products import correlations
 from wellpanel.operators.sketches import entity_counts
-from wellpanel.operators.statistics import bootstrap_mean_change, correlations
+from wellpanel.operators.statistics import bootstrap_mean_change
 from wellpanel.plans import statistics, trends
 
 
@@ -44,7 +45,8 @@ def test_country_counts_are_close(spark, data_dir):
 def test_large_counts_are_close_and_do_not_move_with_copies(spark):
     names = spark.range(200_000).selectExpr("string(id) AS country_name", "id % 2 AS year")
     counts = entity_counts(names)
-    assert sorted(row.n_entities_so_far for row in counts.collect()) == pytest.approx([1e5, 2e5], rel=0.04)
+    so_far = sorted(row.n_entities_so_far for row in counts.collect())
+    assert so_far == pytest.approx([1e5, 2e5], rel=0.04)
     with_copies = entity_counts(names.union(names).repartition(5))
     assert_same_rows(with_copies, counts.withColumn("n_rows", 2 * F.col("n_rows")))
 
@@ -85,6 +87,12 @@ def test_a_measure_that_is_constant_on_the_shared_rows_has_no_correlation(spark)
     assert_same_rows(correlations(rows, ["b", "a"]), [("a", "b", 7, None)])
 
 
+def test_correlations_stay_exact_far_from_zero(spark):
+    rows = spark.range(1000, numPartitions=7).selectExpr("1e9 + id % 10 AS a", "id % 4 - 1e9 AS b")
+    exact = np.corrcoef(np.arange(1000) % 10, np.arange(1000) % 4)[0, 1]
+    assert_same_rows(correlations(rows, ["a", "b"]), [("a", "b", 1000, exact)])
+
+
 def test_level_shifts_have_the_least_error_of_all_splits(spark, data_dir):
     means = load_panel(data_dir).groupby([COUNTRY, YEAR])[LADDER].mean().dropna()
     series = {name: own.droplevel(0) for name, own in means.groupby(COUNTRY) if len(own) >= 6}

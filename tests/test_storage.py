@@ -72,7 +72,8 @@ def test_loading_an_edition_again_rewrites_no_other_year(spark, odd_dir, tmp_pat
     snapshot = tables.read_table(spark, odd_dir, tables.SNAPSHOT_TABLE)
     reloaded = storage.load_edition(snapshot, str(tmp_path), 2021)
     assert_matches_sql(reloaded, storage_sql.EDITION_ROLLOVER, odd_dir)
-    assert storage.load_edition(snapshot.limit(0), str(tmp_path), 2021).where("year = 2021").isEmpty()
+    emptied = storage.load_edition(snapshot.limit(0), str(tmp_path), 2021)
+    assert emptied.where("year = 2021").isEmpty()
     assert data_files(tmp_path) - data_files(edition) == other_years
 
 
@@ -102,8 +103,12 @@ def test_an_unfinished_write_is_not_read(spark, tmp_path):
 @pytest.mark.parametrize("fold_count", [1, 2, 99])
 def test_merges_give_the_same_rows_whenever_they_are_folded(spark, tmp_path, fold_count):
     schema = "key string, value bigint"
-    table = UpsertTable(spark, str(tmp_path), schema, ["key"], fold_share=1e9, fold_count=fold_count)
-    table.replace(spark.createDataFrame([("a", 1), ("a", 2), ("b", 3), (None, 4), (None, 4)], schema))
+    table = UpsertTable(
+        spark, str(tmp_path), schema, ["key"], fold_share=1e9, fold_count=fold_count
+    )
+    table.replace(
+        spark.createDataFrame([("a", 1), ("a", 2), ("b", 3), (None, 4), (None, 4)], schema)
+    )
     merges = [
         [("a", 5, False), ("b", None, True), ("unknown", None, True)],
         [("b", 6, False), ("c", 7, False)],

@@ -145,7 +145,9 @@ def test_lines_are_ingested_once_across_a_stop(spark, odd_dir, tmp_path, monkeyp
 def test_csv_files_are_picked_up_as_they_land(spark, tmp_path):
     snapshot_dir, history_dir = write_csv_folders(tmp_path)
     job = FileIngest(spark, str(tmp_path / "out"))
-    query = job.start(scan_text(spark.readStream, snapshot_dir, history_dir), every="100 milliseconds")
+    query = job.start(
+        scan_text(spark.readStream, snapshot_dir, history_dir), every="100 milliseconds"
+    )
     try:
         query.processAllAvailable()
         # The last line is cut short on purpose.

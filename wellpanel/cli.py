@@ -6,6 +6,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -15,6 +16,8 @@ from wellpanel.plans.deliveries import report_from_folders
 from wellpanel.plans.report import ReportSettings, read_report, run_report
 from wellpanel.plans.revisions import merge_revisions
 from wellpanel.plans.storage import load_edition
+from wellpanel.runtime import SESSION_SETTINGS
+from wellpanel.sources.csv_files import read_csv
 from wellpanel.sources.deliveries import scan_text
 from wellpanel.sources.feeds import read_feed
 from wellpanel.sources.parquet import save
@@ -30,16 +33,16 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _session() -> SparkSession:
-    builder = SparkSession.builder.appName("wellpanel")
-    return builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", True).getOrCreate()
+    return SparkSession.builder.appName("wellpanel").config(map=SESSION_SETTINGS).getOrCreate()
 
 
 def _report(arguments: argparse.Namespace) -> None:
-    """Save the report's answers from two Parquet tables; a restart completes a stopped run."""
+    """Save the report's answers from two tables; a restart completes a stopped run."""
     spark = _session()
-    snapshot, history = map(spark.read.parquet, (arguments.snapshot, arguments.history))
+    read = partial(read_csv, spark) if arguments.format == "csv" else spark.read.parquet
+    snapshot, history = read(arguments.snapshot), read(arguments.history)
     settings = ReportSettings.for_edition(arguments.year)
-    run_report(snapshot, history, arguments.out, settings, cache=not arguments.no_cache)
+    run_report(snapshot, history, arguments.out, settings, cache=arguments.cache)
     read_report(spark, arguments.out).show(truncate=False)
 
 
@@ -95,7 +98,8 @@ def _parser() -> argparse.ArgumentParser:
         return sub
 
     report = add("report", _report, "snapshot", "history", "out")
-    report.add_argument("--no-cache", action="store_true", help="scan again for each answer")
+    report.add_argument("--format", choices=["parquet", "csv"], default="parquet")
+    report.add_argument("--cache", action="store_true", help="hold the panel between answers")
     add("report-csv", _report_csv, "snapshot", "history", "out")
     ingest = add("ingest", _ingest, "snapshot", "history", "out")
     ingest.add_argument("--every", metavar="INTERVAL", help="keep running, such as '5 minutes'")

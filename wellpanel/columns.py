@@ -27,6 +27,9 @@ COLUMN_TYPES = {
     **dict.fromkeys(ALL_MEASURES, "double"),
 }
 
+# A figure outside these bounds is a slip, such as a life expectancy of 6.5 years for 65.
+PLAUSIBLE_RANGES = {LADDER: (0, 10), GDP: (4, 14), LIFE: (20, 100)}
+
 # What the history calls the three panel measures.
 HISTORY_RENAMES = {
     "life_ladder": LADDER,

@@ -7,9 +7,10 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wellpanel.functions.text import quoted
+from wellpanel.functions.text import quoted, sql_double
 
-_NOISY_BITS = 12
+_DOUBLE_BITS = 53
+_STEADY_BITS = 41
 
 
 def percent_change(base: Column, new: Column) -> Column:
@@ -24,14 +25,19 @@ def direction(change: Column) -> Column:
     )
 
 
+def to_precision(value: Column, bits: int) -> Column:
+    """``value`` to that many significant binary digits (Veltkamp's split)."""
+    scaled = value * float(2 ** (_DOUBLE_BITS - bits) + 1)
+    return F.nanvl(scaled - (scaled - value), value)
+
+
 def without_noise(value: Column) -> Column:
-    """``value`` to about twelve significant digits (Veltkamp's split).
+    """``value`` to about twelve significant digits.
 
     Sums of the same doubles differ in their last bits with the order of the rows. Comparing
     them this way lets equal means tie, however the rows were partitioned.
     """
-    scaled = value * float(2**_NOISY_BITS + 1)
-    return F.nanvl(scaled - (scaled - value), value)
+    return to_precision(value, _STEADY_BITS)
 
 
 def pearson(x: str, y: str) -> Column:
@@ -46,21 +52,20 @@ def root_mean_square(error: Column) -> Column:
 
 def weighted_sum(names: Sequence[str], weights: Iterable[float], offset: float = 0.0) -> Column:
     """``offset`` plus the named columns, each times its weight."""
-    terms = [f"{_double(weight)} * {quoted(name)}" for name, weight in zip(names, weights)]
-    return F.expr(" + ".join([_double(offset), *terms]))
+    terms = [f"{sql_double(weight)} * {quoted(name)}" for name, weight in zip(names, weights)]
+    return F.expr(" + ".join([sql_double(offset), *terms]))
 
 
 def squared_distance(names: Sequence[str], point: Iterable[float]) -> Column:
     """The squared Euclidean distance from the named columns to a fixed point."""
-    gaps = [f"({quoted(name)} - {_double(value)})" for name, value in zip(names, point)]
+    gaps = [f"({quoted(name)} - {sql_double(value)})" for name, value in zip(names, point)]
     return F.expr(" + ".join(f"{gap} * {gap}" for gap in gaps))
 
 
-def ramp(name: str, low: float, high: float) -> Column:
-    """0 up to ``low``, 1 from ``high`` on and a straight line between; null for null."""
-    share = f"({quoted(name)} - {_double(low)}) / {_double(high - low)}"
-    return F.expr(f"CASE WHEN {share} < 0 THEN 0 WHEN {share} > 1 THEN 1 ELSE {share} END")
-
-
-def _double(value: float) -> str:
-    return f"double('{float(value)!r}')"
+def ramps(name: str, rises: Iterable[tuple[float, float, float]], start: float) -> Column:
+    """A curve that leaves ``start`` and climbs each ``(low, high, rise)`` evenly; null for null."""
+    value, terms = quoted(name), [sql_double(start)]
+    for low, high, rise in rises:
+        run = f"least(greatest({value} - {sql_double(low)}, 0), {sql_double(high - low)})"
+        terms.append(f"{sql_double(rise / (high - low))} * {run}")
+    return F.when(F.isnotnull(value), F.expr(" + ".join(terms)))

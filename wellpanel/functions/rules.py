@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,14 +32,14 @@ class Rule:
 
     def matches(self, country: str = COUNTRY, region: str = REGION) -> Column:
         """Whether a row meets every condition; never null."""
-        holds = F.lit(True)
+        conditions = []
         if self.region_contains is not None:
-            holds &= _known_true(F.col(region).contains(self.region_contains))
+            conditions.append(_known_true(F.contains(region, F.lit(self.region_contains))))
         if self.only_countries is not None:
-            holds &= _known_true(F.col(country).isin(*self.only_countries))
+            conditions.append(_known_true(F.col(country).isin(*self.only_countries)))
         if self.except_countries:
-            holds &= ~_known_true(F.col(country).isin(*self.except_countries))
-        return holds
+            conditions.append(~_known_true(F.col(country).isin(*self.except_countries)))
+        return reduce(and_, conditions) if conditions else F.lit(True)
 
 
 # The continents of the published report. "Lybia" is spelled as the report spells it, so a row
@@ -75,10 +77,10 @@ def winning_label(
     return _first_case(cases, default)
 
 
-def winning_rule_id(rules: Sequence[Rule], country: str = COUNTRY, region: str = REGION) -> Column:
-    """The id of the first rule that matches, else null."""
-    cases = [(rule.matches(country, region), rule.rule_id) for rule in rules]
-    return _first_case(cases, None).cast("bigint")
+def first_true(conditions: Sequence[Column]) -> Column:
+    """The position, from 0, of the first condition that holds; their number if none does."""
+    cases = [(condition, position) for position, condition in enumerate(conditions)]
+    return _first_case(cases, len(conditions))
 
 
 def _first_case(cases: Sequence[tuple[Column, object]], default: object) -> Column:

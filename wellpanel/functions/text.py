@@ -1,4 +1,4 @@
-"""Normal forms of column names and country names."""
+"""Normal forms of column names and country names, and their spelling in SQL."""
 
 from __future__ import annotations
 
@@ -12,6 +12,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def sql_double(value: float) -> str:
+    """A number as SQL text that gives back exactly that double."""
+    return f"double('{float(value)!r}')"
+
+
 def normalise_name(name: str) -> str:
     """A column name without outer spaces, in lower case, with ``_`` for each other space."""
     return name.strip(" ").lower().replace(" ", "_")
@@ -28,7 +33,6 @@ def folded_name(name: Column) -> Column:
     """A country name without outer spaces, in lower case, with accents composed (NFC).
 
     Spark has no Unicode normalisation of its own, so this runs on Arrow batches in Python.
-    Apply it to distinct names rather than to rows.
     """
 
     @F.pandas_udf("string")

@@ -1,23 +1,33 @@
-"""K-means on standardised profiles, one aggregation per step.
+"""K-means on standardised profiles.
 
-The steps start from equal bands of one measure and only ever improve on them, which makes the
+The search starts from equal bands of one measure and only ever improves on them, which makes the
 result reproducible. MLlib's estimator takes no starting centres and may leave clusters empty.
+
+Most of the way is covered on a coarse grid of fixed size, whose cells change cluster as a whole.
+Only the last few steps, one aggregation each, have to read all the profiles.
 """
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterable
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wellpanel.functions.arithmetic import squared_distance
+from wellpanel.functions.text import quoted, sql_double
 from wellpanel.models.profiles import Profiles
 
 _log = logging.getLogger(__name__)
 
 _BAND_ERROR = 1e-4
 _SAME_SPOT = 1e-20
+# The grid cuts each band at the normal quartiles of six measures, into at most 4**6 cells.
+_GRID_CUTS = (-0.6745, 0.0, 0.6745)
+_GRID_MEASURES = 6
+_GRID_STEPS = 200
 
 _Centres = dict[int, list[float]]
 
@@ -30,12 +40,12 @@ def k_means(
     It stops once ``settled_share`` of the entities are nearest to the mean of their own cluster.
     All ``k`` clusters are used if there are that many different profiles.
     """
-    cuts = profiles.table.approxQuantile(banded_by, [n / k for n in range(1, k)], _BAND_ERROR)
-    cluster = sum(((F.col(banded_by) > cut).cast("int") for cut in cuts), F.lit(1))
-    means, _ = _step(profiles, cluster, cluster)
+    centres = _grid_centres(profiles, k, banded_by)
+    if not centres:
+        return _with_distance(profiles, F.lit(None), {})
+    cluster = _nearest(profiles, centres)["number"]
+    means, _ = _step(profiles, cluster, F.lit(None))
     for _ in range(most_steps):
-        if not means:
-            break
         centres = _refill(profiles, means, k)
         nearest = _nearest(profiles, centres)["number"]
         next_means, share_staying = _step(profiles, nearest, cluster)
@@ -44,14 +54,39 @@ def k_means(
         cluster, means = nearest, next_means
     else:
         _log.warning("The clusters had not settled after %d steps", most_steps)
+    return _with_distance(profiles, cluster, means)
 
-    distances = [
-        F.when(F.col("cluster_no") == number, squared_distance(profiles.measures, mean))
-        for number, mean in means.items()
-    ]
-    distance = F.sqrt(F.coalesce(*distances, F.lit(None)))
-    assigned = profiles.table.withColumn("cluster_no", cluster.cast("bigint"))
-    return assigned.select(profiles.entity, "cluster_no", distance.alias("distance"))
+
+def _grid_centres(profiles: Profiles, k: int, banded_by: str) -> _Centres:
+    """The centres at which the grid's cells settle, each cell starting in its band."""
+    cuts = profiles.table.approxQuantile(banded_by, [n / k for n in range(1, k)], _BAND_ERROR)
+    others = [name for name in profiles.measures if name != banded_by][:_GRID_MEASURES]
+    cells = (
+        profiles.table.groupBy(
+            _n_passed(banded_by, cuts).alias("_band"),
+            *(_n_passed(name, _GRID_CUTS) for name in others),
+        )
+        .agg(F.count("*").alias("_size"), *(F.sum(name).alias(name) for name in profiles.measures))
+        .select("_band", "_size", *profiles.measures)
+        .toArrow()
+    )
+    if not cells.num_rows:
+        return {}
+    cluster, sizes, *sums = (column.to_numpy() for column in cells.columns)
+    sums = np.column_stack(sums)
+    points = sums / sizes[:, None]
+    for _ in range(_GRID_STEPS):
+        members = cluster == np.unique(cluster)[:, None]
+        centres = (members @ sums) / (members @ sizes)[:, None]
+        nearest = ((centres**2).sum(axis=1) - points @ (2 * centres.T)).argmin(axis=1)
+        if np.array_equal(nearest, cluster):
+            break
+        cluster = nearest
+    return dict(enumerate(centres.tolist(), start=1))
+
+
+def _n_passed(name: str, cuts: Iterable[float]) -> Column:
+    return F.expr(" + ".join(["0", *(f"int({quoted(name)} > {sql_double(cut)})" for cut in cuts)]))
 
 
 def _step(profiles: Profiles, cluster: Column, previous: Column) -> tuple[_Centres, float]:
@@ -66,9 +101,8 @@ def _step(profiles: Profiles, cluster: Column, previous: Column) -> tuple[_Centr
         )
         .collect()
     )
-    n_entities = max(sum(row.n_members for row in clusters), 1)
     means = {row["_cluster"]: row.mean for row in clusters}
-    return means, sum(row.n_staying for row in clusters) / n_entities
+    return means, sum(row.n_staying for row in clusters) / sum(row.n_members for row in clusters)
 
 
 def _nearest(profiles: Profiles, centres: _Centres) -> Column:
@@ -89,3 +123,13 @@ def _refill(profiles: Profiles, means: _Centres, k: int) -> _Centres:
             break
         centres[number] = profile
     return centres
+
+
+def _with_distance(profiles: Profiles, cluster: Column, means: _Centres) -> DataFrame:
+    distances = [
+        F.when(F.col("cluster_no") == number, squared_distance(profiles.measures, mean))
+        for number, mean in means.items()
+    ]
+    distance = F.sqrt(F.coalesce(*distances, F.lit(None)))
+    assigned = profiles.table.withColumn("cluster_no", cluster.cast("bigint"))
+    return assigned.select(profiles.entity, "cluster_no", distance.alias("distance"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections import Counter, defaultdict
 from collections.abc import Callable, Mapping, Sequence
+from itertools import zip_longest
 from typing import NamedTuple
 
 import numpy as np
@@ -21,39 +22,66 @@ from pyspark.sql import functions as F
 from wellpanel.columns import COUNTRY
 from wellpanel.functions.text import quoted
 from wellpanel.models.moments import Moments, grouped_moments
+from wellpanel.operators.cross_products import null_pattern
 
 N_FOLDS = 5
 MOST_FEATURES = 10
 _ROWS_PER_WEIGHT = 5
 
-_MODELS_SCHEMA = pa.schema(
-    {"_fold": pa.int32(), "_pattern": pa.int32(), "_lines": pa.list_(pa.list_(pa.float64()))}
-)
-
 # A solver turns the moments of each label's training rows into an intercept and weights for it.
 _Line = tuple[float, np.ndarray]
 _Solver = Callable[[Mapping[str, Moments]], Mapping[str, _Line]]
 
 
 class _Cell(NamedTuple):
-    """Rows alike in fold, known features (a bit for each) and label (empty if they have none)."""
+    """Rows alike in fold, known features (a bit for each) and label, if they have one."""
 
     fold: int
     pattern: int
-    label: str
+    label: str | None
+
+
+class _CrossFit(NamedTuple):
+    """The rows with their cell, each cell's moments, and the lines for each fold and pattern."""
+
+    rows: DataFrame
+    cells: dict[_Cell, Moments]
+    lines: dict[tuple[int, int], dict[str, _Line]]
+
+
+class Estimates(NamedTuple):
+    """A table with estimates, their error on the known values, and the spread of those values."""
 
+    table: DataFrame
+    held_out_rmse: float | None
+    stddev: float | None
 
-def with_estimate(
+
+def estimate(
     df: DataFrame, target: str, features: Sequence[str], name: str, entity: str = COUNTRY
-) -> DataFrame:
-    """Add a least-squares estimate of ``target``; null only if no other entity has a value."""
+) -> Estimates:
+    """Add a least-squares estimate of ``target``; null only if no other entity has a value.
+
+    The error follows from the moments, so measuring it takes no further pass.
+    """
 
     def solve(training: Mapping[str, Moments]) -> Mapping[str, _Line]:
         return {target: training[target].least_squares()}
 
     label = F.when(F.col(target).isNotNull(), target)
-    scored = _with_best_score(df, features, [target], label, solve, entity)
-    return scored.select(*df.columns, F.col("_best.score").alias(name))
+    fit = _cross_fit(df, features, [target], label, solve, entity)
+    table = _with_best_line(fit, features).select(*df.columns, F.col("_best.score").alias(name))
+
+    tested = [
+        (part, line)
+        for cell, part in fit.cells.items()
+        if (line := fit.lines[cell.fold, cell.pattern].get(cell.label))
+    ]
+    if not tested:
+        return Estimates(table, None, None)
+    known = Moments.pooled(part for part, _ in tested)
+    squared_error = sum(part.squared_error(*line) for part, line in tested)
+    return Estimates(table, math.sqrt(squared_error / known.n), math.sqrt(known.covariance[-1, -1]))
 
 
 def with_predicted_class(
@@ -65,7 +93,7 @@ def with_predicted_class(
     prediction is null only if no other entity has a label.
     """
     best = F.col("_best")
-    scored = _with_best_score(df, features, [], label, _discriminants, entity)
+    scored = _with_best_line(_cross_fit(df, features, [], label, _discriminants, entity), features)
     return scored.select(*df.columns, F.when(best.score.isNotNull(), best.label).alias(name))
 
 
@@ -80,51 +108,35 @@ def _discriminants(classes: Mapping[str, Moments]) -> Mapping[str, _Line]:
     return lines
 
 
-def _with_best_score(
+def _cross_fit(
     df: DataFrame,
     features: Sequence[str],
     outcomes: Sequence[str],
     label: Column,
     solve: _Solver,
     entity: str,
-) -> DataFrame:
-    """Add ``_best``: the label whose line, as ``solve`` fits it, scores highest, and that score."""
+) -> _CrossFit:
+    """Fit, for every fold and pattern that occurs, a line per label on the other folds."""
     if len(features) > MOST_FEATURES:
         raise ValueError(f"At most {MOST_FEATURES} features can be fitted pattern by pattern")
-    known_bits = [f"if({quoted(name)} IS NULL, 0, {1 << bit})" for bit, name in enumerate(features)]
-    rows = df.withColumn("_label", label).selectExpr(
-        "*",
-        f"int(pmod(xxhash64({quoted(entity)}), {N_FOLDS})) AS _fold",
-        f"{' + '.join(known_bits)} AS _pattern",
-    )
+    own_fold = F.pmod(F.xxhash64(entity), N_FOLDS).cast("int")
+    rows = df.withColumns({"_fold": own_fold, "_pattern": null_pattern(features), "_label": label})
     cells = _summarise(rows, [*features, *outcomes])
-    if len({cell.fold for cell in cells if cell.label}) == 1:
+    if len({cell.fold for cell in cells if cell.label is not None}) == 1:
         rows = _with_one_entity_apart(rows, entity)
         cells = _summarise(rows, [*features, *outcomes])
 
-    labels = sorted({cell.label for cell in cells if cell.label})
-    if not labels:
-        return df.withColumn("_best", F.lit(None).cast("struct<score: double, label: string>"))
-    models = []
-    for fold, pattern in sorted({(cell.fold, cell.pattern) for cell in cells}):
-        training = {cell: part for cell, part in cells.items() if cell.label and cell.fold != fold}
-        lines = _fit(training, pattern, len(features), solve) if training else {}
-        models.append({"_fold": fold, "_pattern": pattern, "_lines": list(map(lines.get, labels))})
-    weights = df.sparkSession.createDataFrame(pa.Table.from_pylist(models, _MODELS_SCHEMA))
-    with_weights = rows.join(F.broadcast(weights), ["_fold", "_pattern"], "left")
-    return with_weights.withColumn("_best", _best_line(labels, features))
+    labelled = {cell: part for cell, part in cells.items() if cell.label is not None}
+    lines = {}
+    for fold, pattern in {(cell.fold, cell.pattern) for cell in cells}:
+        training = {cell: part for cell, part in labelled.items() if cell.fold != fold}
+        lines[fold, pattern] = _fit(training, pattern, len(features), solve) if training else {}
+    return _CrossFit(rows, cells, lines)
 
 
 def _summarise(rows: DataFrame, columns: Sequence[str]) -> dict[_Cell, Moments]:
-    filled = rows.selectExpr(
-        "concat_ws(' ', _fold, _pattern, coalesce(_label, '')) AS _cell",
-        *(f"{_zero_if_null(name)} AS {quoted(name)}" for name in columns),
-    )
-    cells = {}
-    for text, part in grouped_moments(filled, columns, F.col("_cell")).items():
-        fold, pattern, label = text.split(" ", 2)
-        cells[_Cell(int(fold), int(pattern), label)] = part
-    return cells
+    groups = grouped_moments(rows, columns, by=["_fold", "_pattern", "_label"])
+    return {_Cell(*key): part for key, part in groups.items()}
 
 
 def _with_one_entity_apart(rows: DataFrame, entity: str) -> DataFrame:
@@ -136,7 +148,7 @@ def _with_one_entity_apart(rows: DataFrame, entity: str) -> DataFrame:
 
 def _fit(
     training: Mapping[_Cell, Moments], pattern: int, n_features: int, solve: _Solver
-) -> dict[str, list[float]]:
+) -> dict[str, _Line]:
     """Each label's intercept and weights for the rows of a pattern; unused features weigh 0."""
     usable = _usable_features(training, pattern)
     used = [index for index in range(n_features) if usable >> index & 1]
@@ -148,10 +160,10 @@ def _fit(
     def used_and_outcomes(part: Moments) -> Moments:
         return part.of([*used, *range(n_features, len(part.mean))])
 
-    def padded(intercept: float, weights: np.ndarray) -> list[float]:
+    def padded(intercept: float, weights: np.ndarray) -> _Line:
         full = np.zeros(n_features)
         full[used] = weights
-        return [intercept, *full]
+        return intercept, full
 
     lines = solve({label: used_and_outcomes(Moments.pooled(own)) for label, own in parts.items()})
     return {label: padded(*line) for label, line in lines.items()}
@@ -170,15 +182,29 @@ def _usable_features(training: Mapping[_Cell, Moments], pattern: int) -> int:
     return max(filter(is_supported, sorted(sizes)), key=int.bit_count, default=0)
 
 
-def _best_line(labels: Sequence[str], features: Sequence[str]) -> Column:
-    inputs = ["1", *map(_zero_if_null, features)]
-
-    def scored(line: int, label: str) -> Column:
-        terms = (f"_lines[{line}][{index}] * {value}" for index, value in enumerate(inputs))
-        return F.struct(F.expr(" + ".join(terms)).alias("score"), F.lit(label).alias("label"))
-
-    return F.array_max(F.array(*(scored(line, label) for line, label in enumerate(labels))))
-
-
-def _zero_if_null(name: str) -> str:
-    return f"coalesce(double({quoted(name)}), 0)"
+def _with_best_line(fit: _CrossFit, features: Sequence[str]) -> DataFrame:
+    """The rows with ``_best``: the ``label`` whose line scores highest, and that ``score``."""
+    labels = sorted({label for lines in fit.lines.values() for label in lines})
+    if not labels:
+        nothing = F.lit(None).cast("struct<score: double, label: string>")
+        return fit.rows.withColumn("_best", nothing)
+
+    inputs = ["1", *(f"coalesce({quoted(name)}, 0)" for name in features)]
+    weight_names = {
+        label: [f"_weight_{line}_{index}" for index in range(len(inputs))]
+        for line, label in enumerate(labels)
+    }
+    models = []
+    for (fold, pattern), lines in fit.lines.items():
+        model = {"_fold": fold, "_pattern": pattern}
+        for label, names in weight_names.items():
+            model.update(zip_longest(names, np.append(*lines[label]) if label in lines else ()))
+        models.append(model)
+    weights = fit.rows.sparkSession.createDataFrame(pa.Table.from_pylist(models))
+
+    def scored(label: str) -> Column:
+        score = " + ".join(map("{} * {}".format, weight_names[label], inputs))
+        return F.struct(F.expr(score).alias("score"), F.lit(label).alias("label"))
+
+    with_weights = fit.rows.join(F.broadcast(weights), ["_fold", "_pattern"], "left")
+    return with_weights.withColumn("_best", F.array_max(F.array(*map(scored, labels))))

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wellpanel.columns import COUNTRY, YEAR
+from wellpanel.functions.text import quoted
 from wellpanel.operators.series import complete
 from wellpanel.runtime import checkpoint_counted
 
@@ -38,18 +38,7 @@ def period_levels(
         return totals.withColumn("adjusted_mean", F.col("raw_mean"))
 
     periods, sizes, raw_means = map(np.array, zip(*sorted(totals.collect())))
-    series = (
-        rows.groupBy(entity, period)
-        .agg(F.count("*").alias("n"), F.sum(measure).alias("total"))
-        .groupBy(entity)
-        .agg(
-            F.collect_list(F.struct(period, "n")).alias("cells"),
-            (F.sum("total") / F.sum("n")).alias("own_mean"),
-        )
-        .select(F.col("cells")[period].alias("periods"), F.col("cells.n").alias("n"), "own_mean")
-    )
-    sums = _entity_sums(series, periods)
-    overlap, entity_means = sums[:, :-1], sums[:, -1]
+    overlap, entity_means = _entity_sums(rows, measure, entity, period, periods.tolist())
 
     # Each connected set of periods leaves one constant open; asking that its levels average to
     # its values closes it.
@@ -62,30 +51,28 @@ def period_levels(
     return totals.withColumn("adjusted_mean", by_period[F.col(period)])
 
 
-def _entity_sums(series: DataFrame, periods: np.ndarray) -> np.ndarray:
-    """Per period, its rows' summed shares of their entities' rows in each period, then means."""
-
-    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sums = np.zeros((len(periods), len(periods) + 1))
-        for batch in batches:
-            counts = np.zeros((len(batch), len(periods)))
-            owner = np.repeat(np.arange(len(batch)), batch.n.map(len))
-            when = np.searchsorted(periods, np.concatenate(batch.periods.to_numpy()))
-            counts[owner, when] = np.concatenate(batch.n.to_numpy())
-            shares = counts / counts.sum(axis=1, keepdims=True)
-            sums += counts.T @ np.column_stack([shares, batch.own_mean])
-        filled = np.flatnonzero(sums)
-        yield pd.DataFrame({"position": filled, "value": sums.flat[filled]})
-
-    added = (
-        series.mapInPandas(add_up, "position bigint, value double")
+def _entity_sums(
+    rows: DataFrame, measure: str, entity: str, period: str, periods: Sequence[int]
+) -> tuple[np.ndarray, np.ndarray]:
+    """Summed over each period's rows: their entity's share of rows in each period, and its mean."""
+    counts = ", ".join(f"count_if({quoted(period)} = {value:d})" for value in periods)
+    overlaps = ", ".join(f"sum(share * counts[{other}])" for other in range(len(periods)))
+    sums = (
+        rows.groupBy(entity)
+        .agg(
+            F.expr(f"array({counts}) AS counts"),
+            F.count("*").alias("n_own"),
+            F.avg(measure).alias("own_mean"),
+        )
+        .select("*", F.posexplode("counts").alias("position", "n"))
+        .where("n > 0")
+        .withColumn("share", F.expr("n / n_own"))
         .groupBy("position")
-        .agg(F.sum("value").alias("value"))
-        .toArrow()
+        .agg(F.expr(f"array({overlaps})"), F.expr("sum(n * own_mean)"))
+        .collect()
     )
-    sums = np.zeros((len(periods), len(periods) + 1))
-    sums.flat[added["position"].to_numpy()] = added["value"].to_numpy()
-    return sums
+    _, overlap, entity_means = zip(*sorted(sums))
+    return np.array(overlap), np.array(entity_means)
 
 
 def _connected(linked: np.ndarray) -> np.ndarray:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wellpanel.columns import COUNTRY, YEAR
@@ -27,25 +27,26 @@ def smoothed_forecasts(
     The decay is the one that, over all entities, best predicts their last value from their
     earlier ones. All decays are tried in the same pass.
     """
-    value, age = F.col(measure), F.col("age")
-
-    def smoothed(rows: Column) -> Column:
-        weights = [F.when(rows, F.pow(decay, age)) for decay in decays]
-        return F.array(*(F.try_divide(F.sum(weight * value), F.sum(weight)) for weight in weights))
-
-    candidates = (
+    age = F.max(period).over(Window.partitionBy(entity)) - F.col(period)
+    weights = {f"weight_{n}": F.pow(decay, "age") for n, decay in enumerate(decays)}
+    # The last value has no age, so the sums are those of the earlier values.
+    sums = (
         one_per_period(df, measure, F.avg, entity, period)
-        .withColumn("age", F.max(period).over(Window.partitionBy(entity)) - F.col(period))
+        .select(entity, F.col(measure).alias("value"), age.alias("age"))
+        .withColumn("age", F.nullif(F.col("age"), F.lit(0)))
+        .withColumns(weights)
         .groupBy(entity)
         .agg(
-            F.max_by(value, period).alias("last_value"),
-            smoothed(age > 0).alias("backtests"),
-            smoothed(age >= 0).alias("forecasts"),
+            F.expr("max(value) FILTER (WHERE age IS NULL) AS last_value"),
+            *(F.expr(f"sum({weight}) AS {weight}") for weight in weights),
+            *(F.expr(f"sum({weight} * value) AS {weight}_total") for weight in weights),
         )
     )
-    misses = [F.abs(F.col("backtests")[n] - F.col("last_value")) for n in range(len(decays))]
-    candidates, backtest = checkpoint_measured(
-        candidates, **{f"error_{n}": F.avg(miss) for n, miss in enumerate(misses)}
-    )
-    best = min(range(len(decays)), key=lambda n: backtest[f"error_{n}"] or 0.0)
-    return candidates.select(entity, "last_value", F.col("forecasts")[best].alias("forecast"))
+    misses = {
+        weight: F.expr(f"avg(abs(try_divide({weight}_total, {weight}) - last_value))")
+        for weight in weights
+    }
+    sums, backtest = checkpoint_measured(sums, **misses)
+    best = min(weights, key=lambda weight: backtest[weight] or 0.0)
+    forecast = F.expr(f"coalesce(({best}_total + last_value) / ({best} + 1), last_value)")
+    return sums.select(entity, "last_value", forecast.alias("forecast"))

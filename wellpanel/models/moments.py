@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from itertools import chain
-from typing import Any
+from functools import cached_property
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
+
+from wellpanel.operators.cross_products import origin_of, product_sums
 
 # Below these relative sizes, a spread or an eigenvalue is floating-point noise.
 _CONSTANT = 1e-12
@@ -26,13 +25,10 @@ class Moments:
     scatter: np.ndarray
 
     @staticmethod
-    def of_rows(values: np.ndarray) -> Moments:
-        """The moments of a matrix with at least one row."""
-        # Starting from the first row keeps the deviations of a constant column exactly 0.
-        shifted = values - values[0]
-        mean = shifted.mean(axis=0)
-        deviations = shifted - mean
-        return Moments(len(values), values[0] + mean, deviations.T @ deviations)
+    def of_sums(n: int, sums: np.ndarray, products: np.ndarray) -> Moments:
+        """The moments of ``n`` rows, from the sums of their columns and of their products."""
+        mean = sums / max(n, 1)
+        return Moments(n, mean, products - n * np.outer(mean, mean))
 
     @staticmethod
     def pooled(parts: Iterable[Moments]) -> Moments:
@@ -49,29 +45,29 @@ class Moments:
         indexes = np.array(indexes, dtype=int)
         return Moments(self.n, self.mean[indexes], self.scatter[np.ix_(indexes, indexes)])
 
-    @property
+    @cached_property
     def covariance(self) -> np.ndarray:
         """The sample covariance matrix."""
         return self.scatter / max(self.n - 1, 1)
 
-    @property
+    @cached_property
     def scale(self) -> np.ndarray:
         """The factor that gives each column a standard deviation of 1; 0 for a constant one."""
         spread = np.sqrt(np.diag(self.covariance).clip(0))
         varies = spread > _CONSTANT * np.abs(self.mean)
         return np.divide(1, spread, out=np.zeros_like(spread), where=varies)
 
-    @property
+    @cached_property
     def correlation(self) -> np.ndarray:
         """The correlation matrix, with zeros for constant columns."""
         return self.covariance * np.outer(self.scale, self.scale)
 
-    @property
+    @cached_property
     def is_full_rank(self) -> bool:
         """Whether no column is constant or a linear combination of the others."""
         return bool((np.linalg.eigvalsh(self.correlation) > _COLLINEAR).all())
 
-    @property
+    @cached_property
     def precision(self) -> np.ndarray:
         """The inverse of the covariance matrix, ignoring directions in which nothing varies."""
         inverse = np.linalg.pinv(self.correlation, rcond=_COLLINEAR / 10, hermitian=True)
@@ -83,50 +79,34 @@ class Moments:
         weights = inputs.precision @ self.covariance[:-1, -1]
         return float(self.mean[-1] - weights @ inputs.mean), weights
 
+    def squared_error(self, intercept: float, weights: Sequence[float]) -> float:
+        """The summed squares by which a line in the other columns misses the last one."""
+        miss = np.append(weights, -1)
+        spread = max(miss @ self.scatter @ miss, 0)
+        return float(spread + self.n * (intercept + miss @ self.mean) ** 2)
 
-def grouped_moments(df: DataFrame, columns: Sequence[str], group: Column) -> dict[Any, Moments]:
-    """The moments of non-null ``columns`` for each value of ``group``, which must have few.
-
-    Like any aggregation, it runs in two steps: each task pools its own rows, then the tasks'
-    summaries are shuffled and pooled. The first step is a matrix product per Arrow batch, which
-    is many times faster than one ``covar`` aggregate for each pair of columns.
-    """
-    width = len(columns)
 
-    def of_rows(batch: pd.DataFrame) -> Iterator[tuple[Any, Moments]]:
-        values = batch[list(columns)].to_numpy(dtype=float)
-        for key, rows in batch.groupby("_group").indices.items():
-            yield key, Moments.of_rows(values[rows])
+def grouped_moments(
+    df: DataFrame, columns: Sequence[str], by: Sequence[str]
+) -> dict[tuple, Moments]:
+    """The moments of ``columns`` for each combination of ``by``, of which there must be few.
 
-    def of_summaries(batch: pd.DataFrame) -> Iterator[tuple[Any, Moments]]:
-        for key, n, mean, scatter in batch.itertuples(index=False):
-            yield key, Moments(n, mean, scatter.reshape(width, width))
-
-    rows = df.select(group.alias("_group"), *columns)
-    schema = f"_group {rows.dtypes[0][1]}, n bigint, mean array<double>, scatter array<double>"
-    summaries = (
-        rows.mapInPandas(_pooling(of_rows), schema)
-        .repartition("_group")
-        .mapInPandas(_pooling(of_summaries), schema)
-    )
-    return dict(of_summaries(summaries.toArrow().to_pandas()))
+    Within a group, a column must have a value in all rows or in none; then it counts as constant.
+    """
+    origin = origin_of(df, columns)
+    groups = {}
+    for *key, n, sums, lows, highs, products in product_sums(df, columns, origin, by).collect():
+        sums, lows, highs, products = (
+            np.nan_to_num(np.array(values, dtype=float)) for values in (sums, lows, highs, products)
+        )
+        shifted = Moments.of_sums(n, sums, products)
+        # The sums would leave a constant column with a trace of spread.
+        varies = lows < highs
+        mean = origin + np.where(varies, shifted.mean, lows)
+        groups[tuple(key)] = Moments(n, mean, shifted.scatter * np.outer(varies, varies))
+    return groups
 
 
 def moments(df: DataFrame, columns: Sequence[str]) -> Moments:
     """The moments of non-null ``columns`` over all rows; all zero if there are none."""
-    nothing = Moments(0, np.zeros(len(columns)), np.zeros((len(columns), len(columns))))
-    return grouped_moments(df, columns, F.lit(0)).get(0, nothing)
-
-
-def _pooling(parts_of: Callable[[pd.DataFrame], Iterable[tuple[Any, Moments]]]):
-    """A task that pools, group by group, the moments which ``parts_of`` finds in each batch."""
-
-    def pool(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pooled = {}
-        for key, part in chain.from_iterable(map(parts_of, batches)):
-            pooled[key] = Moments.pooled([pooled[key], part]) if key in pooled else part
-        if pooled:
-            rows = [(key, m.n, m.mean, m.scatter.ravel()) for key, m in pooled.items()]
-            yield pd.DataFrame(rows, columns=["_group", "n", "mean", "scatter"])
-
-    return pool
+    return grouped_moments(df, columns, by=[])[()]

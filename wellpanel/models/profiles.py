@@ -34,7 +34,9 @@ def standard_profiles(df: DataFrame, measures: Sequence[str], entity: str = COUN
 
     Entities that lack a measure are left out, and a constant measure becomes 0.
     """
-    means = checkpoint(complete(one_per_entity(df, measures, F.avg, entity), *measures))
+    means = complete(one_per_entity(df, measures, F.avg, entity), *measures)
+    # No null is left to fill, but saying so spares all later arithmetic its null checks.
+    means = checkpoint(means.fillna(0.0, list(measures)))
     summary = moments(means, measures)
     standardised = [
         ((F.col(measure) - mean) * scale).alias(measure)

@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
+from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wellpanel.functions.arithmetic import ramp, weighted_sum
-from wellpanel.models.moments import moments
+from wellpanel.functions.arithmetic import ramps, to_precision, weighted_sum
+from wellpanel.models.moments import Moments, moments
 from wellpanel.operators.series import complete
 
 # Curves bend at these quantiles of a measure. Beyond the outer two they are flat, so a slipped
 # decimal point cannot drag a prediction far.
 _KNOT_QUANTILES = (0.005, 0.2, 0.4, 0.6, 0.8, 0.995)
-_KNOT_ERROR = 0.001
+# Knots are placed to about three digits, which leaves few enough values to count each.
+_KNOT_BITS = 10
 
 
 @dataclass(frozen=True)
@@ -55,24 +59,71 @@ class AdditiveFit:
     contributions: dict[str, Column]
 
 
+class _Piece(NamedTuple):
+    """The stretch of a feature between two neighbouring knots."""
+
+    feature: str
+    low: float
+    high: float
+
+
 def fit_additive(df: DataFrame, target: str, features: Sequence[str]) -> AdditiveFit:
     """Fit ``target`` as a sum of piecewise-linear curves, over the rows that have all features.
 
     A feature that is null in a row to be explained contributes 0 there.
     """
-    rows = complete(df, target, *features)
-    knots = rows.approxQuantile(list(features), list(_KNOT_QUANTILES), _KNOT_ERROR)
-    pieces = [
-        (feature, ramp(feature, low, high))
-        for feature, values in zip(features, knots)
-        for low, high in pairwise(sorted(set(values)))
-    ]
-    names = [*(f"piece_{number}" for number in range(len(pieces))), target]
-    summary = moments(rows.select(*(piece for _, piece in pieces), target).toDF(*names), names)
+    rows = complete(df, target, *features).select(*features, target)
+    pieces = _pieces(rows, features)
+    summary = _piece_moments(rows, pieces, target)
     *means, baseline = summary.mean.tolist()
     _, weights = summary.least_squares()
 
-    contributions = dict.fromkeys(features, F.lit(0.0))
-    for (feature, piece), mean, weight in zip(pieces, means, weights.tolist()):
-        contributions[feature] += F.coalesce(weight * (piece - mean), F.lit(0.0))
-    return AdditiveFit(baseline if summary.n else None, contributions)
+    def curve(feature: str) -> Column:
+        own = [n for n, piece in enumerate(pieces) if piece.feature == feature]
+        rises = [(pieces[n].low, pieces[n].high, weights[n]) for n in own]
+        start = -sum(weights[n] * means[n] for n in own)
+        return F.coalesce(ramps(feature, rises, start), F.lit(0.0))
+
+    return AdditiveFit(baseline if summary.n else None, {name: curve(name) for name in features})
+
+
+def _pieces(rows: DataFrame, features: Sequence[str]) -> list[_Piece]:
+    knots = (
+        rows.select(F.posexplode(F.array(*features)).alias("feature", "value"))
+        .groupBy("feature", to_precision(F.col("value"), _KNOT_BITS).alias("value"))
+        .count()
+        .groupBy("feature")
+        .agg(F.percentile("value", list(_KNOT_QUANTILES), F.col("count")))
+        .collect()
+    )
+    return [
+        _Piece(features[number], low, high)
+        for number, values in sorted(knots)
+        for low, high in pairwise(sorted(set(values)))
+    ]
+
+
+def _piece_moments(rows: DataFrame, pieces: Sequence[_Piece], target: str) -> Moments:
+    """The moments of how far each row is along each piece, from 0 to 1, and of the target.
+
+    There are hundreds of products, too many for Spark's aggregates, so each task takes them as
+    one matrix product per Arrow batch.
+    """
+    width = len(pieces) + 2
+
+    def sum_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        products = np.zeros((width, width))
+        for batch in batches:
+            shares = [
+                ((batch[feature].to_numpy() - low) / (high - low)).clip(0, 1)
+                for feature, low, high in pieces
+            ]
+            design = np.array([np.ones(len(batch)), *shares, batch[target].to_numpy()])
+            products += design @ design.T
+        yield pa.record_batch({"position": np.arange(products.size), "value": products.ravel()})
+
+    by_task = rows.mapInArrow(sum_products, "position bigint, value double")
+    products = np.zeros((width, width))
+    for position, value in by_task.groupBy("position").sum("value").collect():
+        products.flat[position] = value
+    return Moments.of_sums(int(products[0, 0]), products[0, 1:], products[1:, 1:])

@@ -85,7 +85,7 @@ def chain_ends(links: DataFrame, source: str, target: str) -> DataFrame:
 
 
 def _moves(edges: DataFrame, seed: int) -> DataFrame:
-    hashed = edges.select("a", "b", *(F.xxhash64(F.lit(seed), end).alias(f"{end}_hash") for end in "ab"))
+    hashed = edges.withColumns({f"{end}_hash": F.xxhash64(F.lit(seed), end) for end in ("a", "b")})
     return (
         hashed.mapInPandas(_lowest_in_batch, "name string, component string, hash bigint")
         .groupBy("name")

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wellpanel.functions.text import quoted
 from wellpanel.operators.skew import HotSlots, find_hot_slots
-from wellpanel.runtime import broadcast_limit, checkpoint_measured
+from wellpanel.runtime import broadcast_limit, checkpoint_measured, shuffle_partitions
 
 _WORD_BYTES = 8
 
@@ -22,6 +23,7 @@ class Lookup:
     both sides are shuffled, and the rows of hot keys are salted over several tasks. Adaptive
     execution alone would do neither well: it learns a size only after the large side has been
     shuffled, and it does not split a join whose other side comes straight from an aggregation.
+    The shuffled sides are sorted only if even one task's part of the table exceeds the threshold.
 
     Extra ``metrics`` are aggregates taken of the table in the same pass.
     """
@@ -30,9 +32,13 @@ class Lookup:
         self.keys = list(keys)
         n_bytes = F.sum(_row_bytes(table.schema))
         self.table, self.metrics = checkpoint_measured(table, n_bytes=n_bytes, **metrics)
-        self.is_small = (self.metrics["n_bytes"] or 0) <= broadcast_limit(table.sparkSession)
+        size, limit = self.metrics["n_bytes"] or 0, broadcast_limit(table.sparkSession)
+        self.is_small = size <= limit
+        self._parts_are_small = size <= limit * shuffle_partitions(table.sparkSession)
 
-    def join(self, rows: DataFrame, how: str = "left", on: Sequence[str] | None = None) -> DataFrame:
+    def join(
+        self, rows: DataFrame, how: str = "left", on: Sequence[str] | None = None
+    ) -> DataFrame:
         """Add this table's other columns to ``rows``. Null keys match each other.
 
         ``how`` is ``left``, ``inner``, ``semi`` or ``anti``. ``on`` names the key columns of
@@ -45,9 +51,11 @@ class Lookup:
             return _join(rows, F.broadcast(table), left_keys, right_keys, how)
         hot = find_hot_slots(rows, left_keys)
         if hot.pieces:
-            return _salted_join(rows, table, left_keys, right_keys, how, hot)
+            rows, table = _salted(rows, table, left_keys, right_keys, hot)
+            left_keys, right_keys = [*left_keys, "_salt"], [*right_keys, "_lookup_salt"]
         # The hint keeps the optimiser's estimate, which may be far too low, from overruling this.
-        return _join(rows, table.hint("merge"), left_keys, right_keys, how)
+        table = table.hint("shuffle_hash" if self._parts_are_small else "merge")
+        return _join(rows, table, left_keys, right_keys, how).drop("_salt")
 
 
 def lookup_join(
@@ -64,19 +72,13 @@ def _join(
     return rows.join(table, equal, how).drop(*right_keys)
 
 
-def _salted_join(
-    rows: DataFrame,
-    table: DataFrame,
-    left_keys: list[str],
-    right_keys: list[str],
-    how: str,
-    hot: HotSlots,
-) -> DataFrame:
+def _salted(
+    rows: DataFrame, table: DataFrame, left_keys: list[str], right_keys: list[str], hot: HotSlots
+) -> tuple[DataFrame, DataFrame]:
     """Spread each hot key's rows over several salts, and copy its lookup row to all of them."""
     # At most a few rows per shuffle partition, see find_hot_slots.
-    pieces = F.broadcast(
-        rows.sparkSession.createDataFrame(list(hot.pieces.items()), "_slot bigint, _pieces int")
-    )
+    by_slot = pa.table({"_slot": list(hot.pieces), "_pieces": list(hot.pieces.values())})
+    pieces = F.broadcast(rows.sparkSession.createDataFrame(by_slot, "_slot bigint, _pieces int"))
     n_salts = F.coalesce("_pieces", F.lit(1))
 
     def salted(df: DataFrame, keys: Sequence[Column | str], name: str, salt: Column) -> DataFrame:
@@ -91,13 +93,10 @@ def _salted_join(
         for left, right in zip(left_keys, right_keys)
     ]
     every_salt = F.explode(F.sequence(F.lit(0), n_salts - 1))
-    return _join(
+    return (
         salted(rows, left_keys, "_salt", row_salt),
-        salted(table, keys_as_in_rows, "_lookup_salt", every_salt).hint("merge"),
-        [*left_keys, "_salt"],
-        [*right_keys, "_lookup_salt"],
-        how,
-    ).drop("_salt")
+        salted(table, keys_as_in_rows, "_lookup_salt", every_salt),
+    )
 
 
 def _row_bytes(schema: T.StructType) -> Column:

@@ -9,7 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wellpanel.columns import CONTINENT, COUNTRY, REGION
-from wellpanel.functions.rules import CONTINENT_RULES, Rule, winning_label, winning_rule_id
+from wellpanel.functions.rules import (
+    CONTINENT_RULES,
+    NOT_CLASSIFIED,
+    Rule,
+    first_true,
+    winning_label,
+)
 from wellpanel.operators.series import complete
 
 RuleSets = Mapping[str, Sequence[Rule]]
@@ -54,15 +60,15 @@ def country_regions(snapshot: DataFrame) -> DataFrame:
 
 def label_by_each_set(df: DataFrame, rule_sets: RuleSets) -> DataFrame:
     """Each row once per rule set, with the ``rule_set``, the winning ``rule_id`` and ``label``."""
-    outcomes = [
-        F.struct(
-            F.lit(name).alias("rule_set"),
-            winning_rule_id(rules).alias("rule_id"),
-            winning_label(rules).alias("label"),
-        )
-        for name, rules in rule_sets.items()
-    ]
-    return df.select("*", F.inline(_records(outcomes, "rule_set string, rule_id bigint, label string")))
+
+    def outcome(name: str, rules: Sequence[Rule]) -> Column:
+        choices = [*rules, Rule(NOT_CLASSIFIED)]
+        records = [F.struct(*map(F.lit, (name, rule.rule_id, rule.label))) for rule in choices]
+        return F.array(*records)[first_true([rule.matches() for rule in rules])]
+
+    outcomes = [outcome(name, rules) for name, rules in rule_sets.items()]
+    layout = "rule_set string, rule_id bigint, label string"
+    return df.select("*", F.inline(_records(outcomes, layout)))
 
 
 def rule_coverage(df: DataFrame, rule_sets: RuleSets) -> DataFrame:
@@ -74,15 +80,16 @@ def rule_coverage(df: DataFrame, rule_sets: RuleSets) -> DataFrame:
     winners, tallies = {}, []
     for number, (name, rules) in enumerate(rule_sets.items()):
         winner = f"_winner_{number}"
-        winners[winner] = winning_rule_id(rules)
+        matches = [rule.matches() for rule in rules]
+        winners[winner] = first_true(matches)
         tallies += [
             F.struct(
                 F.lit(rule.rule_id).alias("rule_id"),
                 F.lit(name).alias("rule_set"),
-                F.count_if(rule.matches()).alias("n_matched"),
-                F.count_if(F.col(winner) == rule.rule_id).alias("n_won"),
+                F.count_if(matches[position]).alias("n_matched"),
+                F.expr(f"count_if({winner} = {position}) AS n_won"),
             )
-            for rule in rules
+            for position, rule in enumerate(rules)
         ]
     layout = "rule_id bigint, rule_set string, n_matched bigint, n_won bigint"
     status = F.when(F.col("n_matched") == 0, "dead").when(F.col("n_won") == 0, "hidden")

@@ -97,14 +97,14 @@ def _search(points: DataFrame, n_points: int, k: int) -> DataFrame:
         return df.repartitionById(n_tasks, "cell").groupBy("cell")
 
     found = "name string, peer_name array<string>, distance array<double>"
-    at_home = checkpoint(
-        by_cell(points.withColumn("cell", cell_of("point"))).applyInPandas(
-            search_at_home, f"{found}, point array<double>, cell int, bound double, visits array<int>"
-        )
-    )
+    onward = "point array<double>, cell int, bound double, visits array<int>"
+    placed = points.withColumn("cell", cell_of("point"))
+    at_home = checkpoint(by_cell(placed).applyInPandas(search_at_home, f"{found}, {onward}"))
     members = at_home.select("cell", "name", "point")
     visitors = at_home.select(F.explode("visits").alias("cell"), "name", "point", "bound")
-    away = by_cell(members).cogroup(by_cell(visitors.toDF(*visitors.columns))).applyInPandas(search_away, found)
+    # Fresh column identities, or Spark takes the two sides for an ambiguous self-join.
+    visitors = visitors.toDF(*visitors.columns)
+    away = by_cell(members).cogroup(by_cell(visitors)).applyInPandas(search_away, found)
     return away.unionByName(at_home.select(*away.columns)).select(
         "name", F.inline(F.arrays_zip("peer_name", "distance"))
     )
@@ -146,7 +146,9 @@ class _Cuts:
             node = 2 * node + (points[np.arange(len(points)), self.axis[node]] > self.cut[node])
         return node
 
-    def leaves_within(self, points: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    def leaves_within(
+        self, points: np.ndarray, bounds: np.ndarray
+    ) -> Iterator[tuple[int, np.ndarray]]:
         """Each leaf, with the indexes of the points that lie within their bound of its box."""
         stack = [(1, np.arange(len(points)), np.zeros_like(points))]
         while stack:

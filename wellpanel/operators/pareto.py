@@ -42,13 +42,16 @@ def top_tiers(df: DataFrame, measures: Sequence[str], n_tiers: int) -> DataFrame
 
     rows = checkpoint(complete(df, *axes))
     points = rows.select(*axes)
-    points, n_points = checkpoint_counted(points.mapInPandas(contenders_of, points.schema).distinct())
+    contenders = points.mapInPandas(contenders_of, points.schema)
+    points, n_points = checkpoint_counted(contenders.distinct())
     n_slabs = math.ceil(n_points / task_rows(df.sparkSession))
     if n_slabs > 1:
         tiers = _peel(points, axes, n_tiers, n_slabs)
     else:
         schema = points.withColumn("tier", F.lit(None).cast("bigint")).schema
-        tiers = points.groupBy().applyInPandas(lambda few: _within_tiers(few, axes, n_tiers), schema)
+        tiers = points.groupBy().applyInPandas(
+            lambda few: _within_tiers(few, axes, n_tiers), schema
+        )
     return lookup_join(rows, tiers, axes, "inner")
 
 

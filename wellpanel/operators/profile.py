@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +11,9 @@ from pyspark.sql import types as T
 from wellpanel.functions.text import quoted
 from wellpanel.operators.harmonise import stack, stack_labelled
 
+_OF_NUMBERS = {"mean": "avg", "stddev": "stddev_samp", "min_value": "min", "max_value": "max"}
+_OF_STRINGS = {"min_text": "min", "max_text": "max"}
+
 
 def column_profile(df: DataFrame) -> DataFrame:
     """One row of statistics per column, reading each column once; typed, unlike ``describe``.
@@ -60,15 +63,16 @@ def repeated_keys(
 
 def _summary(field: T.StructField) -> Column:
     value = quoted(field.name)
-    number = f"double({value if isinstance(field.dataType, T.NumericType) else 'NULL'})"
-    text = f"string({value if isinstance(field.dataType, T.StringType) else 'NULL'})"
-    figures = (
+
+    def figures(aggregates: Mapping[str, str], kind: str, meant_for: type) -> Iterator[str]:
+        applies = isinstance(field.dataType, meant_for)
+        for name, aggregate in aggregates.items():
+            figure = f"{aggregate}({kind}({value}))" if applies else f"{kind}(NULL)"
+            yield f"{figure} AS {name}"
+
+    parts = [
         f"count({value}) AS n",
-        f"avg({number}) AS mean",
-        f"stddev_samp({number}) AS stddev",
-        f"min({number}) AS min_value",
-        f"max({number}) AS max_value",
-        f"min({text}) AS min_text",
-        f"max({text}) AS max_text",
-    )
-    return F.struct(F.lit(field.name).alias("column_name"), *map(F.expr, figures))
+        *figures(_OF_NUMBERS, "double", T.NumericType),
+        *figures(_OF_STRINGS, "string", T.StringType),
+    ]
+    return F.struct(F.lit(field.name).alias("column_name"), *map(F.expr, parts))

@@ -22,13 +22,15 @@ def best_first(measure: str, ties: Sequence[str] = (COUNTRY,)) -> list[Column]:
     return [F.desc_nulls_last(measure), *map(F.asc_nulls_last, ties)]
 
 
-def top_rows(df: DataFrame, measure: str, k: int = 1, ties: Sequence[str] = (COUNTRY,)) -> DataFrame:
+def top_rows(
+    df: DataFrame, measure: str, k: int = 1, ties: Sequence[str] = (COUNTRY,)
+) -> DataFrame:
     """The ``k`` best rows. Each task keeps its own ``k``; nothing else is sorted or shuffled."""
     return df.orderBy(*best_first(measure, ties)).limit(k)
 
 
 def top_places(df: DataFrame, measure: str, k: int, ties: Sequence[str] = (COUNTRY,)) -> DataFrame:
-    """:func:`top_rows`, numbered from 1 in a leading column ``place``."""
+    """:func:`top_rows`, numbered from 1 in a column ``place`` by a window over those ``k``."""
     place = F.row_number().over(Window.orderBy(*best_first(measure, ties)))
     return top_rows(df, measure, k, ties).select(place.cast("bigint").alias("place"), "*")
 
@@ -104,20 +106,54 @@ def top_share(df: DataFrame, measure: str, by: Sequence[str], one_in: int) -> Da
     return with_cutoff.where(F.col(measure) >= F.col("_cutoff")).drop("_cutoff")
 
 
-def rank_of_first(
-    df: DataFrame, order: Sequence[Column], rank_by: str, by: Sequence[str], name: str = "rank"
+def with_band(df: DataFrame, measure: str, by: Sequence[str], n_bands: int, name: str) -> DataFrame:
+    """Add which of its group's ``n_bands`` equal bands a row is in, 1 being the best.
+
+    Unlike with ``ntile``, tied rows share a band: the best that any of them would be in.
+    """
+    band = F.expr(f"n_above * {n_bands:d} DIV n_total + 1").alias(name)
+    bands = value_standings(df, measure, by).select(*by, measure, band)
+    return lookup_join(df, bands, [*by, measure])
+
+
+def rank_of_top(
+    df: DataFrame,
+    pick_by: str,
+    ties: Sequence[Column],
+    rank_by: str,
+    by: Sequence[str],
+    name: str = "rank",
 ) -> DataFrame:
-    """Each group's first row in ``order``, with its rank on ``rank_by`` and the group's size.
+    """Each group's top row on ``pick_by``, with its rank on ``rank_by`` and the group's size.
 
-    The row is picked first and the rows that beat it are counted, so no league table is built.
+    ``ties`` orders the rows that share the top. The row is picked first and the rows that beat
+    it are counted, so no league table is built.
     """
-    picked = first_per_group(df, by, order).select(*by, F.struct(*df.columns).alias("picked"))
-    value, own = F.col(rank_by), F.col("picked")[rank_by]
-    beats_it = (value > own) | (value.isNotNull() & own.isNull())
-    lookup = Lookup(picked, by)
+    first = first_per_group(leaders(df, pick_by, by), by, ties)
+    picked = Lookup(first.select(*by, F.struct(*df.columns).alias("picked")), by)
+    n_better = F.count_if(_beats(F.col(rank_by), F.col("picked")[rank_by]))
     counts = (
-        lookup.join(df.select(*by, rank_by), "inner")
+        picked.join(df.select(*by, rank_by), "inner")
         .groupBy(*by)
-        .agg((F.count_if(beats_it) + 1).alias(name), F.count("*").alias("n_rows"))
+        .agg((n_better + 1).alias(name), F.count("*").alias("n_rows"))
+    )
+    return picked.join(counts).select("picked.*", name, "n_rows")
+
+
+def overall_rank_of_top(
+    df: DataFrame, pick_by: str, ties: Sequence[Column], rank_by: str, name: str = "rank"
+) -> DataFrame:
+    """:func:`rank_of_top` with the whole table as the one group, in a single lazy plan."""
+    first = df.orderBy(F.desc_nulls_last(pick_by), *ties).limit(1)
+    picked = first.select(F.struct(*df.columns)).scalar()
+    return (
+        df.where(_beats(F.col(rank_by), picked[rank_by]))
+        .agg((F.count("*") + 1).alias(name))
+        .withColumn("picked", picked)
+        .where(F.col("picked").isNotNull())
+        .select("picked.*", name)
     )
-    return lookup.join(counts).select("picked.*", name, "n_rows")
+
+
+def _beats(value: Column, other: Column) -> Column:
+    return (value > other) | (value.isNotNull() & other.isNull())

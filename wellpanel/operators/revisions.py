@@ -10,7 +10,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wellpanel.columns import COUNTRY, HISTORY_RENAMES, YEAR
+from wellpanel.operators.joins import lookup_join
 from wellpanel.operators.ordered import distinct_with_next
+from wellpanel.runtime import checkpoint
 
 KEY = (COUNTRY, YEAR)
 FIGURES = tuple(HISTORY_RENAMES)
@@ -34,7 +36,15 @@ def last_issued() -> Column:
 
 def deciding_revisions(feed: DataFrame) -> DataFrame:
     """The deciding revision of each key. Each task sends on only its own best per key."""
-    return feed.where(has_key()).groupBy(*KEY).agg(last_issued().alias("last")).select(*KEY, "last.*")
+    by_key = feed.where(has_key()).groupBy(*KEY)
+    return by_key.agg(last_issued().alias("last")).select(*KEY, "last.*")
+
+
+def revised_history(history: DataFrame, feed: DataFrame) -> DataFrame:
+    """The history with each revised key's rows replaced by its deciding revision, or removed."""
+    deciding = checkpoint(deciding_revisions(feed))
+    unrevised = lookup_join(history.select(*KEY, *FIGURES), deciding.select(*KEY), KEY, "anti")
+    return unrevised.unionByName(deciding.where("NOT is_deleted").select(*KEY, *FIGURES))
 
 
 def keyless_revisions(feed: DataFrame) -> DataFrame:

@@ -182,6 +182,24 @@ def unbroken_runs(df: DataFrame, entity: str = COUNTRY, period: str = YEAR) -> D
     )
 
 
+def transitions(df: DataFrame, state: str, entity: str = COUNTRY, period: str = YEAR) -> DataFrame:
+    """How often entities move between two states from one period to the very next.
+
+    ``df`` has one row per entity and period. ``share`` is a pair's part of all moves that start
+    in its first state, staying put included.
+    """
+    start, end = f"from_{state}", f"to_{state}"
+    in_order = Window.partitionBy(entity).orderBy(period)
+    follows_directly = F.lag(period).over(in_order) == F.col(period) - 1
+    before = F.when(follows_directly, F.lag(state).over(in_order))
+    return (
+        complete(df.select(before.alias(start), F.col(state).alias(end)), start)
+        .groupBy(start, end)
+        .agg(F.count("*").alias("n_moves"))
+        .withColumn("share", F.col("n_moves") / F.sum("n_moves").over(Window.partitionBy(start)))
+    )
+
+
 def trend_lines(
     df: DataFrame, measure: str, at: int, entity: str = COUNTRY, period: str = YEAR
 ) -> DataFrame:

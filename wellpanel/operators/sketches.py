@@ -50,6 +50,7 @@ def entity_counts(df: DataFrame, entity: str = COUNTRY, period: str = YEAR) -> D
     """
     # Hashing first makes the empty name count, which the sketch would skip.
     name = F.when(F.col(entity).isNotNull(), F.xxhash64(entity))
+    # The window sees one sketch per period.
     so_far = F.theta_union_agg("names", _THETA_BITS).over(Window.orderBy(period))
     return (
         complete(df, period)

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wellpanel.columns import COUNTRY
 from wellpanel.functions.text import folded_name
 from wellpanel.operators.joins import lookup_join
 from wellpanel.operators.series import complete
-from wellpanel.runtime import checkpoint
+from wellpanel.runtime import checkpoint, map_together
 
-_WHOLE = 0
+_ENTRY = ["high", "low"]
 
 
 def near_misses(
@@ -23,8 +23,9 @@ def near_misses(
     are shuffled and counted. A listed name without a hit gets one row with ``n_rows`` 0.
     """
     length = F.length("listed_name")
+    within_reach = F.sequence(length - most_edits, length + most_edits)
     by_length = (
-        listed.withColumn("_length", F.explode(F.sequence(length - most_edits, length + most_edits)))
+        listed.withColumn("_length", F.explode(within_reach))
         .groupBy("_length")
         .agg(F.collect_set("listed_name").alias("_listed"))
     )
@@ -46,50 +47,47 @@ def with_suggestion(names: DataFrame, known: DataFrame, column: str = COUNTRY) -
     ``suggested_name`` is the one with the least ``distance``, then the first by code point; both
     are null if there is none.
 
-    No two names are compared. A known name is filed under itself and under each way to strike
-    out one of its characters, and a name looks under exactly the entries that one edit can
-    reach. All names under one entry fit equally well, so it keeps only the first of them and
-    the join never multiplies rows.
+    No two names are compared. Each is filed under itself and under every way to strike out one of
+    its characters. Two names are within one edit exactly if they share an entry, and one of them
+    is whole there or both lost the same position. Known names that lost the same position fit
+    equally well, so an entry keeps only the first of them, however crowded it is.
     """
-    folded, position = F.col("_folded"), F.col("_position")
-    struck = F.when(position == _WHOLE, folded).otherwise(F.overlay(folded, F.lit(""), position, 1))
-
-    spellings = complete(known, column).select(column).distinct()
-    entries = (
-        _positions(spellings.withColumn("_folded", folded_name(F.col(column))), extra=0)
-        .select(column, _entry(position, struck).alias("entry"))
-        .groupBy("entry.high", "entry.low")
-        .agg(F.min(column).alias("suggested_name"))
+    folded = folded_name(F.col(column)).alias("_folded")
+    spellings = complete(known, column).groupBy(folded).agg(F.min(column).alias("suggested_name"))
+    # Entries carry a number in place of the name, so their size does not grow with its length.
+    # The known names are numbered in order, which makes the smallest number the first name.
+    spellings, numbered = map_together(
+        names.sparkSession,
+        lambda df: checkpoint(df.withColumn("_number", F.monotonically_increasing_id())),
+        [spellings.orderBy("suggested_name"), names.select("*", folded)],
+    )
+    filed = (
+        _entries(spellings)
+        .repartition(*_ENTRY)
+        .groupBy(*_ENTRY, F.col("position").alias("known_position"))
+        .agg(F.min("_number").alias("known"))
     )
-
-    names = checkpoint(names.withColumn("_folded", folded_name(F.col(column))))
-    replaced = _entry(position, struck)
-    inserted = _entry(position, folded)
-    deleted = _entry(F.lit(_WHOLE), struck)
     best = (
-        _positions(names.select(folded).distinct(), extra=1)
-        .select(
-            folded,
-            (position != _WHOLE).cast("bigint").alias("distance"),
-            F.inline(F.array(replaced, inserted, deleted)),
+        _entries(numbered)
+        .join(filed.hint("merge"), _ENTRY)
+        .where("position = 0 OR known_position IN (0, position)")
+        .groupBy("_number")
+        .agg(
+            F.expr("min(known) FILTER (WHERE position = 0 AND known_position = 0) AS same"),
+            F.min("known").alias("near"),
         )
-        .join(entries.hint("merge"), ["high", "low"])
-        .groupBy(folded)
-        .agg(F.min(F.struct("distance", "suggested_name")).alias("best"))
-        .select(folded, "best.suggested_name", "best.distance")
+        .selectExpr("_number", "coalesce(same, near) AS known", "bigint(same IS NULL) AS distance")
     )
-    return lookup_join(names, best, ["_folded"]).drop("_folded")
-
-
-def _positions(df: DataFrame, extra: int) -> DataFrame:
-    """Each non-empty folded name once whole and once per character, and ``extra`` times more."""
-    length = F.length("_folded")
-    positions = F.when(length > 0, F.sequence(F.lit(_WHOLE), length + extra))
-    return df.withColumn("_position", F.explode(positions))
-
-
-def _entry(position: Column, text: Column) -> Column:
-    """128 bits that stand for a text with a gap at ``position``, however long the text."""
-    return F.struct(
-        F.xxhash64(position, text).alias("high"), F.xxhash64(-position - 1, text).alias("low")
+    suggestions = spellings.selectExpr("_number AS known", "suggested_name").join(best, "known")
+    return numbered.join(suggestions.drop("known"), "_number", "left").drop("_number", "_folded")
+
+
+def _entries(names: DataFrame) -> DataFrame:
+    """128 bits for each non-empty name: whole at ``position`` 0, and less each character."""
+    length, position = F.length("_folded"), F.col("position")
+    rest = F.when(position > 0, F.overlay("_folded", F.lit(""), position, 1))
+    return (
+        names.withColumn("position", F.explode(F.when(length > 0, F.sequence(F.lit(0), length))))
+        .withColumn("rest", rest.otherwise(F.col("_folded")))
+        .selectExpr("_number", "position", "xxhash64(1, rest) AS high", "xxhash64(2, rest) AS low")
     )

@@ -1,9 +1,8 @@
-"""Correlations, exact medians, outliers and resampled intervals."""
+"""Rank correlations, variance splits, exact medians, outliers and resampled intervals."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -12,8 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wellpanel.columns import COUNTRY
-from wellpanel.functions.arithmetic import pearson, percent_change
-from wellpanel.functions.text import quoted
+from wellpanel.functions.arithmetic import pearson, percent_change, without_noise
 from wellpanel.operators.joins import Lookup, lookup_join
 from wellpanel.operators.ranking import value_standings
 from wellpanel.operators.series import complete
@@ -27,22 +25,6 @@ OUTLIER_Z = 3.5
 _ORIGINAL_SAMPLE = 0
 
 
-def correlations(df: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """Pearson's coefficient for each pair of measures, over the rows that have both; one pass."""
-    pairs = list(combinations(sorted(measures), 2))
-    # One narrow aggregate per pair compiles to far faster code than a wide one for all pairs.
-    values = ", ".join(f"{n}, {quoted(a)}, {quoted(b)}" for n, (a, b) in enumerate(pairs))
-    stacked = df.selectExpr(f"stack({len(pairs)}, {values}) AS (pair, a, b)")
-    every_pair = df.sparkSession.range(len(pairs), numPartitions=1).selectExpr("int(id) AS pair")
-    names = F.lit([list(pair) for pair in pairs])[F.col("pair")]
-    return (
-        stacked.unionByName(every_pair, allowMissingColumns=True)
-        .groupBy("pair")
-        .agg(F.regr_count("a", "b").alias("n_rows"), pearson("a", "b").alias("correlation"))
-        .select(names[0].alias("measure_a"), names[1].alias("measure_b"), "n_rows", "correlation")
-    )
-
-
 def rank_correlation(df: DataFrame, first: str, second: str, by: Sequence[str]) -> DataFrame:
     """Spearman's coefficient in each group; tied rows get the mean of the places they fill."""
     rows = complete(df, first, second).select(*by, first, second)
@@ -63,6 +45,28 @@ def rank_correlation(df: DataFrame, first: str, second: str, by: Sequence[str])
     )
 
 
+def variance_split(df: DataFrame, measure: str, groups: str, by: Sequence[str]) -> DataFrame:
+    """The variance of ``measure`` as the parts between a few ``groups`` and within them."""
+    own = Window.partitionBy(*by)
+    overall_mean = F.expr("sum(n * mean)").over(own) / F.sum("n").over(own)
+    return (
+        complete(df, measure)
+        .groupBy(*by, groups)
+        .agg(F.count("*").alias("n"), F.avg(measure).alias("mean"), F.var_pop(measure).alias("var"))
+        .withColumn("gap", without_noise(F.col("mean")) - without_noise(overall_mean))
+        .groupBy(*by)
+        .agg(
+            F.expr("sum(n) AS n_values"),
+            F.expr("sum(n * gap * gap) / sum(n) AS variance_between"),
+            F.expr("sum(n * var) / sum(n) AS variance_within"),
+        )
+        .withColumn(
+            "share_between",
+            F.expr("try_divide(variance_between, variance_between + variance_within)"),
+        )
+    )
+
+
 def medians(df: DataFrame, measure: str, by: Sequence[str], name: str = "median") -> DataFrame:
     """Each group's exact median, without gathering the group's values in one task."""
     above, equal, total = F.col("n_above"), F.col("n_equal"), F.col("n_total")
@@ -96,13 +100,15 @@ def outliers(
 
     if heavy is not None:
         sizes = heavy.groupBy(entity).agg(F.count("*").alias("n_values"))
-        centred = lookup_join(heavy, medians(heavy, measure, [entity]).join(sizes, entity), [entity])
+        centres = medians(heavy, measure, [entity]).join(sizes, entity)
+        centred = lookup_join(heavy, centres, [entity])
         distances = centred.withColumn("distance", distance)
         deviations = medians(distances, "distance", [entity], "median_deviation")
         measured = measured.unionByName(lookup_join(centred, deviations, [entity]))
 
     z_score = F.try_divide(_NORMAL_QUARTILE * distance, F.col("median_deviation"))
-    return measured.where((F.col("n_values") >= fewest_values) & (z_score > z_limit)).drop("n_values")
+    has_enough = F.col("n_values") >= fewest_values
+    return measured.where(has_enough & (z_score > z_limit)).drop("n_values")
 
 
 def bootstrap_mean_change(

@@ -43,6 +43,41 @@ def matched_mean_change(
     )
 
 
+def mean_change_parts(
+    base: DataFrame, target: DataFrame, measure: str, entity: str = COUNTRY
+) -> DataFrame:
+    """The percentage of :func:`mean_change`, split into three parts that add up to it.
+
+    ``from_stayers`` is the change among the entities with values in both tables. ``from_leavers``
+    and ``from_entrants`` are what the others, unnamed rows among them, add by going and coming
+    (Melitz and Polanec, 2015). The parts are null if no entity stays.
+    """
+    sides = ("base", "target")
+    stays = F.isnotnull(entity) & F.isnotnull("base") & F.isnotnull("target")
+
+    def mean(side: str, rows: Column) -> Column:
+        total, n_values = (F.sum(F.when(rows, F.col(name))) for name in (side, f"n_{side}"))
+        return F.try_divide(total, n_values)
+
+    before, after = (mean(side, F.lit(True)) for side in sides)
+    stayers_before, stayers_after = (mean(side, stays) for side in sides)
+    steps = {
+        "pct_change": after - before,
+        "from_leavers": stayers_before - before,
+        "from_stayers": stayers_after - stayers_before,
+        "from_entrants": after - stayers_after,
+    }
+    return (
+        _side_by_side(base, target, measure, entity)
+        .groupBy(entity)
+        .agg(
+            *(F.sum(side).alias(side) for side in sides),
+            *(F.count(side).alias(f"n_{side}") for side in sides),
+        )
+        .agg(*((F.try_divide(step, before) * 100).alias(name) for name, step in steps.items()))
+    )
+
+
 def period_mean_changes(df: DataFrame, measures: Sequence[str], period: str = YEAR) -> DataFrame:
     """Each measure's mean in each period, and its change from the period directly before."""
     summaries = [
@@ -96,4 +131,6 @@ def _side_by_side(base: DataFrame, target: DataFrame, measure: str, *keep: str)
 
 
 def _change_of_means() -> Column:
-    return percent_change(F.col("base_mean"), F.col("target_mean"))
+    base, target = F.col("base_mean"), F.col("target_mean")
+    are_equal = without_noise(base) == without_noise(target)
+    return percent_change(base, F.when(are_equal, base).otherwise(target))

@@ -6,6 +6,7 @@ the header at line 1. Headers are joined to the lines, so no file is ever gather
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import reduce
 from itertools import chain
 from operator import and_
@@ -96,9 +97,9 @@ def check_lines(lines: DataFrame, snapshot_year: int = SNAPSHOT_YEAR) -> DataFra
     is_snapshot, year = _is_snapshot(), F.col(YEAR)
     data = _non_empty(lines).where(F.col("line_no") > 1)
     parsed = _with_fields(lookup_join(data, _usable_layouts(lines), ["file_id"]))
-    texts = parsed.withColumns(
-        {name: F.get("fields", f"{name}_index") for name in _LOADED_COLUMNS}
-    ).withColumns({name: csv.unquote(F.col(name)) for name in _LOADED_COLUMNS})
+    texts = _computed_once(
+        parsed, {name: csv.unquote(F.get("fields", f"{name}_index")) for name in _LOADED_COLUMNS}
+    )
 
     numbers = [F.col(measure) for measure in PANEL_MEASURES]
     numbers_fit = reduce(and_, (csv.is_missing(text) | csv.is_decimal(text) for text in numbers))
@@ -167,9 +168,14 @@ def _usable_layouts(lines: DataFrame) -> DataFrame:
 
 
 def _with_fields(lines: DataFrame) -> DataFrame:
-    # As a plain column the split would be copied into every condition that looks at a field.
-    # Behind a one-element generator it runs once per line.
-    return lines.withColumn("fields", F.explode(F.array(csv.split_record(F.col("line_text")))))
+    return _computed_once(lines, {"fields": csv.split_record(F.col("line_text"))})
+
+
+def _computed_once(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    # Spark copies a plain column's expression into every condition that looks at it. Behind a
+    # one-element generator it runs once per row.
+    record = F.struct(*(column.alias(name) for name, column in columns.items()))
+    return df.select("*", F.inline(F.array(record)))
 
 
 def _non_empty(lines: DataFrame) -> DataFrame:

@@ -12,46 +12,60 @@ from wellpanel.sources.parquet import save
 from wellpanel.sources.tables import read_history, read_panel, read_snapshot
 
 
-def happiest_country(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+def happiest_country(
+    spark: SparkSession, data_dir: str, output_root: str | None = None
+) -> DataFrame:
     """Question 1: the happiest country of 2021."""
     answer = questions.happiest(read_snapshot(spark, data_dir, [COUNTRY, LADDER]))
     return _publish(answer, output_root, report.HAPPIEST)
 
 
-def leaders_by_continent(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+def leaders_by_continent(
+    spark: SparkSession, data_dir: str, output_root: str | None = None
+) -> DataFrame:
     """Question 2: the happiest countries of 2021 on each continent, ties kept."""
     snapshot = read_snapshot(spark, data_dir, [COUNTRY, REGION, LADDER])
     answer = questions.happiest_by_continent(snapshot, DEFAULT_SETTINGS.rules)
     return _publish(answer, output_root, report.HAPPIEST_BY_CONTINENT)
 
 
-def most_frequent_leader(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+def most_frequent_leader(
+    spark: SparkSession, data_dir: str, output_root: str | None = None
+) -> DataFrame:
     """Question 3: the country with the most first places over all years."""
     answer = questions.most_often_first(read_panel(spark, data_dir))
     return _publish(answer, output_root, report.MOST_OFTEN_FIRST)
 
 
-def rank_of_top_gdp(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+def rank_of_top_gdp(
+    spark: SparkSession, data_dir: str, output_root: str | None = None
+) -> DataFrame:
     """Question 4: where the richest country of 2020 ranked in happiness."""
     history = read_history(spark, data_dir)
     answer = questions.happiness_of_richest(history, DEFAULT_SETTINGS.base_year)
     return _publish(answer, output_root, report.HAPPINESS_OF_RICHEST)
 
 
-def gdp_period_change(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+def gdp_period_change(
+    spark: SparkSession, data_dir: str, output_root: str | None = None
+) -> DataFrame:
     """Question 5: how far, and which way, mean logged GDP moved from 2020 to 2021."""
     snapshot, history = read_snapshot(spark, data_dir), read_history(spark, data_dir)
     answer = questions.gdp_change(snapshot, history, DEFAULT_SETTINGS.base_year)
     return _publish(answer, output_root, report.GDP_CHANGE)
 
 
-def top_mean_life_expectancy(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+def top_mean_life_expectancy(
+    spark: SparkSession, data_dir: str, output_root: str | None = None
+) -> DataFrame:
     """Question 6, first half: the country with the best mean life expectancy after 2016."""
     answer = questions.longest_lived(read_panel(spark, data_dir), DEFAULT_SETTINGS.means_after)
     return _publish(answer, output_root, report.LONGEST_LIVED)
 
 
-def winner_life_expectancy_2019(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+def winner_life_expectancy_2019(
+    spark: SparkSession, data_dir: str, output_root: str | None = None
+) -> DataFrame:
     """Question 6, second half: that country's own life expectancy in 2019."""
     panel = read_panel(spark, data_dir)
     winner = questions.longest_lived(panel, DEFAULT_SETTINGS.means_after)

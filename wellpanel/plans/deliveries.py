@@ -11,7 +11,7 @@ from wellpanel.columns import HISTORY, PANEL_COLUMNS, REGION, SNAPSHOT, SNAPSHOT
 from wellpanel.operators import validation
 from wellpanel.operators.profile import source_profiles
 from wellpanel.plans.report import DEFAULT_SETTINGS, ReportSettings, read_report, run_report
-from wellpanel.runtime import cached, map_together, scratch_folder
+from wellpanel.runtime import cached, run_together, scratch_folder
 from wellpanel.sources.deliveries import read_lines
 from wellpanel.sources.parquet import save
 from wellpanel.sources.tables import LINES_TABLE, read_table
@@ -32,11 +32,11 @@ class Loaded(NamedTuple):
 def load_lines(lines: DataFrame, output_root: str, snapshot_year: int = SNAPSHOT_YEAR) -> Loaded:
     """Check all lines once, then replace the folders of accepted rows and of rejected lines."""
     with cached(validation.check_lines(lines, snapshot_year)) as checked:
-        parts = {
-            PANEL_FOLDER: validation.accepted(checked),
-            QUARANTINE_FOLDER: validation.rejected(checked),
-        }
-        saved = map_together(lines.sparkSession, lambda name: save(parts[name], output_root, name), parts)
+        saved = run_together(
+            lines.sparkSession,
+            lambda: save(validation.accepted(checked), output_root, PANEL_FOLDER),
+            lambda: save(validation.rejected(checked), output_root, QUARANTINE_FOLDER),
+        )
     return Loaded(*saved)
 
 
@@ -48,8 +48,12 @@ def report_from_lines(
     is_snapshot = F.col("file_kind") == SNAPSHOT
     snapshot = panel.where(is_snapshot).select(*PANEL_COLUMNS, REGION).drop(YEAR)
     history = panel.where(~is_snapshot).select(*PANEL_COLUMNS)
-    save(source_profiles({SNAPSHOT: snapshot, HISTORY: history}), output_root, PROFILE_FOLDER)
-    run_report(snapshot, history, output_root, settings)
+    sources = {SNAPSHOT: snapshot, HISTORY: history}
+    run_together(
+        lines.sparkSession,
+        lambda: save(source_profiles(sources), output_root, PROFILE_FOLDER),
+        lambda: run_report(snapshot, history, output_root, settings),
+    )
     return read_report(lines.sparkSession, output_root)
 
 
@@ -69,13 +73,17 @@ def report_from_folders(
     return report_from_lines(lines, output_root, settings)
 
 
-def report_from_csv(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+def report_from_csv(
+    spark: SparkSession, data_dir: str, output_root: str | None = None
+) -> DataFrame:
     """The whole report from a stored delivery: validate, profile, harmonise, answer and save."""
     lines = read_table(spark, data_dir, LINES_TABLE)
     return report_from_lines(lines, output_root or scratch_folder(spark, "report"))
 
 
-def csv_ingest_panel(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+def csv_ingest_panel(
+    spark: SparkSession, data_dir: str, output_root: str | None = None
+) -> DataFrame:
     """Load a delivery into one typed table, and its bad lines into a quarantine beside it."""
     lines = read_table(spark, data_dir, LINES_TABLE)
     return load_lines(lines, output_root or scratch_folder(spark, "ingest")).panel

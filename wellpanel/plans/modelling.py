@@ -23,7 +23,7 @@ from wellpanel.columns import (
 from wellpanel.functions.arithmetic import root_mean_square
 from wellpanel.functions.rules import NOT_CLASSIFIED, UNKNOWN
 from wellpanel.models.clustering import k_means
-from wellpanel.models.cross_fitting import with_estimate, with_predicted_class
+from wellpanel.models.cross_fitting import estimate, with_predicted_class
 from wellpanel.models.fixed_effects import period_levels
 from wellpanel.models.forecasting import smoothed_forecasts
 from wellpanel.models.profiles import Profiles, principal_index, standard_profiles
@@ -111,20 +111,16 @@ def gdp_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     features = [YEAR, *(measure for measure in ALL_MEASURES if measure != GDP)]
     history = read_history(spark, data_dir, [COUNTRY, YEAR, *ALL_MEASURES])
-    filled = with_estimate(history, GDP, features, "estimated_gdp").select(
+    estimated, rmse, stddev = estimate(history, GDP, features, "estimated_gdp")
+    _log.info("GDP estimates for held-out countries: %s", {"rmse": rmse, "stddev_of_gdp": stddev})
+    return estimated.select(
         COUNTRY,
         YEAR,
-        GDP,
+        F.col(GDP).alias(HISTORY_NAMES[GDP]),
         "estimated_gdp",
         F.coalesce(GDP, "estimated_gdp").alias("filled_gdp"),
         F.col(GDP).isNull().alias("is_imputed"),
     )
-    return _assessed(
-        filled,
-        "GDP estimates for held-out countries",
-        rmse=root_mean_square(F.col("estimated_gdp") - F.col(GDP)),
-        stddev_of_gdp=F.stddev_samp(GDP),
-    ).withColumnsRenamed(HISTORY_NAMES)
 
 
 def continent_classifier(spark: SparkSession, data_dir: str) -> DataFrame:

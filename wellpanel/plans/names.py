@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wellpanel.columns import COUNTRY
+from wellpanel.columns import COUNTRY, HISTORY, SNAPSHOT
 from wellpanel.operators import graphs
+from wellpanel.operators.cleaning import current_names
+from wellpanel.operators.harmonise import stack_labelled
 from wellpanel.operators.joins import lookup_join
-from wellpanel.operators.profile import value_counts
-from wellpanel.operators.ranking import first_per_group
 from wellpanel.operators.series import complete
 from wellpanel.operators.spelling import with_suggestion
 from wellpanel.runtime import checkpoint
@@ -18,10 +18,16 @@ from wellpanel.sources.tables import RENAMES_TABLE, read_history, read_snapshot,
 
 def name_match_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each history name that the snapshot lacks, the snapshot name it may be a slip for."""
-    known = read_snapshot(spark, data_dir, [COUNTRY]).distinct()
-    used = value_counts(complete(read_history(spark, data_dir, [COUNTRY]), COUNTRY), COUNTRY)
-    unmatched = used.join(known, COUNTRY, "left_anti")
-    return with_suggestion(unmatched.withColumnRenamed("n_rows", "history_rows"), known)
+    known = read_snapshot(spark, data_dir, [COUNTRY])
+    rows = stack_labelled({SNAPSHOT: known, HISTORY: read_history(spark, data_dir, [COUNTRY])})
+    # Spark would move an anti join below the count, and so shuffle a hot name's rows to one task.
+    unmatched = (
+        complete(rows, COUNTRY)
+        .groupBy(COUNTRY)
+        .agg(F.count("*").alias("history_rows"), F.every(F.col("source") == HISTORY).alias("alone"))
+        .where("alone")
+    )
+    return with_suggestion(unmatched.drop("alone"), known)
 
 
 def country_name_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,16 +64,5 @@ def country_name_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_country_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each former name's name today, after all later renames; none if they go in a circle.
-
-    A name that was renamed twice follows its latest rename, then the first new name.
-    """
-    renames = read_table(spark, data_dir, RENAMES_TABLE).where("old_name != new_name")
-    latest_first = [F.desc_nulls_last("since_year"), "new_name"]
-    successors = first_per_group(renames, ["old_name"], latest_first)
-    return graphs.chain_ends(successors, "old_name", "new_name").select(
-        F.col("name").alias("old_name"),
-        F.col("end").alias("current_name"),
-        "n_steps",
-        F.col("end").isNull().alias("in_cycle"),
-    )
+    """Each former name's name today, after all later renames; none if they go in a circle."""
+    return current_names(read_table(spark, data_dir, RENAMES_TABLE))

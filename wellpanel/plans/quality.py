@@ -5,8 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wellpanel.columns import COUNTRY, HISTORY, LADDER, PANEL_MEASURES, SNAPSHOT, SNAPSHOT_YEAR, YEAR
-from wellpanel.operators import profile, series, statistics
+from wellpanel.columns import (
+    COUNTRY,
+    HISTORY,
+    LADDER,
+    PANEL_MEASURES,
+    PLAUSIBLE_RANGES,
+    SNAPSHOT,
+    SNAPSHOT_YEAR,
+    YEAR,
+)
+from wellpanel.operators import cleaning, profile, series, statistics
 from wellpanel.operators.harmonise import stack_labelled
 from wellpanel.sources import tables
 
@@ -61,8 +70,20 @@ def country_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores far from their country's median, such as those with a slipped decimal point."""
-    flagged = statistics.outliers(tables.read_panel(spark, data_dir, [COUNTRY, YEAR, LADDER]), LADDER)
-    return flagged.withColumnRenamed("median", "median_score")
+    scores = tables.read_panel(spark, data_dir, [COUNTRY, YEAR, LADDER])
+    return statistics.outliers(scores, LADDER).withColumnRenamed("median", "median_score")
+
+
+def cleaned_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per country and year under today's names, without impossible figures.
+
+    It joins up the series that renames had split, and averages conflicting rows. Rows without a
+    name or a year belong to no series and are left out.
+    """
+    rows = series.complete(tables.read_panel(spark, data_dir), COUNTRY, YEAR)
+    renames = tables.read_table(spark, data_dir, tables.RENAMES_TABLE)
+    renamed = cleaning.under_current_names(rows, renames)
+    return cleaning.consolidate(renamed, [COUNTRY, YEAR], PLAUSIBLE_RANGES)
 
 
 def _panel_by_source(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The results of :mod:`wellpanel.plans.quality` in plain SQL."""
 
 from wellpanel.columns import ALL_MEASURES, COUNTRY, HISTORY_NAMES, REGION, YEAR
+from wellpanel.plans.names_sql import CURRENT_COUNTRY_NAMES
 from wellpanel.plans.panel_sql import BEST_YEARLY_SCORES, HISTORY_ROWS, PANEL, SNAPSHOT_ROWS
 
 _NUMBER_PROFILE = """
@@ -79,3 +80,21 @@ WINDOW own AS (PARTITION BY country_name)
 QUALIFY count(*) OVER own >= 5
     AND 0.6745 * abs(ladder_score - median_score) / nullif(median_deviation, 0) > 3.5
 """
+
+CLEANED_PANEL = f"""
+SELECT coalesce(current_name, country_name) AS country_name, year,
+       avg(ladder_score) FILTER (score_fits) AS ladder_score,
+       avg(logged_gdp_per_capita) FILTER (gdp_fits) AS logged_gdp_per_capita,
+       avg(healthy_life_expectancy) FILTER (life_fits) AS healthy_life_expectancy,
+       count(*) AS n_rows,
+       count(*) FILTER (NOT score_fits) + count(*) FILTER (NOT gdp_fits)
+           + count(*) FILTER (NOT life_fits) AS n_implausible
+FROM (
+    SELECT *, ladder_score BETWEEN 0 AND 10 AS score_fits,
+           logged_gdp_per_capita BETWEEN 4 AND 14 AS gdp_fits,
+           healthy_life_expectancy BETWEEN 20 AND 100 AS life_fits
+    FROM ({PANEL}) WHERE country_name IS NOT NULL AND year IS NOT NULL
+)
+LEFT JOIN ({CURRENT_COUNTRY_NAMES}) ON old_name = country_name
+GROUP BY 1, 2
+"""

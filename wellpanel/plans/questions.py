@@ -37,9 +37,8 @@ def most_often_first(panel: DataFrame) -> DataFrame:
 def happiness_of_richest(history: DataFrame, year: int) -> DataFrame:
     """Where did the country with the highest GDP of a year rank in that year's happiness?"""
     rows = history.where(F.col(YEAR) == year).select(*PANEL_COLUMNS)
-    richest_first = [*ranking.best_first(GDP), F.desc_nulls_last(LADDER), F.desc_nulls_last(LIFE)]
-    ranked = ranking.rank_of_first(rows, richest_first, LADDER, [YEAR], "happiness_ranking")
-    return ranked.drop("n_rows")
+    ties = [F.asc_nulls_last(COUNTRY), F.desc_nulls_last(LADDER), F.desc_nulls_last(LIFE)]
+    return ranking.overall_rank_of_top(rows, GDP, ties, LADDER, "happiness_ranking")
 
 
 def gdp_change(snapshot: DataFrame, history: DataFrame, base_year: int) -> DataFrame:

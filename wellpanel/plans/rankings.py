@@ -9,7 +9,7 @@ from wellpanel.columns import COUNTRY, GDP, LADDER, REGION, SNAPSHOT_YEAR, YEAR
 from wellpanel.operators import ranking
 from wellpanel.operators.harmonise import stack
 from wellpanel.operators.joins import Lookup, lookup_join
-from wellpanel.operators.series import complete, one_per_period, unbroken_runs
+from wellpanel.operators.series import complete, one_per_period, transitions, unbroken_runs
 from wellpanel.runtime import checkpoint, run_together
 from wellpanel.sources.tables import read_history, read_panel, read_snapshot
 
@@ -67,11 +67,13 @@ def standing_in_region(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_gdp_rank_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each year's richest country, with its happiness rank and the size of the field."""
     rows = complete(read_panel(spark, data_dir, [YEAR, COUNTRY, GDP, LADDER]), YEAR)
-    richest_first = [*ranking.best_first(GDP), F.desc_nulls_last(LADDER)]
-    return ranking.rank_of_first(rows, richest_first, LADDER, [YEAR], "happiness_ranking")
+    ties = [F.asc_nulls_last(COUNTRY), F.desc_nulls_last(LADDER)]
+    return ranking.rank_of_top(rows, GDP, ties, LADDER, [YEAR], "happiness_ranking")
 
 
-def rank_movers(spark: SparkSession, data_dir: str, base_year: int = SNAPSHOT_YEAR - 1) -> DataFrame:
+def rank_movers(
+    spark: SparkSession, data_dir: str, base_year: int = SNAPSHOT_YEAR - 1
+) -> DataFrame:
     """The places that each country gained or lost from 2020 to 2021, going by its best scores."""
     years = (base_year, SNAPSHOT_YEAR)
     scores = stack(
@@ -79,7 +81,7 @@ def rank_movers(spark: SparkSession, data_dir: str, base_year: int = SNAPSHOT_YE
         read_snapshot(spark, data_dir, _SCORE_COLUMNS),
     )
     before, after = (f"rank_{year}" for year in years)
-    ranks = [F.max(F.when(F.col(YEAR) == year, F.col("rank"))).alias(f"rank_{year}") for year in years]
+    ranks = [F.expr(f"max(rank) FILTER (WHERE {YEAR} = {year}) AS rank_{year}") for year in years]
     ranked = ranking.with_rank(checkpoint(one_per_period(scores, LADDER)), LADDER, [YEAR])
     in_both = complete(ranked.groupBy(COUNTRY).agg(*ranks), before, after)
     return in_both.withColumn("places_gained", F.col(before) - F.col(after))
@@ -87,5 +89,15 @@ def rank_movers(spark: SparkSession, data_dir: str, base_year: int = SNAPSHOT_YE
 
 def top_decile_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each unbroken run of years that a country spent among the happiest tenth."""
-    best = checkpoint(one_per_period(read_panel(spark, data_dir, _SCORE_COLUMNS), LADDER))
+    best = _best_yearly_scores(spark, data_dir)
     return unbroken_runs(ranking.top_share(best, LADDER, [YEAR], one_in=10))
+
+
+def decile_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often countries move between tenths of the happiness table from one year to the next."""
+    best = _best_yearly_scores(spark, data_dir)
+    return transitions(ranking.with_band(best, LADDER, [YEAR], 10, "decile"), "decile")
+
+
+def _best_yearly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checkpoint(one_per_period(read_panel(spark, data_dir, _SCORE_COLUMNS), LADDER))

@@ -83,3 +83,16 @@ FROM (
 )
 GROUP BY country_name, run
 """
+
+DECILE_TRANSITIONS = f"""
+WITH placed AS (
+    SELECT country_name, year,
+           (rank() OVER (PARTITION BY year ORDER BY ladder_score DESC) - 1) * 10
+               // count(*) OVER (PARTITION BY year) + 1 AS decile
+    FROM ({BEST_YEARLY_SCORES})
+)
+SELECT a.decile AS from_decile, b.decile AS to_decile, count(*) AS n_moves,
+       count(*) / sum(count(*)) OVER (PARTITION BY a.decile) AS share
+FROM placed a JOIN placed b ON a.country_name = b.country_name AND a.year + 1 = b.year
+GROUP BY a.decile, b.decile
+"""

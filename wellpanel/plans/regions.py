@@ -5,13 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wellpanel.columns import CONTINENT, COUNTRY, LADDER, PANEL_COLUMNS, PANEL_MEASURES, REGION, YEAR
+from wellpanel.columns import (
+    CONTINENT,
+    COUNTRY,
+    LADDER,
+    PANEL_COLUMNS,
+    PANEL_MEASURES,
+    REGION,
+    YEAR,
+)
 from wellpanel.operators import ranking
 from wellpanel.operators.harmonise import stack
 from wellpanel.operators.joins import lookup_join
 from wellpanel.operators.labelling import country_regions, with_continent
 from wellpanel.operators.profile import value_counts
 from wellpanel.operators.series import complete
+from wellpanel.operators.statistics import variance_split
 from wellpanel.sources.tables import read_history, read_snapshot
 
 
@@ -50,6 +59,12 @@ def continent_most_frequent_leader(spark: SparkSession, data_dir: str) -> DataFr
     return ranking.first_per_group(wins, [CONTINENT], ranking.best_first("wins")).drop("place")
 
 
+def continent_variance_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each year, how much of the spread in happiness lies between continents, not within."""
+    rows = complete(_panel_with_continents(spark, data_dir), YEAR)
+    return variance_split(rows, LADDER, CONTINENT, [YEAR])
+
+
 def continent_region_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2021 scores summed up by region, by continent and for the world, in one table."""
     level = F.lit(["region", "continent", "world"])[F.grouping(CONTINENT) + F.grouping(REGION)]

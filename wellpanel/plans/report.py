@@ -79,14 +79,14 @@ def run_report(
     output_root: str,
     settings: ReportSettings = DEFAULT_SETTINGS,
     folders: Collection[str] = FOLDERS,
-    cache: bool = True,
+    cache: bool = False,
 ) -> list[str]:
     """Save the answers for two source tables below ``output_root``; return the folders written.
 
     Both tables are checked in full before anything is written. Each finished folder gets a
     receipt for the rows and settings that it came from, so a restart keeps what is complete and
-    replaces what is missing, half-written or from other input. Turn ``cache`` off where scanning
-    the tables again is cheaper than holding them, as for very large Parquet tables.
+    replaces what is missing, half-written or from other input. Turn ``cache`` on for sources that
+    are costly to read, such as CSV; on Parquet, each answer's own pruned scan is cheaper.
     """
     if unknown := set(folders) - set(FOLDERS):
         raise ValueError(f"The report has no answers named {sorted(unknown)}")
@@ -165,5 +165,6 @@ def _answers(
 
 def _chains(folders: Collection[str]) -> list[tuple[str, ...]]:
     """The wanted answers as chains that can run side by side; the last one needs the one before."""
-    tied = (LONGEST_LIVED, LIFE_EXPECTANCY_OF_WINNER) if LIFE_EXPECTANCY_OF_WINNER in folders else ()
+    needs_winner = LIFE_EXPECTANCY_OF_WINNER in folders
+    tied = (LONGEST_LIVED, LIFE_EXPECTANCY_OF_WINNER) if needs_winner else ()
     return [(folder,) for folder in FOLDERS if folder in folders and folder not in tied] + [tied]

@@ -2,17 +2,26 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellpanel.columns import GDP, HISTORY_NAMES, SNAPSHOT_YEAR
 from wellpanel.operators import revisions
+from wellpanel.plans.report import read_report, run_report
 from wellpanel.runtime import run_together, scratch_folder
 from wellpanel.sources.feeds import REVISED_SCHEMA, read_feed
 from wellpanel.sources.files import below
 from wellpanel.sources.parquet import save
 from wellpanel.sources.stores import UpsertTable
-from wellpanel.sources.tables import REVISIONS_TABLE, read_history, table_path
+from wellpanel.sources.tables import (
+    REVISIONS_TABLE,
+    SNAPSHOT_TABLE,
+    read_history,
+    read_table,
+    table_path,
+)
 
 
 def stored_history(spark: SparkSession, output_root: str) -> UpsertTable:
@@ -43,19 +52,39 @@ def history_upsert(spark: SparkSession, data_dir: str, output_root: str | None =
     return merge_revisions(_feed(spark, data_dir), output_root)
 
 
-def revision_validity_periods(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+def revision_validity_periods(
+    spark: SparkSession, data_dir: str, output_root: str | None = None
+) -> DataFrame:
     """Store each revised figure with the time for which it held, so old reports can be redone."""
     periods = revisions.validity_periods(_feed(spark, data_dir))
     return save(periods, output_root or scratch_folder(spark, "store"), "revision_periods")
 
 
-def gdp_mean_by_vintage(spark: SparkSession, data_dir: str, year: int = SNAPSHOT_YEAR - 1) -> DataFrame:
+def gdp_mean_by_vintage(
+    spark: SparkSession, data_dir: str, year: int = SNAPSHOT_YEAR - 1
+) -> DataFrame:
     """The mean logged GDP of 2020 as it stood after each month's revisions had come in."""
     history, feed = _history(spark, data_dir), _feed(spark, data_dir)
     vintages = revisions.mean_by_vintage(history, feed, HISTORY_NAMES[GDP], year)
     return vintages.withColumnRenamed("mean", "mean_gdp")
 
 
+def report_as_of(
+    spark: SparkSession, data_dir: str, output_root: str | None = None, as_of: str = "2021-10-01"
+) -> DataFrame:
+    """The report as it read at a past moment, with only the revisions received before then.
+
+    The history of that moment is saved beside the answers, as the folder ``history_as_of``.
+    """
+    output_root = output_root or scratch_folder(spark, "report")
+    moment = F.lit(datetime.fromisoformat(as_of).isoformat()).cast("timestamp_ntz")
+    received = _feed(spark, data_dir).where(F.col("received_at") < moment)
+    history = revisions.revised_history(_history(spark, data_dir), received)
+    snapshot = read_table(spark, data_dir, SNAPSHOT_TABLE)
+    run_report(snapshot, save(history, output_root, "history_as_of"), output_root)
+    return read_report(spark, output_root)
+
+
 def _history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The checked history under its own column names, which the feed uses too."""
     return read_history(spark, data_dir).withColumnsRenamed(HISTORY_NAMES)

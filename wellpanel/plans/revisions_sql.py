@@ -1,5 +1,7 @@
 """The results of :mod:`wellpanel.plans.revisions` in plain SQL."""
 
+from wellpanel.plans.report_sql import MAIN_FIGURES
+
 FIGURES = "life_ladder, log_gdp_per_capita, healthy_life_expectancy_at_birth"
 
 KEYED_REVISIONS = """
@@ -58,3 +60,9 @@ known AS (
 SELECT vintage, count(log_gdp_per_capita) AS n_values, avg(log_gdp_per_capita) AS mean_gdp
 FROM vintages LEFT JOIN known USING (vintage) GROUP BY vintage
 """
+
+REPORT_AS_OF_OCTOBER = f"""
+WITH received AS (SELECT * FROM history_revisions WHERE received_at < TIMESTAMP '2021-10-01'),
+revised AS MATERIALIZED (WITH history_revisions AS (FROM received) FROM ({HISTORY_UPSERT}))
+FROM (WITH wellbeing_history AS (FROM revised) {MAIN_FIGURES})
+"""

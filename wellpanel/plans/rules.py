@@ -26,7 +26,7 @@ def rule_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rule_name_near_misses(spark: SparkSession, data_dir: str, most_edits: int = 2) -> DataFrame:
-    """The countries spelled nearly like each name in a rule's lists, to catch slips in the lists."""
+    """The countries spelled nearly like each name in a rule's lists, to catch slips in them."""
     listed = (
         read_table(spark, data_dir, RULES_TABLE)
         .select(F.explode(F.array("only_countries", "except_countries")).alias("names"))

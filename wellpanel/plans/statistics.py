@@ -16,6 +16,7 @@ from wellpanel.columns import (
     YEAR,
 )
 from wellpanel.operators import sketches, statistics
+from wellpanel.operators.cross_products import correlations
 from wellpanel.operators.series import complete
 from wellpanel.sources.tables import read_history, read_panel, read_snapshot
 
@@ -25,7 +26,7 @@ PERCENTS = (1, 10, 25, 50, 75, 90, 99)
 def measure_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson's correlation for every pair of the history's seven measures."""
     history = read_history(spark, data_dir, ALL_MEASURES).withColumnsRenamed(HISTORY_NAMES)
-    return statistics.correlations(history, history.columns)
+    return correlations(history, history.columns)
 
 
 def gdp_happiness_rank_agreement(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,7 +48,9 @@ def csv_scan_inferred(
     return conform(scanned, layout)
 
 
-def parquet_sink_overwrite(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+def parquet_sink_overwrite(
+    spark: SparkSession, data_dir: str, output_root: str | None = None
+) -> DataFrame:
     """Publish the history, then the 2021 scores under the same name, which replace it entirely."""
     output_root = output_root or scratch_folder(spark, "export")
     parquet.save(tables.read_table(spark, data_dir, tables.HISTORY_TABLE), output_root, "published")

@@ -17,33 +17,43 @@ from wellpanel.streaming.monitoring import DailyCounts, ScoreAlerts
 from wellpanel.streaming.standings import LatestRevisions, RegionYearMeans, YearlyLeaders
 
 
-def stream_latest_revisions(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+def stream_latest_revisions(
+    spark: SparkSession, data_dir: str, output_root: str | None = None
+) -> DataFrame:
     """Keep the latest revised figures of each country and year, dropping withdrawn ones."""
     job = LatestRevisions(spark, _job_root(spark, output_root, "latest_revisions"))
     return job.catch_up(_feed(spark, data_dir))
 
 
-def stream_yearly_leaders(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+def stream_yearly_leaders(
+    spark: SparkSession, data_dir: str, output_root: str | None = None
+) -> DataFrame:
     """Keep each year's happiest countries up to date, also when a revision unseats one."""
     root = _job_root(spark, output_root, "yearly_leaders")
     job = YearlyLeaders(spark, root, read_history(spark, data_dir))
     return job.catch_up(_feed(spark, data_dir))
 
 
-def stream_region_year_means(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+def stream_region_year_means(
+    spark: SparkSession, data_dir: str, output_root: str | None = None
+) -> DataFrame:
     """Keep the mean of the standing revised scores for each region and year."""
     root = _job_root(spark, output_root, "region_year_means")
     job = RegionYearMeans(spark, root, read_snapshot(spark, data_dir, [COUNTRY, REGION]))
     return job.catch_up(_feed(spark, data_dir))
 
 
-def stream_daily_revision_counts(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+def stream_daily_revision_counts(
+    spark: SparkSession, data_dir: str, output_root: str | None = None
+) -> DataFrame:
     """Count revisions by day of issue, each once, and list those that came over a week late."""
     job = DailyCounts(spark, _job_root(spark, output_root, "daily_counts"))
     return job.catch_up(_feed(spark, data_dir))
 
 
-def stream_revision_alerts(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+def stream_revision_alerts(
+    spark: SparkSession, data_dir: str, output_root: str | None = None
+) -> DataFrame:
     """Alert once on each revision that moves a published score by more than ten percent."""
     job = ScoreAlerts(spark, _job_root(spark, output_root, "alerts"), read_history(spark, data_dir))
     return job.catch_up(_feed(spark, data_dir))

@@ -28,6 +28,14 @@ def like_for_like_gdp_change(
     return trends.matched_mean_change(base, read_snapshot(spark, data_dir), GDP)
 
 
+def gdp_change_parts(
+    spark: SparkSession, data_dir: str, base_year: int = SNAPSHOT_YEAR - 1
+) -> DataFrame:
+    """How much of the report's GDP change comes from countries that left, stayed or joined."""
+    base = read_history(spark, data_dir).where(F.col(YEAR) == base_year)
+    return trends.mean_change_parts(base, read_snapshot(spark, data_dir), GDP)
+
+
 def country_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's yearly score beside its previous one, and the change in percent."""
     changes = series.changes_since_previous(read_panel(spark, data_dir), LADDER)

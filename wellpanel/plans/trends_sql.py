@@ -107,3 +107,24 @@ FROM (
     FROM ({SCORED_ROWS}) GROUP BY country_name
 ) AS lines
 """
+
+GDP_CHANGE_PARTS = """
+WITH base AS (
+    SELECT country_name, log_gdp_per_capita AS gdp FROM wellbeing_history
+    WHERE year = 2020 AND gdp IS NOT NULL
+),
+target AS (
+    SELECT country_name, logged_gdp_per_capita AS gdp FROM wellbeing_snapshot WHERE gdp IS NOT NULL
+),
+means AS (
+    SELECT (SELECT avg(gdp) FROM base) AS old,
+           (SELECT avg(gdp) FROM base SEMI JOIN target USING (country_name)) AS old_stayers,
+           (SELECT avg(gdp) FROM target SEMI JOIN base USING (country_name)) AS new_stayers,
+           (SELECT avg(gdp) FROM target) AS new
+)
+SELECT (new - old) / nullif(old, 0) * 100 AS pct_change,
+       (old_stayers - old) / nullif(old, 0) * 100 AS from_leavers,
+       (new_stayers - old_stayers) / nullif(old, 0) * 100 AS from_stayers,
+       (new - new_stayers) / nullif(old, 0) * 100 AS from_entrants
+FROM means
+"""

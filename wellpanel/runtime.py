@@ -20,6 +20,16 @@ R = TypeVar("R")
 TASK_ROWS_SETTING = "spark.wellpanel.taskRows"
 DEFAULT_TASK_ROWS = 200_000
 
+# For sessions that this package starts itself. The jobs are right under any settings.
+SESSION_SETTINGS = {
+    # Spark removes a checkpoint once no DataFrame refers to it any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Noting the Python call site of every column takes longer than planning most jobs.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.ui.enabled": "false",
+}
+
 _BYTE_UNITS = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40, "p": 2**50}
 
 

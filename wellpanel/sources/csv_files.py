@@ -43,9 +43,8 @@ def read_csv(
     """
 
     def reader():
-        return spark.read.options(
-            **_DIALECT, nullValue=missing, multiLine=multi_line, mode="FAILFAST", enforceSchema=False
-        )
+        strict = {"mode": "FAILFAST", "enforceSchema": False}
+        return spark.read.options(**_DIALECT, **strict, nullValue=missing, multiLine=multi_line)
 
     if schema is None:
         inferred = reader().option("inferSchema", True).csv(path).schema

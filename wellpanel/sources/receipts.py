@@ -14,7 +14,8 @@ def fingerprint(df: DataFrame) -> str:
     """A text that changes with the rows of ``df`` but not with their order or partitioning."""
     # The hash skips nulls, so where they stand is hashed as well.
     cells = ", ".join(f"{name}, {name} IS NULL" for name in map(quoted, df.columns))
-    n_rows, checksum = df.selectExpr("count(*)", f"sum(CAST(xxhash64({cells}) AS decimal(28)))").first()
+    hash_sum = f"sum(CAST(xxhash64({cells}) AS decimal(28)))"
+    n_rows, checksum = df.selectExpr("count(*)", hash_sum).first()
     return f"{n_rows}:{checksum}"
 
 

@@ -21,15 +21,16 @@ _BATCH_FOLDER = re.compile(r"batch=(\d+)")
 
 
 class BatchFolders:
-    """Numbered writes, used either as additions (``read_all``) or as versions (``read_last``)."""
+    """Numbered writes, used either as additions (``read_all``) or as versions (``read_last``).
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()
-    ):
+    Files are sorted by the columns ``sort_by``, so that a filter on them skips most of each file.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, sort_by: Sequence[str] = ()):
         self.spark = spark
         self.path = path
         self.schema = T.StructType.fromDDL(schema)
-        self.partition_by = partition_by
+        self.sort_by = sort_by
 
     def folder(self, batch_id: int) -> str:
         """Where one write is kept."""
@@ -37,14 +38,11 @@ class BatchFolders:
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Make ``rows`` the content of write ``batch_id``."""
-        (
-            rows.select(*self.schema.names)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "static")
-            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-            .partitionBy(*self.partition_by)
-            .parquet(self.folder(batch_id))
-        )
+        rows = rows.select(*self.schema.names)
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(*self.sort_by)
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.mode("overwrite").parquet(self.folder(batch_id))
 
     def finished(self, after: int = -1, before: float = float("inf")) -> Iterator[int]:
         """The numbers of the complete writes strictly between two bounds, newest first."""
@@ -59,14 +57,14 @@ class BatchFolders:
         """The rows of the given writes, each with its write's number in ``batch``."""
         schema = T.StructType([*self.schema, T.StructField("batch", T.LongType())])
         if not batch_ids:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            return self.spark.range(0).select(*nulls).limit(0)
+            typed = self.spark.range(0).select(F.lit(None).cast(schema).alias("row"))
+            return typed.select("row.*").limit(0)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*map(self.folder, batch_ids)).select(*schema.names)
 
-    def read_all(self) -> DataFrame:
-        """The rows of all complete writes."""
-        return self.read(list(self.finished())).drop("batch")
+    def read_all(self, before: float = float("inf")) -> DataFrame:
+        """The rows of all complete writes below ``before``."""
+        return self.read(list(self.finished(before=before))).drop("batch")
 
     def read_last(self, before: float = float("inf")) -> DataFrame:
         """The rows of the newest complete write below ``before``; none if there is none."""
@@ -88,7 +86,7 @@ class UpsertTable:
         path: str,
         schema: str,
         keys: Sequence[str],
-        partition_by: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
         fold_share: float = 0.1,
         fold_count: int = 32,
     ):
@@ -96,7 +94,7 @@ class UpsertTable:
         self.keys = list(keys)
         self.fold_share = fold_share
         self.fold_count = fold_count
-        self.versions = BatchFolders(spark, files.below(path, "versions"), schema, partition_by)
+        self.versions = BatchFolders(spark, files.below(path, "versions"), schema, sort_by)
         self.changes = BatchFolders(
             spark, files.below(path, "changes"), f"{schema}, is_deleted boolean"
         )

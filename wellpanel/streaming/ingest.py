@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wellpanel.columns import LADDER, SNAPSHOT_YEAR
 from wellpanel.operators import validation
-from wellpanel.runtime import cached, map_together
+from wellpanel.runtime import cached, run_together
 from wellpanel.sources.deliveries import number_lines
 from wellpanel.streaming.job import StreamJob
 
@@ -30,12 +30,13 @@ class LineIngest(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         with cached(validation.check_lines(batch, self.snapshot_year)) as checked:
-            additions = {
-                self.panel: validation.accepted(checked),
-                self.quarantine: validation.rejected(checked),
-                self.files: batch.select(*self.files.schema.names).distinct(),
-            }
-            map_together(self.spark, lambda table: table.write(additions[table], batch_id), additions)
+            files = batch.select(*self.files.schema.names).distinct()
+            run_together(
+                self.spark,
+                lambda: self.panel.write(validation.accepted(checked), batch_id),
+                lambda: self.quarantine.write(validation.rejected(checked), batch_id),
+                lambda: self.files.write(files, batch_id),
+            )
 
     def result(self) -> DataFrame:
         """One row per file: its stored and its quarantined lines, and its mean score."""

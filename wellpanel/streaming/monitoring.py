@@ -14,7 +14,7 @@ from wellpanel.operators.joins import lookup_join
 from wellpanel.operators.revisions import KEY, is_delete
 from wellpanel.operators.series import complete
 from wellpanel.streaming.arrivals import first_arrivals
-from wellpanel.streaming.job import StatefulJob
+from wellpanel.streaming.job import StatefulJob, StreamJob
 
 
 class DailyCounts(StatefulJob):
@@ -25,7 +25,9 @@ class DailyCounts(StatefulJob):
     revisions are also listed in the table ``late``.
     """
 
-    def __init__(self, spark: SparkSession, root: str, allowed_delay: timedelta = timedelta(days=7)):
+    def __init__(
+        self, spark: SparkSession, root: str, allowed_delay: timedelta = timedelta(days=7)
+    ):
         super().__init__(spark, root)
         self.allowed_delay = allowed_delay
         self.counts = self._table(
@@ -60,15 +62,16 @@ class DailyCounts(StatefulJob):
         return self.counts.read_last()
 
 
-class ScoreAlerts(StatefulJob):
+class ScoreAlerts(StreamJob):
     """One alert for each revision that moves a published score by more than ``limit`` percent.
 
-    The published score of a country and year is its highest in a harmonised ``history``.
+    The published score of a country and year is its highest in a harmonised ``history``. Resent
+    revisions are recognised in the stored alerts, so the many harmless ones need no state.
     """
 
     def __init__(self, spark: SparkSession, root: str, history: DataFrame, limit: float = 10.0):
         super().__init__(spark, root)
-        self.history = history.select(*KEY, LADDER)
+        self.history = complete(history, *KEY, LADDER).select(*KEY, LADDER)
         self.limit = limit
         self.alerts = self._table(
             "alerts",
@@ -77,8 +80,9 @@ class ScoreAlerts(StatefulJob):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        upserts = stream.where(~is_delete()).withColumnRenamed(HISTORY_NAMES[LADDER], "revised_score")
-        return first_arrivals(complete(upserts, *KEY, "revised_score"), [*KEY, "revised_score"])
+        score = HISTORY_NAMES[LADDER]
+        upserts = complete(stream.where(~is_delete()), *KEY, score)
+        return upserts.select("revision_id", *KEY, F.col(score).alias("revised_score"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         published = (
@@ -88,7 +92,10 @@ class ScoreAlerts(StatefulJob):
         )
         change = percent_change(F.col("published_score"), F.col("revised_score"))
         compared = lookup_join(batch, published, KEY, "inner").withColumn("pct_change", change)
-        self.alerts.write(compared.where(F.abs("pct_change") > self.limit), batch_id)
+        raised = self.alerts.read_all(before=batch_id).selectExpr("revision_id", "true AS raised")
+        alerts = compared.where(F.abs("pct_change") > self.limit).distinct()
+        new = alerts.join(raised, "revision_id", "left").where("raised IS NULL")
+        self.alerts.write(new, batch_id)
 
     def result(self) -> DataFrame:
         return self.alerts.read_all()

@@ -9,18 +9,19 @@ from pyspark.sql import functions as F
 
 from wellpanel.columns import COUNTRY, HISTORY_NAMES, LADDER, REGION, YEAR
 from wellpanel.operators.harmonise import stack
-from wellpanel.operators.joins import lookup_join
+from wellpanel.operators.joins import Lookup, lookup_join
 from wellpanel.operators.labelling import country_regions
 from wellpanel.operators.ranking import leaders
 from wellpanel.operators.revisions import KEY, has_key
 from wellpanel.operators.series import complete
+from wellpanel.runtime import checkpoint
 from wellpanel.sources.feeds import REVISED_SCHEMA
 from wellpanel.sources.files import below
 from wellpanel.sources.stores import UpsertTable
 from wellpanel.streaming.arrivals import deciding_so_far
 from wellpanel.streaming.job import StatefulJob
 
-_SCORES_SCHEMA = "country_name string, year bigint, ladder_score double"
+_SCORES_SCHEMA = "year bigint, country_name string, ladder_score double"
 
 
 class RevisionFollower(StatefulJob):
@@ -63,24 +64,24 @@ class YearlyLeaders(RevisionFollower):
     """Each year's happiest countries in a harmonised ``history`` with all revisions applied.
 
     Mostly the old leaders and the batch settle a year between them. Only a year whose top score
-    has fallen is read again, to find who was next.
+    has fallen is read again, and of its history only the rows that reach the best score at hand.
     """
 
     def __init__(self, spark: SparkSession, root: str, history: DataFrame):
         super().__init__(spark, root)
-        self.history = history.select(*KEY, LADDER)
-        self.revised = UpsertTable(spark, below(root, "revised"), _SCORES_SCHEMA, KEY)
-        self.leaders = self._table("leaders", "year bigint, country_name string, ladder_score double")
+        self.history = complete(history, *KEY, LADDER).select(*KEY, LADDER)
+        self.revised = UpsertTable(spark, below(root, "revised"), _SCORES_SCHEMA, KEY, [YEAR])
+        self.leaders = self._table("leaders", _SCORES_SCHEMA)
 
     def apply(self, changes: DataFrame, batch_id: int) -> None:
         # A deleted key is kept without a score, for it must go on hiding the history's rows.
         scores = changes.select(*KEY, F.when(~F.col("is_deleted"), _revised_score()).alias(LADDER))
         self.revised.merge(scores.withColumn("is_deleted", F.lit(False)), batch_id)
         if batch_id == 0:
-            contenders = self._current_scores(F.lit(True))
+            contenders = self._reaching(Lookup(_top_scores(scores, "floor"), [YEAR]), "left")
         else:
             contenders = self._contenders(self.leaders.read_last(before=batch_id), scores)
-        best = leaders(complete(contenders, *KEY, LADDER), LADDER, [YEAR])
+        best = leaders(complete(contenders, LADDER), LADDER, [YEAR])
         self.leaders.write(best.distinct(), batch_id)
 
     def result(self) -> DataFrame:
@@ -88,16 +89,27 @@ class YearlyLeaders(RevisionFollower):
 
     def _contenders(self, old_leaders: DataFrame, scores: DataFrame) -> DataFrame:
         at_hand = stack(old_leaders.join(scores, list(KEY), "left_anti"), scores)
-        old_top = old_leaders.groupBy(YEAR).agg(F.max(LADDER).alias("old_top"))
-        new_top = at_hand.groupBy(YEAR).agg(F.max(LADDER).alias("new_top"))
-        fallen = old_top.join(new_top, YEAR, "left").where("new_top IS NULL OR new_top < old_top")
-        years = _years(fallen)
-        return stack(at_hand, self._current_scores(F.col(YEAR).isin(years))) if years else at_hand
-
-    def _current_scores(self, wanted: Column) -> DataFrame:
-        revised = self.revised.read().where(wanted)
-        unrevised = lookup_join(self.history.where(wanted), revised.select(*KEY), KEY, "anti")
-        return stack(unrevised, revised)
+        tops = _top_scores(old_leaders, "old").join(_top_scores(at_hand, "floor"), YEAR, "left")
+        fallen = tops.where("floor IS NULL OR floor < old").drop("old")
+        floors = Lookup(fallen, [YEAR], n_years=F.count("*"))
+        if not floors.metrics["n_years"]:
+            return at_hand
+        return stack(at_hand, self._reaching(floors, "inner"))
+
+    def _reaching(self, floors: Lookup, how: str) -> DataFrame:
+        """The current scores not below their year's floor; ``inner`` skips the unlisted years."""
+        reaches = f"floor IS NULL OR {LADDER} >= floor"
+        published = floors.join(self.history, how).where(reaches)
+        revised = floors.join(self.revised.read(), how)
+        current = f"if(any(is_revised), max({LADDER}) FILTER (WHERE is_revised), max({LADDER}))"
+        return checkpoint(
+            revised.withColumn("is_revised", F.lit(True))
+            .unionByName(published, allowMissingColumns=True)
+            .groupBy(*KEY, "floor")
+            .agg(F.expr(current).alias(LADDER))
+            .where(reaches)
+            .drop("floor")
+        )
 
 
 class RegionYearMeans(RevisionFollower):
@@ -111,7 +123,7 @@ class RegionYearMeans(RevisionFollower):
         super().__init__(spark, root)
         self.snapshot = snapshot.select(COUNTRY, REGION)
         schema = f"{_SCORES_SCHEMA}, regional_indicator string"
-        self.standing = UpsertTable(spark, below(root, "standing"), schema, KEY)
+        self.standing = UpsertTable(spark, below(root, "standing"), schema, KEY, [YEAR])
         self.means = self._table(
             "means",
             "regional_indicator string, year bigint, n_countries bigint, avg_ladder_score double",
@@ -122,7 +134,8 @@ class RegionYearMeans(RevisionFollower):
         located = changes.join(country_regions(named), COUNTRY, "left")
         self.standing.merge(located.withColumn(LADDER, _revised_score()), batch_id)
 
-        touched = F.col(YEAR).isin(_years(changes))
+        first, last = changes.agg(F.min(YEAR), F.max(YEAR)).first()
+        touched = F.lit(False) if first is None else F.col(YEAR).between(first, last)
         fresh = (
             self.standing.read()
             .where(touched)
@@ -140,6 +153,5 @@ def _revised_score() -> Column:
     return F.col(HISTORY_NAMES[LADDER])
 
 
-def _years(df: DataFrame) -> list[int]:
-    """The calendar years in a table, as literals that a scan can filter on."""
-    return [row[YEAR] for row in df.select(YEAR).distinct().collect()]
+def _top_scores(scores: DataFrame, name: str) -> DataFrame:
+    return scores.groupBy(YEAR).agg(F.max(LADDER).alias(name))
