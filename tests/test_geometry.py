@@ -25,6 +25,8 @@ def cloud(shape: str) -> pd.DataFrame:
         "one crowded spot": np.vstack([spread[:400], np.full((200, 3), 1.5)]),
         "opposed": np.column_stack([spread[:, :2], spread[:, 2] / 8 - spread[:, :2].sum(axis=1)]),
         "three points": spread[:3],
+        "corner": -np.abs(spread) * np.eye(3)[rng.integers(0, 3, 600)],
+        "far speck": np.vstack([spread[:400], 1e3 + spread[400:] * 1e-6]),
     }[shape]
     names = [f"point {number}" for number in rng.permutation(len(points))]
     return pd.DataFrame(points, index=pd.Index(names, name=COUNTRY), columns=AXES)
@@ -51,7 +53,9 @@ def true_tiers(points: pd.DataFrame, n_tiers: int) -> list[tuple]:
     return rows
 
 
-@pytest.mark.parametrize("shape", ["spread", "lattice", "one crowded spot", "three points"])
+@pytest.mark.parametrize(
+    "shape", ["spread", "lattice", "one crowded spot", "three points", "corner", "far speck"]
+)
 def test_neighbours_are_exact(spark, any_scale, shape):
     points = cloud(shape)
     found = nearest_neighbours(spark.createDataFrame(points.reset_index()), AXES, 5)

@@ -74,6 +74,15 @@ def test_the_bootstrap_interval_is_near_the_normal_one(spark, data_dir):
     assert high == pytest.approx(change + 1.96 * error, abs=0.6 * error)
 
 
+def test_the_bootstrap_interval_holds_with_many_copies_in_each_bucket(spark):
+    n_rows = 400_000
+    base = spark.range(n_rows).selectExpr("if(id % 2 = 0, 9D, 11D) AS x")
+    target = spark.range(n_rows).selectExpr(f"if(id < {n_rows // 2}, 9D, 11D) AS x")
+    error = 100 * np.sqrt(2 / n_rows) / 10
+    found = bootstrap_mean_change(base, target, "x").first()
+    assert found == pytest.approx((0, -1.96 * error, 1.96 * error), abs=0.6 * error)
+
+
 @pytest.mark.parametrize("base", [[], [(1.0,), (-1.0,)]], ids=["empty", "mean of 0"])
 def test_there_is_no_interval_without_a_change(spark, base):
     sides = [spark.createDataFrame(rows, "x double") for rows in (base, [(2.0,)])]

@@ -10,6 +10,7 @@ LIFE = "healthy_life_expectancy"
 
 PANEL_MEASURES = (LADDER, GDP, LIFE)
 PANEL_COLUMNS = (COUNTRY, YEAR, *PANEL_MEASURES)
+SCORE_COLUMNS = (COUNTRY, YEAR, LADDER)
 EXPLAINING_MEASURES = (
     GDP,
     "social_support",

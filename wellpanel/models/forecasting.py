@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -28,7 +29,9 @@ def smoothed_forecasts(
     earlier ones. All decays are tried in the same pass.
     """
     age = F.max(period).over(Window.partitionBy(entity)) - F.col(period)
-    weights = {f"weight_{n}": F.pow(decay, "age") for n, decay in enumerate(decays)}
+    weights = {
+        f"weight_{n}": F.exp(F.col("age") * math.log(decay)) for n, decay in enumerate(decays)
+    }
     # The last value has no age, so the sums are those of the earlier values.
     sums = (
         one_per_period(df, measure, F.avg, entity, period)

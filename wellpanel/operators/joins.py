@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -44,18 +44,21 @@ class Lookup:
         ``how`` is ``left``, ``inner``, ``semi`` or ``anti``. ``on`` names the key columns of
         ``rows`` where they differ from the table's.
         """
-        left_keys = list(on or self.keys)
+        return self._join(rows, how, list(on or self.keys), rows)
+
+    def _join(self, rows: DataFrame, how: str, left_keys: list[str], keyed: DataFrame) -> DataFrame:
+        """Hot keys are looked for in ``keyed``, which has the keys of ``rows``."""
         right_keys = [f"_lookup_{key}" for key in self.keys]
         table = self.table.withColumnsRenamed(dict(zip(self.keys, right_keys)))
         if self.is_small:
-            return _join(rows, F.broadcast(table), left_keys, right_keys, how)
-        hot = find_hot_slots(rows, left_keys)
+            return _null_safe_join(rows, F.broadcast(table), left_keys, right_keys, how)
+        hot = find_hot_slots(keyed, left_keys)
         if hot.pieces:
             rows, table = _salted(rows, table, left_keys, right_keys, hot)
             left_keys, right_keys = [*left_keys, "_salt"], [*right_keys, "_lookup_salt"]
         # The hint keeps the optimiser's estimate, which may be far too low, from overruling this.
         table = table.hint("shuffle_hash" if self._parts_are_small else "merge")
-        return _join(rows, table, left_keys, right_keys, how).drop("_salt")
+        return _null_safe_join(rows, table, left_keys, right_keys, how).drop("_salt")
 
 
 def lookup_join(
@@ -65,7 +68,15 @@ def lookup_join(
     return Lookup(table, keys).join(rows, how)
 
 
-def _join(
+def join_all(rows: DataFrame, lookups: Iterable[Lookup]) -> DataFrame:
+    """Left-join several lookups on columns of ``rows``, without redoing one to prepare the next."""
+    joined = rows
+    for lookup in lookups:
+        joined = lookup._join(joined, "left", lookup.keys, rows)
+    return joined
+
+
+def _null_safe_join(
     rows: DataFrame, table: DataFrame, left_keys: list[str], right_keys: list[str], how: str
 ) -> DataFrame:
     equal = [F.col(left).eqNullSafe(F.col(right)) for left, right in zip(left_keys, right_keys)]

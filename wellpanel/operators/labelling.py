@@ -75,28 +75,29 @@ def rule_coverage(df: DataFrame, rule_sets: RuleSets) -> DataFrame:
     """For each rule, how many rows it matches and how many it wins, all from one pass.
 
     ``status`` is ``dead`` if it matches none, ``hidden`` if earlier rules take all its rows,
-    else ``active``.
+    else ``active``. Rows are first counted by which rules they match, and few such patterns occur.
     """
-    winners, tallies = {}, []
-    for number, (name, rules) in enumerate(rule_sets.items()):
-        winner = f"_winner_{number}"
-        matches = [rule.matches() for rule in rules]
-        winners[winner] = first_true(matches)
-        tallies += [
-            F.struct(
-                F.lit(rule.rule_id).alias("rule_id"),
-                F.lit(name).alias("rule_set"),
-                F.count_if(matches[position]).alias("n_matched"),
-                F.expr(f"count_if({winner} = {position}) AS n_won"),
-            )
-            for position, rule in enumerate(rules)
-        ]
-    layout = "rule_id bigint, rule_set string, n_matched bigint, n_won bigint"
+    matches, places = [], []
+    for name, rules in rule_sets.items():
+        first = len(matches) + 1
+        for n_earlier, rule in enumerate(rules):
+            matches.append(rule.matches())
+            places.append(F.struct(*map(F.lit, (rule.rule_id, name, first, n_earlier))))
+    each_rule = _records(places, "rule_id bigint, rule_set string, first int, n_earlier int")
+    no_rows = df.sparkSession.range(1, numPartitions=1).toDF("count")
+    is_match = "element_at(matched, first + n_earlier)"
+    is_win = f"{is_match} AND NOT array_contains(slice(matched, first, n_earlier), true)"
     status = F.when(F.col("n_matched") == 0, "dead").when(F.col("n_won") == 0, "hidden")
     return (
-        df.withColumns(winners)
-        .agg(_records(tallies, layout).alias("tallies"))
-        .select(F.inline("tallies"))
+        df.groupBy(F.array(*matches).cast("array<boolean>").alias("matched"))
+        .count()
+        .unionByName(no_rows, allowMissingColumns=True)
+        .select("*", F.inline(each_rule))
+        .groupBy("rule_id", "rule_set")
+        .agg(
+            F.expr(f"sum(if({is_match}, count, 0)) AS n_matched"),
+            F.expr(f"sum(if({is_win}, count, 0)) AS n_won"),
+        )
         .withColumn("status", status.otherwise("active"))
     )
 

@@ -1,8 +1,8 @@
 """Exact nearest neighbours in a few dimensions, without comparing all pairs.
 
-Space is cut into evenly filled cells. A first pass finds each point's nearest in its own cell,
-which bounds how far away the true ones can be. A second pass sends the point to just those
-other cells that reach within the bound.
+Space is cut into evenly filled cells. A first shuffle brings each cell's points together, and a
+few of them close by give every point a bound on how far its true neighbours can be. A second
+shuffle sends the point to just those cells that reach within its bound.
 """
 
 from __future__ import annotations
@@ -18,17 +18,18 @@ from pyspark.sql import functions as F
 from wellpanel.columns import COUNTRY
 from wellpanel.operators.joins import lookup_join
 from wellpanel.operators.ranking import first_per_group
-from wellpanel.runtime import checkpoint, checkpoint_measured, shuffle_partitions, task_rows
+from wellpanel.runtime import checkpoint_measured, shuffle_partitions, task_rows
 
 # The cells are drawn from a sample. It decides only how even they are, never the result, and
 # these bounds keep it to a few million points and the cuts to a few megabytes.
 _MOST_CELLS = 2**17
 _SAMPLE_PER_CELL = 32
-_SMALLEST_SAMPLE = 4_096
-_SMALLEST_CELL = 1_000
-# Inside a task, distances are computed for blocks of about this many points at a time.
-_BLOCK_POINTS = 128
-_BLOCK_SEEKERS = 4_096
+_SMALLEST_SAMPLE = 1_024
+_SMALLEST_CELL = 2_000
+# Inside a task, distances are computed between blocks of about this many points.
+_BLOCK = 256
+# A generous limit on the relative rounding error of a squared distance.
+_ROUNDING = 1e-12
 
 
 def nearest_neighbours(
@@ -38,87 +39,84 @@ def nearest_neighbours(
 
     ``df`` has one row per entity and no nulls. Distances are Euclidean; ties go to the first name.
     """
-    points = df.select(F.col(entity).alias("name"), F.array(*features).alias("point"))
+    axes = [f"axis_{number}" for number in range(len(features))]
+    points = df.select(entity, *features).toDF("name", *axes)
     # Of the entities at one spot, only the first k + 1 by name can be anybody's peers. Setting
     # the others aside keeps a crowded spot, which no cut can divide, out of the search.
     front, counts = checkpoint_measured(
-        first_per_group(points, ["point"], ["name"], k + 1),
+        first_per_group(points, axes, ["name"], k + 1),
         n_points=F.count("*"),
         n_crowded=F.count_if(F.col("place") > k),
     )
-    found = _search(front.drop("place"), counts["n_points"], k + 1)
+    found = _search(front.drop("place"), axes, counts["n_points"], k + 1)
     if counts["n_crowded"]:
-        found = found.unionByName(_peers_at_own_spot(points, front, k))
+        found = found.unionByName(_peers_at_own_spot(points, front, axes, k))
     others = found.where(F.col("peer_name") != F.col("name"))
     nearest = first_per_group(others, ["name"], ["distance", "peer_name"], k, "peer_no")
     return nearest.select(F.col("name").alias(entity), "peer_no", "peer_name", "distance")
 
 
-def _peers_at_own_spot(points: DataFrame, front: DataFrame, k: int) -> DataFrame:
+def _peers_at_own_spot(points: DataFrame, front: DataFrame, axes: list[str], k: int) -> DataFrame:
     """For the entities that were set aside, the first names of their spot, at distance 0."""
-    crowds = (
-        front.groupBy("point")
-        .agg(F.collect_list("name").alias("names"))
-        .where(F.size("names") > k)
-    )
+    crowds = front.groupBy(*axes).agg(F.collect_list("name").alias("names"))
     return (
-        lookup_join(points, crowds, ["point"], "inner")
+        lookup_join(points, crowds.where(F.size("names") > k), axes, "inner")
         .where(F.col("name") > F.array_max("names"))
         .select("name", F.explode("names").alias("peer_name"), F.lit(0.0).alias("distance"))
     )
 
 
-def _search(points: DataFrame, n_points: int, k: int) -> DataFrame:
+def _search(points: DataFrame, axes: list[str], n_points: int, k: int) -> DataFrame:
     """Candidates that are sure to include each point's ``k`` nearest, itself among them."""
-    cells = _draw_cells(points, n_points)
+    cells = _draw_cells(points.select(*axes), n_points)
     n_tasks = min(2**cells.depth, shuffle_partitions(points.sparkSession))
 
     @F.pandas_udf("int")
-    def cell_of(point: pd.Series) -> pd.Series:
-        return pd.Series(cells.leaf_of(np.stack(point)))
-
-    def search_at_home(members: pd.DataFrame) -> pd.DataFrame:
-        seekers, home = np.stack(members.point), members.cell.iat[0]
-        peers, distances = _nearest(members, seekers, np.full(len(members), np.inf), k)
-        bounds = np.array([found[-1] if len(found) == k else np.inf for found in distances])
-        visits = [[] for _ in seekers]
-        for cell, reaching in cells.leaves_within(seekers, bounds):
-            for seeker in reaching if cell != home else ():
-                visits[seeker].append(cell)
-        return members.assign(peer_name=peers, distance=distances, bound=bounds, visits=visits)
-
-    def search_away(members: pd.DataFrame, visitors: pd.DataFrame) -> pd.DataFrame:
-        if members.empty or visitors.empty:
-            return pd.DataFrame()
-        peers, distances = _nearest(members, np.stack(visitors.point), visitors.bound.to_numpy(), k)
-        return visitors[["name"]].assign(peer_name=peers, distance=distances)
+    def cell_of(point: pd.DataFrame) -> pd.Series:
+        return pd.Series(cells.leaf_of(point.to_numpy()))
+
+    def plan_visits(members: pd.DataFrame) -> pd.DataFrame:
+        spots = members[axes].to_numpy()
+        bounds = _first_bounds(spots, k)
+        leaves, reaching = zip(*cells.leaves_within(spots, bounds))
+        visits = members.assign(bound=bounds).iloc[np.concatenate(reaching)]
+        visited = np.repeat(leaves, list(map(len, reaching)))
+        return visits.assign(is_member=visits.cell == visited, cell=visited)
+
+    def search_cell(visitors: pd.DataFrame) -> pd.DataFrame:
+        members = visitors[visitors.is_member].sort_values("name")
+        seekers, spots = visitors[axes].to_numpy(), members[axes].to_numpy()
+        seeker, member = _candidates(seekers, visitors.bound.to_numpy().copy(), spots, k)
+        distance = np.sqrt(np.square(seekers[seeker] - spots[member]).sum(axis=1))
+        order = np.lexsort((member, distance, seeker))
+        best = order[np.arange(len(order)) - np.searchsorted(seeker[order], seeker[order]) < k]
+        return pd.DataFrame(
+            {
+                "name": visitors["name"].to_numpy()[seeker[best]],
+                "peer_name": members["name"].to_numpy()[member[best]],
+                "distance": distance[best],
+            }
+        )
 
     def by_cell(df: DataFrame):
         return df.repartitionById(n_tasks, "cell").groupBy("cell")
 
-    found = "name string, peer_name array<string>, distance array<double>"
-    onward = "point array<double>, cell int, bound double, visits array<int>"
-    placed = points.withColumn("cell", cell_of("point"))
-    at_home = checkpoint(by_cell(placed).applyInPandas(search_at_home, f"{found}, {onward}"))
-    members = at_home.select("cell", "name", "point")
-    visitors = at_home.select(F.explode("visits").alias("cell"), "name", "point", "bound")
-    # Fresh column identities, or Spark takes the two sides for an ambiguous self-join.
-    visitors = visitors.toDF(*visitors.columns)
-    away = by_cell(members).cogroup(by_cell(visitors)).applyInPandas(search_away, found)
-    return away.unionByName(at_home.select(*away.columns)).select(
-        "name", F.inline(F.arrays_zip("peer_name", "distance"))
+    placed = points.withColumn("cell", cell_of(F.struct(*axes)))
+    visits = by_cell(placed).applyInPandas(
+        plan_visits, f"{placed.schema.toDDL()}, bound double, is_member boolean"
     )
+    found = "name string, peer_name string, distance double"
+    return by_cell(visits).applyInPandas(search_cell, found)
 
 
-def _draw_cells(points: DataFrame, n_points: int) -> _Cuts:
-    spark = points.sparkSession
+def _draw_cells(spots: DataFrame, n_points: int) -> _Cuts:
+    spark = spots.sparkSession
     to_keep_busy = min(shuffle_partitions(spark), n_points / _SMALLEST_CELL)
     n_cells = min(max(n_points / task_rows(spark), to_keep_busy), _MOST_CELLS)
     if n_cells <= 1:
         return _Cuts(np.empty((0, 0)), 1)
     fraction = min(1.0, max(_SMALLEST_SAMPLE, n_cells * _SAMPLE_PER_CELL) / n_points)
-    sample = points.select("point").sample(fraction, seed=0).toArrow()
-    return _Cuts(np.stack(sample["point"].to_numpy()), n_cells)
+    return _Cuts(np.asarray(spots.sample(fraction, seed=0).toArrow()), n_cells)
 
 
 class _Cuts:
@@ -132,10 +130,7 @@ class _Cuts:
         for node in range(1, 2**self.depth):
             part = parts.pop(node)
             if len(part):
-                low, middle, high = np.quantile(part, [0.25, 0.5, 0.75], axis=0)
-                # The widest axis, unless so many points tie on it that it would split badly.
-                self.axis[node] = np.argmax((middle - low) * (high - middle))
-                self.cut[node] = middle[self.axis[node]]
+                self.axis[node], self.cut[node] = _best_cut(part)
             above = part[:, self.axis[node]] > self.cut[node]
             parts[2 * node], parts[2 * node + 1] = part[~above], part[above]
 
@@ -146,11 +141,16 @@ class _Cuts:
             node = 2 * node + (points[np.arange(len(points)), self.axis[node]] > self.cut[node])
         return node
 
+    def blocks(self, points: np.ndarray) -> dict[int, np.ndarray]:
+        """The indexes of the points in each leaf that has any."""
+        leaves = self.leaf_of(points)
+        return pd.Series(leaves).groupby(leaves).indices
+
     def leaves_within(
         self, points: np.ndarray, bounds: np.ndarray
     ) -> Iterator[tuple[int, np.ndarray]]:
-        """Each leaf, with the indexes of the points that lie within their bound of its box."""
-        stack = [(1, np.arange(len(points)), np.zeros_like(points))]
+        """Each leaf, with the indexes of the points whose squared distance to it is in bounds."""
+        stack = [(1, np.arange(len(points)), np.zeros(points.shape))]
         while stack:
             node, reaching, gaps = stack.pop()
             if node >= 2**self.depth:
@@ -161,48 +161,63 @@ class _Cuts:
             for child, gap in ((2 * node, offset), (2 * node + 1, -offset)):
                 child_gaps = gaps.copy()
                 child_gaps[:, axis] = np.maximum(gaps[:, axis], gap)
-                near = _length(child_gaps.T) <= bounds[reaching]
+                near = _squares(child_gaps) <= bounds[reaching]
                 if near.any():
                     stack.append((child, reaching[near], child_gaps[near]))
 
 
-def _nearest(
-    members: pd.DataFrame, seekers: np.ndarray, bounds: np.ndarray, k: int
-) -> tuple[list[np.ndarray], list[np.ndarray]]:
-    """The names and distances of each seeker's ``k`` nearest members within its bound."""
-    members = members.sort_values("name")
-    names, points = members["name"].to_numpy(), np.stack(members.point)
-    tree = _Cuts(points, len(points) / _BLOCK_POINTS)
-    blocks = members.groupby(tree.leaf_of(points)).indices
-    nobody = len(points)
-    best, best_distance = np.full((len(seekers), k), nobody), np.repeat(bounds[:, None], k, axis=1)
-
-    def improve(leaf: int, seeking: np.ndarray) -> None:
-        block = blocks.get(leaf, ())
-        for start in range(0, len(seeking) if len(block) else 0, _BLOCK_SEEKERS):
-            rows = seeking[start : start + _BLOCK_SEEKERS]
-            distance = _length(map(np.subtract.outer, seekers[rows].T, points[block].T))
-            closer = distance.min(axis=1) <= best_distance[rows, -1]
-            rows, distance = rows[closer], distance[closer]
-            index = np.hstack([best[rows], np.broadcast_to(block, distance.shape)])
-            distance = np.hstack([best_distance[rows], distance])
-            first = np.lexsort((index, distance))[:, :k]
-            best[rows] = np.take_along_axis(index, first, axis=1)
-            best_distance[rows] = np.take_along_axis(distance, first, axis=1)
-
-    own_leaf = tree.leaf_of(seekers)
-    for leaf, seeking in pd.Series(own_leaf).groupby(own_leaf).indices.items():
-        improve(leaf, seeking)
-    for leaf, seeking in tree.leaves_within(seekers, best_distance[:, -1]):
-        improve(leaf, seeking[own_leaf[seeking] != leaf])
-
-    n_found = (best != nobody).sum(axis=1)
-    return (
-        [names[row[:n]] for row, n in zip(best, n_found)],
-        [row[:n] for row, n in zip(best_distance, n_found)],
-    )
+def _best_cut(points: np.ndarray) -> tuple[int, float]:
+    """The median of an axis that is wide and that ties do not keep from splitting evenly."""
+    middle = np.median(points, axis=0)
+    n_below, n_above = (points < middle).sum(axis=0), (points > middle).sum(axis=0)
+    axis = np.argmax(np.abs(points - middle).mean(axis=0) * np.maximum(n_below, n_above))
+    ties_go_up = n_below[axis] > n_above[axis]
+    return axis, np.nextafter(middle[axis], -np.inf) if ties_go_up else middle[axis]
+
 
+def _first_bounds(spots: np.ndarray, k: int) -> np.ndarray:
+    """For each spot, a squared distance within which ``k`` of the spots lie."""
+    bounds = np.full(len(spots), np.inf)
+    for block in _Cuts(spots, len(spots) / _BLOCK).blocks(spots).values():
+        nearby = spots[block] if len(block) >= k else spots[: max(k, _BLOCK)]
+        bounds[block], *_ = _compare(spots[block], bounds[block], nearby, k)
+    return bounds
 
-def _length(components) -> np.ndarray:
-    """Euclidean lengths, summed in one fixed order so that bounds and distances compare exactly."""
-    return np.sqrt(sum(np.square(component) for component in components))
+
+def _candidates(seekers: np.ndarray, bounds: np.ndarray, spots: np.ndarray, k: int) -> np.ndarray:
+    """Pairs of indexes, of a seeker and of a spot that may be among its ``k`` nearest."""
+    tree = _Cuts(spots, len(spots) / _BLOCK)
+    blocks, pairs = tree.blocks(spots), [np.empty((2, 0), dtype=int)]
+    for leaf, reaching in tree.leaves_within(seekers, bounds):
+        for start in range(0, len(reaching) if leaf in blocks else 0, _BLOCK):
+            rows, block = reaching[start : start + _BLOCK], blocks[leaf]
+            bounds[rows], seeker, spot = _compare(seekers[rows], bounds[rows], spots[block], k)
+            pairs.append([rows[seeker], block[spot]])
+    return np.hstack(pairs)
+
+
+def _compare(
+    seekers: np.ndarray, bounds: np.ndarray, spots: np.ndarray, k: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The bounds as these spots tighten them, and the seekers and spots that may be within them.
+
+    One matrix product gives all the squared distances. Its rounding error is allowed for on both
+    sides, so no true neighbour is lost.
+    """
+    seekers, spots = seekers - spots[0], spots - spots[0]
+    left = np.column_stack([seekers, _squares(seekers), np.ones(len(seekers))])
+    right = np.column_stack([-2 * spots, np.ones(len(spots)), _squares(spots)])
+    squared = left @ right.T
+    error = _ROUNDING * (left[:, -2] + right[:, -1].max())
+
+    reached = np.flatnonzero(squared.min(axis=1) <= bounds + error)
+    squared, error = squared[reached], error[reached]
+    if len(spots) >= k:
+        kth = np.partition(squared, k - 1)[:, k - 1]
+        bounds[reached] = np.minimum(bounds[reached], kth + error)
+    near = np.flatnonzero(squared <= (bounds[reached] + error)[:, None])
+    return bounds, reached[near // len(spots)], near % len(spots)
+
+
+def _squares(vectors: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", vectors, vectors)

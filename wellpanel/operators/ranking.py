@@ -47,13 +47,21 @@ def first_per_group(
     return first.withColumn(name, F.col(name).cast("bigint"))
 
 
+def best_values(df: DataFrame, measure: str, by: Sequence[str]) -> Lookup:
+    """Each group's highest value, keyed by both; the metric ``lowest`` is the least of them."""
+    best = df.groupBy(*by).agg(F.max(measure).alias(measure))
+    return Lookup(best, [*by, measure], lowest=F.min(measure))
+
+
 def leaders(df: DataFrame, measure: str, by: Sequence[str]) -> DataFrame:
     """Every row that no row of its group beats; a group without values keeps all its rows.
 
-    Rows are filtered by their group's maximum where they lie, however many of them tie.
+    Rows are filtered by their group's maximum where they lie, however many of them tie. The
+    lowest maximum is handed to the scan as well, which can then skip what lies below it.
     """
-    best = df.groupBy(*by).agg(F.max(measure).alias(measure))
-    return lookup_join(df, best, [*by, measure], "semi")
+    best = best_values(df, measure, by)
+    contenders = df.where(F.isnull(measure) | (F.col(measure) >= best.metrics["lowest"]))
+    return best.join(contenders, "semi")
 
 
 def win_counts(df: DataFrame, measure: str, entity: str = COUNTRY, period: str = YEAR) -> DataFrame:

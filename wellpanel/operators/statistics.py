@@ -2,17 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wellpanel.columns import COUNTRY
-from wellpanel.functions.arithmetic import pearson, percent_change, without_noise
-from wellpanel.operators.joins import Lookup, lookup_join
+from wellpanel.functions.arithmetic import pearson, percent_change, poisson_one, without_noise
+from wellpanel.operators.joins import Lookup, join_all, lookup_join
 from wellpanel.operators.ranking import value_standings
 from wellpanel.operators.series import complete
 from wellpanel.operators.skew import split_hot
@@ -22,7 +19,8 @@ from wellpanel.runtime import map_together
 _NORMAL_QUARTILE = 0.6745
 OUTLIER_Z = 3.5
 
-_ORIGINAL_SAMPLE = 0
+# With this many buckets, the width of an interval is right to about one percent.
+_BOOTSTRAP_BUCKETS = 4_096
 
 
 def rank_correlation(df: DataFrame, first: str, second: str, by: Sequence[str]) -> DataFrame:
@@ -34,9 +32,8 @@ def rank_correlation(df: DataFrame, first: str, second: str, by: Sequence[str])
         standings = value_standings(rows, measure, by)
         return Lookup(standings.select(*by, measure, mid_rank), [*by, measure])
 
-    first_ranks, second_ranks = map_together(df.sparkSession, mid_ranks, [first, second])
     return (
-        second_ranks.join(first_ranks.join(rows))
+        join_all(rows, map_together(df.sparkSession, mid_ranks, [first, second]))
         .groupBy(*by)
         .agg(
             F.count("*").alias("n_rows"),
@@ -121,41 +118,29 @@ def bootstrap_mean_change(
 ) -> DataFrame:
     """One row: the change of the mean in percent, and a percentile interval around it.
 
-    This is the Poisson bootstrap, in which a row enters a resample a Poisson(1) number of times,
-    so that tasks resample their rows independently. All rows of one value are drawn at once,
-    which makes the work grow with the distinct values and not with the rows.
+    Each side's rows are dealt at random into a few thousand buckets, and a bucket enters a
+    resample a Poisson(1) number of times (Chamandy et al., 2012). A mean varies just as it would
+    if single rows were drawn, but each row is handled once and not once per resample.
     """
     values = base.select(F.lit(False).alias("is_target"), measure).unionByName(
         target.select(F.lit(True).alias("is_target"), measure)
     )
-    counts = complete(values, measure).groupBy("is_target", measure).count()
-
-    def resample(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        random = np.random.default_rng([seed, TaskContext.get().partitionId()])
-        for batch in batches:
-            for is_target, side in batch.groupby("is_target"):
-                observed = side["count"].to_numpy()
-                weights = np.vstack([observed, random.poisson(observed, (n_resamples, len(side)))])
-                yield pd.DataFrame(
-                    {
-                        "sample": np.arange(_ORIGINAL_SAMPLE, len(weights)),
-                        "is_target": is_target,
-                        "weight": weights.sum(axis=1),
-                        "total": weights @ side[measure].to_numpy(),
-                    }
-                )
-
+    bucket = F.pmod(F.xxhash64(F.lit(seed), F.monotonically_increasing_id()), _BOOTSTRAP_BUCKETS)
+    change, is_original = F.col("change"), F.col("sample") == 0
+    draw = poisson_one(F.xxhash64(F.lit(seed), "is_target", "bucket", "sample"))
     base_mean, target_mean = (
-        F.try_divide(F.sum(F.when(side, F.col("total"))), F.sum(F.when(side, F.col("weight"))))
-        for side in (~F.col("is_target"), F.col("is_target"))
+        F.expr(f"try_divide(sum(if({side}, times * total, 0)), sum(if({side}, times * n, 0)))")
+        for side in ("NOT is_target", "is_target")
     )
-    change, is_original = F.col("change"), F.col("sample") == _ORIGINAL_SAMPLE
     tail = (1 - confidence) / 2
     ends = F.when(F.col("pct_change").isNotNull(), F.col("ends"))
     return (
-        # Sorted, a retried task meets its values in the same order and draws the same weights.
-        counts.sortWithinPartitions("is_target", measure)
-        .mapInPandas(resample, "sample bigint, is_target boolean, weight bigint, total double")
+        complete(values, measure)
+        .withColumn("bucket", bucket)
+        .groupBy("is_target", "bucket")
+        .agg(F.count("*").alias("n"), F.sum(measure).alias("total"))
+        .withColumn("sample", F.explode(F.sequence(F.lit(0), F.lit(n_resamples))))
+        .withColumn("times", F.when(is_original, 1).otherwise(draw))
         .groupBy("sample")
         .agg(percent_change(base_mean, target_mean).alias("change"))
         .agg(

@@ -116,8 +116,8 @@ def check_lines(lines: DataFrame, snapshot_year: int = SNAPSHOT_YEAR) -> DataFra
         "file_kind",
         F.nullif(F.col(COUNTRY), empty).alias(COUNTRY),
         F.when(is_snapshot, F.nullif(F.col(REGION), empty)).alias(REGION),
-        F.when(is_snapshot, snapshot_year).otherwise(year.try_cast("bigint")).alias(YEAR),
-        *(_number(measure) for measure in PANEL_MEASURES),
+        F.when(is_snapshot, snapshot_year).otherwise(_number(YEAR, "bigint")).alias(YEAR),
+        *(_number(measure, "double").alias(measure) for measure in PANEL_MEASURES),
         "reason",
         F.when(F.col("reason").isNotNull(), F.col("line_text")).alias("line_text"),
     )
@@ -186,7 +186,7 @@ def _is_snapshot() -> Column:
     return F.col("file_kind") == SNAPSHOT
 
 
-def _number(name: str) -> Column:
-    # A failed cast costs an exception inside the JVM, so the frequent missing values skip it.
+def _number(name: str, kind: str) -> Column:
+    # A failed cast costs an exception inside the JVM, so only text known to be a number is cast.
     text = F.col(name)
-    return F.when(~csv.is_missing(text), text.try_cast("double")).alias(name)
+    return F.when(F.col("reason").isNull() & ~csv.is_missing(text), text.try_cast(kind))

@@ -21,7 +21,7 @@ from wellpanel.columns import (
     YEAR,
 )
 from wellpanel.functions.arithmetic import root_mean_square
-from wellpanel.functions.rules import NOT_CLASSIFIED, UNKNOWN
+from wellpanel.functions.rules import CONTINENT_RULES, NOT_CLASSIFIED, UNKNOWN
 from wellpanel.models.clustering import k_means
 from wellpanel.models.cross_fitting import estimate, with_predicted_class
 from wellpanel.models.fixed_effects import period_levels
@@ -132,10 +132,15 @@ def continent_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = with_continent(read_snapshot(spark, data_dir, [COUNTRY, REGION, *ALL_MEASURES]))
     label = F.when(~F.col(CONTINENT).isin(UNKNOWN, NOT_CLASSIFIED), F.col(CONTINENT))
     predicted = with_predicted_class(rows, label, ALL_MEASURES, "predicted_continent")
+
+    def accuracy(guess: Column | str) -> Column:
+        return F.avg((label == guess).cast("double"))
+
     return _assessed(
         predicted.select(COUNTRY, REGION, CONTINENT, "predicted_continent"),
         "Continents of held-out countries",
-        accuracy=F.avg((F.col("predicted_continent") == label).cast("double")),
+        accuracy=accuracy(F.col("predicted_continent")),
+        accuracy_of_commonest=F.greatest(*(accuracy(rule.label) for rule in CONTINENT_RULES)),
     )
 
 

@@ -5,20 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wellpanel.columns import COUNTRY, GDP, LADDER, REGION, SNAPSHOT_YEAR, YEAR
+from wellpanel.columns import COUNTRY, GDP, LADDER, REGION, SCORE_COLUMNS, SNAPSHOT_YEAR, YEAR
 from wellpanel.operators import ranking
 from wellpanel.operators.harmonise import stack
-from wellpanel.operators.joins import Lookup, lookup_join
+from wellpanel.operators.joins import Lookup, join_all, lookup_join
 from wellpanel.operators.series import complete, one_per_period, transitions, unbroken_runs
 from wellpanel.runtime import checkpoint, run_together
 from wellpanel.sources.tables import read_history, read_panel, read_snapshot
 
-_SCORE_COLUMNS = (COUNTRY, YEAR, LADDER)
-
 
 def rank_within_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row's happiness rank in its year; ties share a rank and leave a gap."""
-    scores = read_panel(spark, data_dir, _SCORE_COLUMNS)
+    scores = read_panel(spark, data_dir, SCORE_COLUMNS)
     return ranking.with_rank(scores, LADDER, [YEAR], "year_rank")
 
 
@@ -29,13 +27,13 @@ def leaders_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def leader_win_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every country that ever led a year: how often, in how many years, first and last."""
-    wins = ranking.win_counts(read_panel(spark, data_dir, _SCORE_COLUMNS), LADDER)
+    wins = ranking.win_counts(read_panel(spark, data_dir, SCORE_COLUMNS), LADDER)
     return wins.withColumnRenamed("periods_won", "years_won")
 
 
 def top_k_rows(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The highest scores ever recorded; ties go to the first name, then the earlier year."""
-    scores = read_panel(spark, data_dir, _SCORE_COLUMNS)
+    scores = read_panel(spark, data_dir, SCORE_COLUMNS)
     return ranking.top_places(scores, LADDER, k, ties=[COUNTRY, YEAR])
 
 
@@ -52,16 +50,14 @@ def standing_in_region(spark: SparkSession, data_dir: str) -> DataFrame:
     regions = scores.groupBy(REGION).agg(
         F.avg(LADDER).alias("region_mean"), F.max(LADDER).alias("region_best")
     )
-    standings = scores
-    for lookup in run_together(
+    lookups = run_together(
         spark,
         lambda: ranking.rank_lookup(scores, LADDER, [YEAR], "world_rank"),
         lambda: ranking.rank_lookup(scores, LADDER, [REGION], "region_rank"),
         lambda: Lookup(regions, [REGION]),
-    ):
-        standings = lookup.join(standings)
+    )
     gap = F.col("region_best") - F.col(LADDER)
-    return standings.withColumn("gap_to_leader", gap).drop(YEAR, "region_best")
+    return join_all(scores, lookups).withColumn("gap_to_leader", gap).drop(YEAR, "region_best")
 
 
 def top_gdp_rank_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,8 +73,8 @@ def rank_movers(
     """The places that each country gained or lost from 2020 to 2021, going by its best scores."""
     years = (base_year, SNAPSHOT_YEAR)
     scores = stack(
-        read_history(spark, data_dir, _SCORE_COLUMNS).where(F.col(YEAR) == base_year),
-        read_snapshot(spark, data_dir, _SCORE_COLUMNS),
+        read_history(spark, data_dir, SCORE_COLUMNS).where(F.col(YEAR) == base_year),
+        read_snapshot(spark, data_dir, SCORE_COLUMNS),
     )
     before, after = (f"rank_{year}" for year in years)
     ranks = [F.expr(f"max(rank) FILTER (WHERE {YEAR} = {year}) AS rank_{year}") for year in years]
@@ -100,4 +96,4 @@ def decile_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _best_yearly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return checkpoint(one_per_period(read_panel(spark, data_dir, _SCORE_COLUMNS), LADDER))
+    return checkpoint(one_per_period(read_panel(spark, data_dir, SCORE_COLUMNS), LADDER))

@@ -9,19 +9,18 @@ from wellpanel.columns import (
     CONTINENT,
     COUNTRY,
     LADDER,
-    PANEL_COLUMNS,
     PANEL_MEASURES,
     REGION,
+    SCORE_COLUMNS,
     YEAR,
 )
 from wellpanel.operators import ranking
-from wellpanel.operators.harmonise import stack
-from wellpanel.operators.joins import lookup_join
+from wellpanel.operators.joins import Lookup, lookup_join
 from wellpanel.operators.labelling import country_regions, with_continent
 from wellpanel.operators.profile import value_counts
 from wellpanel.operators.series import complete
 from wellpanel.operators.statistics import variance_split
-from wellpanel.sources.tables import read_history, read_snapshot
+from wellpanel.sources.tables import read_panel, read_snapshot
 
 
 def region_rows(
@@ -44,15 +43,20 @@ def label_continent(spark: SparkSession, data_dir: str) -> DataFrame:
 def continent_year_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each continent's yearly means, with history rows placed by their country's 2021 region."""
     means = [F.avg(measure).alias(f"avg_{measure}") for measure in PANEL_MEASURES]
-    by_continent = _panel_with_continents(spark, data_dir).groupBy(CONTINENT, YEAR)
-    return by_continent.agg(F.count("*").alias("n_rows"), *means)
+    located = with_continent(_regions(spark, data_dir).join(read_panel(spark, data_dir)))
+    return located.groupBy(CONTINENT, YEAR).agg(F.count("*").alias("n_rows"), *means)
 
 
 def continent_most_frequent_leader(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each continent, the country that was its happiest in the most years."""
-    scores = complete(_panel_with_continents(spark, data_dir), COUNTRY, YEAR, LADDER)
+    scores = complete(read_panel(spark, data_dir, SCORE_COLUMNS), *SCORE_COLUMNS)
+    regions = _regions(spark, data_dir)
+    best = ranking.best_values(with_continent(regions.join(scores)), LADDER, [CONTINENT, YEAR])
+    # Only rows with some continent's top score have their regions looked up a second time.
+    top_scores = best.table.select(YEAR, LADDER).distinct()
+    contenders = lookup_join(scores, top_scores, [YEAR, LADDER], "semi").distinct()
     wins = (
-        ranking.leaders(scores, LADDER, [CONTINENT, YEAR])
+        best.join(with_continent(contenders.join(regions.table, COUNTRY, "left")), "semi")
         .groupBy(CONTINENT, COUNTRY)
         .agg(F.count_distinct(YEAR).alias("wins"))
     )
@@ -61,8 +65,9 @@ def continent_most_frequent_leader(spark: SparkSession, data_dir: str) -> DataFr
 
 def continent_variance_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each year, how much of the spread in happiness lies between continents, not within."""
-    rows = complete(_panel_with_continents(spark, data_dir), YEAR)
-    return variance_split(rows, LADDER, CONTINENT, [YEAR])
+    scores = complete(read_panel(spark, data_dir, SCORE_COLUMNS), YEAR, LADDER)
+    located = with_continent(_regions(spark, data_dir).join(scores))
+    return variance_split(located, LADDER, CONTINENT, [YEAR])
 
 
 def continent_region_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,8 +96,6 @@ def _regional_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_snapshot(spark, data_dir, [REGION, COUNTRY, LADDER])
 
 
-def _panel_with_continents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The panel with one region per country, from the snapshot, and the continent that follows."""
-    snapshot = read_snapshot(spark, data_dir, [*PANEL_COLUMNS, REGION])
-    panel = stack(snapshot.drop(REGION), read_history(spark, data_dir))
-    return with_continent(lookup_join(panel, country_regions(snapshot), [COUNTRY]))
+def _regions(spark: SparkSession, data_dir: str) -> Lookup:
+    """One region per country, from the snapshot, by which rows of any year are placed."""
+    return Lookup(country_regions(read_snapshot(spark, data_dir, [COUNTRY, REGION])), [COUNTRY])

@@ -14,9 +14,10 @@ def fingerprint(df: DataFrame) -> str:
     """A text that changes with the rows of ``df`` but not with their order or partitioning."""
     # The hash skips nulls, so where they stand is hashed as well.
     cells = ", ".join(f"{name}, {name} IS NULL" for name in map(quoted, df.columns))
-    hash_sum = f"sum(CAST(xxhash64({cells}) AS decimal(28)))"
-    n_rows, checksum = df.selectExpr("count(*)", hash_sum).first()
-    return f"{n_rows}:{checksum}"
+    # Summed in quarters, the hashes cannot overflow below 2**47 rows.
+    quarters = [f"sum((hash >> {shift}) & 65535)" for shift in range(0, 64, 16)]
+    sums = df.selectExpr(f"xxhash64({cells}) AS hash").selectExpr("count(*)", *quarters).first()
+    return ":".join(map(str, sums))
 
 
 def write_receipt(spark: SparkSession, folder: str, made_from: str) -> None:
