@@ -8,9 +8,11 @@ from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.test_jobs_match_sql import STATEMENTS
 from tests.worked_example import MAIN_FIGURES, write_csv_folders
 from wellpanel.cli import main
-from wellpanel.plans import report_sql
+from wellpanel.plans import report_sql, revisions_sql
 from wellpanel.plans.catalogue import all_jobs
 from wellpanel.plans.report import read_report
+from wellpanel.plans.revisions import stored_history
+from wellpanel.plans.storage import STORED_PANEL
 
 
 def test_the_help_lists_every_job(capsys):
@@ -42,6 +44,32 @@ def test_the_report_runs_from_csv_folders(spark, tmp_path, command):
     assert_same_rows(read_report(spark, out), MAIN_FIGURES)
 
 
+def test_revisions_are_merged_into_a_new_and_then_the_stored_history(spark, odd_dir, tmp_path):
+    merge = ["merge", "--feed", f"{odd_dir}/history_revisions.parquet", "--out", str(tmp_path)]
+    main([*merge, "--history", f"{odd_dir}/wellbeing_history.parquet"])
+    main(merge)
+    stored = stored_history(spark, str(tmp_path)).read()
+    assert_matches_sql(stored, revisions_sql.HISTORY_UPSERT, odd_dir)
+
+
+def test_editions_are_loaded_side_by_side(spark, odd_dir, tmp_path):
+    snapshot = f"{odd_dir}/wellbeing_snapshot.parquet"
+    for year in ("2021", "2022", "2022"):
+        main(["load-edition", "--snapshot", snapshot, "--year", year, "--out", str(tmp_path)])
+    n_rows = spark.read.parquet(snapshot).count()
+    by_year = spark.read.parquet(str(tmp_path / STORED_PANEL)).groupBy("year").count()
+    assert_same_rows(by_year, [(2021, n_rows), (2022, n_rows)])
+
+
+def test_files_are_ingested_once(spark, tmp_path):
+    snapshot, history = write_csv_folders(tmp_path)
+    out = tmp_path / "out"
+    for _ in range(2):
+        main(["ingest", "--snapshot", snapshot, "--history", history, "--out", str(out)])
+    by_kind = spark.read.parquet(str(out / "panel")).groupBy("file_kind").count()
+    assert_same_rows(by_kind, [("snapshot", 13), ("history", 17)])
+
+
 @pytest.mark.parametrize(
     "name", [name for name, job in all_jobs().items() if job not in STATEMENTS]
 )

@@ -231,9 +231,13 @@ def test_curves_recover_a_bend_and_give_nothing_to_an_idle_feature(spark):
     assert (parts - (truth - truth.mean())).abs().to_numpy().max() < 0.07
 
 
-def test_contributions_add_up_and_explain_the_held_out_snapshot(spark, small_dir):
-    found = modelling.ladder_contributions(spark, small_dir).toPandas()
-    assert len(found) == load(small_dir, "wellbeing_snapshot")[COUNTRY].nunique()
+def test_every_countrys_contributions_add_up(spark, data_dir):
+    found = modelling.ladder_contributions(spark, data_dir).toPandas()
+    assert len(found) == load(data_dir, "wellbeing_snapshot")[COUNTRY].nunique()
     total = found.baseline + found.filter(like="from_").sum(axis=1, skipna=False)
     assert total.to_numpy() == pytest.approx(found.predicted_score.to_numpy())
+
+
+def test_contributions_explain_the_held_out_snapshot(spark, small_dir):
+    found = modelling.ladder_contributions(spark, small_dir).toPandas()
     assert np.sqrt((found.unexplained**2).mean()) < 0.7 * found[LADDER].std()

@@ -35,6 +35,14 @@ def test_the_broadcast_limit_is_the_sessions(spark, text, n_bytes):
         assert runtime.broadcast_limit(spark) == n_bytes
 
 
+def test_a_checkpoint_needs_neither_its_source_nor_any_executors_storage(spark, tmp_path):
+    spark.range(10).write.parquet(str(tmp_path / "source"))
+    kept, n_rows = runtime.checkpoint_counted(spark.read.parquet(str(tmp_path / "source")))
+    spark.range(0).write.mode("overwrite").parquet(str(tmp_path / "source"))
+    assert not spark.sparkContext._jsc.getPersistentRDDs()
+    assert kept.count() == n_rows == 10
+
+
 def test_only_the_block_that_cached_a_table_releases_it(spark):
     df = spark.range(3)
     with runtime.cached(df):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 from datetime import datetime
 from pathlib import Path
@@ -13,13 +14,16 @@ from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.datasets import odd_tables, write_table, write_tables
 from tests.sessions import nothing_is_cached
 from tests.worked_example import HISTORY_CSV, write_csv_folders
+from wellpanel.columns import SCORE_COLUMNS
 from wellpanel.plans import deliveries_sql, streams, streams_sql
-from wellpanel.sources.deliveries import scan_text, stream_lines
+from wellpanel.sources.deliveries import stream_lines, stream_text
 from wellpanel.sources.feeds import stream_feed
 from wellpanel.streaming.ingest import FileIngest, LineIngest
 from wellpanel.streaming.monitoring import DailyCounts, ScoreAlerts
 from wellpanel.streaming.standings import LatestRevisions, RegionYearMeans, YearlyLeaders
 
+LONG_AGO = (datetime(2001, 1, 1).timestamp(),) * 2
+
 JOBS = {
     LatestRevisions: (streams.stream_latest_revisions, streams_sql.LATEST_REVISIONS),
     YearlyLeaders: (streams.stream_yearly_leaders, streams_sql.YEARLY_LEADERS),
@@ -29,9 +33,11 @@ JOBS = {
 }
 
 
-def deliver(data_dir: str, revisions: list[tuple]) -> None:
+def deliver(data_dir: str, revisions: list[tuple]) -> Path:
     feed = Path(data_dir, "history_revisions.parquet")
-    write_table(feed / f"part-{len(list(feed.iterdir()))}.parquet", "history_revisions", revisions)
+    path = feed / f"part-{len(list(feed.iterdir()))}.parquet"
+    write_table(path, "history_revisions", revisions)
+    return path
 
 
 def revision(day: int, name: str, score: float | None, change: str = "upsert") -> tuple:
@@ -106,6 +112,20 @@ def test_a_leader_that_is_lowered_or_deleted_gives_way(spark, tmp_path):
         )
 
 
+def test_the_history_has_its_leaders_before_any_revision_arrives(spark, tmp_path):
+    history = spark.createDataFrame([("a", 2020, 8.0), ("b", 2020, 7.0)] * 2, SCORE_COLUMNS)
+    (tmp_path / "feed").mkdir()
+    job = YearlyLeaders(spark, str(tmp_path / "out"), history)
+    assert_same_rows(job.catch_up(stream_feed(spark, str(tmp_path / "feed"))), [(2020, "a", 8.0)])
+
+
+def test_a_file_of_revisions_counts_however_old_its_timestamp(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "data", history_revisions=[revision(1, "a", 5.0)])
+    streams.stream_latest_revisions(spark, data_dir, str(tmp_path / "out"))
+    os.utime(deliver(data_dir, [revision(2, "b", 6.0)]), LONG_AGO)
+    assert streams.stream_latest_revisions(spark, data_dir, str(tmp_path / "out")).count() == 2
+
+
 def test_superseded_and_deleted_revisions_leave_no_trace_in_the_means(spark, tmp_path):
     snapshot = [("a", "North"), ("b", "North"), ("c", "South")]
     data_dir = write_tables(tmp_path / "data", wellbeing_snapshot=snapshot)
@@ -145,13 +165,12 @@ def test_lines_are_ingested_once_across_a_stop(spark, odd_dir, tmp_path, monkeyp
 def test_csv_files_are_picked_up_as_they_land(spark, tmp_path):
     snapshot_dir, history_dir = write_csv_folders(tmp_path)
     job = FileIngest(spark, str(tmp_path / "out"))
-    query = job.start(
-        scan_text(spark.readStream, snapshot_dir, history_dir), every="100 milliseconds"
-    )
+    query = job.start(stream_text(spark, snapshot_dir, history_dir), every="100 milliseconds")
     try:
         query.processAllAvailable()
         # The last line is cut short on purpose.
         (tmp_path / "again.csv").write_text(HISTORY_CSV + "Finland,2021\n")
+        os.utime(tmp_path / "again.csv", LONG_AGO)
         (tmp_path / "again.csv").rename(Path(history_dir, "again.csv"))
         query.processAllAvailable()
     finally:

@@ -14,11 +14,11 @@ from wellpanel.columns import SNAPSHOT_YEAR
 from wellpanel.plans.catalogue import all_jobs
 from wellpanel.plans.deliveries import report_from_folders
 from wellpanel.plans.report import ReportSettings, read_report, run_report
-from wellpanel.plans.revisions import merge_revisions
+from wellpanel.plans.revisions import merge_revisions, store_history
 from wellpanel.plans.storage import load_edition
 from wellpanel.runtime import SESSION_SETTINGS
 from wellpanel.sources.csv_files import read_csv
-from wellpanel.sources.deliveries import scan_text
+from wellpanel.sources.deliveries import stream_text
 from wellpanel.sources.feeds import read_feed
 from wellpanel.sources.parquet import save
 from wellpanel.streaming.ingest import FileIngest
@@ -56,7 +56,7 @@ def _report_csv(arguments: argparse.Namespace) -> None:
 def _ingest(arguments: argparse.Namespace) -> None:
     """Load the CSV files that are new in two folders, each exactly once."""
     spark = _session()
-    stream = scan_text(spark.readStream, arguments.snapshot, arguments.history)
+    stream = stream_text(spark, arguments.snapshot, arguments.history)
     job = FileIngest(spark, arguments.out, arguments.year)
     job.start(stream, arguments.every).awaitTermination()
     job.result().show(truncate=False)
@@ -68,8 +68,11 @@ def _load_edition(arguments: argparse.Namespace) -> None:
 
 
 def _merge(arguments: argparse.Namespace) -> None:
-    """Apply a feed of revisions to the stored history."""
-    merge_revisions(read_feed(_session(), arguments.feed), arguments.out)
+    """Apply the feed of all revisions so far to the stored history."""
+    spark = _session()
+    if arguments.history:
+        store_history(spark.read.parquet(arguments.history), arguments.out)
+    merge_revisions(read_feed(spark, arguments.feed), arguments.out)
 
 
 def _run(arguments: argparse.Namespace) -> None:
@@ -104,7 +107,8 @@ def _parser() -> argparse.ArgumentParser:
     ingest = add("ingest", _ingest, "snapshot", "history", "out")
     ingest.add_argument("--every", metavar="INTERVAL", help="keep running, such as '5 minutes'")
     add("load-edition", _load_edition, "snapshot", "out")
-    add("merge", _merge, "feed", "out")
+    merge = add("merge", _merge, "feed", "out")
+    merge.add_argument("--history", metavar="PATH", help="start afresh from this table")
     _add_jobs(commands.add_parser("run", help="Run one ready-made job on a data folder."))
     return parser
 

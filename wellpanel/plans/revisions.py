@@ -16,8 +16,10 @@ from wellpanel.sources.files import below
 from wellpanel.sources.parquet import save
 from wellpanel.sources.stores import UpsertTable
 from wellpanel.sources.tables import (
+    HISTORY_TABLE,
     REVISIONS_TABLE,
     SNAPSHOT_TABLE,
+    conform_history,
     read_history,
     read_table,
     table_path,
@@ -29,11 +31,19 @@ def stored_history(spark: SparkSession, output_root: str) -> UpsertTable:
     return UpsertTable(spark, below(output_root, "history"), REVISED_SCHEMA, revisions.KEY)
 
 
+def store_history(history: DataFrame, output_root: str) -> None:
+    """Start the stored history afresh from a table of published figures."""
+    rows = conform_history(history).withColumnsRenamed(HISTORY_NAMES)
+    unrevised = rows.withColumn("revision_id", F.lit(None).cast("bigint"))
+    stored_history(history.sparkSession, output_root).replace(unrevised)
+
+
 def merge_revisions(feed: DataFrame, output_root: str) -> DataFrame:
     """Apply each key's deciding revision in ``feed`` to the stored history, and return that.
 
     Revisions without a full key go to the folder ``keyless_revisions``. A merge that is stopped
-    leaves the table readable, and merging the same feed again changes no row.
+    leaves the table readable, and merging the same feed again changes no row. Pass the whole
+    feed each time: only then can a late revision be told to be older than the one it follows.
     """
     table = stored_history(feed.sparkSession, output_root)
     run_together(
@@ -47,8 +57,7 @@ def merge_revisions(feed: DataFrame, output_root: str) -> DataFrame:
 def history_upsert(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Store the history and merge all corrections, additions and withdrawals into it."""
     output_root = output_root or scratch_folder(spark, "store")
-    unrevised = _history(spark, data_dir).withColumn("revision_id", F.lit(None).cast("bigint"))
-    stored_history(spark, output_root).replace(unrevised)
+    store_history(read_table(spark, data_dir, HISTORY_TABLE), output_root)
     return merge_revisions(_feed(spark, data_dir), output_root)
 
 

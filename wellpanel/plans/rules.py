@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ from wellpanel.operators.series import complete
 from wellpanel.operators.spelling import near_misses
 from wellpanel.sources.tables import RULES_TABLE, read_snapshot, read_table
 
+_log = logging.getLogger(__name__)
+
 
 def label_by_rule_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every snapshot row's label under each rule set, with the rule that gave it."""
@@ -41,6 +45,8 @@ def relabel_impact(
 ) -> DataFrame:
     """How many countries would move from which label to which if a rule set were replaced."""
     rule_sets = _rule_sets(spark, data_dir)
+    for name in {current, proposed} - set(rule_sets):
+        _log.warning("There is no rule set %r, so it classifies nothing", name)
     return labelling.label_moves(
         read_snapshot(spark, data_dir, [COUNTRY, REGION, LADDER]),
         rule_sets.get(current, ()),

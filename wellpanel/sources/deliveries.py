@@ -10,22 +10,27 @@ from wellpanel.columns import HISTORY, SNAPSHOT
 from wellpanel.operators.harmonise import stack
 from wellpanel.operators.joins import lookup_join
 from wellpanel.runtime import checkpoint
-from wellpanel.sources.files import watchable
+from wellpanel.sources.files import file_stream, watchable
 
 LINES_SCHEMA = "file_id bigint, file_kind string, line_no bigint, line_text string"
 
 
 def read_lines(spark: SparkSession, snapshot_dir: str, history_dir: str) -> DataFrame:
     """The numbered lines of all files in the two folders; see :func:`number_lines`."""
-    return number_lines(scan_text(spark.read, snapshot_dir, history_dir))
+    return number_lines(_scan_text(spark.read, snapshot_dir, history_dir))
 
 
 def stream_lines(spark: SparkSession, path: str) -> DataFrame:
     """A Parquet folder of lines that are numbered already, as a stream."""
-    return spark.readStream.schema(LINES_SCHEMA).parquet(watchable(spark, path))
+    return file_stream(spark).schema(LINES_SCHEMA).parquet(watchable(spark, path))
 
 
-def scan_text(
+def stream_text(spark: SparkSession, snapshot_dir: str, history_dir: str) -> DataFrame:
+    """The lines of the files that land in two folders, as a stream for :func:`number_lines`."""
+    return _scan_text(file_stream(spark), snapshot_dir, history_dir)
+
+
+def _scan_text(
     reader: DataFrameReader | DataStreamReader, snapshot_dir: str, history_dir: str
 ) -> DataFrame:
     """The lines of both folders, in batch or as a stream, each with the split it came from."""
@@ -43,7 +48,7 @@ def scan_text(
 
 
 def number_lines(text: DataFrame) -> DataFrame:
-    """Give the lines of :func:`scan_text` a ``file_id``, a hash of the path, and a ``line_no``.
+    """Give scanned lines a ``file_id``, a hash of the path, and a ``line_no``.
 
     A large file is read by many tasks. Each numbers its own split, and only the splits' lengths
     are brought together to turn those numbers into positions in the file.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wellpanel.sources.files import watchable
+from wellpanel.sources.files import file_stream, watchable
 
 FEED_SCHEMA = """
     revision_id bigint, country_name string, year bigint, change_type string,
@@ -29,5 +29,5 @@ def read_feed(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_feed(spark: SparkSession, path: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """The revisions at ``path`` as a stream that picks up each new file once."""
-    reader = spark.readStream.schema(FEED_SCHEMA).option("maxBytesPerTrigger", batch_bytes)
+    reader = file_stream(spark).schema(FEED_SCHEMA).option("maxBytesPerTrigger", batch_bytes)
     return reader.parquet(watchable(spark, path))

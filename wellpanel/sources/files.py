@@ -5,6 +5,7 @@ from __future__ import annotations
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 
 class Entry(NamedTuple):
@@ -30,6 +31,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A stream reader that takes every new file.
+
+    By default Spark silently skips a file whose timestamp lies a week behind the newest one's.
+    """
+    return spark.readStream.option("maxFileAge", "36500d")
+
+
 def watchable(spark: SparkSession, path: str) -> str:
     """``path`` as a file stream accepts it: a folder as it is, a single file as a pattern."""
     file_system, location = _resolve(spark, path)

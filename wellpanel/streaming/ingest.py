@@ -57,7 +57,7 @@ class LineIngest(StreamJob):
 class FileIngest(LineIngest):
     """:class:`LineIngest` for CSV files that land in folders; ``files`` also has their paths.
 
-    The stream comes from :func:`wellpanel.sources.deliveries.scan_text`.
+    The stream comes from :func:`wellpanel.sources.deliveries.stream_text`.
     """
 
     def __init__(self, spark: SparkSession, root: str, snapshot_year: int = SNAPSHOT_YEAR):

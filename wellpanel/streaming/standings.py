@@ -65,6 +65,7 @@ class YearlyLeaders(RevisionFollower):
 
     Mostly the old leaders and the batch settle a year between them. Only a year whose top score
     has fallen is read again, and of its history only the rows that reach the best score at hand.
+    The history must stay the same for as long as ``root`` is used.
     """
 
     def __init__(self, spark: SparkSession, root: str, history: DataFrame):
@@ -81,10 +82,11 @@ class YearlyLeaders(RevisionFollower):
             contenders = self._reaching(Lookup(_top_scores(scores, "floor"), [YEAR]), "left")
         else:
             contenders = self._contenders(self.leaders.read_last(before=batch_id), scores)
-        best = leaders(complete(contenders, LADDER), LADDER, [YEAR])
-        self.leaders.write(best.distinct(), batch_id)
+        self.leaders.write(_leading_countries(contenders), batch_id)
 
     def result(self) -> DataFrame:
+        if next(self.leaders.finished(), None) is None:
+            return _leading_countries(self.history)
         return self.leaders.read_last()
 
     def _contenders(self, old_leaders: DataFrame, scores: DataFrame) -> DataFrame:
@@ -153,5 +155,10 @@ def _revised_score() -> Column:
     return F.col(HISTORY_NAMES[LADDER])
 
 
+def _leading_countries(scores: DataFrame) -> DataFrame:
+    scored = complete(scores, LADDER).select(YEAR, COUNTRY, LADDER)
+    return leaders(scored, LADDER, [YEAR]).distinct()
+
+
 def _top_scores(scores: DataFrame, name: str) -> DataFrame:
     return scores.groupBy(YEAR).agg(F.max(LADDER).alias(name))
