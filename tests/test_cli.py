@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from pathlib import Path
+
 import pytest
 
 from tests.comparison import assert_matches_sql, assert_same_rows
@@ -22,6 +25,11 @@ def test_the_help_lists_every_job(capsys):
     assert all(job.__name__ in printed for job in STATEMENTS)
 
 
+def test_the_documentation_lists_every_job():
+    text = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    assert sorted(re.findall(r"^### (\w+)$", text, re.MULTILINE)) == sorted(all_jobs())
+
+
 def test_a_job_takes_its_options_and_saves_its_result(spark, small_dir, tmp_path):
     main(["run", "top_k_rows", "--data", small_dir, "--out", str(tmp_path), "--k", "3"])
     saved = spark.read.parquet(str(tmp_path / "top_k_rows"))

@@ -15,7 +15,10 @@ from wellpanel.sources.tables import read_history, read_panel, read_snapshot
 def happiest_country(
     spark: SparkSession, data_dir: str, output_root: str | None = None
 ) -> DataFrame:
-    """Question 1: the happiest country of 2021."""
+    """Question 1: the happiest country of 2021.
+
+    Snapshot rows compete singly, and a tie goes to the first name.
+    """
     answer = questions.happiest(read_snapshot(spark, data_dir, [COUNTRY, LADDER]))
     return _publish(answer, output_root, report.HAPPIEST)
 
@@ -23,7 +26,10 @@ def happiest_country(
 def leaders_by_continent(
     spark: SparkSession, data_dir: str, output_root: str | None = None
 ) -> DataFrame:
-    """Question 2: the happiest countries of 2021 on each continent, ties kept."""
+    """Question 2: the happiest countries of 2021 on each continent, ties kept.
+
+    ``Unknown`` and ``Not classified`` count as continents too.
+    """
     snapshot = read_snapshot(spark, data_dir, [COUNTRY, REGION, LADDER])
     answer = questions.happiest_by_continent(snapshot, DEFAULT_SETTINGS.rules)
     return _publish(answer, output_root, report.HAPPIEST_BY_CONTINENT)
@@ -32,7 +38,10 @@ def leaders_by_continent(
 def most_frequent_leader(
     spark: SparkSession, data_dir: str, output_root: str | None = None
 ) -> DataFrame:
-    """Question 3: the country with the most first places over all years."""
+    """Question 3: the country with the most first places over all years.
+
+    Every leading row is a full win, so tied leaders all win. Equal counts go to the first name.
+    """
     answer = questions.most_often_first(read_panel(spark, data_dir))
     return _publish(answer, output_root, report.MOST_OFTEN_FIRST)
 
@@ -40,7 +49,10 @@ def most_frequent_leader(
 def rank_of_top_gdp(
     spark: SparkSession, data_dir: str, output_root: str | None = None
 ) -> DataFrame:
-    """Question 4: where the richest country of 2020 ranked in happiness."""
+    """Question 4: where the richest country of 2020 ranked in happiness.
+
+    Its rank is one more than the number of 2020 history rows with a higher score.
+    """
     history = read_history(spark, data_dir)
     answer = questions.happiness_of_richest(history, DEFAULT_SETTINGS.base_year)
     return _publish(answer, output_root, report.HAPPINESS_OF_RICHEST)
@@ -49,7 +61,10 @@ def rank_of_top_gdp(
 def gdp_period_change(
     spark: SparkSession, data_dir: str, output_root: str | None = None
 ) -> DataFrame:
-    """Question 5: how far, and which way, mean logged GDP moved from 2020 to 2021."""
+    """Question 5: how far, and which way, mean logged GDP moved from 2020 to 2021.
+
+    Always one row. Without a mean on either side, or with a base of 0, the change is null.
+    """
     snapshot, history = read_snapshot(spark, data_dir), read_history(spark, data_dir)
     answer = questions.gdp_change(snapshot, history, DEFAULT_SETTINGS.base_year)
     return _publish(answer, output_root, report.GDP_CHANGE)
@@ -58,7 +73,10 @@ def gdp_period_change(
 def top_mean_life_expectancy(
     spark: SparkSession, data_dir: str, output_root: str | None = None
 ) -> DataFrame:
-    """Question 6, first half: the country with the best mean life expectancy after 2016."""
+    """Question 6, first half: the country with the best mean life expectancy after 2016.
+
+    One value is enough to win; ``num_registers`` shows how many rows the winner has.
+    """
     answer = questions.longest_lived(read_panel(spark, data_dir), DEFAULT_SETTINGS.means_after)
     return _publish(answer, output_root, report.LONGEST_LIVED)
 
@@ -66,7 +84,10 @@ def top_mean_life_expectancy(
 def winner_life_expectancy_2019(
     spark: SparkSession, data_dir: str, output_root: str | None = None
 ) -> DataFrame:
-    """Question 6, second half: that country's own life expectancy in 2019."""
+    """Question 6, second half: that country's own life expectancy in 2019.
+
+    The answer is empty if the winner has no 2019 row; the runner-up never steps in.
+    """
     panel = read_panel(spark, data_dir)
     winner = questions.longest_lived(panel, DEFAULT_SETTINGS.means_after)
     answer = questions.life_expectancy_of(winner, panel, DEFAULT_SETTINGS.lookup_year)

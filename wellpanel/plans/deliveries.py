@@ -76,7 +76,11 @@ def report_from_folders(
 def report_from_csv(
     spark: SparkSession, data_dir: str, output_root: str | None = None
 ) -> DataFrame:
-    """The whole report from a stored delivery: validate, profile, harmonise, answer and save."""
+    """The whole report from a stored delivery: validate, profile, harmonise, answer and save.
+
+    Beside the seven answers it writes the folders ``panel``, ``quarantine`` and ``profile``, and it
+    returns the main figure of every saved row. Rejected lines affect no answer.
+    """
     lines = read_table(spark, data_dir, LINES_TABLE)
     return report_from_lines(lines, output_root or scratch_folder(spark, "report"))
 
@@ -84,13 +88,21 @@ def report_from_csv(
 def csv_ingest_panel(
     spark: SparkSession, data_dir: str, output_root: str | None = None
 ) -> DataFrame:
-    """Load a delivery into one typed table, and its bad lines into a quarantine beside it."""
+    """Load a delivery into one typed table, and its bad lines into a quarantine beside it.
+
+    A line is loaded if its file's header has the needed columns, it has that header's number of
+    fields, and its year and measures are plain numbers, empty or ``NA``. Nothing is trimmed.
+    """
     lines = read_table(spark, data_dir, LINES_TABLE)
     return load_lines(lines, output_root or scratch_folder(spark, "ingest")).panel
 
 
 def csv_quarantine(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
-    """Save the lines that cannot be loaded, each with the reason, for the sender to correct."""
+    """Save the lines that cannot be loaded, each with the reason, for the sender to correct.
+
+    The reason is the first of ``bad_header``, ``malformed``, ``bad_year`` and ``bad_number`` that
+    applies. Every non-empty data line is either loadable or listed here.
+    """
     checked = validation.check_lines(read_table(spark, data_dir, LINES_TABLE))
     output_root = output_root or scratch_folder(spark, "ingest")
     return save(validation.rejected(checked), output_root, QUARANTINE_FOLDER)

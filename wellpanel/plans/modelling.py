@@ -160,7 +160,11 @@ def wellbeing_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pareto_tiers(spark: SparkSession, data_dir: str, n_tiers: int = 5) -> DataFrame:
-    """The best countries of 2021 on happiness, GDP and life expectancy at once, in tiers."""
+    """The best countries of 2021 on happiness, GDP and life expectancy at once, in tiers.
+
+    Tier 1 holds those that no country matches on all three and beats on one; each further tier does
+    so once the earlier ones are removed. No weights have to be chosen.
+    """
     best = one_per_entity(read_snapshot(spark, data_dir), PANEL_MEASURES, F.max)
     return top_tiers(best, PANEL_MEASURES, n_tiers).select(COUNTRY, "tier", *PANEL_MEASURES)
 

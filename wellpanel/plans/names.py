@@ -17,7 +17,10 @@ from wellpanel.sources.tables import RENAMES_TABLE, read_history, read_snapshot,
 
 
 def name_match_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each history name that the snapshot lacks, the snapshot name it may be a slip for."""
+    """For each history name that the snapshot lacks, the snapshot name it may be a slip for.
+
+    Case, outer spaces and the encoding of accents are ignored, and one further edit is allowed.
+    """
     known = read_snapshot(spark, data_dir, [COUNTRY])
     rows = stack_labelled({SNAPSHOT: known, HISTORY: read_history(spark, data_dir, [COUNTRY])})
     # Spark would move an anti join below the count, and so shuffle a hot name's rows to one task.
@@ -31,7 +34,10 @@ def name_match_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def country_name_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each name's group of all names that renames link it to, and the group's history rows."""
+    """Each name's group of all names that renames link it to, and the group's history rows.
+
+    Links count in both directions and over any distance. A group goes by its first name.
+    """
     renames = read_table(spark, data_dir, RENAMES_TABLE)
     mentioned = renames.select(F.explode(F.array("old_name", "new_name")).alias(COUNTRY))
     linked = graphs.components(renames, "old_name", "new_name").withColumnRenamed("name", COUNTRY)

@@ -31,7 +31,10 @@ def input_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def panel_grain_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Countries with several rows in one year, and whether those are copies or conflict."""
+    """Countries with several rows in one year, and whether those are copies or conflict.
+
+    Such rows count more than once in every mean and rank. ``n_versions`` is 1 for mere copies.
+    """
     repeated = profile.repeated_keys(
         _panel_by_source(spark, data_dir),
         keys=[COUNTRY, YEAR],
@@ -64,12 +67,18 @@ def source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def country_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many years each country has a score for, and how long its gaps are."""
+    """How many years each country has a score for, and how long its gaps are.
+
+    A mean or a win count says little about a country whose series is mostly gaps.
+    """
     return series.coverage(tables.read_panel(spark, data_dir), LADDER)
 
 
 def score_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scores far from their country's median, such as those with a slipped decimal point."""
+    """Scores far from their country's median, such as those with a slipped decimal point.
+
+    A score is flagged above a modified z-score of 3.5, in countries with at least five scores.
+    """
     scores = tables.read_panel(spark, data_dir, [COUNTRY, YEAR, LADDER])
     return statistics.outliers(scores, LADDER).withColumnRenamed("median", "median_score")
 

@@ -21,7 +21,10 @@ def rank_within_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def leaders_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows with each year's highest score, ties kept."""
+    """The rows with each year's highest score, ties kept.
+
+    In a year without any score, every row leads.
+    """
     return ranking.leaders(read_panel(spark, data_dir, [YEAR, COUNTRY, LADDER]), LADDER, [YEAR])
 
 
@@ -84,13 +87,19 @@ def rank_movers(
 
 
 def top_decile_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each unbroken run of years that a country spent among the happiest tenth."""
+    """Each unbroken run of years that a country spent among the happiest tenth.
+
+    A country goes by its best score of a year, and tied countries are in or out together.
+    """
     best = _best_yearly_scores(spark, data_dir)
     return unbroken_runs(ranking.top_share(best, LADDER, [YEAR], one_in=10))
 
 
 def decile_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often countries move between tenths of the happiness table from one year to the next."""
+    """How often countries move between tenths of the happiness table from one year to the next.
+
+    Decile 1 is the happiest. Large shares on the diagonal mean that standings seldom change.
+    """
     best = _best_yearly_scores(spark, data_dir)
     return transitions(ranking.with_band(best, LADDER, [YEAR], 10, "decile"), "decile")
 

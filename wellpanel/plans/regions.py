@@ -31,7 +31,10 @@ def region_rows(
 
 
 def distinct_regions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every spelling of a region in the snapshot, with its number of rows."""
+    """Every spelling of a region in the snapshot, with its number of rows.
+
+    The continent rules match exact text, so a stray spelling here is a row that they may miss.
+    """
     return value_counts(read_snapshot(spark, data_dir, [REGION]), REGION)
 
 

@@ -133,7 +133,11 @@ def read_report(spark: SparkSession, output_root: str) -> DataFrame:
 def report_with_restart(
     spark: SparkSession, data_dir: str, output_root: str | None = None, stop_after: int = 3
 ) -> DataFrame:
-    """Run the report in two sittings: stop after some answers, then start again and finish it."""
+    """Run the report in two sittings: stop after some answers, then start again and finish it.
+
+    This rehearses a recovery. The second sitting keeps the finished answers and writes the rest,
+    and the result, the main figure of every saved row, equals that of an unbroken run.
+    """
     output_root = output_root or scratch_folder(spark, "report")
     snapshot = tables.read_table(spark, data_dir, tables.SNAPSHOT_TABLE)
     history = tables.read_table(spark, data_dir, tables.HISTORY_TABLE)

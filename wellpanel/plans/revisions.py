@@ -55,7 +55,10 @@ def merge_revisions(feed: DataFrame, output_root: str) -> DataFrame:
 
 
 def history_upsert(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
-    """Store the history and merge all corrections, additions and withdrawals into it."""
+    """Store the history and merge all corrections, additions and withdrawals into it.
+
+    For each country and year, the revision issued last replaces or removes all its rows.
+    """
     output_root = output_root or scratch_folder(spark, "store")
     store_history(read_table(spark, data_dir, HISTORY_TABLE), output_root)
     return merge_revisions(_feed(spark, data_dir), output_root)

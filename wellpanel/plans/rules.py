@@ -17,14 +17,20 @@ _log = logging.getLogger(__name__)
 
 
 def label_by_rule_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every snapshot row's label under each rule set, with the rule that gave it."""
+    """Every snapshot row's label under each rule set, with the rule that gave it.
+
+    The first matching rule by ``rule_no`` wins; a row that none matches is ``Not classified``.
+    """
     snapshot = read_snapshot(spark, data_dir, [COUNTRY, REGION])
     labelled = labelling.label_by_each_set(snapshot, _rule_sets(spark, data_dir))
     return labelled.select("rule_set", COUNTRY, REGION, "rule_id", "label")
 
 
 def rule_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many rows each rule matches and wins, which shows the rules that do nothing."""
+    """How many rows each rule matches and wins, which shows the rules that do nothing.
+
+    A ``dead`` rule matches no row, and a ``hidden`` one loses all its rows to earlier rules.
+    """
     snapshot = read_snapshot(spark, data_dir, [COUNTRY, REGION])
     return labelling.rule_coverage(snapshot, _rule_sets(spark, data_dir))
 

@@ -42,7 +42,10 @@ def approx_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_country_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many countries reported in each year, and how many had done so by then."""
+    """About how many countries reported in each year, and how many had done so by then.
+
+    Counts up to about 16,000 are exact, and larger ones have a standard error below 1%.
+    """
     counts = sketches.entity_counts(read_panel(spark, data_dir, [COUNTRY, YEAR]))
     return counts.withColumnsRenamed(
         {"n_entities": "approx_countries", "n_entities_so_far": "approx_countries_so_far"}
@@ -50,7 +53,10 @@ def approx_country_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_rank_within_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each score, about what share of its year is higher, without shuffling the rows."""
+    """For each score, about what share of its year is higher, without shuffling the rows.
+
+    A share is off by less than 0.003, and a higher score never gets a larger one.
+    """
     rows = complete(read_panel(spark, data_dir, [COUNTRY, YEAR, LADDER]), YEAR)
     return sketches.with_share_above(rows, LADDER, [YEAR])
 
@@ -58,6 +64,9 @@ def approx_rank_within_year(spark: SparkSession, data_dir: str) -> DataFrame:
 def gdp_change_bootstrap(
     spark: SparkSession, data_dir: str, base_year: int = SNAPSHOT_YEAR - 1, seed: int = 0
 ) -> DataFrame:
-    """The report's change in mean logged GDP, with a 95% interval from 500 resamples."""
+    """The report's change in mean logged GDP, with a 95% interval from 500 resamples.
+
+    If the interval includes 0, the change may be chance.
+    """
     base = read_history(spark, data_dir).where(F.col(YEAR) == base_year)
     return statistics.bootstrap_mean_change(base, read_snapshot(spark, data_dir), GDP, seed=seed)

@@ -25,7 +25,11 @@ HISTORY_HEADER = (
 
 
 def harmonised_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All snapshot and history rows under the same five columns, the snapshot as year 2021."""
+    """All snapshot and history rows under the same five columns, the snapshot as year 2021.
+
+    No row or value is changed or removed. Colliding column names, a missing column or text in a
+    numeric one fail the job.
+    """
     return tables.read_panel(spark, data_dir)
 
 
@@ -71,7 +75,10 @@ def panel_balanced_export(
 def edition_rollover(
     spark: SparkSession, data_dir: str, output_root: str | None = None, year: int = SNAPSHOT_YEAR
 ) -> DataFrame:
-    """Store the history by year, then load the snapshot in place of its year and no other."""
+    """Store the history by year, then load the snapshot in place of its year and no other.
+
+    The other years' files are not rewritten, and loading an edition again changes no row.
+    """
     output_root = output_root or scratch_folder(spark, "store")
     parquet.save_partitioned(tables.read_history(spark, data_dir), output_root, STORED_PANEL, YEAR)
     snapshot = tables.read_table(spark, data_dir, tables.SNAPSHOT_TABLE)

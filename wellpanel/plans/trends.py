@@ -23,7 +23,10 @@ def yearly_mean_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def like_for_like_gdp_change(
     spark: SparkSession, data_dir: str, base_year: int = SNAPSHOT_YEAR - 1
 ) -> DataFrame:
-    """The change in mean logged GDP over the countries that report in both 2020 and 2021."""
+    """The change in mean logged GDP over the countries that report in both 2020 and 2021.
+
+    Each weighs the same, so neither a change in coverage nor in row counts passes for growth.
+    """
     base = read_history(spark, data_dir).where(F.col(YEAR) == base_year)
     return trends.matched_mean_change(base, read_snapshot(spark, data_dir), GDP)
 
@@ -48,7 +51,10 @@ def rolling_life_expectancy(spark: SparkSession, data_dir: str, span: int = 5) -
 
 
 def interpolated_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each country's GDP for every year between its first and last, with gaps filled linearly."""
+    """Each country's GDP for every year between its first and last, with gaps filled linearly.
+
+    Yearly means over it no longer move just because a country skipped a year.
+    """
     return series.interpolate(read_panel(spark, data_dir), GDP)
 
 
@@ -72,5 +78,8 @@ def country_trend_slopes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def country_level_shifts(spark: SparkSession, data_dir: str, shortest_run: int = 3) -> DataFrame:
-    """The year in which each country's happiness most clearly stepped to another level."""
+    """The year in which each country's happiness most clearly stepped to another level.
+
+    Its yearly means are split where two flat runs of at least three years fit them best.
+    """
     return series.level_shifts(read_panel(spark, data_dir), LADDER, shortest_run)
