@@ -7,10 +7,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wellpanel.columns import HISTORY_NAMES, LADDER
+from wellpanel.columns import HISTORY_NAMES, LADDER, YEAR
 from wellpanel.functions.arithmetic import percent_change
 from wellpanel.operators.harmonise import stack
-from wellpanel.operators.joins import lookup_join
+from wellpanel.operators.joins import Lookup, lookup_join
 from wellpanel.operators.revisions import KEY, is_delete
 from wellpanel.operators.series import complete
 from wellpanel.streaming.arrivals import first_arrivals
@@ -85,8 +85,10 @@ class ScoreAlerts(StreamJob):
         return upserts.select("revision_id", *KEY, F.col(score).alias("revised_score"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
+        keys = Lookup(batch.select(*KEY).distinct(), KEY, first=F.min(YEAR), last=F.max(YEAR))
+        in_span = F.col(YEAR).between(keys.metrics["first"], keys.metrics["last"])
         published = (
-            lookup_join(self.history, batch.select(*KEY).distinct(), KEY, "semi")
+            keys.join(self.history.where(in_span), "semi")
             .groupBy(*KEY)
             .agg(F.max(LADDER).alias("published_score"))
         )
