@@ -10,8 +10,9 @@ from tests.comparison import assert_same_rows
 from tests.datasets import load, load_panel
 from wellpanel.columns import COUNTRY, GDP, LADDER, PANEL_MEASURES, YEAR
 from wellpanel.operators.cross_products import correlations
+from wellpanel.operators.series import trend_lines
 from wellpanel.operators.sketches import entity_counts
-from wellpanel.operators.statistics import bootstrap_mean_change
+from wellpanel.operators.statistics import bootstrap_mean_change, rank_correlation, variance_split
 from wellpanel.plans import statistics, trends
 
 
@@ -96,6 +97,32 @@ def test_a_measure_that_is_constant_on_the_shared_rows_has_no_correlation(spark)
     assert_same_rows(correlations(rows, ["b", "a"]), [("a", "b", 7, None)])
 
 
+@pytest.fixture
+def one_year(spark):
+    """Groups of many sizes over three tasks; merging some of their means is off in the last bit."""
+    return spark.range(3, numPartitions=3).selectExpr(
+        "explode(flatten(transform(sequence(1, 60), n -> array_repeat(n, n)))) AS country_name",
+        "2014L AS year",
+        "0.1D AS flat",
+        "double(id) AS varying",
+    )
+
+
+def test_a_single_year_gives_no_trend_however_many_rows_it_has(one_year):
+    lines = trend_lines(one_year, "varying", at=2021)
+    assert_same_rows(lines.select("slope", "fitted_2021").distinct(), [(None, None)])
+
+
+def test_a_constant_measure_has_no_rank_correlation(one_year):
+    found = rank_correlation(one_year, "flat", "varying", [COUNTRY])
+    assert_same_rows(found.select("rank_correlation").distinct(), [(None,)])
+
+
+def test_a_constant_measure_has_no_variance_to_split(one_year):
+    found = variance_split(one_year, "flat", YEAR, [COUNTRY])
+    assert_same_rows(found.select("share_between").distinct(), [(None,)])
+
+
 def test_correlations_stay_exact_far_from_zero(spark):
     rows = spark.range(1000, numPartitions=7).selectExpr("1e9 + id % 10 AS a", "id % 4 - 1e9 AS b")
     exact = np.corrcoef(np.arange(1000) % 10, np.arange(1000) % 4)[0, 1]

@@ -44,9 +44,18 @@ def without_noise(value: Column) -> Column:
     return to_precision(value, _STEADY_BITS)
 
 
+def varies(name: str) -> Column:
+    """Aggregate: whether a column has more than one value.
+
+    A variance cannot tell: merging the tasks' means can leave a constant with a trace of spread.
+    """
+    return F.min(name) < F.max(name)
+
+
 def pearson(x: str, y: str) -> Column:
-    """Aggregate: the correlation over rows that have both values; null if one is constant."""
-    return F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
+    """Aggregate: the correlation of two columns without nulls; null if either is constant."""
+    coefficient = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+    return F.when(varies(x) & varies(y), coefficient)
 
 
 def root_mean_square(error: Column) -> Column:

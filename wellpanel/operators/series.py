@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wellpanel.columns import COUNTRY, YEAR
-from wellpanel.functions.arithmetic import percent_change
+from wellpanel.functions.arithmetic import percent_change, varies
 
 _FLAT_SLOPE = 1e-9
 
@@ -213,8 +213,8 @@ def trend_lines(
         .groupBy(entity)
         .agg(
             F.count("*").alias("n_rows"),
-            F.regr_slope(measure, offset).alias("slope"),
-            F.regr_intercept(measure, offset).alias(f"fitted_{at}"),
+            F.when(varies(period), F.regr_slope(measure, offset)).alias("slope"),
+            F.when(varies(period), F.regr_intercept(measure, offset)).alias(f"fitted_{at}"),
         )
         .withColumn("slope", F.when(F.abs(slope) < _FLAT_SLOPE, 0.0).otherwise(slope))
     )

@@ -8,7 +8,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wellpanel.columns import COUNTRY
-from wellpanel.functions.arithmetic import pearson, percent_change, poisson_one, without_noise
+from wellpanel.functions.arithmetic import (
+    pearson,
+    percent_change,
+    poisson_one,
+    varies,
+    without_noise,
+)
 from wellpanel.operators.joins import Lookup, join_all, lookup_join
 from wellpanel.operators.ranking import value_standings
 from wellpanel.operators.series import complete
@@ -44,12 +50,13 @@ def rank_correlation(df: DataFrame, first: str, second: str, by: Sequence[str])
 
 def variance_split(df: DataFrame, measure: str, groups: str, by: Sequence[str]) -> DataFrame:
     """The variance of ``measure`` as the parts between a few ``groups`` and within them."""
+    variance = F.when(varies(measure), F.var_pop(measure)).otherwise(0.0)
     own = Window.partitionBy(*by)
     overall_mean = F.expr("sum(n * mean)").over(own) / F.sum("n").over(own)
     return (
         complete(df, measure)
         .groupBy(*by, groups)
-        .agg(F.count("*").alias("n"), F.avg(measure).alias("mean"), F.var_pop(measure).alias("var"))
+        .agg(F.count("*").alias("n"), F.avg(measure).alias("mean"), variance.alias("var"))
         .withColumn("gap", without_noise(F.col("mean")) - without_noise(overall_mean))
         .groupBy(*by)
         .agg(

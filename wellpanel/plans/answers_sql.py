@@ -35,7 +35,8 @@ LIMIT 1
 GDP_PERIOD_CHANGE = """
 SELECT base_mean, target_mean,
        (target_mean - base_mean) / nullif(base_mean, 0) * 100 AS pct_change,
-       CASE sign(pct_change) WHEN 1 THEN 'increase' WHEN -1 THEN 'decrease' WHEN 0 THEN 'unchanged'
+       CASE sign(round(pct_change, 10))
+           WHEN 1 THEN 'increase' WHEN -1 THEN 'decrease' WHEN 0 THEN 'unchanged'
        END AS direction
 FROM (
     SELECT (SELECT avg(log_gdp_per_capita) FROM wellbeing_history WHERE year = 2020) AS base_mean,
@@ -48,7 +49,7 @@ SELECT country_name, avg(healthy_life_expectancy) AS avg_healthy_life_expectancy
        count(country_name) AS num_registers
 FROM ({PANEL}) WHERE year > 2016
 GROUP BY country_name
-ORDER BY avg_healthy_life_expectancy DESC NULLS LAST, country_name NULLS LAST LIMIT 1
+ORDER BY round(avg_healthy_life_expectancy, 10) DESC NULLS LAST, country_name NULLS LAST LIMIT 1
 """
 
 WINNER_LIFE_EXPECTANCY_2019 = f"""

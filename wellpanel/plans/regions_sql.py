@@ -57,7 +57,7 @@ FROM ({LABEL_CONTINENT}) GROUP BY ROLLUP (continent, regional_indicator)
 CONTINENT_VARIANCE_SPLIT = f"""
 SELECT year, count(*) AS n_values, var_pop(continent_mean) AS variance_between,
        var_pop(ladder_score - continent_mean) AS variance_within,
-       variance_between / nullif(var_pop(ladder_score), 0) AS share_between
+       variance_between / nullif(round(var_pop(ladder_score), 15), 0) AS share_between
 FROM (
     SELECT *, avg(ladder_score) OVER (PARTITION BY year, continent) AS continent_mean
     FROM ({_PANEL_WITH_CONTINENTS}) WHERE year IS NOT NULL AND ladder_score IS NOT NULL
