@@ -38,6 +38,12 @@ def test_moments_stay_exact_far_from_zero(spark):
     assert summary.covariance[1, 1] == summary.scale[1] == 0
 
 
+def test_moments_stay_exact_when_the_first_rows_are_outliers(spark):
+    rows = spark.range(10**6, numPartitions=1).selectExpr("if(id < 101, 1e4, sin(id)) AS a")
+    summary = moments(rows.selectExpr("a", "0.3 * a + 7 AS b"), ["a", "b"])
+    assert summary.correlation[0, 1] == pytest.approx(1, abs=1e-12)
+
+
 def test_the_regression_equals_a_direct_solution(spark, data_dir):
     def design(table: pd.DataFrame) -> tuple[np.ndarray, pd.Series]:
         rows = table.dropna(subset=list(ALL_MEASURES))

@@ -100,8 +100,9 @@ def test_a_measure_that_is_constant_on_the_shared_rows_has_no_correlation(spark)
 @pytest.fixture
 def one_year(spark):
     """Groups of many sizes over three tasks; merging some of their means is off in the last bit."""
+    names = "transform(sequence(1, 60), n -> array_repeat(n, n + 24 * int(id)))"
     return spark.range(3, numPartitions=3).selectExpr(
-        "explode(flatten(transform(sequence(1, 60), n -> array_repeat(n, n)))) AS country_name",
+        f"explode(flatten({names})) AS country_name",
         "2014L AS year",
         "0.1D AS flat",
         "double(id) AS varying",

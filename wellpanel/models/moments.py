@@ -15,6 +15,8 @@ from wellpanel.operators.cross_products import origin_of, product_sums
 _CONSTANT = 1e-12
 _COLLINEAR = 1e-11
 
+_FAR_ORIGIN_STDDEVS = 3
+
 
 @dataclass(frozen=True)
 class Moments:
@@ -87,13 +89,13 @@ class Moments:
 
 
 def grouped_moments(
-    df: DataFrame, columns: Sequence[str], by: Sequence[str]
+    df: DataFrame, columns: Sequence[str], by: Sequence[str], origin: Sequence[float] = ()
 ) -> dict[tuple, Moments]:
     """The moments of ``columns`` for each combination of ``by``, of which there must be few.
 
     Within a group, a column must have a value in all rows or in none; then it counts as constant.
     """
-    origin = origin_of(df, columns)
+    origin = origin or origin_of(df, columns)
     groups = {}
     for *key, n, sums, lows, highs, products in product_sums(df, columns, origin, by).collect():
         sums, lows, highs, products = (
@@ -109,4 +111,9 @@ def grouped_moments(
 
 def moments(df: DataFrame, columns: Sequence[str]) -> Moments:
     """The moments of non-null ``columns`` over all rows; all zero if there are none."""
-    return grouped_moments(df, columns, by=[])[()]
+    origin = origin_of(df, columns)
+    summary = grouped_moments(df, columns, [], origin)[()]
+    # A table that starts with outliers costs the digits that tell collinear columns from others.
+    if (np.abs(summary.mean - origin) * summary.scale > _FAR_ORIGIN_STDDEVS).any():
+        summary = grouped_moments(df, columns, [], summary.mean.tolist())[()]
+    return summary
