@@ -9,8 +9,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.datasets import odd_tables, write_tables
-from tests.sessions import LARGE_SCALE, settings
-from wellpanel.runtime import SESSION_SETTINGS
+from tests.sessions import LARGE_SCALE
+from wellpanel.runtime import SESSION_SETTINGS, settings
 
 
 @pytest.fixture(scope="session")

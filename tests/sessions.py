@@ -1,10 +1,9 @@
-"""Changing and inspecting the shared session for the length of a test."""
+"""Settings for the shared session, and ways to inspect it."""
 
 from __future__ import annotations
 
 import io
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager, redirect_stdout
+from contextlib import redirect_stdout
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,21 +13,6 @@ from wellpanel.runtime import TASK_ROWS_SETTING
 LARGE_SCALE = {"spark.sql.autoBroadcastJoinThreshold": "-1", TASK_ROWS_SETTING: "40"}
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def plan_of(df: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as printed:
         df.explain("formatted")

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
 from tests.datasets import ODD_NAMES, write_tables
-from tests.sessions import settings
 from wellpanel.functions.csv_records import split_record, unquote
 from wellpanel.operators.validation import accepted, check_lines, column_types, rejected
 from wellpanel.plans.storage import csv_scan_inferred
+from wellpanel.runtime import settings
 from wellpanel.sources.csv_files import read_csv
 from wellpanel.sources.deliveries import LINES_SCHEMA, read_lines
 

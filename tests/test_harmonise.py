@@ -9,10 +9,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
-from tests.sessions import settings
 from wellpanel.columns import HISTORY_RENAMES
 from wellpanel.functions.text import normalise_name, normalised_name
 from wellpanel.operators.harmonise import SchemaError, conform, normalise_columns, stack
+from wellpanel.runtime import settings
 
 NAMES = {
     " Ladder score ": "ladder_score",

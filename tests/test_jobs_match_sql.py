@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.comparison import assert_matches_sql
-from tests.sessions import nothing_is_cached, settings
+from tests.sessions import nothing_is_cached
 from wellpanel.plans import (
     answers,
     answers_sql,
@@ -34,6 +34,7 @@ from wellpanel.plans import (
     trends,
     trends_sql,
 )
+from wellpanel.runtime import settings
 
 STATEMENTS = {
     deliveries.report_from_csv: deliveries_sql.REPORT_FROM_CSV,

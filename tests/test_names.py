@@ -10,12 +10,12 @@ import pytest
 
 from tests.comparison import assert_same_rows
 from tests.datasets import ODD_NAMES, load, write_tables
-from tests.sessions import settings
 from wellpanel.columns import COUNTRY
 from wellpanel.operators.graphs import chain_ends, components
 from wellpanel.operators.spelling import near_misses
 from wellpanel.plans.names import name_match_suggestions
 from wellpanel.plans.rules import rule_name_near_misses
+from wellpanel.runtime import settings
 
 
 def edits(a: str, b: str, limit: int) -> int:

@@ -40,7 +40,8 @@ def test_each_folder_holds_the_worked_answer(spark, sources, tmp_path, cache):
     assert nothing_is_cached(spark)
 
 
-def test_bad_deliveries_are_quarantined_and_change_no_answer(spark, tmp_path):
+def test_bad_deliveries_are_quarantined_and_change_no_answer(spark, tmp_path, caplog):
+    caplog.set_level("INFO", "wellpanel")
     snapshot_dir, history_dir = write_csv_folders(tmp_path)
     # Both files are broken on purpose for this test.
     Path(snapshot_dir, "no_region.csv").write_text("Country name,Ladder score\nUtopia,10\n")
@@ -53,6 +54,7 @@ def test_bad_deliveries_are_quarantined_and_change_no_answer(spark, tmp_path):
     for _ in range(2):
         figures = report_from_folders(spark, snapshot_dir, history_dir, str(root))
         assert_same_rows(figures, MAIN_FIGURES)
+    assert "Quarantined 3 of 33 lines" in caplog.text
 
     quarantine, files, profile = (
         spark.read.parquet(str(root / name)) for name in ("quarantine", "files", "profile")

@@ -7,7 +7,6 @@ from types import SimpleNamespace
 import pytest
 from pyspark import StorageLevel
 
-from tests.sessions import settings
 from wellpanel import runtime
 
 
@@ -31,7 +30,7 @@ def test_a_cluster_never_falls_back_on_a_local_folder():
 
 @pytest.mark.parametrize(("text", "n_bytes"), [("-1", -1), ("512b", 512), ("64MB", 64 * 2**20)])
 def test_the_broadcast_limit_is_the_sessions(spark, text, n_bytes):
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": text}):
+    with runtime.settings(spark, {"spark.sql.autoBroadcastJoinThreshold": text}):
         assert runtime.broadcast_limit(spark) == n_bytes
 
 

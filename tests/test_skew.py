@@ -7,12 +7,13 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
-from tests.sessions import plan_of, settings
+from tests.sessions import LARGE_SCALE, plan_of
 from wellpanel.operators.joins import Lookup, lookup_join
 from wellpanel.operators.ordered import distinct_with_next
 from wellpanel.operators.ranking import with_rank
-from wellpanel.operators.skew import split_hot
+from wellpanel.operators.skew import find_hot_slots, split_hot
 from wellpanel.operators.statistics import medians
+from wellpanel.runtime import DEFAULT_TASK_ROWS, settings
 
 N_ROWS = 6_000
 
@@ -43,6 +44,12 @@ def test_a_hot_key_is_found_and_kept_together(large_scale, rows):
     assert light.count() == N_ROWS - heavy.count() > 0.45 * N_ROWS
 
 
+def test_a_sample_finds_a_hot_key_that_lies_at_the_end_of_a_large_table(spark):
+    keys = spark.range(3_000_000).selectExpr("least(id, 2000000) AS key")
+    (n_pieces,) = find_hot_slots(keys, ["key"]).pieces.values()
+    assert n_pieces == pytest.approx(1_000_000 / DEFAULT_TASK_ROWS, abs=1)
+
+
 def test_nothing_is_hot_in_a_table_that_fits_a_task(rows):
     assert split_hot(rows, ["key"])[1] is None
 
@@ -61,6 +68,19 @@ def test_a_lookup_is_broadcast_only_within_the_threshold(spark, rows, labels):
         assert "Broadcast" not in plan_of(lookup_join(rows, long_labels, ["key"]))
 
 
+@pytest.mark.parametrize(
+    ("limit", "join"), [("10kb", "ShuffledHashJoin"), ("1kb", "SortMergeJoin")]
+)
+def test_a_shuffled_lookup_is_held_in_memory_only_if_its_parts_fit(
+    spark, rows, labels, limit, join
+):
+    broadcast = lookup_join(rows, labels, ["key"])
+    with settings(spark, {**LARGE_SCALE, "spark.sql.autoBroadcastJoinThreshold": limit}):
+        shuffled = lookup_join(rows, labels, ["key"])
+        assert join in plan_of(shuffled)
+        assert_same_rows(shuffled, broadcast)
+
+
 def test_a_shuffled_lookup_spreads_even_exact_copies(large_scale, rows, labels):
     assert largest_task_share(lookup_join(rows, labels, ["key"])) < 0.25
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from wellpanel.columns import COUNTRY, YEAR
@@ -17,6 +17,8 @@ _QUANTILE_ACCURACY = 5_000
 _THETA_BITS = 14
 # With 2**9 - 1 quantiles per group, a share is off by at most 1/512 and the sketch's error.
 _GRID_BITS = 9
+# Enough tasks to keep a large cluster busy.
+_MOST_TASKS = 8_192
 
 
 def quantiles(
@@ -34,7 +36,7 @@ def quantiles(
     ]
     percent = F.lit(list(percents))[F.col("position")].cast("bigint")
     return (
-        df.groupBy(*by)
+        _grouped(df, by)
         .agg(F.array(*sketches).alias("sketches"))
         .select(*by, F.inline("sketches"))
         .select("*", F.posexplode("values").alias("position", "quantile_value"))
@@ -53,8 +55,7 @@ def entity_counts(df: DataFrame, entity: str = COUNTRY, period: str = YEAR) -> D
     # The window sees one sketch per period.
     so_far = F.theta_union_agg("names", _THETA_BITS).over(Window.orderBy(period))
     return (
-        complete(df, period)
-        .groupBy(period)
+        _grouped(complete(df, period), [period])
         .agg(F.count("*").alias("n_rows"), F.theta_sketch_agg(name, _THETA_BITS).alias("names"))
         .select(
             period,
@@ -74,7 +75,7 @@ def with_share_above(df: DataFrame, measure: str, by: Sequence[str]) -> DataFram
     n_steps = 2**_GRID_BITS
     rows = complete(df, measure)
     fractions = _doubles(step / n_steps for step in range(1, n_steps))
-    grids = rows.groupBy(*by).agg(
+    grids = _grouped(rows, by).agg(
         F.percentile_approx(measure, fractions, _QUANTILE_ACCURACY).alias("_grid")
     )
     placed = lookup_join(rows, grids, by, "inner").withColumn("_passed", F.lit(0))
@@ -86,5 +87,10 @@ def with_share_above(df: DataFrame, measure: str, by: Sequence[str]) -> DataFram
     return placed.select(*df.columns, ((n_steps - 1 - passed) / n_steps).alias("share_above"))
 
 
+def _grouped(df: DataFrame, by: Sequence[str]) -> GroupedData:
+    """Every task sends a sketch per group to the one task that merges them, so use fewer tasks."""
+    return df.coalesce(_MOST_TASKS).groupBy(*by)
+
+
 def _doubles(values: Iterable[float]) -> Column:
     return F.expr(f"array({', '.join(f'{value!r}D' for value in values)})")

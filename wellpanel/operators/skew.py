@@ -17,6 +17,8 @@ SLICE = "_slice"
 # that, so a slot without a hot key stays far below the mark.
 _SHARES_PER_PARTITION = 4
 _SLOTS_PER_PARTITION = 64
+# So many of a task's worth of rows are looked at, which tells a hot slot's size to about 5%.
+_SEEN_PER_TASK = 400
 
 
 @dataclass(frozen=True)
@@ -32,24 +34,27 @@ class HotSlots:
 
 
 def find_hot_slots(df: DataFrame, keys: Sequence[str]) -> HotSlots:
-    """Count the rows per hash slot of ``keys`` and return the slots that are too full.
+    """Estimate the rows per hash slot of ``keys`` and return the slots that are too full.
 
-    Counting slots instead of keys needs no shuffle to speak of, and the answer has at most a
-    few entries per shuffle partition whatever the data. Light keys that share a slot with a hot
-    one are treated as hot, which is never wrong.
+    The answer has at most a few entries per shuffle partition, whatever the data. It decides only
+    how rows are spread over tasks and never a result, so it may come from a sample, and light
+    keys that share a slot with a hot one may be treated as hot.
     """
     spark = df.sparkSession
     n_shares = _SHARES_PER_PARTITION * shuffle_partitions(spark)
     n_slots = _SLOTS_PER_PARTITION * shuffle_partitions(spark)
+    fraction = min(1.0, _SEEN_PER_TASK / task_rows(spark))
     fullest = (
-        df.groupBy(_slot(keys, n_slots).alias("slot"))
+        df.select(*keys)
+        .sample(fraction, seed=0)
+        .groupBy(_slot(keys, n_slots).alias("slot"))
         .count()
         .rollup("slot")
         .agg(F.sum("count").alias("n_rows"))
         .orderBy(F.desc("n_rows"))
         .take(n_shares + 1)
     )
-    sizes = {row.slot: row.n_rows for row in fullest}
+    sizes = {row.slot: row.n_rows / fraction for row in fullest}
     share = max(task_rows(spark), sizes.pop(None, 0) / n_shares)
     return HotSlots(n_slots, {slot: math.ceil(n / share) for slot, n in sizes.items() if n > share})
 

@@ -129,9 +129,12 @@ def accepted(checked: DataFrame) -> DataFrame:
 
 
 def rejected(checked: DataFrame) -> DataFrame:
-    """The lines that failed :func:`check_lines`, as delivered and with the reason."""
+    """The lines that failed :func:`check_lines`, as delivered and with the reason.
+
+    They are rebalanced, or every task would save a small file of its own few.
+    """
     failed = checked.where(F.col("reason").isNotNull())
-    return failed.select("file_id", "line_no", "reason", "line_text")
+    return failed.select("file_id", "line_no", "reason", "line_text").hint("rebalance")
 
 
 def _headers(lines: DataFrame) -> DataFrame:

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import logging
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wellpanel.columns import HISTORY, PANEL_COLUMNS, REGION, SNAPSHOT, SNAPSHOT_YEAR, YEAR
@@ -16,6 +17,8 @@ from wellpanel.sources.deliveries import read_lines
 from wellpanel.sources.parquet import save
 from wellpanel.sources.tables import LINES_TABLE, read_table
 
+_log = logging.getLogger(__name__)
+
 PANEL_FOLDER = "panel"
 QUARANTINE_FOLDER = "quarantine"
 PROFILE_FOLDER = "profile"
@@ -31,12 +34,15 @@ class Loaded(NamedTuple):
 
 def load_lines(lines: DataFrame, output_root: str, snapshot_year: int = SNAPSHOT_YEAR) -> Loaded:
     """Check all lines once, then replace the folders of accepted rows and of rejected lines."""
+    tally = Observation()
     with cached(validation.check_lines(lines, snapshot_year)) as checked:
+        counted = checked.observe(tally, F.count("*").alias("all"), F.count("reason").alias("bad"))
         saved = run_together(
             lines.sparkSession,
-            lambda: save(validation.accepted(checked), output_root, PANEL_FOLDER),
+            lambda: save(validation.accepted(counted), output_root, PANEL_FOLDER),
             lambda: save(validation.rejected(checked), output_root, QUARANTINE_FOLDER),
         )
+    _log.info("Quarantined %(bad)d of %(all)d lines", tally.get)
     return Loaded(*saved)
 
 

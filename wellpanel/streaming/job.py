@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from wellpanel.runtime import checkpoint
+from wellpanel.runtime import checkpoint_counted, settings, task_rows
 from wellpanel.sources.files import below
 from wellpanel.sources.stores import BatchFolders
 
+_ADAPTIVE = "spark.sql.adaptive.enabled"
+
 # State has an entry for every key ever seen, so it belongs on disk and not on the heap.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -60,7 +60,9 @@ class StreamJob(ABC):
             .trigger(**trigger)
             .foreachBatch(self._take_batch)
         )
-        with _default_settings(stream.sparkSession, _STATE_SETTINGS):
+        conf = stream.sparkSession.conf
+        chosen = {key: conf.get(key, None) or default for key, default in _STATE_SETTINGS.items()}
+        with settings(stream.sparkSession, chosen):
             return writer.start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
@@ -79,17 +81,9 @@ class StatefulJob(StreamJob):
     """A stream job whose :meth:`prepare` keeps state, so each batch is computed exactly once."""
 
     def _take_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.store(checkpoint(batch), batch_id)
-
-
-@contextmanager
-def _default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply, for the length of a block, those settings that the session leaves open."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+        rows, n_rows = checkpoint_counted(batch)
+        # The state needs many fixed partitions, so Spark turns adaptive execution off. What
+        # follows is batch work, whose tasks and files should be as few as the batch allows.
+        n_tasks = n_rows // task_rows(self.spark) + 1
+        with settings(batch.sparkSession, {_ADAPTIVE: self.spark.conf.get(_ADAPTIVE)}):
+            self.store(rows.coalesce(n_tasks), batch_id)
