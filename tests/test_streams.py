@@ -112,6 +112,19 @@ def test_a_leader_that_is_lowered_or_deleted_gives_way(spark, tmp_path):
         )
 
 
+def test_daily_counts_can_forget_old_revisions_without_counting_them_again(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "data")
+    job = DailyCounts(spark, str(tmp_path / "out"), forget_after="5 days")
+    n_forgotten = 0
+    for days in ([1, 2, 19, 20], [1, 18, 19]):
+        deliver(data_dir, [revision(day, "a", 5.0) for day in days])
+        query = job.start(stream_feed(spark, f"{data_dir}/history_revisions.parquet"))
+        query.awaitTermination()
+        n_forgotten += sum(step.stateOperators[0].numRowsRemoved for step in query.recentProgress)
+    assert n_forgotten == 2
+    assert_matches_sql(job.result(), streams_sql.DAILY_REVISION_COUNTS, data_dir)
+
+
 def test_the_history_has_its_leaders_before_any_revision_arrives(spark, tmp_path):
     history = spark.createDataFrame([("a", 2020, 8.0), ("b", 2020, 7.0)] * 2, SCORE_COLUMNS)
     (tmp_path / "feed").mkdir()

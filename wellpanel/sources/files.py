@@ -2,19 +2,10 @@
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 
-class Entry(NamedTuple):
-    """A file or folder inside a folder."""
-
-    name: str
-    n_bytes: int
-
-
 def below(root: str, name: str) -> str:
     """The path of ``name`` directly below ``root``.
 
@@ -48,18 +39,19 @@ def watchable(spark: SparkSession, path: str) -> str:
     return f"{folder}{separator}{{{name}}}"
 
 
-def list_folder(spark: SparkSession, path: str) -> list[Entry]:
-    """The entries of a folder in order of name; none if it does not exist."""
+def list_folder(spark: SparkSession, path: str) -> list[str]:
+    """The names in a folder, in order; none if it does not exist."""
     file_system, location = _resolve(spark, path)
     if not file_system.exists(location):
         return []
-    statuses = file_system.listStatus(location)
-    return sorted(Entry(status.getPath().getName(), status.getLen()) for status in statuses)
+    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
 def total_bytes(spark: SparkSession, path: str) -> int:
-    """The size of everything in and below a folder."""
+    """The size of everything in and below a folder; 0 if it does not exist."""
     file_system, location = _resolve(spark, path)
+    if not file_system.exists(location):
+        return 0
     return file_system.getContentSummary(location).getLength()
 
 

@@ -31,7 +31,8 @@ def has_receipt(spark: SparkSession, folder: str, made_from: str) -> bool:
 
 
 def _receipt_path(spark: SparkSession, folder: str, made_from: str) -> str:
-    entries = files.list_folder(spark, folder)
-    listing = [f"{name} {n_bytes}" for name, n_bytes in entries if not name.startswith(("_", "."))]
-    digest = hashlib.sha256("\n".join([made_from, *listing]).encode()).hexdigest()
+    # Receipts are empty files, so writing one does not change the folder's size.
+    names = [name for name in files.list_folder(spark, folder) if not name.startswith(("_", "."))]
+    facts = [made_from, str(files.total_bytes(spark, folder)), *names]
+    digest = hashlib.sha256("\n".join(facts).encode()).hexdigest()
     return files.below(folder, f"_RECEIPT_{digest}")

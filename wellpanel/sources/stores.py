@@ -7,6 +7,7 @@ of the broken attempt. Each table expects one writer at a time.
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator, Sequence
 
@@ -44,40 +45,54 @@ class BatchFolders:
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.mode("overwrite").parquet(self.folder(batch_id))
 
-    def finished(self, after: int = -1, before: float = float("inf")) -> Iterator[int]:
+    def finished(self, after: int = -1, before: float = math.inf) -> Iterator[int]:
         """The numbers of the complete writes strictly between two bounds, newest first."""
-        entries = files.list_folder(self.spark, self.path)
-        matches = filter(None, (_BATCH_FOLDER.fullmatch(entry.name) for entry in entries))
+        names = files.list_folder(self.spark, self.path)
+        matches = filter(None, map(_BATCH_FOLDER.fullmatch, names))
         for batch_id in sorted((int(match[1]) for match in matches), reverse=True):
-            marker = files.below(self.folder(batch_id), "_SUCCESS")
-            if after < batch_id < before and files.exists(self.spark, marker):
+            if after < batch_id < before and self._is_finished(batch_id):
                 yield batch_id
 
+    def newest(self, before: float = math.inf) -> int | None:
+        """The number of the newest complete write below ``before``."""
+        # A running stream finds its previous batch without listing all the earlier ones.
+        if before < math.inf and self._is_finished(before - 1):
+            return before - 1
+        return next(self.finished(before=before), None)
+
     def read(self, batch_ids: Sequence[int]) -> DataFrame:
         """The rows of the given writes, each with its write's number in ``batch``."""
-        schema = T.StructType([*self.schema, T.StructField("batch", T.LongType())])
-        if not batch_ids:
-            typed = self.spark.range(0).select(F.lit(None).cast(schema).alias("row"))
-            return typed.select("row.*").limit(0)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*map(self.folder, batch_ids)).select(*schema.names)
+        return self._scan([self.folder(batch_id) for batch_id in batch_ids])
 
-    def read_all(self, before: float = float("inf")) -> DataFrame:
-        """The rows of all complete writes below ``before``."""
-        return self.read(list(self.finished(before=before))).drop("batch")
+    def read_all(self, before: float = math.inf) -> DataFrame:
+        """The rows of all complete writes below ``before``; only the last may have broken off."""
+        newest = self.newest(before)
+        rows = self._scan([] if newest is None else [self.path])
+        return rows.where(F.col("batch") <= newest).drop("batch")
 
-    def read_last(self, before: float = float("inf")) -> DataFrame:
+    def read_last(self, before: float = math.inf) -> DataFrame:
         """The rows of the newest complete write below ``before``; none if there is none."""
-        newest = next(self.finished(before=before), None)
+        newest = self.newest(before)
         return self.read([] if newest is None else [newest]).drop("batch")
 
+    def _is_finished(self, batch_id: int) -> bool:
+        return files.exists(self.spark, files.below(self.folder(batch_id), "_SUCCESS"))
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        schema = T.StructType([*self.schema, T.StructField("batch", T.LongType())])
+        if not folders:
+            typed = self.spark.range(0).select(F.lit(None).cast(schema).alias("row"))
+            return typed.select("row.*").limit(0)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*folders).select(*schema.names)
+
 
 class UpsertTable:
     """A stored table to which keyed inserts, updates and deletes are applied.
 
     A merge writes only its changes, and readers apply them to the last full version. Once they
     have grown to a share of the table, or become many, they are folded into a new full version.
-    Over time a merge so costs in proportion to its own size and not to the table's.
+    Most merges therefore cost in proportion to their own size and not to the table's.
     """
 
     def __init__(
@@ -88,7 +103,7 @@ class UpsertTable:
         keys: Sequence[str],
         sort_by: Sequence[str] = (),
         fold_share: float = 0.1,
-        fold_count: int = 32,
+        fold_count: int = 500,
     ):
         self.spark = spark
         self.keys = list(keys)

@@ -1,6 +1,6 @@
 """Stateful steps over the revision feed, which is delivered at least once and in any order.
 
-There is no watermark, because a revision counts however late it comes. Both steps are
+They set no watermark, because a revision counts however late it comes. Both steps are
 aggregations: unlike ``dropDuplicates`` on a stream, they combine rows before the shuffle, so a
 flood of rows with one key does not land on one task.
 """

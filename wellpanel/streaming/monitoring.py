@@ -23,13 +23,22 @@ class DailyCounts(StatefulJob):
     A revision is late if it was received more than ``allowed_delay`` after its issue. That is
     read from the row, not from a watermark, so the order of arrival changes no count. Late
     revisions are also listed in the table ``late``.
+
+    By default every revision is remembered for ever. With ``forget_after``, such as ``"90 days"``,
+    one is forgotten once the feed's ``received_at`` has moved that far past its own. Set it only
+    if nothing is delivered further out of order, for such rows would not be counted.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, allowed_delay: timedelta = timedelta(days=7)
+        self,
+        spark: SparkSession,
+        root: str,
+        allowed_delay: timedelta = timedelta(days=7),
+        forget_after: str | None = None,
     ):
         super().__init__(spark, root)
         self.allowed_delay = allowed_delay
+        self.forget_after = forget_after
         self.counts = self._table(
             "counts", "issue_day date, n_on_time bigint, n_deletes bigint, n_late bigint"
         )
@@ -40,7 +49,13 @@ class DailyCounts(StatefulJob):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return first_arrivals(stream, [*KEY, "change_type", "issued_at", "received_at"])
+        columns = [*KEY, "change_type", "issued_at", "received_at"]
+        if self.forget_after is None:
+            return first_arrivals(stream, columns)
+        clocked = stream.withColumn("clock", F.col("received_at").cast("timestamp"))
+        return first_arrivals(
+            clocked.withWatermark("clock", self.forget_after), [*columns, "clock"]
+        )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         is_late = F.col("received_at") > F.col("issued_at") + F.lit(self.allowed_delay)

@@ -85,7 +85,7 @@ class YearlyLeaders(RevisionFollower):
         self.leaders.write(_leading_countries(contenders), batch_id)
 
     def result(self) -> DataFrame:
-        if next(self.leaders.finished(), None) is None:
+        if self.leaders.newest() is None:
             return _leading_countries(self.history)
         return self.leaders.read_last()
 
