@@ -7,7 +7,7 @@ the points that none beats, tier 2 those that only tier 1 beats, and so on.
 from __future__ import annotations
 
 import math
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -22,6 +22,7 @@ from wellpanel.operators.skew import range_slices
 from wellpanel.runtime import checkpoint, checkpoint_counted, task_rows
 
 _SLABS = ("_slab_x", "_slab_y", "_slab_z")
+_FEWEST_SLABS = 8
 
 
 def top_tiers(df: DataFrame, measures: Sequence[str], n_tiers: int) -> DataFrame:
@@ -46,7 +47,7 @@ def top_tiers(df: DataFrame, measures: Sequence[str], n_tiers: int) -> DataFrame
     points, n_points = checkpoint_counted(contenders.distinct())
     n_slabs = math.ceil(n_points / task_rows(df.sparkSession))
     if n_slabs > 1:
-        tiers = _peel(points, axes, n_tiers, n_slabs)
+        tiers = _peel(points, axes, n_tiers, max(n_slabs, _FEWEST_SLABS))
     else:
         schema = points.withColumn("tier", F.lit(None).cast("bigint")).schema
         tiers = points.groupBy().applyInPandas(
@@ -63,7 +64,9 @@ def _peel(points: DataFrame, axes: list[str], n_tiers: int, n_slabs: int) -> Dat
     for tier in range(1, n_tiers + 1):
         front = checkpoint(_unbeaten(points, axes, n_slabs).select(*axes))
         tiers.append(front.withColumn("tier", F.lit(tier).cast("bigint")))
-        points = checkpoint(points.join(front, axes, "left_anti"))
+        points, n_left = checkpoint_counted(points.join(front.hint("merge"), axes, "left_anti"))
+        if not n_left:
+            break
     return stack(*tiers)
 
 
@@ -85,7 +88,8 @@ def _unbeaten(points: DataFrame, axes: list[str], n_slabs: int) -> DataFrame:
 
     left = lookup_join(points, grid.fillna(-1), [x, y]).where(F.col("_beyond") <= F.col(z))
     for slab in _SLABS:
-        left = left.groupBy(slab).applyInPandas(
+        by_slab = left.repartitionById(n_slabs, slab).groupBy(slab)
+        left = by_slab.applyInPandas(
             lambda part: _within_tiers(part, axes, 1).drop(columns="tier"), left.schema
         )
     return left
@@ -94,17 +98,18 @@ def _unbeaten(points: DataFrame, axes: list[str], n_slabs: int) -> DataFrame:
 def _within_tiers(points: pd.DataFrame, axes: list[str], n_tiers: int) -> pd.DataFrame:
     """The distinct points in the first tiers of ``points``, by one sweep down the first axis.
 
-    Each tier keeps the staircase of what it has seen so far: y rising, z falling.
+    Each tier keeps the staircase of what it has seen so far: z rising, y falling. A point joins
+    the first tier whose staircase it rises above, and takes the place of the steps that it covers.
     """
     swept = points.drop_duplicates(axes).sort_values(axes, ascending=False)
     staircases = [([], []) for _ in range(n_tiers)]
     tiers = np.zeros(len(swept), dtype=np.int64)
     for index, (y, z) in enumerate(swept[axes[1:]].to_numpy().tolist()):
         for tier, (ys, zs) in enumerate(staircases, start=1):
-            start = end = bisect_left(ys, y)
-            if end == len(ys) or zs[end] < z:
-                end += end < len(ys) and ys[end] == y
-                while start > 0 and zs[start - 1] <= z:
+            start = bisect_left(zs, z)
+            if start == len(zs) or ys[start] < y:
+                end = bisect_right(zs, z)
+                while start > 0 and ys[start - 1] <= y:
                     start -= 1
                 ys[start:end], zs[start:end], tiers[index] = [y], [z], tier
                 break
