@@ -86,6 +86,7 @@ def report_from_csv(
 
     Beside the seven answers it writes the folders ``panel``, ``quarantine`` and ``profile``, and it
     returns the main figure of every saved row. Rejected lines affect no answer.
+    ``report_from_folders``, the command ``report-csv``, runs the same steps on folders of files.
     """
     lines = read_table(spark, data_dir, LINES_TABLE)
     return report_from_lines(lines, output_root or scratch_folder(spark, "report"))

@@ -103,6 +103,7 @@ class YearlyLeaders(RevisionFollower):
         reaches = f"floor IS NULL OR {LADDER} >= floor"
         published = floors.join(self.history, how).where(reaches)
         revised = floors.join(self.revised.read(), how)
+        # Grouping in place of an anti join combines a hot key's rows before the shuffle.
         current = f"if(any(is_revised), max({LADDER}) FILTER (WHERE is_revised), max({LADDER}))"
         return checkpoint(
             revised.withColumn("is_revised", F.lit(True))
