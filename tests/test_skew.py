@@ -11,9 +11,9 @@ from tests.sessions import LARGE_SCALE, plan_of
 from wellpanel.operators.joins import Lookup, lookup_join
 from wellpanel.operators.ordered import distinct_with_next
 from wellpanel.operators.ranking import with_rank
-from wellpanel.operators.skew import find_hot_slots, split_hot
+from wellpanel.operators.skew import hot_key_hashes, split_hot
 from wellpanel.operators.statistics import medians
-from wellpanel.runtime import DEFAULT_TASK_ROWS, settings
+from wellpanel.runtime import settings
 
 N_ROWS = 6_000
 
@@ -46,8 +46,7 @@ def test_a_hot_key_is_found_and_kept_together(large_scale, rows):
 
 def test_a_sample_finds_a_hot_key_that_lies_at_the_end_of_a_large_table(spark):
     keys = spark.range(3_000_000).selectExpr("least(id, 2000000) AS key")
-    (n_pieces,) = find_hot_slots(keys, ["key"]).pieces.values()
-    assert n_pieces == pytest.approx(1_000_000 / DEFAULT_TASK_ROWS, abs=1)
+    assert hot_key_hashes(keys, ["key"]) == list(spark.sql("SELECT xxhash64(2000000L)").first())
 
 
 def test_nothing_is_hot_in_a_table_that_fits_a_task(rows):
@@ -85,6 +84,16 @@ def test_a_shuffled_lookup_spreads_even_exact_copies(large_scale, rows, labels):
     assert largest_task_share(lookup_join(rows, labels, ["key"])) < 0.25
 
 
+def test_filters_and_projections_reach_the_scan_behind_a_hot_lookup(
+    spark, large_scale, rows, labels, tmp_path
+):
+    rows.withColumn("note", F.lit("unused")).write.parquet(str(tmp_path / "rows"))
+    joined = lookup_join(spark.read.parquet(str(tmp_path / "rows")), labels, ["key"])
+    plan = plan_of(joined.where("value = 1").select("label"))
+    assert plan.count("EqualTo(value,1.0)") == 2
+    assert "note" not in plan
+
+
 def test_ranks_equal_those_of_a_window(any_scale, rows):
     window_rank = F.rank().over(Window.partitionBy("key").orderBy(F.desc("value")))
     ranked = with_rank(rows, "value", ["key"])

@@ -86,8 +86,9 @@ def chain_ends(links: DataFrame, source: str, target: str) -> DataFrame:
 
 def _moves(edges: DataFrame, seed: int) -> DataFrame:
     hashed = edges.withColumns({f"{end}_hash": F.xxhash64(F.lit(seed), end) for end in ("a", "b")})
+    kind = edges.schema["a"].dataType.simpleString()
     return (
-        hashed.mapInPandas(_lowest_in_batch, "name string, component string, hash bigint")
+        hashed.mapInPandas(_lowest_in_batch, f"name {kind}, component {kind}, hash bigint")
         .groupBy("name")
         .agg(F.min(F.struct("hash", "component"))["component"].alias("component"))
     )

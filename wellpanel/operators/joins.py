@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wellpanel.functions.text import quoted
-from wellpanel.operators.skew import HotSlots, find_hot_slots
+from wellpanel.operators.skew import hot_key_hashes
 from wellpanel.runtime import broadcast_limit, checkpoint_measured, shuffle_partitions
 
 _WORD_BYTES = 8
@@ -20,9 +19,9 @@ class Lookup:
     """A table with one row per key, computed once and measured, to be joined to many rows.
 
     It is broadcast if its measured size is within the session's broadcast threshold. Otherwise
-    both sides are shuffled, and the rows of hot keys are salted over several tasks. Adaptive
-    execution alone would do neither well: it learns a size only after the large side has been
-    shuffled, and it does not split a join whose other side comes straight from an aggregation.
+    both sides are shuffled, except for the rows of hot keys: those stay in the tasks that read
+    them, and only their few table rows are broadcast. Filters and projections reach the scan on
+    every path. Adaptive execution alone would learn a size only after shuffling the large side.
     The shuffled sides are sorted only if even one task's part of the table exceeds the threshold.
 
     Extra ``metrics`` are aggregates taken of the table in the same pass.
@@ -37,28 +36,41 @@ class Lookup:
         self._parts_are_small = size <= limit * shuffle_partitions(table.sparkSession)
 
     def join(
-        self, rows: DataFrame, how: str = "left", on: Sequence[str] | None = None
+        self,
+        rows: DataFrame,
+        how: str = "left",
+        on: Sequence[str] | None = None,
+        keyed: DataFrame | None = None,
     ) -> DataFrame:
         """Add this table's other columns to ``rows``. Null keys match each other.
 
         ``how`` is ``left``, ``inner``, ``semi`` or ``anti``. ``on`` names the key columns of
-        ``rows`` where they differ from the table's.
+        ``rows`` where they differ from the table's. Hot keys are looked for in ``keyed``, if that
+        has the same keys as ``rows`` and is cheaper to read.
         """
-        return self._join(rows, how, list(on or self.keys), rows)
-
-    def _join(self, rows: DataFrame, how: str, left_keys: list[str], keyed: DataFrame) -> DataFrame:
-        """Hot keys are looked for in ``keyed``, which has the keys of ``rows``."""
+        left_keys = list(on or self.keys)
         right_keys = [f"_lookup_{key}" for key in self.keys]
         table = self.table.withColumnsRenamed(dict(zip(self.keys, right_keys)))
+
+        def joined(left: DataFrame, right: DataFrame) -> DataFrame:
+            equal = [F.col(a).eqNullSafe(F.col(b)) for a, b in zip(left_keys, right_keys)]
+            return left.join(right, equal, how).drop(*right_keys)
+
         if self.is_small:
-            return _null_safe_join(rows, F.broadcast(table), left_keys, right_keys, how)
-        hot = find_hot_slots(keyed, left_keys)
-        if hot.pieces:
-            rows, table = _salted(rows, table, left_keys, right_keys, hot)
-            left_keys, right_keys = [*left_keys, "_salt"], [*right_keys, "_lookup_salt"]
+            return joined(rows, F.broadcast(table))
         # The hint keeps the optimiser's estimate, which may be far too low, from overruling this.
-        table = table.hint("shuffle_hash" if self._parts_are_small else "merge")
-        return _null_safe_join(rows, table, left_keys, right_keys, how).drop("_salt")
+        shuffled = table.hint("shuffle_hash" if self._parts_are_small else "merge")
+        hot = hot_key_hashes(rows if keyed is None else keyed, left_keys)
+        if not hot:
+            return joined(rows, shuffled)
+        as_in_rows = [
+            F.col(right).try_cast(rows.schema[left].dataType)
+            for left, right in zip(left_keys, right_keys)
+        ]
+        # One row for each hot key, of which there are a few per shuffle partition at most.
+        hot_table = F.broadcast(table.where(F.xxhash64(*as_in_rows).isin(hot)))
+        is_hot = F.xxhash64(*left_keys).isin(hot)
+        return joined(rows.where(~is_hot), shuffled).union(joined(rows.where(is_hot), hot_table))
 
 
 def lookup_join(
@@ -72,44 +84,10 @@ def join_all(rows: DataFrame, lookups: Iterable[Lookup]) -> DataFrame:
     """Left-join several lookups on columns of ``rows``, without redoing one to prepare the next."""
     joined = rows
     for lookup in lookups:
-        joined = lookup._join(joined, "left", lookup.keys, rows)
+        joined = lookup.join(joined, keyed=rows)
     return joined
 
 
-def _null_safe_join(
-    rows: DataFrame, table: DataFrame, left_keys: list[str], right_keys: list[str], how: str
-) -> DataFrame:
-    equal = [F.col(left).eqNullSafe(F.col(right)) for left, right in zip(left_keys, right_keys)]
-    return rows.join(table, equal, how).drop(*right_keys)
-
-
-def _salted(
-    rows: DataFrame, table: DataFrame, left_keys: list[str], right_keys: list[str], hot: HotSlots
-) -> tuple[DataFrame, DataFrame]:
-    """Spread each hot key's rows over several salts, and copy its lookup row to all of them."""
-    # At most a few rows per shuffle partition, see find_hot_slots.
-    by_slot = pa.table({"_slot": list(hot.pieces), "_pieces": list(hot.pieces.values())})
-    pieces = F.broadcast(rows.sparkSession.createDataFrame(by_slot, "_slot bigint, _pieces int"))
-    n_salts = F.coalesce("_pieces", F.lit(1))
-
-    def salted(df: DataFrame, keys: Sequence[Column | str], name: str, salt: Column) -> DataFrame:
-        with_pieces = df.join(pieces, hot.slot_of(keys) == F.col("_slot"), "left")
-        return with_pieces.withColumn(name, salt).drop("_slot", "_pieces")
-
-    # The partition number tells exact copies of a row apart, and a retried task draws the same
-    # salts again, which random numbers would not guarantee.
-    row_salt = F.pmod(F.hash(F.spark_partition_id(), *map(quoted, rows.columns)), n_salts)
-    keys_as_in_rows = [
-        F.col(right).try_cast(rows.schema[left].dataType)
-        for left, right in zip(left_keys, right_keys)
-    ]
-    every_salt = F.explode(F.sequence(F.lit(0), n_salts - 1))
-    return (
-        salted(rows, left_keys, "_salt", row_salt),
-        salted(table, keys_as_in_rows, "_lookup_salt", every_salt),
-    )
-
-
 def _row_bytes(schema: T.StructType) -> Column:
     """About how many bytes a row takes in a broadcast."""
     terms = [str(_WORD_BYTES * (len(schema) + 1))]

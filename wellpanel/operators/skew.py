@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,58 +11,41 @@ from wellpanel.runtime import checkpoint, shuffle_partitions, task_rows
 
 SLICE = "_slice"
 
-# A key is hot from a quarter of an average shuffle partition on. Slots are much finer than
-# that, so a slot without a hot key stays far below the mark.
+# A key is hot from a quarter of an average shuffle partition on.
 _SHARES_PER_PARTITION = 4
-_SLOTS_PER_PARTITION = 64
-# So many of a task's worth of rows are looked at, which tells a hot slot's size to about 5%.
+# So many of a task's worth of rows are looked at, which tells a hot key's size to about 5%.
 _SEEN_PER_TASK = 400
 
 
-@dataclass(frozen=True)
-class HotSlots:
-    """The overfull slots of a hash of the key, each with the number of pieces it needs."""
-
-    n_slots: int
-    pieces: Mapping[int, int]
-
-    def slot_of(self, keys: Sequence[Column | str]) -> Column:
-        """The slot into which a row's key falls."""
-        return _slot(keys, self.n_slots)
-
-
-def find_hot_slots(df: DataFrame, keys: Sequence[str]) -> HotSlots:
-    """Estimate the rows per hash slot of ``keys`` and return the slots that are too full.
+def hot_key_hashes(df: DataFrame, keys: Sequence[str]) -> list[int]:
+    """The ``xxhash64`` of each key that has too many rows for one task.
 
     The answer has at most a few entries per shuffle partition, whatever the data. It decides only
-    how rows are spread over tasks and never a result, so it may come from a sample, and light
-    keys that share a slot with a hot one may be treated as hot.
+    how rows are spread over tasks and never a result, so it may come from a sample.
     """
     spark = df.sparkSession
     n_shares = _SHARES_PER_PARTITION * shuffle_partitions(spark)
-    n_slots = _SLOTS_PER_PARTITION * shuffle_partitions(spark)
     fraction = min(1.0, _SEEN_PER_TASK / task_rows(spark))
     fullest = (
         df.select(*keys)
         .sample(fraction, seed=0)
-        .groupBy(_slot(keys, n_slots).alias("slot"))
-        .count()
-        .rollup("slot")
-        .agg(F.sum("count").alias("n_rows"))
+        .select(F.xxhash64(*keys).alias("key_hash"))
+        .rollup("key_hash")
+        .agg(F.count("*").alias("n_rows"))
         .orderBy(F.desc("n_rows"))
         .take(n_shares + 1)
     )
-    sizes = {row.slot: row.n_rows / fraction for row in fullest}
+    sizes = {row.key_hash: row.n_rows / fraction for row in fullest}
     share = max(task_rows(spark), sizes.pop(None, 0) / n_shares)
-    return HotSlots(n_slots, {slot: math.ceil(n / share) for slot, n in sizes.items() if n > share})
+    return [key_hash for key_hash, n_rows in sizes.items() if n_rows > share]
 
 
 def split_hot(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
     """The rows of groups that fit a task, and those of the others (None if there are none)."""
-    hot = find_hot_slots(df, keys)
-    if not hot.pieces:
+    hot = hot_key_hashes(df, keys)
+    if not hot:
         return df, None
-    is_hot = hot.slot_of(keys).isin(*hot.pieces)
+    is_hot = F.xxhash64(*keys).isin(hot)
     return df.where(~is_hot), df.where(is_hot)
 
 
@@ -78,7 +59,3 @@ def range_slices(
     """
     ranged = df.repartitionByRange(n_slices, *order)
     return checkpoint(ranged.withColumn(name, F.spark_partition_id()))
-
-
-def _slot(keys: Sequence[Column | str], n_slots: int) -> Column:
-    return F.pmod(F.xxhash64(*keys), F.lit(n_slots))
