@@ -3,10 +3,11 @@
 1. :mod:`wellpanel.llm.shingles` turns each distinct text into a globally ordered set.
 2. Sets are sorted so that similar ones mostly lie together, and cut into blocks. Each block is
    joined with itself in a :class:`~wellpanel.llm.prefix_tree.PrefixTree`.
-3. A class that fills much of a block sends one member to the same step again. A huge group of
-   near copies thus becomes one *unit* in a few passes, without its members all meeting.
-4. Where a prefix token occurs in several units, the sets that have it visit the trees of the
-   other units. That finds every link that the blocks missed.
+3. A large class of a block is a *crowd*. One member of each crowd, and every other set, tries one
+   crowd that it shares a prefix token with. A huge group of near copies thus becomes one *unit*
+   without its members all meeting.
+4. Where a prefix token still occurs in several units, the sets that have it visit the trees of the
+   other units. That finds every link that was missed so far.
 
 Only links that connect two classes leave a task, never all pairs.
 """
@@ -18,7 +19,6 @@ from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import reduce
 from itertools import groupby
 
 import numpy as np
@@ -34,8 +34,9 @@ from wellpanel.operators.joins import Lookup, lookup_join
 from wellpanel.runtime import checkpoint, checkpoint_counted, checkpoint_measured, task_rows
 
 _TOKENS_PER_BLOCK_SET = 1024
-# Added to a unit's number for each pass that it grew in, so that small units visit large ones.
-_UNIT_LEVEL = 2**56
+_CROWD_SHARE = 1 / 32
+# Added to a unit's number for each doubling of its size, so that small units visit large ones.
+_UNIT_RANK = 2**56
 
 _PLACED = (
     "digest binary, first_id long, home long, tokens array<long>, size long, node long, "
@@ -115,85 +116,106 @@ def drop_near_duplicates(
 
 def _connect(sets: DataFrame, join: _BlockJoin) -> DataFrame:
     """The sets with ``first_id`` lowered to that of their component, and with ``n_links``."""
-    placed, n_crowds = _join_blocks(sets, join)
-    units, links = _grow_units(placed, n_crowds, join)
-    met = checkpoint(
-        _meetings(units, join.threshold)
-        .repartition("host")
-        .sortWithinPartitions("host", "is_visitor")
-        .mapInArrow(join.visit_hosts, "node long, root long, joined long, n_links long")
+    placed, found = checkpoint_measured(
+        sets.select("digest", "first_id", "home", "tokens", "size", "node", "n_copies")
+        .repartitionByRange("home", "node")
+        .sortWithinPartitions("home", "node")
+        .mapInArrow(join.join_blocks, _PLACED),
+        crowds=F.count_if("crowds"),
     )
-    links.append(met.select("root", "joined"))
-    apart = reduce(DataFrame.union, links).where("root != joined").distinct()
-    edges, n_edges = checkpoint_counted(apart)
-    n_tasks = max(1, math.ceil(n_edges / task_rows(sets.sparkSession)))
-    merged = Lookup(components(edges.repartition(n_tasks), "root", "joined"), ["name"])
-    members = merged.join(placed.drop("tokens"), on=["root"])
-    members = members.withColumn("component", F.coalesce("component", "root"))
+    doors = _doors(placed, join.threshold)
+    if found["crowds"]:
+        introduced = _meet(placed, doors, _introductions(doors), join)
+        met = _meet(placed, doors, _visits(_with_units(doors, introduced)), join).union(introduced)
+    else:
+        met = _meet(placed, doors, _visits(doors.withColumn("unit", F.col("host"))), join)
+
+    members = _with_components(placed.drop("tokens"), met)
     if join.count_links:
         more = met.groupBy("node").agg(F.sum("n_links").alias("n_more"))
         members = members.join(more, "node", "left")
         members = members.withColumn("n_links", F.expr("n_links + coalesce(n_more, 0)"))
-    members = checkpoint(members)
     first_ids = members.groupBy("component").agg(F.min("first_id").alias("first_id"))
     return lookup_join(members.drop("first_id"), first_ids, ["component"])
 
 
-def _join_blocks(sets: DataFrame, join: _BlockJoin) -> tuple[DataFrame, int]:
-    """Join each block with itself. Also returns how many classes crowd their block."""
-    placed = (
-        sets.select("digest", "first_id", "home", "tokens", "size", "node", "n_copies")
-        .repartitionByRange("home", "node")
-        .sortWithinPartitions("home", "node")
-        .mapInArrow(join.join_blocks, _PLACED)
-    )
-    placed, measured = checkpoint_measured(placed, n=F.expr("count_if(crowds AND node = root)"))
-    return placed, measured["n"]
-
-
-def _grow_units(
-    placed: DataFrame, n_crowds: int, join: _BlockJoin
-) -> tuple[DataFrame, list[DataFrame]]:
-    """Give each set a ``unit``, within which nothing is left to compare; also the links found."""
-    links = []
-    crowds = placed.where("crowds AND node = root")
-    tops = crowds.selectExpr("host", "node AS top", "1L AS level")
-    while n_crowds > 1:
-        above, n_crowds = _join_blocks(crowds, join)
-        links.append(above.selectExpr("root", "node AS joined"))
-        moves = above.selectExpr("node AS top", "root", "int(crowds) AS rise")
-        tops = lookup_join(tops, moves, ["top"]).selectExpr(
-            "host", "coalesce(root, top) AS top", "level + coalesce(rise, 0) AS level"
-        )
-        crowds = above.where("crowds AND node = root")
-    units = tops.select("host", (F.col("level") * _UNIT_LEVEL + F.col("top")).alias("unit"))
-    with_units = lookup_join(placed, units, ["host"])
-    return with_units.withColumn("unit", F.coalesce("unit", "host")), links
-
+def _doors(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each set with every ``door`` that leads from its prefix to other hosts.
 
-def _meetings(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """For each ``host``, its sets that another unit may link to, and the sets that visit it."""
+    A door stands for all the prefix tokens that occur in exactly the same hosts.
+    """
     part, whole = threshold.as_integer_ratio()
     prefix = f"slice(tokens, 1, size(tokens) - (size * {part} + {whole - 1}) DIV {whole} + 1)"
-    postings = sets.selectExpr("node", "host", "unit", f"explode({prefix}) AS token")
-    crossing = (
-        postings.groupBy("token").agg(F.expr("min(unit) < max(unit) AS crosses")).where("crosses")
+    postings = sets.selectExpr("node", "root", "host", "crowds", f"explode({prefix}) AS token")
+    of_hosts = "struct(min(host) AS low, max(host) AS high, bit_xor(xxhash64(host)) AS hash)"
+    tokens = postings.select("token", "host").distinct().groupBy("token")
+    doors = tokens.agg(F.expr(of_hosts).alias("door")).where("door.low < door.high")
+    return checkpoint(lookup_join(postings, doors, ["token"], "inner").drop("token").distinct())
+
+
+def _introductions(doors: DataFrame) -> DataFrame:
+    """Each crowd's root and each set outside the crowds, with one crowd behind each door."""
+    crowds = checkpoint(
+        doors.where("crowds")
+        .select("door", "host")
+        .distinct()
+        .selectExpr("*", "row_number() OVER (PARTITION BY door ORDER BY host) - 1L AS turn")
+    )
+    n_crowds = crowds.groupBy("door").count()
+    scouts = lookup_join(doors.where("node = root OR NOT crowds"), n_crowds, ["door"], "inner")
+    turns = scouts.selectExpr("node", "door", "pmod(xxhash64(node, door), count) AS turn")
+    return turns.join(crowds.hint("merge"), ["door", "turn"])
+
+
+def _with_units(doors: DataFrame, introduced: DataFrame) -> DataFrame:
+    """Add the ``unit`` within which a set has nothing left to compare.
+
+    That is all it is known to be connected with if that includes a crowd, and else its host.
+    """
+    doors = _with_components(doors, introduced)
+    number = f"component + {_UNIT_RANK} * ceil(log2(count(*) + 1))"
+    units = doors.groupBy("component").agg(F.expr(f"if(any(crowds), {number}, NULL) AS unit"))
+    with_units = lookup_join(doors, units.dropna(), ["component"])
+    return with_units.withColumn("unit", F.coalesce("unit", "host"))
+
+
+def _visits(doors: DataFrame) -> DataFrame:
+    """Each set with the hosts of all larger units behind its doors.
+
+    A set meets a unit before it meets that unit's hosts, so a huge unit never fans out to itself.
+    """
+    hosts = checkpoint(doors.selectExpr("struct(door, unit) AS behind", "host").distinct())
+    units = checkpoint(hosts.select("behind.door", "behind").distinct())
+    return (
+        doors.select("node", "door", "unit")
+        .join(units.hint("merge"), "door")
+        .where("unit < behind.unit")
+        .join(hosts.hint("merge"), "behind")
     )
-    postings = checkpoint(lookup_join(postings, crossing.select("token"), ["token"], "semi"))
-    # A set meets a unit before it meets that unit's hosts, so a huge unit never fans out to itself.
-    hosts = checkpoint(postings.selectExpr("token", "unit AS visited", "host").distinct())
-    units = checkpoint(hosts.drop("host").distinct())
-    visitors = (
-        postings.drop("host")
-        .join(units.hint("merge"), "token")
-        .where("unit < visited")
-        .selectExpr("node", "struct(token, visited) AS door")
-        .join(hosts.selectExpr("host", "struct(token, visited) AS door").hint("merge"), "door")
-        .selectExpr("host", "node", "true AS is_visitor")
+
+
+def _meet(sets: DataFrame, doors: DataFrame, visits: DataFrame, join: _BlockJoin) -> DataFrame:
+    """Let each ``node`` probe the tree of a ``host``. Returns the roots that this ``joined``."""
+    visitors = checkpoint(visits.selectExpr("host", "node", "true AS is_visitor").distinct())
+    residents = doors.selectExpr("host", "node", "false AS is_visitor").distinct()
+    return checkpoint(
+        residents.join(visitors.select("host").distinct(), "host", "semi")
+        .union(visitors)
+        .join(sets.select(*TokenSet._fields).hint("merge"), "node")
+        .repartition("host")
+        .sortWithinPartitions("host", "is_visitor")
+        .mapInArrow(join.visit_hosts, "node long, root long, joined long, n_links long")
     )
-    residents = postings.selectExpr("host", "node", "false AS is_visitor")
-    contents = sets.select(*TokenSet._fields)
-    return visitors.union(residents).distinct().join(contents.hint("merge"), "node")
+
+
+def _with_components(df: DataFrame, met: DataFrame) -> DataFrame:
+    """Add the ``component`` that each row's ``root`` lies in."""
+    links, n_links = checkpoint_counted(met.select("root", "joined").where("root != joined"))
+    if not n_links:
+        return df.withColumn("component", F.col("root"))
+    n_tasks = math.ceil(n_links / task_rows(df.sparkSession))
+    merged = Lookup(components(links.repartition(n_tasks), "root", "joined"), ["name"])
+    return merged.join(df, on=["root"]).withColumn("component", F.coalesce("component", "root"))
 
 
 @dataclass(frozen=True)
@@ -245,11 +267,8 @@ class _BlockJoin:
         loads = defaultdict(list)
         for member, root in zip(sets, roots):
             loads[root].append(max(1, len(member.tokens) / _TOKENS_PER_BLOCK_SET))
-        crowding = {
-            root
-            for root, load in loads.items()
-            if len(load) > 1 and 4 * sum(load) >= self.block_sets and not self.count_links
-        }
+        least = math.inf if self.count_links else _CROWD_SHARE * self.block_sets
+        crowding = {root for root, load in loads.items() if len(load) > 1 and sum(load) >= least}
         shared_host = min(loads.keys() - crowding, default=None)
         added = {
             "root": roots,
