@@ -33,7 +33,7 @@ def compile_transducer(lexicon: Mapping[bytes, Sequence[int]]) -> bytes:
             decided = _common_start([ids for _, ids in below])
             target = state_for(below, depth + 1, len(decided)) if byte else 0
             arcs.append((byte[0] if byte else _END, decided[n_put_out:], target))
-        return states.setdefault(tuple(arcs), len(states))
+        return states.setdefault(tuple(sorted(arcs)), len(states))
 
     start = state_for(sorted((word, tuple(ids)) for word, ids in lexicon.items()), 0, 0)
     arcs = [(state, *arc) for own, state in states.items() for arc in own]
