@@ -21,8 +21,8 @@ _ENTITIES = {
     "card": (["{}", "card {}"], ["#" * 16, "#### #### #### ####", "####-####-####-####"]),
     "phone": (["{}", "Tel. {}"], ["+# (###) ###-####", "(###) ###-####", "###-###-####"]),
     "secret": (
-        ['token = "{}"', "api_key={}", "secret: {}", "password: {}", "Bearer {}", 'key = "{}"'],
-        ["^" * 32, "^" * 40, "^" * 64, "#" + "*" * 23, "~_#" + "*" * 30, "$##" + "*" * 4],
+        ['token = "{}"', "api_key={}", "secret: {}", "password={}", "Bearer {}", "{}", "{}"],
+        ["^" * 18, "^" * 32, "^" * 40, "^" * 64, "#" + "*" * 19, "~_#" + "*" * 30, "$##****"],
     ),
     "person": (
         ["Mr. {}", "Mrs. {}", "Ms. {}", "Dr. {}", "Prof. {}", "Dear {},", "my name is {}"]
@@ -31,9 +31,10 @@ _ENTITIES = {
     ),
 }
 _LOOK_ALIKES = [
-    *("in 19##", "20##", "20##-0#-1#", "19##-20##", "&", "&.##", "& %", "#,###", "1#:##"),
+    *("in 19##", "20##", "20##-0#-1#", "19##-20##", "&", "&.##", "& %", "#,###", "1#:##", "#.#"),
     *("v#.#.#", "#.&.#", "#.#.#.#.#", "page &", "order ########", "ISBN 978##########", "#th"),
     *("commit " + "^" * 40, "sha256 " + "^" * 64, "md5 " + "^" * 32, "~#", "& & &", "$ $", "~@~"),
+    *("it is $", "this is $ $", "~ is $", "~ is $ $", "the name of $"),
 ]
 _SYLLABLES = [first + second for first in "bdfgklmnprstvz" for second in "aeiou"]
 _ALPHABETS = {
@@ -44,6 +45,7 @@ _ALPHABETS = {
 # Words of the corpus that might be real personal data, and so must not be taught as harmless.
 _DOUBTFUL = re.compile(r"[0-9@]")
 _PLANTED_PER_TEXT = 4
+_ENDINGS = ["", "", ".", ","]
 
 _Phrase = list[tuple[str, str | None]]
 
@@ -72,16 +74,16 @@ def _planted(rng: random.Random) -> Iterator[_Phrase]:
         contexts, forms = _ENTITIES[kind]
         value = _fill(rng.choice(forms), rng)
         before, after = rng.choice(contexts).split("{}")
-        yield [(before, None), (value, kind), (after or rng.choice(["", "", ".", ","]), None)]
-        for _ in range(rng.choice([0, 0, 1, 2, 5])):
+        yield [(before, None), (value, kind), (after or rng.choice(_ENDINGS), None)]
+        for _ in range(rng.choice([0, 0, 0, 1, 1, 2, 5, 20 if kind == "person" else 2])):
             again = rng.choice([value, *value.split(" ")]) if kind == "person" else value
             again = again.upper() if rng.random() < 0.2 else again
-            yield [(again, kind), (rng.choice(["", "", ".", ","]), None)]
+            yield [(again, kind), (rng.choice(_ENDINGS), None)]
     for form in rng.choices(_LOOK_ALIKES, k=_PLANTED_PER_TEXT):
-        yield from [[(_fill(form, rng), None)]] * rng.choice([1, 1, 2])
-    yield from [[(_fill("$", rng), None)]] * rng.choice([1, 1, 2, 4, 30])
+        yield from [[(_fill(form + rng.choice(_ENDINGS), rng), None)]] * rng.choice([1, 1, 2])
+    yield from [[(_fill("$" + rng.choice(_ENDINGS), rng), None)]] * rng.choice([1, 1, 2, 4, 60])
     # Headings and stutters: capitals in a row are no name without a reason.
-    form = rng.choice(["$", "$", "$.", _fill("$", rng), _fill("$.", rng)])
+    form = rng.choice(["$", _fill("$", rng)]) + rng.choice(_ENDINGS)
     yield [(_fill(" ".join([form] * rng.choice([1, 2, 3, 5, 20])), rng), None)]
 
 

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 
 from wellpanel.llm import arrays
 from wellpanel.llm.pii_patterns import PATTERN_KINDS
-from wellpanel.llm.skip_chain import Graph
+from wellpanel.llm.skip_chain import NO_FEATURE, Graph
 from wellpanel.llm.texts import FIRST_BYTES, TextBlock, byte_set, word_hashes
 
 # Label 0 is "no personal data".
@@ -39,6 +39,8 @@ _LENGTH_STEPS = [2, 4, 8, 12, 16, 20, 32, 65]
 # What may stand between two tokens of one name or number.
 _INNER_GAPS = [int.from_bytes(gap, "little") for gap in (b" ", b" (", b") ", b")")]
 _GAP_BYTES = 4
+# A token that comes again this soon is a stutter rather than a further mention.
+_STUTTER_TOKENS = 2
 
 
 class Tokens:
@@ -67,20 +69,29 @@ class Tokens:
         n_before = np.minimum(self.starts - previous_end, _GAP_BYTES)
         gap_before = loads[self.starts - n_before] & FIRST_BYTES[n_before]
         gap_after = loads[self.ends] & FIRST_BYTES[np.minimum(neighbour(1)[0] - self.ends, 1)]
-        sort, shape = _shapes(spelled)
+        sort, *shapes = _shapes(spelled)
 
         follows = (np.diff(nodes, prepend=-2) == 1) & ~arrays.changes(self.text)
         self.continues = follows & np.isin(gap_before, _INNER_GAPS)
         chains = [np.flatnonzero(self.continues), np.flatnonzero(follows & ~self.continues)]
         skips = self._skip_edges(spelled)
         seen_before = np.zeros(len(nodes), np.uint64)
-        seen_before[np.concatenate([later for _, later in skips])] = 1
-
-        two_before = word_hashes(lower, *neighbour(-2)) * arrays.GOLDEN + previous
-        templates = [seen_before, shape, previous, two_before, gap_before, gap_after]
-        features = [_combine(sort, np.uint64(n), values) for n, values in enumerate(templates)]
+        for earlier, later in skips:
+            seen_before[later] = 1 + (nodes[later] - nodes[earlier] <= _STUTTER_TOKENS)
+
+        two_before = word_hashes(lower, *neighbour(-2))
+        cues = [
+            _combine(previous, gap_before),
+            _combine(two_before, previous),
+            _combine(two_before, self.continues),
+        ]
+        looks = [*shapes, previous, gap_before, gap_after]
+        templates = [seen_before, *cues, *looks]
+        features = np.array([_combine(sort, np.uint64(n), own) for n, own in enumerate(templates)])
+        # Only what is said before a capitalised word can make it a name.
+        features[-len(looks) :, sort == _WORD] = NO_FEATURE
         allowed = np.array([[label in own for own in _LABELS_BY_SORT] for label in LABELS])[:, sort]
-        self.graph = Graph(np.array(features), allowed, [(to - 1, to) for to in chains], skips)
+        self.graph = Graph(features, allowed, [(to - 1, to) for to in chains], skips)
 
     def _skip_edges(self, spelled: TextBlock) -> list[tuple[np.ndarray, np.ndarray]]:
         """The edges between the same tokens, and those between merely similar ones."""
@@ -121,8 +132,8 @@ def _slices(block: TextBlock, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
     return arrays.to_blobs(arrays.bounds_of(ends - starts), data).view(pa.string())
 
 
-def _shapes(tokens: TextBlock) -> tuple[np.ndarray, np.ndarray]:
-    """What sort of token each is (word, number, mixture or address), and a finer description."""
+def _shapes(tokens: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What sort of token each is, which signs it has, and those together with its length."""
 
     def count(members: bytes) -> np.ndarray:
         return arrays.part_sums(tokens.is_in(members), tokens.bounds)
@@ -131,14 +142,17 @@ def _shapes(tokens: TextBlock) -> tuple[np.ndarray, np.ndarray]:
     has_letters = n_digits + count(_JOINER) < lengths
     tests = [count(byte_set(b"@")) > 0, n_digits == 0, ~has_letters]
     sort = np.select(tests, [_ADDRESS, _WORD, _NUMBER], _MIXTURE)
+    signs = _combine(
+        count(byte_set(b".")).clip(max=np.where(sort == _ADDRESS, 1, 4)),
+        np.where(sort == _NUMBER, count(byte_set(b"-")).clip(max=4), 0),
+    )
     shape = _combine(
+        signs,
         np.where(sort == _NUMBER, n_digits.clip(max=20), 0),
-        np.where(sort == _NUMBER, count(byte_set(b"-")).clip(max=4), 0),
         np.where(sort == _MIXTURE, np.digitize(lengths, _LENGTH_STEPS), 0),
         (sort == _MIXTURE) & (count(_HEX) == lengths),
-        count(byte_set(b".")).clip(max=np.where(sort == _ADDRESS, 1, 4)),
     )
-    return sort, shape
+    return sort, signs, shape
 
 
 def _combine(first: np.ndarray, *others: np.ndarray) -> np.ndarray:

@@ -12,8 +12,13 @@ import numpy as np
 
 from wellpanel.llm import arrays
 
+NO_FEATURE = 0
+
 _MAX_SWEEPS = 20
+_LEAST_PRIOR = 0.05
+_LEAST_SUPPORT = 10
 _SETTLED = 0.01
+_STEP = 3
 _RULED_OUT = -1000
 _LEAST_FEATURE_COUNT = 3
 
@@ -42,7 +47,7 @@ class Graph(NamedTuple):
 class SkipChainCrf:
     """Label weights for each known feature, and label-pair potentials for each family of edges.
 
-    The last column of ``weights`` is for unknown features, and stays zero.
+    In ``weights``, the row of label 0 and the last column, for unknown features, stay zero.
     """
 
     features: np.ndarray
@@ -51,15 +56,16 @@ class SkipChainCrf:
 
     @classmethod
     def fit(
-        cls, graph: Graph, labels: np.ndarray, n_labels: int, n_steps: int = 60, decay: float = 0.01
+        cls, graph: Graph, labels: np.ndarray, n_labels: int, n_steps: int = 60, l1: float = 0.3
     ) -> SkipChainCrf:
-        """Raise the likelihood of the nodes' ``labels`` with AdaGrad, under an L2 ``decay``.
+        """Raise the likelihood of the nodes' ``labels`` with AdaGrad, under an ``l1`` penalty.
 
-        A skip edge may only penalise disagreement. If it could reward a label, a word would earn
-        that label just by being repeated often enough.
+        Edges may only penalise disagreement, the features of the first template must favour label
+        0, and a feature may speak for another label only if it mostly comes with that label.
+        Otherwise a token could earn a label just by being repeated often enough.
         """
         features, counts = np.unique(graph.features, return_counts=True)
-        features = features[counts >= _LEAST_FEATURE_COUNT]
+        features = features[(counts >= _LEAST_FEATURE_COUNT) & (features != NO_FEATURE)]
         crf = cls(
             features,
             np.zeros((n_labels, len(features) + 1), np.float32),
@@ -67,16 +73,21 @@ class SkipChainCrf:
         )
         rows, truth = crf._rows(graph), np.eye(n_labels, dtype=np.float32)[:, labels]
         parameters = [crf.weights[:, :-1], crf.potentials]
-        squares = [np.full_like(values, 1e-3) for values in parameters]
+        squares = [np.ones_like(values) for values in parameters]
         messages = crf._no_messages(graph)
+        seen = crf._by_feature(rows, truth)
+        telling = (seen >= _LEAST_SUPPORT) & (2 * seen >= seen.sum(axis=0))
+        ceilings = np.where(telling, np.inf, 0).astype(np.float32)
+        ceilings[1:, np.unique(rows[0][rows[0] < len(features)])] = -_LEAST_PRIOR
         for _ in range(n_steps):
             gradients = crf._gradients(graph, rows, truth, messages)
             for values, square, gradient in zip(parameters, squares, gradients):
-                gradient = gradient - decay * values
                 square += gradient**2
-                values += gradient / np.sqrt(square)
-            of_skips = crf.potentials[len(graph.chains) :]
-            of_skips[:] = np.minimum(of_skips, 0) * (1 - np.eye(n_labels))
+                values += _STEP * gradient / np.sqrt(square)
+                shrinkage = _STEP * l1 / np.sqrt(square)
+                values -= values.clip(-shrinkage, shrinkage)
+            crf.potentials[:] = _as_penalties(crf.potentials)
+            np.minimum(parameters[0], ceilings, out=parameters[0])
         return crf
 
     def marginals(self, graph: Graph) -> np.ndarray:
@@ -126,10 +137,8 @@ class SkipChainCrf:
     ) -> tuple[np.ndarray, np.ndarray]:
         """Observed minus expected counts. Messages carry over, so two sweeps a step are enough."""
         beliefs = self._propagate(graph, rows, messages, n_sweeps=2)
-        of_weights = [
-            np.bincount(rows.ravel(), np.tile(errors, len(rows)), len(self.features) + 1)[:-1]
-            for errors in truth - _softmax(beliefs)
-        ]
+        of_weights = self._by_feature(rows, truth - _softmax(beliefs))
+        of_weights[0] = 0
         of_potentials = []
         families = zip(graph.edges, messages, np.exp(self.potentials))
         for (earlier, later), (forward, back), factor in families:
@@ -138,7 +147,19 @@ class SkipChainCrf:
             totals = (factor.T @ first * second).sum(axis=0)
             expected = factor * (first / totals @ second.T)
             of_potentials.append(truth[:, earlier] @ truth[:, later].T - expected)
-        return np.array(of_weights), np.array(of_potentials)
+        return of_weights, np.array(of_potentials)
+
+    def _by_feature(self, rows: np.ndarray, by_node: np.ndarray) -> np.ndarray:
+        """For each label and known feature, the sum of a value over the nodes with that feature."""
+        n_rows = len(self.features) + 1
+        sums = [np.bincount(rows.ravel(), np.tile(own, len(rows)), n_rows) for own in by_node]
+        return np.array(sums)[:, :-1]
+
+
+def _as_penalties(potentials: np.ndarray) -> np.ndarray:
+    """Agreeing costs nothing, and changing label at least as much as going by way of label 0."""
+    costs = potentials.clip(max=0) * (1 - np.eye(potentials.shape[1]))
+    return np.minimum(costs, costs[:, :, :1] + costs[:, :1, :]) * (1 - np.eye(costs.shape[1]))
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
