@@ -2,9 +2,9 @@
 
 QUANTISED_TOP_MATCHES = """
 WITH vectors AS (
-    SELECT vec_id, list_transform(max(embedding), x -> floor(256 * x::DOUBLE)) AS weights
+    SELECT vec_id, list_transform(max(embedding), lambda x: floor(256 * x::DOUBLE)) AS weights
     FROM embeddings
-    WHERE vec_id IS NOT NULL AND len(list_filter(embedding, x -> isfinite(x))) = len(embedding)
+    WHERE vec_id IS NOT NULL AND len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
     GROUP BY vec_id
 ),
 scored AS (

@@ -19,7 +19,10 @@ from wellpanel.operators.joins import Lookup, join_all, lookup_join
 from wellpanel.runtime import checkpoint
 
 # Every notice has one of these, in lower case.
-CUES = ("licen", "copyright", "rights reserved", "permission", "redistribut", "public domain")
+CUES = (
+    *("licen", "copyright", "rights reserved", "permission", "redistribut", "public domain"),
+    *("released under", "creative commons", "cc by"),
+)
 
 _LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying|unlicense)([._-][^/]*)?$"
 _BLANK_LINE = r"\n[^\p{L}\p{N}\n]*+\n"
