@@ -56,12 +56,27 @@ def true_tiers(points: pd.DataFrame, n_tiers: int) -> list[tuple]:
 @pytest.mark.parametrize(
     "shape", ["spread", "lattice", "one crowded spot", "three points", "corner", "far speck"]
 )
-def test_neighbours_are_exact(spark, any_scale, shape):
+def test_neighbours_within_one_cell_are_exact(spark, any_scale, shape):
     points = cloud(shape)
     found = nearest_neighbours(spark.createDataFrame(points.reset_index()), AXES, 5)
     assert_same_rows(found, true_neighbours(points, 5))
 
 
+@pytest.mark.parametrize(("n_points", "n_copies"), [(60_000, 0), (9_000, 3_000), (2_100, 0)])
+def test_nearly_all_peers_are_the_true_ones_across_many_cells(spark, n_points, n_copies):
+    spots = np.random.default_rng(2).normal(size=(n_points, 7))
+    spots[:n_copies] = spots[0]
+    axes = list("abcdefg")
+    points = pd.DataFrame(spots, columns=axes).assign(**{COUNTRY: np.arange(n_points).astype(str)})
+    found = nearest_neighbours(spark.createDataFrame(points), axes, 5).toPandas()
+    assert len(found) == 5 * n_points and not found.duplicated([COUNTRY, "peer_name"]).any()
+
+    own = found[COUNTRY].astype(int)
+    checked = range(0, n_points, n_points // 300)
+    fifth = {n: np.partition(np.linalg.norm(spots - spots[n], axis=1), 5)[5] for n in checked}
+    assert (found.distance <= own.map(fifth) + 1e-9)[own.isin(checked)].mean() >= 0.95
+
+
 def test_peer_countries_are_the_nearest_profiles(spark, data_dir):
     found = modelling.peer_countries(spark, data_dir)
     assert_same_rows(found, true_neighbours(load_profiles(data_dir), 5))

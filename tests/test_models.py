@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 import numpy as np
 import pandas as pd
 import pytest
@@ -27,10 +25,15 @@ from wellpanel.models.fixed_effects import period_levels
 from wellpanel.models.moments import moments
 from wellpanel.models.profiles import principal_index, standard_profiles
 from wellpanel.models.regression import fit_additive, fit_linear
+from wellpanel.operators.cross_products import correlations
 from wellpanel.plans import modelling
 from wellpanel.sources.tables import read_history
 
 
+def saved_quality(output_root, job: str) -> dict[str, float]:
+    return dict(pd.read_parquet(output_root / f"{job}_quality").to_numpy())
+
+
 def test_moments_stay_exact_far_from_zero(spark):
     rows = spark.range(1000, numPartitions=7).selectExpr("1e9 + id % 10 AS far", "0.1D AS flat")
     summary = moments(rows, ["far", "flat"])
@@ -44,6 +47,26 @@ def test_moments_stay_exact_when_the_first_rows_are_outliers(spark):
     assert summary.correlation[0, 1] == pytest.approx(1, abs=1e-12)
 
 
+@pytest.mark.parametrize("order", ["id", "-id", "xxhash64(id)"])
+def test_wild_rows_that_take_no_part_change_no_answer_wherever_they_stand(spark, order):
+    def answers(rows):
+        label = F.when(F.col("y") > 0, "high").when(F.col("y") <= 0, "low")
+        classes = with_predicted_class(rows, label, ["x"], "class")
+        accuracy = classes.agg(F.avg((label == F.col("class")).cast("double"))).first()[0]
+        correlation = correlations(rows, ["x", "y"]).first().correlation
+        return correlation, estimate(rows, "y", ["x"], "estimate").held_out_rmse, accuracy
+
+    rows = spark.range(3060, numPartitions=1).selectExpr(
+        "id",
+        "string(id) AS country_name",
+        "if(id < 60, 1e9, sin(id)) AS x",
+        "if(id < 60, NULL, sin(id) + cos(7 * id)) AS y",
+    )
+    expected = answers(rows.where("id >= 60"))
+    assert answers(rows.sortWithinPartitions(F.expr(order))) == pytest.approx(expected, rel=1e-9)
+    assert expected == pytest.approx((0.5**0.5, 0.5**0.5, 0.75), abs=0.02)
+
+
 def test_the_regression_equals_a_direct_solution(spark, data_dir):
     def design(table: pd.DataFrame) -> tuple[np.ndarray, pd.Series]:
         rows = table.dropna(subset=list(ALL_MEASURES))
@@ -96,6 +119,15 @@ def test_a_full_panel_of_many_periods_needs_no_adjustment(spark):
     assert_same_rows(levels.select(YEAR, "adjusted_mean"), rows.groupBy(YEAR).avg("x"))
 
 
+def test_thousands_of_periods_linked_in_a_chain_are_levelled(spark):
+    rows = spark.range(4998).selectExpr(
+        "id DIV 2 AS country_name", "(id + 1) DIV 2 AS year", "sin(year) + cos(country_name) AS x"
+    )
+    offset = np.cos(np.arange(2499)).mean()
+    expected = [(year, np.sin(year) + offset) for year in range(2500)]
+    assert_same_rows(period_levels(rows, "x").select(YEAR, "adjusted_mean"), expected)
+
+
 def test_the_index_is_the_first_principal_component(spark, data_dir):
     profiles = load_profiles(data_dir)
     _, singular, directions = np.linalg.svd(profiles, full_matrices=False)
@@ -140,12 +172,19 @@ def test_as_many_clusters_are_used_as_the_profiles_allow(spark, n_spots, n_clust
     assert found.groupby("y").cluster_no.nunique().max() == 1
 
 
-def test_the_forecast_beats_the_last_score(spark, small_dir, caplog):
-    with caplog.at_level(logging.INFO, "wellpanel"):
-        found = modelling.ladder_forecast(spark, small_dir).toPandas()
+def test_clusters_that_have_not_settled_are_refused(spark):
+    rows = spark.range(900).selectExpr("string(id) AS country_name", "sin(id) AS x", "cos(id) AS y")
+    with pytest.raises(ArithmeticError, match="not settled"):
+        k_means(standard_profiles(rows, ["x", "y"]), 6, "x", settled_share=1, most_steps=1)
+
+
+def test_the_forecast_beats_the_last_score(spark, small_dir, tmp_path):
+    found = modelling.ladder_forecast(spark, small_dir, str(tmp_path)).toPandas()
     errors = found[["predicted_score", "last_score"]].sub(found.actual_score, axis=0).abs().mean()
     assert errors.predicted_score < 0.9 * errors.last_score
-    assert "mae_of_last_score" in caplog.text
+    assert saved_quality(tmp_path, "ladder_forecast") == pytest.approx(
+        {"n_rows": len(found), "mae": errors.iloc[0], "mae_of_last_score": errors.last_score}
+    )
 
 
 def test_the_forecast_lists_every_scored_country_and_ignores_the_future(spark, odd_dir, tmp_path):
@@ -165,10 +204,11 @@ def test_the_forecast_lists_every_scored_country_and_ignores_the_future(spark, o
     assert_same_rows(without_future.drop("actual_score"), found.drop("actual_score"))
 
 
-def test_gdp_estimates_are_good_on_held_out_countries(spark, small_dir):
-    found = modelling.gdp_imputation(spark, small_dir).toPandas()
+def test_gdp_estimates_are_good_on_held_out_countries(spark, small_dir, tmp_path):
+    found = modelling.gdp_imputation(spark, small_dir, str(tmp_path)).toPandas()
     error = np.sqrt(((found.estimated_gdp - found.log_gdp_per_capita) ** 2).mean())
     assert error <= 0.5 * found.log_gdp_per_capita.std()
+    assert saved_quality(tmp_path, "gdp_imputation")["rmse"] == pytest.approx(error)
 
 
 def test_the_reported_error_is_that_of_the_estimates(spark, data_dir):
@@ -214,11 +254,12 @@ def test_an_estimate_is_null_only_with_nothing_to_learn_from(spark, second_gdp,
     assert_same_rows(estimates, [(first, first_estimate), (second, 8.0)])
 
 
-def test_the_classifier_beats_the_commonest_continent(spark, small_dir):
-    found = modelling.continent_classifier(spark, small_dir).toPandas()
+def test_the_classifier_beats_the_commonest_continent(spark, small_dir, tmp_path):
+    found = modelling.continent_classifier(spark, small_dir, str(tmp_path)).toPandas()
     labelled = found[~found.continent.isin(["Unknown", "Not classified"])]
     accuracy = (labelled.predicted_continent == labelled.continent).mean()
     assert accuracy >= labelled.continent.value_counts(normalize=True).max() + 0.25
+    assert saved_quality(tmp_path, "continent_classifier")["accuracy"] == pytest.approx(accuracy)
 
 
 def test_every_snapshot_row_gets_a_real_continent(spark, odd_dir):

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from tests.comparison import assert_same_rows
 from tests.datasets import load, load_panel
 from wellpanel.columns import COUNTRY, GDP, LADDER, PANEL_MEASURES, YEAR
+from wellpanel.operators.bootstrap import bootstrap_mean_change
 from wellpanel.operators.cross_products import correlations
 from wellpanel.operators.series import trend_lines
 from wellpanel.operators.sketches import entity_counts
-from wellpanel.operators.statistics import bootstrap_mean_change, rank_correlation, variance_split
+from wellpanel.operators.statistics import rank_correlation, variance_split
 from wellpanel.plans import statistics, trends
 
 
@@ -75,7 +76,7 @@ def test_the_bootstrap_interval_is_near_the_normal_one(spark, data_dir):
     assert high == pytest.approx(change + 1.96 * error, abs=0.6 * error)
 
 
-def test_the_bootstrap_interval_holds_with_many_copies_in_each_bucket(spark):
+def test_the_bootstrap_interval_holds_with_many_copies_of_each_value(spark):
     n_rows = 400_000
     base = spark.range(n_rows).selectExpr("if(id % 2 = 0, 9D, 11D) AS x")
     target = spark.range(n_rows).selectExpr(f"if(id < {n_rows // 2}, 9D, 11D) AS x")
@@ -84,6 +85,16 @@ def test_the_bootstrap_interval_holds_with_many_copies_in_each_bucket(spark):
     assert found == pytest.approx((0, -1.96 * error, 1.96 * error), abs=0.6 * error)
 
 
+def test_a_seed_gives_one_interval_under_any_partitioning(spark):
+    rows = spark.range(20_000, numPartitions=1).selectExpr("10 + sin(id % 15000) AS x")
+
+    def interval(df, seed):
+        return bootstrap_mean_change(df, df.where("x > 9.01"), "x", seed=seed).first()
+
+    assert interval(rows.repartition(7), 1) == pytest.approx(interval(rows, 1), abs=1e-9)
+    assert interval(rows, 2) != pytest.approx(interval(rows, 1), abs=1e-9)
+
+
 @pytest.mark.parametrize("base", [[], [(1.0,), (-1.0,)]], ids=["empty", "mean of 0"])
 def test_there_is_no_interval_without_a_change(spark, base):
     sides = [spark.createDataFrame(rows, "x double") for rows in (base, [(2.0,)])]

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable, Sequence
-from itertools import accumulate
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,8 +11,6 @@ from wellpanel.functions.text import quoted, sql_double
 
 _DOUBLE_BITS = 53
 _STEADY_BITS = 41
-# A higher Poisson(1) draw would come once in a hundred million.
-_HIGHEST_DRAW = 10
 
 
 def percent_change(base: Column, new: Column) -> Column:
@@ -63,10 +59,9 @@ def root_mean_square(error: Column) -> Column:
     return F.sqrt(F.avg(error * error))
 
 
-def poisson_one(random_bits: Column) -> Column:
-    """A draw from the Poisson distribution with mean 1, given 64 evenly distributed bits."""
-    chances = accumulate(math.exp(-1) / math.factorial(n) for n in range(_HIGHEST_DRAW))
-    return sum((random_bits >= int((chance - 0.5) * 2**64)).cast("int") for chance in chances)
+def n_passed(name: str, cuts: Iterable[float]) -> Column:
+    """How many of the ``cuts`` lie below the named column's value."""
+    return F.expr(" + ".join(["0", *(f"int({quoted(name)} > {sql_double(cut)})" for cut in cuts)]))
 
 
 def weighted_sum(names: Sequence[str], weights: Iterable[float], offset: float = 0.0) -> Column:

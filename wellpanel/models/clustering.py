@@ -9,19 +9,13 @@ Only the last few steps, one aggregation each, have to read all the profiles.
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Iterable
-
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wellpanel.functions.arithmetic import squared_distance
-from wellpanel.functions.text import quoted, sql_double
+from wellpanel.functions.arithmetic import n_passed, squared_distance
 from wellpanel.models.profiles import Profiles
 
-_log = logging.getLogger(__name__)
-
 _BAND_ERROR = 1e-4
 _SAME_SPOT = 1e-20
 # The grid cuts each band at the normal quartiles of six measures, into at most 4**6 cells.
@@ -37,8 +31,9 @@ def k_means(
 ) -> DataFrame:
     """Each entity's ``cluster_no``, from 1, and its ``distance`` to the mean of that cluster.
 
-    It stops once ``settled_share`` of the entities are nearest to the mean of their own cluster.
-    All ``k`` clusters are used if there are that many different profiles.
+    It stops once ``settled_share`` of the entities are nearest to the mean of their own cluster,
+    and fails if that takes more than ``most_steps``. All ``k`` clusters are used if there are that
+    many different profiles.
     """
     centres = _grid_centres(profiles, k, banded_by)
     if not centres:
@@ -50,11 +45,9 @@ def k_means(
         nearest = _nearest(profiles, centres)["number"]
         next_means, share_staying = _step(profiles, nearest, cluster)
         if share_staying >= settled_share and len(centres) == len(means):
-            break
+            return _with_distance(profiles, cluster, means)
         cluster, means = nearest, next_means
-    else:
-        _log.warning("The clusters had not settled after %d steps", most_steps)
-    return _with_distance(profiles, cluster, means)
+    raise ArithmeticError(f"The clusters had not settled after {most_steps} steps")
 
 
 def _grid_centres(profiles: Profiles, k: int, banded_by: str) -> _Centres:
@@ -63,8 +56,8 @@ def _grid_centres(profiles: Profiles, k: int, banded_by: str) -> _Centres:
     others = [name for name in profiles.measures if name != banded_by][:_GRID_MEASURES]
     cells = (
         profiles.table.groupBy(
-            _n_passed(banded_by, cuts).alias("_band"),
-            *(_n_passed(name, _GRID_CUTS) for name in others),
+            n_passed(banded_by, cuts).alias("_band"),
+            *(n_passed(name, _GRID_CUTS) for name in others),
         )
         .agg(F.count("*").alias("_size"), *(F.sum(name).alias(name) for name in profiles.measures))
         .select("_band", "_size", *profiles.measures)
@@ -85,10 +78,6 @@ def _grid_centres(profiles: Profiles, k: int, banded_by: str) -> _Centres:
     return dict(enumerate(centres.tolist(), start=1))
 
 
-def _n_passed(name: str, cuts: Iterable[float]) -> Column:
-    return F.expr(" + ".join(["0", *(f"int({quoted(name)} > {sql_double(cut)})" for cut in cuts)]))
-
-
 def _step(profiles: Profiles, cluster: Column, previous: Column) -> tuple[_Centres, float]:
     """The mean of each cluster that has members, and the share of entities that did not move."""
     clusters = (

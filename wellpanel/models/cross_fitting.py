@@ -4,6 +4,9 @@ Entities are hashed into folds, and a row is predicted from the other folds. Fea
 null: each pattern of known features gets a model of its own, so nothing has to be filled in.
 One aggregation by fold and pattern holds the moments for all these models, and their weights,
 a table whose size does not depend on the number of rows, are broadcast back to the rows.
+
+Each feature doubles the number of possible patterns. The parameter ``most_features`` therefore
+refuses longer lists; raise it where few of the patterns occur.
 """
 
 from __future__ import annotations
@@ -58,7 +61,12 @@ class Estimates(NamedTuple):
 
 
 def estimate(
-    df: DataFrame, target: str, features: Sequence[str], name: str, entity: str = COUNTRY
+    df: DataFrame,
+    target: str,
+    features: Sequence[str],
+    name: str,
+    entity: str = COUNTRY,
+    most_features: int = MOST_FEATURES,
 ) -> Estimates:
     """Add a least-squares estimate of ``target``; null only if no other entity has a value.
 
@@ -69,7 +77,7 @@ def estimate(
         return {target: training[target].least_squares()}
 
     label = F.when(F.col(target).isNotNull(), target)
-    fit = _cross_fit(df, features, [target], label, solve, entity)
+    fit = _cross_fit(df, features, [target], label, solve, entity, most_features)
     table = _with_best_line(fit, features).select(*df.columns, F.col("_best.score").alias(name))
 
     tested = [
@@ -85,7 +93,12 @@ def estimate(
 
 
 def with_predicted_class(
-    df: DataFrame, label: Column, features: Sequence[str], name: str, entity: str = COUNTRY
+    df: DataFrame,
+    label: Column,
+    features: Sequence[str],
+    name: str,
+    entity: str = COUNTRY,
+    most_features: int = MOST_FEATURES,
 ) -> DataFrame:
     """Add the likeliest class by linear discriminant analysis.
 
@@ -93,7 +106,8 @@ def with_predicted_class(
     prediction is null only if no other entity has a label.
     """
     best = F.col("_best")
-    scored = _with_best_line(_cross_fit(df, features, [], label, _discriminants, entity), features)
+    fit = _cross_fit(df, features, [], label, _discriminants, entity, most_features)
+    scored = _with_best_line(fit, features)
     return scored.select(*df.columns, F.when(best.score.isNotNull(), best.label).alias(name))
 
 
@@ -115,10 +129,11 @@ def _cross_fit(
     label: Column,
     solve: _Solver,
     entity: str,
+    most_features: int,
 ) -> _CrossFit:
     """Fit, for every fold and pattern that occurs, a line per label on the other folds."""
-    if len(features) > MOST_FEATURES:
-        raise ValueError(f"At most {MOST_FEATURES} features can be fitted pattern by pattern")
+    if len(features) > most_features:
+        raise ValueError(f"{len(features)} features are more than most_features={most_features}")
     own_fold = F.pmod(F.xxhash64(entity), N_FOLDS).cast("int")
     rows = df.withColumns({"_fold": own_fold, "_pattern": null_pattern(features), "_label": label})
     cells = _summarise(rows, [*features, *outcomes])

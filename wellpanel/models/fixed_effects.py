@@ -2,19 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wellpanel.columns import COUNTRY, YEAR
-from wellpanel.functions.text import quoted
+from wellpanel.operators.graphs import lowest_connected
 from wellpanel.operators.series import complete
-from wellpanel.runtime import checkpoint_counted
 
-# The equations that are solved locally number one per period.
-MOST_PERIODS = 2_000
+_RESIDUAL = 1e-14
+_STEPS_PER_PERIOD = 20
 
 
 def period_levels(
@@ -25,58 +23,79 @@ def period_levels(
     Every value is explained as a level for its period plus an offset for its entity, by least
     squares. Among periods connected through shared entities, the offsets average 0 over the rows.
 
-    The offsets are eliminated algebraically, which leaves one equation per period. Their
-    coefficients are sums over the entities, so the exact solution takes no iteration.
+    The offsets are eliminated algebraically, which leaves one equation per period. Spark sums a
+    coefficient for each pair of periods that share an entity, and only those sums are collected.
     """
-    rows = complete(df, entity, period, measure)
-    totals, n_periods = checkpoint_counted(
-        rows.groupBy(period).agg(F.count("*").alias("n_rows"), F.avg(measure).alias("raw_mean"))
-    )
-    if n_periods > MOST_PERIODS:
-        raise ValueError(f"{period!r} has {n_periods} values; at most {MOST_PERIODS} can be fitted")
-    if n_periods == 0:
-        return totals.withColumn("adjusted_mean", F.col("raw_mean"))
-
-    periods, sizes, raw_means = map(np.array, zip(*sorted(totals.collect())))
-    overlap, entity_means = _entity_sums(rows, measure, entity, period, periods.tolist())
+    sums = _pair_sums(complete(df, entity, period, measure), measure, entity, period).toArrow()
+    first, second, overlap, *totals = (column.to_numpy() for column in sums.columns)
+    periods, first = np.unique(first, return_inverse=True)
+    second = np.searchsorted(periods, second)
+    own = np.flatnonzero(first == second)
+    sizes, values, deviations = (column[own[np.argsort(first[own])]] for column in totals)
 
     # Each connected set of periods leaves one constant open; asking that its levels average to
     # its values closes it.
-    averaging = _connected(overlap > 0) * sizes
-    levels = np.linalg.solve(
-        np.diag(sizes) - overlap + averaging,
-        sizes * raw_means - entity_means + averaging @ raw_means,
+    connected = lowest_connected(len(periods), first, second)
+
+    def per_row(amounts: np.ndarray) -> np.ndarray:
+        return np.bincount(connected, amounts)[connected] / np.bincount(connected, sizes)[connected]
+
+    is_free = connected != np.arange(len(periods))
+    levels = _solve(first, second, overlap, deviations, is_free)
+    levels += per_row(values - sizes * levels)
+    result = {period: periods, "n_rows": sizes, "raw_mean": values / sizes, "adjusted_mean": levels}
+    return df.sparkSession.createDataFrame(pa.table(result))
+
+
+def _pair_sums(rows: DataFrame, measure: str, entity: str, period: str) -> DataFrame:
+    """For each period with itself and each later one, how much their entities ``overlap``.
+
+    The row of a period with itself also has its number of rows, the total of its values, and the
+    total of their deviations from their entities' means.
+    """
+    own = "OVER (PARTITION BY entity)"
+    cells = (
+        rows.groupBy(F.col(entity).alias("entity"), F.col(period).alias("period"))
+        .agg(F.count("*").alias("n"), F.sum(measure).alias("total"))
+        .selectExpr("*", f"n / sum(n) {own} AS share", f"sum(total) {own} AS own_total")
     )
-    by_period = F.map_from_arrays(F.lit(periods), F.lit(levels))
-    return totals.withColumn("adjusted_mean", by_period[F.col(period)])
-
-
-def _entity_sums(
-    rows: DataFrame, measure: str, entity: str, period: str, periods: Sequence[int]
-) -> tuple[np.ndarray, np.ndarray]:
-    """Summed over each period's rows: their entity's share of rows in each period, and its mean."""
-    counts = ", ".join(f"count_if({quoted(period)} = {value:d})" for value in periods)
-    overlaps = ", ".join(f"sum(share * counts[{other}])" for other in range(len(periods)))
-    sums = (
-        rows.groupBy(entity)
+    return (
+        cells.groupBy("entity")
+        .agg(F.sort_array(F.collect_list(F.struct(*cells.columns[1:]))).alias("cells"))
+        .selectExpr("cells", "posexplode(cells) AS (position, first)")
+        .selectExpr("first", "explode(slice(cells, position + 1, size(cells))) AS second")
+        .groupBy(F.col("first.period").alias("first"), F.col("second.period").alias("second"))
         .agg(
-            F.expr(f"array({counts}) AS counts"),
-            F.count("*").alias("n_own"),
-            F.avg(measure).alias("own_mean"),
+            F.expr("sum(first.share * second.n) AS overlap"),
+            F.expr("sum(first.n) AS n_rows"),
+            F.expr("sum(first.total) AS total"),
+            F.expr("sum(first.total - first.share * first.own_total) AS deviation"),
         )
-        .select("*", F.posexplode("counts").alias("position", "n"))
-        .where("n > 0")
-        .withColumn("share", F.expr("n / n_own"))
-        .groupBy("position")
-        .agg(F.expr(f"array({overlaps})"), F.expr("sum(n * own_mean)"))
-        .collect()
     )
-    _, overlap, entity_means = zip(*sorted(sums))
-    return np.array(overlap), np.array(entity_means)
 
 
-def _connected(linked: np.ndarray) -> np.ndarray:
-    """The transitive closure of a reflexive relation."""
-    while not np.array_equal(wider := linked.astype(float) @ linked > 0, linked):
-        linked = wider
-    return linked
+def _solve(
+    first: np.ndarray, second: np.ndarray, weights: np.ndarray, wanted: np.ndarray, free: np.ndarray
+) -> np.ndarray:
+    """Levels whose weighted differences to their neighbours add up to ``wanted``.
+
+    Those that are not ``free`` stay 0. Conjugate gradients touch only the pairs that occur.
+    """
+    n = len(wanted)
+
+    def at_ends(amounts: np.ndarray, sign: int) -> np.ndarray:
+        return np.bincount(first, amounts, n) + sign * np.bincount(second, amounts, n)
+
+    scale = np.divide(1, at_ends(weights * (first != second), 1), out=np.zeros(n), where=free)
+    levels, residual = np.zeros(n), wanted * free
+    direction = scale * residual
+    size = start = residual @ direction
+    for _ in range(_STEPS_PER_PERIOD * n + 1):
+        if size <= _RESIDUAL**2 * start:
+            return levels
+        effect = at_ends(weights * (direction[first] - direction[second]), -1) * free
+        step = size / (direction @ effect)
+        levels, residual = levels + step * direction, residual - step * effect
+        size, before = residual @ (scale * residual), size
+        direction = scale * residual + size / before * direction
+    raise ArithmeticError("The period levels did not converge")

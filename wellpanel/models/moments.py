@@ -9,14 +9,12 @@ from functools import cached_property
 import numpy as np
 from pyspark.sql import DataFrame
 
-from wellpanel.operators.cross_products import origin_of, product_sums
+from wellpanel.operators.cross_products import co_moments
 
 # Below these relative sizes, a spread or an eigenvalue is floating-point noise.
 _CONSTANT = 1e-12
 _COLLINEAR = 1e-11
 
-_FAR_ORIGIN_STDDEVS = 3
-
 
 @dataclass(frozen=True)
 class Moments:
@@ -89,31 +87,18 @@ class Moments:
 
 
 def grouped_moments(
-    df: DataFrame, columns: Sequence[str], by: Sequence[str], origin: Sequence[float] = ()
+    df: DataFrame, columns: Sequence[str], by: Sequence[str]
 ) -> dict[tuple, Moments]:
     """The moments of ``columns`` for each combination of ``by``, of which there must be few.
 
-    Within a group, a column must have a value in all rows or in none; then it counts as constant.
+    Within a group, a column must have a value in all rows or in none; then it counts as 0.
     """
-    origin = origin or origin_of(df, columns)
-    groups = {}
-    for *key, n, sums, lows, highs, products in product_sums(df, columns, origin, by).collect():
-        sums, lows, highs, products = (
-            np.nan_to_num(np.array(values, dtype=float)) for values in (sums, lows, highs, products)
-        )
-        shifted = Moments.of_sums(n, sums, products)
-        # The sums would leave a constant column with a trace of spread.
-        varies = lows < highs
-        mean = origin + np.where(varies, shifted.mean, lows)
-        groups[tuple(key)] = Moments(n, mean, shifted.scatter * np.outer(varies, varies))
-    return groups
+    return {
+        tuple(key): Moments(n, *(np.nan_to_num(np.array(part, float)) for part in (means, scatter)))
+        for *key, n, means, scatter in co_moments(df, columns, by).collect()
+    }
 
 
 def moments(df: DataFrame, columns: Sequence[str]) -> Moments:
     """The moments of non-null ``columns`` over all rows; all zero if there are none."""
-    origin = origin_of(df, columns)
-    summary = grouped_moments(df, columns, [], origin)[()]
-    # A table that starts with outliers costs the digits that tell collinear columns from others.
-    if (np.abs(summary.mean - origin) * summary.scale > _FAR_ORIGIN_STDDEVS).any():
-        summary = grouped_moments(df, columns, [], summary.mean.tolist())[()]
-    return summary
+    return grouped_moments(df, columns, [])[()]

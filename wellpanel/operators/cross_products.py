@@ -1,28 +1,19 @@
-"""Sums of columns and of their pairwise products, from which correlations and linear fits follow.
+"""Means and co-moments by group, from which correlations and linear fits follow.
 
 Plain sums compile to one tight loop, several times faster than a ``covar`` or ``corr`` aggregate
-for each pair. They lose digits on values far from 0, so they are taken around an origin.
+for each pair, but they lose digits on values far from 0. So a first pass finds each group's own
+means, and the second sums around them. Neither depends on the order of the rows.
 """
 
 from __future__ import annotations
 
-import statistics
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wellpanel.functions.text import quoted, sql_double
-
-_ORIGIN_ROWS = 101
-
-
-def origin_of(df: DataFrame, columns: Sequence[str]) -> list[float]:
-    """An ordinary value of each column. Which one it is affects nothing but rounding."""
-    rows = df.select(*columns).take(_ORIGIN_ROWS)
-    known = ([row[name] for row in rows if row[name] is not None] for name in columns)
-    return [float(statistics.median_low(values or [0])) for values in known]
+from wellpanel.functions.text import quoted
 
 
 def null_pattern(columns: Sequence[str]) -> Column:
@@ -31,60 +22,71 @@ def null_pattern(columns: Sequence[str]) -> Column:
     return F.expr(" + ".join(bits))
 
 
-def product_sums(
-    df: DataFrame, columns: Sequence[str], origin: Sequence[float], by: Sequence[str]
-) -> DataFrame:
-    """Per group, ``n`` rows and the ``sums``, ``lows``, ``highs`` and matrix of ``products``.
+def co_moments(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """Per group, ``n`` rows, the ``means``, and the summed products of deviations, ``scatter``.
 
-    All are arrays in the order of ``columns``, and are of the values less their ``origin``.
+    Both are arrays in the order of ``columns``. A constant column has exactly its value as mean and
+    no scatter. The groups must be few whatever the data, for their means are broadcast.
     """
-    indexes = range(len(columns))
-    shifted = [f"{quoted(columns[i])} - {sql_double(origin[i])} AS _{i}" for i in indexes]
 
-    def array(item) -> str:
-        return f"array({', '.join(map(item, indexes))})"
+    def array(item: Callable[[int], str]) -> str:
+        return f"array({', '.join(map(item, range(len(columns))))})"
 
-    def products_with(i: int) -> str:
-        return array(lambda j: f"sum(_{min(i, j)} * _{max(i, j)})")
+    def scatter(i: int, j: int) -> str:
+        return f"sum(_{min(i, j)} * _{max(i, j)}) - sum(_{i}) * avg(_{j})"
 
+    def centre(name: str) -> Column:
+        return F.when(F.min(name) < F.max(name), F.avg(name)).otherwise(F.min(name))
+
+    names = list(map(quoted, columns))
+    rows = df.withColumn("_group", F.struct(F.lit(0), *by))
+    centres = rows.groupBy("_group").agg(*(centre(n).alias(f"_at{i}") for i, n in enumerate(names)))
     return (
-        df.selectExpr(*map(quoted, by), *shifted)
+        rows.join(F.broadcast(centres), "_group")
+        .selectExpr("*", *(f"{name} - _at{i} AS _{i}" for i, name in enumerate(names)))
         .groupBy(*by)
         .agg(
             F.expr("count(*) AS n"),
-            F.expr(f"{array('sum(_{})'.format)} AS sums"),
-            F.expr(f"{array('min(_{})'.format)} AS lows"),
-            F.expr(f"{array('max(_{})'.format)} AS highs"),
-            F.expr(f"{array(products_with)} AS products"),
+            F.expr(f"{array('max(_at{0}) + avg(_{0})'.format)} AS means"),
+            F.expr(f"{array(lambda i: array(lambda j: scatter(i, j)))} AS scatter"),
         )
     )
 
 
 def correlations(df: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """Pearson's coefficient for each pair of measures, over the rows that have both; one pass.
+    """Pearson's coefficient for each pair of measures, over the rows that have both.
 
-    Rows are summed by which measures they have, and each pair adds up the sums that it is in.
-    The coefficient is null where either measure is constant on those rows.
+    Rows are grouped by which measures they have, and each pair pools the groups that it is in. The
+    coefficient is null where either measure is constant on those rows.
     """
     measures = sorted(measures)
     rows = df.withColumn("_pattern", null_pattern(measures))
-    by_pattern = product_sums(rows, measures, origin_of(df, measures), ["_pattern"])
-
     pairs = combinations(range(len(measures)), 2)
     each_pair = f"inline(array({', '.join(f'({a} AS a, {b} AS b)' for a, b in pairs)}))"
     no_rows = df.sparkSession.range(1, numPartitions=1).selectExpr(each_pair, "0L AS n")
 
-    def scatter(x: str, y: str) -> Column:
-        from_means = f"try_divide(sum(sums[{x}]) * sum(sums[{y}]), sum(n))"
-        return F.expr(f"sum(products[{x}][{y}]) - {from_means}")
+    def gap(x: str) -> Column:
+        pair = "OVER (PARTITION BY a, b)"
+        return F.expr(f"means[{x}] - try_divide(sum(n * means[{x}]) {pair}, sum(n) {pair})")
 
-    both_vary = F.expr("min(lows[a]) < max(highs[a]) AND min(lows[b]) < max(highs[b])")
-    coefficient = F.try_divide(scatter("a", "b"), F.sqrt(scatter("a", "a") * scatter("b", "b")))
+    def pooled(x: str, y: str) -> Column:
+        return F.expr(f"sum(scatter[{x}][{y}] + n * gap_{x} * gap_{y})")
+
+    def varies(x: str) -> Column:
+        return F.expr(f"max(scatter[{x}][{x}]) > 0 OR min(means[{x}]) < max(means[{x}])")
+
+    coefficient = F.try_divide(pooled("a", "b"), F.sqrt(pooled("a", "a") * pooled("b", "b")))
     names = F.lit(measures)
     return (
-        by_pattern.selectExpr("*", each_pair)
-        .where("products[a][b] IS NOT NULL")
+        co_moments(rows, measures, ["_pattern"])
+        .selectExpr("*", each_pair)
+        .where("scatter[a][b] IS NOT NULL")
         .unionByName(no_rows, allowMissingColumns=True)
-        .groupBy(names[F.col("a")].alias("measure_a"), names[F.col("b")].alias("measure_b"))
-        .agg(F.sum("n").alias("n_rows"), F.when(both_vary, coefficient).alias("correlation"))
+        .withColumns({"gap_a": gap("a"), "gap_b": gap("b")})
+        .groupBy("a", "b")
+        .agg(
+            F.sum("n").alias("n_rows"),
+            F.when(varies("a") & varies("b"), coefficient).alias("correlation"),
+        )
+        .select(*(names[F.col(x)].alias(f"measure_{x}") for x in "ab"), "n_rows", "correlation")
     )

@@ -84,6 +84,16 @@ def chain_ends(links: DataFrame, source: str, target: str) -> DataFrame:
     )
 
 
+def lowest_connected(n_nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each node of a graph in memory, the lowest that the links ``a`` to ``b`` lead to."""
+    root = np.arange(n_nodes)
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
+
+
 def _moves(edges: DataFrame, seed: int) -> DataFrame:
     hashed = edges.withColumns({f"{end}_hash": F.xxhash64(F.lit(seed), end) for end in ("a", "b")})
     kind = edges.schema["a"].dataType.simpleString()
@@ -102,11 +112,6 @@ def _lowest_in_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         )
         nodes = ends.drop_duplicates("name").sort_values("hash")
         names = pd.Index(nodes["name"])
-        a, b = names.get_indexer(batch.a), names.get_indexer(batch.b)
-        root = np.arange(len(names))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root != root[root]).any():
-                root = root[root]
+        root = lowest_connected(len(names), names.get_indexer(batch.a), names.get_indexer(batch.b))
         hashes = nodes["hash"].to_numpy()
         yield pd.DataFrame({"name": names, "component": names[root], "hash": hashes[root]})

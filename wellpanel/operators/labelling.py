@@ -20,16 +20,17 @@ from wellpanel.operators.series import complete
 
 RuleSets = Mapping[str, Sequence[Rule]]
 
-# Rules are hand-kept settings that become part of the plan. A table beyond this size is
-# something else and is refused, never cut short.
 MAX_RULES = 2_000
 
 
-def load_rule_sets(rule_table: DataFrame) -> RuleSets:
-    """The rule sets of a rule table, each in order of ``rule_no`` and then ``rule_id``."""
-    rows = rule_table.orderBy("rule_no", "rule_id").take(MAX_RULES + 1)
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"A rule table may hold at most {MAX_RULES} rules")
+def load_rule_sets(rule_table: DataFrame, max_rules: int = MAX_RULES) -> RuleSets:
+    """The rule sets of a rule table, each in order of ``rule_no`` and then ``rule_id``.
+
+    Rules become part of the plan, so a table with more than ``max_rules`` is refused.
+    """
+    rows = rule_table.orderBy("rule_no", "rule_id").take(max_rules + 1)
+    if len(rows) > max_rules:
+        raise ValueError(f"A rule table may hold at most {max_rules} rules")
 
     def listed(names: Sequence[str | None]) -> tuple[str, ...]:
         return tuple(name for name in names if name is not None)

@@ -1,116 +1,124 @@
 """Pareto tiers on three measures, where higher is better.
 
 One point beats another if it is at least as high on all three and higher on one. Tier 1 holds
-the points that none beats, tier 2 those that only tier 1 beats, and so on.
+the points that none beats, tier 2 those that only tier 1 beats, and so on. A point's tier is thus
+the length of the longest chain of points down to it.
 """
 
 from __future__ import annotations
 
 import math
-from bisect import bisect_left, bisect_right
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wellpanel.functions.arithmetic import n_passed
 from wellpanel.operators.harmonise import stack
 from wellpanel.operators.joins import lookup_join
 from wellpanel.operators.series import complete
 from wellpanel.operators.skew import range_slices
-from wellpanel.runtime import checkpoint, checkpoint_counted, task_rows
+from wellpanel.runtime import checkpoint, checkpoint_counted, checkpoint_measured, task_rows
 
 _SLABS = ("_slab_x", "_slab_y", "_slab_z")
-_FEWEST_SLABS = 8
+# The coarse grid is cut at these quantiles, which grow denser towards the top.
+_GRID_QUANTILES = [1 - 0.8**step for step in range(1, 41)]
+_GRID_ERROR = 1e-4
 
 
 def top_tiers(df: DataFrame, measures: Sequence[str], n_tiers: int) -> DataFrame:
     """The rows in the first ``n_tiers`` tiers, with their ``tier``; rows with a null have none.
 
-    A row beyond the last tier within its own partition is beyond it overall, which disposes of
-    nearly all rows without a shuffle. If more remain than one task should take, as when the
-    measures oppose each other, the tiers are peeled off in parallel.
+    A filter on a coarse grid disposes of most rows. The others are cut into slabs along each axis,
+    one for each task's worth of points. All start in tier 1, and every sweep over the slabs moves
+    points below those that beat them, which settles at least one more tier.
     """
     axes = list(measures)
     if len(axes) != len(_SLABS):
         raise ValueError("Pareto tiers take exactly three measures")
-
-    def contenders_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        kept = [_within_tiers(batch, axes, n_tiers) for batch in batches]
-        if kept:
-            yield _within_tiers(pd.concat(kept), axes, n_tiers)[axes]
-
-    rows = checkpoint(complete(df, *axes))
-    points = rows.select(*axes)
-    contenders = points.mapInPandas(contenders_of, points.schema)
-    points, n_points = checkpoint_counted(contenders.distinct())
-    n_slabs = math.ceil(n_points / task_rows(df.sparkSession))
-    if n_slabs > 1:
-        tiers = _peel(points, axes, n_tiers, max(n_slabs, _FEWEST_SLABS))
-    else:
-        schema = points.withColumn("tier", F.lit(None).cast("bigint")).schema
-        tiers = points.groupBy().applyInPandas(
-            lambda few: _within_tiers(few, axes, n_tiers), schema
-        )
-    return lookup_join(rows, tiers, axes, "inner")
-
-
-def _peel(points: DataFrame, axes: list[str], n_tiers: int, n_slabs: int) -> DataFrame:
+    rows = _contenders(checkpoint(complete(df, *axes)), axes, n_tiers)
+    points, n_points = checkpoint_counted(rows.select(*axes).distinct())
+    n_slabs = max(1, math.ceil(n_points / task_rows(df.sparkSession)))
     # The other two axes break ties, so slabs are even and a better point is never in a lower one.
     for turn, slab in enumerate(_SLABS):
         points = range_slices(points, axes[turn:] + axes[:turn], n_slabs, slab)
-    tiers = []
-    for tier in range(1, n_tiers + 1):
-        front = checkpoint(_unbeaten(points, axes, n_slabs).select(*axes))
-        tiers.append(front.withColumn("tier", F.lit(tier).cast("bigint")))
-        points, n_left = checkpoint_counted(points.join(front.hint("merge"), axes, "left_anti"))
-        if not n_left:
+
+    points, state = points.withColumn("tier", F.lit(1).cast("bigint")), None
+    for _ in range(n_tiers):
+        before, swept = state, _sweep(points, axes, n_tiers, n_slabs)
+        points, state = checkpoint_measured(swept, n=F.count("*"), tiers=F.sum("tier"))
+        if state == before:
             break
-    return stack(*tiers)
+    return lookup_join(rows, points.select(*axes, "tier"), axes, "inner")
+
 
+def _contenders(rows: DataFrame, axes: list[str], n_tiers: int) -> DataFrame:
+    """The rows but those whose grid cell lies below a chain of ``n_tiers`` filled cells."""
+    cuts = rows.approxQuantile(axes, _GRID_QUANTILES, _GRID_ERROR)
+    x, y, z = (n_passed(axis, sorted(set(own))) for axis, own in zip(axes, cuts))
+    side = len(_GRID_QUANTILES) + 1
+    filled = np.zeros((side, side, side), bool)
+    filled.flat[rows.select((x * side + y) * side + z).distinct().toArrow()[0].to_numpy()] = True
+    beaten = np.ones_like(filled)
+    for _ in range(n_tiers):
+        reach = np.flip(filled & beaten)
+        for axis in range(reach.ndim):
+            reach = np.logical_or.accumulate(reach, axis)
+        beaten = np.pad(np.flip(reach)[1:, 1:, 1:], (0, 1))
+    floors = F.expr(f"array({', '.join(map(str, beaten.sum(axis=2).ravel()))})")
+    return rows.where(z >= floors[x * side + y])
 
-def _unbeaten(points: DataFrame, axes: list[str], n_slabs: int) -> DataFrame:
-    """The points that none beats.
+
+def _sweep(points: DataFrame, axes: list[str], n_tiers: int, n_slabs: int) -> DataFrame:
+    """Put each point at least one tier below all that beat it, and drop those beyond the last.
 
     A better point either lies in higher slabs on all axes, which the grid of slabs shows, or
     shares a slab with the beaten one, where one task sees both.
     """
     x, y, z = _SLABS
     empty_grid = points.sparkSession.range(n_slabs**2).selectExpr(
-        f"int(id DIV {n_slabs}) AS {x}", f"int(id % {n_slabs}) AS {y}", f"-1 AS {z}"
+        f"int(id DIV {n_slabs}) AS {x}", f"int(id % {n_slabs}) AS {y}", f"-1 AS {z}", "0L AS tier"
     )
-    grid = stack(empty_grid, points.select(x, y, z)).groupBy(x, y).agg(F.max(z).alias("_beyond"))
+    tops = {f"_top_{n}": F.when(F.col("tier") >= n, F.col(z)) for n in range(1, n_tiers + 1)}
+    cells = stack(empty_grid, points.select(x, y, z, "tier")).groupBy(x, y)
+    grid = cells.agg(*(F.max(top).alias(name) for name, top in tops.items()))
     for fixed, along in ((x, y), (y, x)):
         higher = Window.partitionBy(fixed).orderBy(F.desc(along))
         higher = higher.rowsBetween(Window.unboundedPreceding, -1)
-        grid = grid.withColumn("_beyond", F.max("_beyond").over(higher))
+        grid = grid.withColumns({name: F.max(name).over(higher) for name in tops})
 
-    left = lookup_join(points, grid.fillna(-1), [x, y]).where(F.col("_beyond") <= F.col(z))
+    n_tiers_above = sum((F.col(name) > F.col(z)).cast("bigint") for name in tops)
+    left = lookup_join(points, grid.fillna(-1), [x, y])
+    left = left.withColumn("tier", F.greatest("tier", 1 + n_tiers_above)).drop(*tops)
     for slab in _SLABS:
         by_slab = left.repartitionById(n_slabs, slab).groupBy(slab)
-        left = by_slab.applyInPandas(
-            lambda part: _within_tiers(part, axes, 1).drop(columns="tier"), left.schema
-        )
+        left = by_slab.applyInPandas(lambda part: _lowered(part, axes, n_tiers), left.schema)
     return left
 
 
-def _within_tiers(points: pd.DataFrame, axes: list[str], n_tiers: int) -> pd.DataFrame:
-    """The distinct points in the first tiers of ``points``, by one sweep down the first axis.
+def _lowered(points: pd.DataFrame, axes: list[str], n_tiers: int) -> pd.DataFrame:
+    """The distinct points of a slab, each at least one tier below those of them that beat it."""
+    points = points.sort_values(axes, ascending=False)
+    tiers, y, z = (points[name].to_numpy(copy=True) for name in ("tier", *axes[1:]))
+    for tier in range(1, n_tiers + 1):
+        among = np.flatnonzero(tiers >= tier)
+        beaten = among[_follows_a_higher(y[among], z[among])]
+        tiers[beaten] = tiers[beaten].clip(min=tier + 1)
+    return points.assign(tier=tiers)[tiers <= n_tiers]
+
+
+def _follows_a_higher(y: np.ndarray, z: np.ndarray) -> np.ndarray:
+    """Whether some earlier point is at least as high on both axes.
 
-    Each tier keeps the staircase of what it has seen so far: z rising, y falling. A point joins
-    the first tier whose staircase it rises above, and takes the place of the steps that it covers.
+    For blocks of every doubling size, the first half meets the second in one scan by falling ``y``.
     """
-    swept = points.drop_duplicates(axes).sort_values(axes, ascending=False)
-    staircases = [([], []) for _ in range(n_tiers)]
-    tiers = np.zeros(len(swept), dtype=np.int64)
-    for index, (y, z) in enumerate(swept[axes[1:]].to_numpy().tolist()):
-        for tier, (ys, zs) in enumerate(staircases, start=1):
-            start = bisect_left(zs, z)
-            if start == len(zs) or ys[start] < y:
-                end = bisect_right(zs, z)
-                while start > 0 and ys[start - 1] <= y:
-                    start -= 1
-                ys[start:end], zs[start:end], tiers[index] = [y], [z], tier
-                break
-    return swept.assign(tier=tiers)[tiers > 0]
+    n, beaten = len(y), np.zeros(len(y), bool)
+    by_y, z_rank = np.argsort(-y, kind="stable"), np.unique(z, return_inverse=True)[1] + 1
+    for level in range(n.bit_length()):
+        order = by_y[np.argsort(by_y >> level + 1, kind="stable")]
+        block, is_second = (order >> level + 1) * (n + 1), (order >> level) % 2 == 1
+        highest = np.maximum.accumulate(block + np.where(is_second, 0, z_rank[order]))
+        beaten[order] |= is_second & (highest >= block + z_rank[order])
+    return beaten

@@ -11,14 +11,14 @@ from wellpanel.columns import COUNTRY, YEAR
 from wellpanel.operators.joins import lookup_join
 from wellpanel.operators.series import complete
 
-# A quantile's position is off by at most the number of values divided by this.
-_QUANTILE_ACCURACY = 5_000
+# A KLL sketch of this size places a quantile to within 0.0002 of the values.
+_KLL_SIZE = 16_384
 # A theta sketch with 2**14 entries counts with a standard error of 0.8%.
 _THETA_BITS = 14
 # With 2**9 - 1 quantiles per group, a share is off by at most 1/512 and the sketch's error.
 _GRID_BITS = 9
-# Enough tasks to keep a large cluster busy.
-_MOST_TASKS = 8_192
+# A group's sketches are first merged in this many lots, so no task merges those of all others.
+_MERGE_LOTS = 256
 
 
 def quantiles(
@@ -26,19 +26,9 @@ def quantiles(
 ) -> DataFrame:
     """One row per group, measure with values and percent: about that percentile of its values."""
     fractions = _doubles(percent / 100 for percent in percents)
-    sketches = [
-        F.struct(
-            F.lit(measure).alias("measure"),
-            F.count(measure).alias("n_values"),
-            F.percentile_approx(measure, fractions, _QUANTILE_ACCURACY).alias("values"),
-        )
-        for measure in measures
-    ]
     percent = F.lit(list(percents))[F.col("position")].cast("bigint")
     return (
-        _grouped(df, by)
-        .agg(F.array(*sketches).alias("sketches"))
-        .select(*by, F.inline("sketches"))
+        _quantile_values(df, measures, fractions, by)
         .select("*", F.posexplode("values").alias("position", "quantile_value"))
         .select(*by, "measure", percent.alias("pct"), "n_values", "quantile_value")
     )
@@ -55,8 +45,10 @@ def entity_counts(df: DataFrame, entity: str = COUNTRY, period: str = YEAR) -> D
     # The window sees one sketch per period.
     so_far = F.theta_union_agg("names", _THETA_BITS).over(Window.orderBy(period))
     return (
-        _grouped(complete(df, period), [period])
-        .agg(F.count("*").alias("n_rows"), F.theta_sketch_agg(name, _THETA_BITS).alias("names"))
+        _in_lots(complete(df, period), [period])
+        .agg(F.count("*").alias("n"), F.theta_sketch_agg(name, _THETA_BITS).alias("names"))
+        .groupBy(period)
+        .agg(F.sum("n").alias("n_rows"), F.theta_union_agg("names", _THETA_BITS).alias("names"))
         .select(
             period,
             "n_rows",
@@ -75,9 +67,8 @@ def with_share_above(df: DataFrame, measure: str, by: Sequence[str]) -> DataFram
     n_steps = 2**_GRID_BITS
     rows = complete(df, measure)
     fractions = _doubles(step / n_steps for step in range(1, n_steps))
-    grids = _grouped(rows, by).agg(
-        F.percentile_approx(measure, fractions, _QUANTILE_ACCURACY).alias("_grid")
-    )
+    grids = _quantile_values(rows, [measure], fractions, by)
+    grids = grids.select(*by, F.col("values").alias("_grid"))
     placed = lookup_join(rows, grids, by, "inner").withColumn("_passed", F.lit(0))
     passed = F.col("_passed")
     for bit in reversed(range(_GRID_BITS)):
@@ -87,9 +78,34 @@ def with_share_above(df: DataFrame, measure: str, by: Sequence[str]) -> DataFram
     return placed.select(*df.columns, ((n_steps - 1 - passed) / n_steps).alias("share_above"))
 
 
-def _grouped(df: DataFrame, by: Sequence[str]) -> GroupedData:
-    """Every task sends a sketch per group to the one task that merges them, so use fewer tasks."""
-    return df.coalesce(_MOST_TASKS).groupBy(*by)
+def _quantile_values(
+    df: DataFrame, measures: Sequence[str], fractions: Column, by: Sequence[str]
+) -> DataFrame:
+    """For each group and ``measure`` with values: ``n_values``, and the quantiles' ``values``."""
+    sketches = [
+        F.struct(
+            F.lit(measure).alias("measure"),
+            F.count(measure).alias("n"),
+            F.kll_sketch_agg_double(F.col(measure).cast("double"), _KLL_SIZE).alias("sketch"),
+        )
+        for measure in measures
+    ]
+    merged = F.kll_merge_agg_double("sketch", _KLL_SIZE)
+    return (
+        _in_lots(df, by)
+        .agg(F.array(*sketches).alias("sketches"))
+        .select(*by, F.inline("sketches"))
+        .where("n > 0")
+        .groupBy(*by, "measure")
+        .agg(
+            F.sum("n").alias("n_values"),
+            F.kll_sketch_get_quantile_double(merged, fractions).alias("values"),
+        )
+    )
+
+
+def _in_lots(df: DataFrame, by: Sequence[str]) -> GroupedData:
+    return df.withColumn("_lot", F.spark_partition_id() % _MERGE_LOTS).groupBy(*by, "_lot")
 
 
 def _doubles(values: Iterable[float]) -> Column:

@@ -1,4 +1,4 @@
-"""Rank correlations, variance splits, exact medians, outliers and resampled intervals."""
+"""Rank correlations, variance splits, exact medians and outliers."""
 
 from __future__ import annotations
 
@@ -8,13 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wellpanel.columns import COUNTRY
-from wellpanel.functions.arithmetic import (
-    pearson,
-    percent_change,
-    poisson_one,
-    varies,
-    without_noise,
-)
+from wellpanel.functions.arithmetic import pearson, varies, without_noise
 from wellpanel.operators.joins import Lookup, join_all, lookup_join
 from wellpanel.operators.ranking import value_standings
 from wellpanel.operators.series import complete
@@ -25,9 +19,6 @@ from wellpanel.runtime import map_together
 _NORMAL_QUARTILE = 0.6745
 OUTLIER_Z = 3.5
 
-# With this many buckets, the width of an interval is right to about one percent.
-_BOOTSTRAP_BUCKETS = 4_096
-
 
 def rank_correlation(df: DataFrame, first: str, second: str, by: Sequence[str]) -> DataFrame:
     """Spearman's coefficient in each group; tied rows get the mean of the places they fill."""
@@ -113,46 +104,3 @@ def outliers(
     z_score = F.try_divide(_NORMAL_QUARTILE * distance, F.col("median_deviation"))
     has_enough = F.col("n_values") >= fewest_values
     return measured.where(has_enough & (z_score > z_limit)).drop("n_values")
-
-
-def bootstrap_mean_change(
-    base: DataFrame,
-    target: DataFrame,
-    measure: str,
-    n_resamples: int = 500,
-    confidence: float = 0.95,
-    seed: int = 0,
-) -> DataFrame:
-    """One row: the change of the mean in percent, and a percentile interval around it.
-
-    Each side's rows are dealt at random into a few thousand buckets, and a bucket enters a
-    resample a Poisson(1) number of times (Chamandy et al., 2012). A mean varies just as it would
-    if single rows were drawn, but each row is handled once and not once per resample.
-    """
-    values = base.select(F.lit(False).alias("is_target"), measure).unionByName(
-        target.select(F.lit(True).alias("is_target"), measure)
-    )
-    bucket = F.pmod(F.xxhash64(F.lit(seed), F.monotonically_increasing_id()), _BOOTSTRAP_BUCKETS)
-    change, is_original = F.col("change"), F.col("sample") == 0
-    draw = poisson_one(F.xxhash64(F.lit(seed), "is_target", "bucket", "sample"))
-    base_mean, target_mean = (
-        F.expr(f"try_divide(sum(if({side}, times * total, 0)), sum(if({side}, times * n, 0)))")
-        for side in ("NOT is_target", "is_target")
-    )
-    tail = (1 - confidence) / 2
-    ends = F.when(F.col("pct_change").isNotNull(), F.col("ends"))
-    return (
-        complete(values, measure)
-        .withColumn("bucket", bucket)
-        .groupBy("is_target", "bucket")
-        .agg(F.count("*").alias("n"), F.sum(measure).alias("total"))
-        .withColumn("sample", F.explode(F.sequence(F.lit(0), F.lit(n_resamples))))
-        .withColumn("times", F.when(is_original, 1).otherwise(draw))
-        .groupBy("sample")
-        .agg(percent_change(base_mean, target_mean).alias("change"))
-        .agg(
-            F.max(F.when(is_original, change)).alias("pct_change"),
-            F.percentile(F.when(~is_original, change), [tail, 1 - tail]).alias("ends"),
-        )
-        .select("pct_change", ends[0].alias("ci_low"), ends[1].alias("ci_high"))
-    )

@@ -1,10 +1,15 @@
-"""Jobs that learn from the figures: explanations, forecasts, estimates and likenesses."""
+"""Jobs that learn from the figures: explanations, forecasts, estimates and likenesses.
+
+A job that takes an ``output_root`` saves its result there under its own name, and its held-out
+figures, one row of ``metric`` and ``value`` each, under that name with ``_quality`` appended.
+"""
 
 from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wellpanel.columns import (
@@ -32,7 +37,8 @@ from wellpanel.operators.labelling import with_continent
 from wellpanel.operators.neighbours import nearest_neighbours
 from wellpanel.operators.pareto import top_tiers
 from wellpanel.operators.series import one_per_entity
-from wellpanel.runtime import checkpoint_measured
+from wellpanel.runtime import scratch_folder
+from wellpanel.sources.parquet import save
 from wellpanel.sources.tables import read_history, read_panel, read_snapshot
 
 _log = logging.getLogger(__name__)
@@ -61,12 +67,14 @@ def ladder_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def ladder_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
+def ladder_contributions(
+    spark: SparkSession, data_dir: str, output_root: str | None = None
+) -> DataFrame:
     """Split each country's 2021 happiness into what each other measure adds to a baseline.
 
-    The model, one curve per measure, learns from the years before 2021. ``baseline`` and the
-    ``from_*`` columns add up to ``predicted_score``, and with ``unexplained`` to the score. A
-    measure that a country lacks adds 0 and is counted in ``n_missing``.
+    The model, one curve per measure, learns from those rows before 2021 that have all seven
+    measures. ``baseline`` and the ``from_*`` columns add up to ``predicted_score``, and with
+    ``unexplained`` to the score. A measure that a country lacks adds 0 and counts in ``n_missing``.
     """
     fit = fit_additive(_earlier_years(spark, data_dir), LADDER, EXPLAINING_MEASURES)
     parts = {f"from_{measure}": part for measure, part in fit.contributions.items()}
@@ -81,39 +89,42 @@ def ladder_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     return _assessed(
         explained,
-        "Happiness model on the snapshot",
+        output_root,
+        "ladder_contributions",
         rmse=root_mean_square(F.col("unexplained")),
         rmse_of_baseline=root_mean_square(F.col(LADDER) - F.col("baseline")),
     )
 
 
-def ladder_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def ladder_forecast(
+    spark: SparkSession, data_dir: str, output_root: str | None = None
+) -> DataFrame:
     """Each country's 2021 happiness as forecast from earlier years, beside the real score.
 
-    The forecast's mean absolute error is logged, with that of repeating the last score.
+    The forecast's mean absolute error is saved, with that of repeating the last score.
     """
     forecasts = smoothed_forecasts(_earlier_years(spark, data_dir), LADDER)
     actual = one_per_entity(read_snapshot(spark, data_dir, [COUNTRY, LADDER]), [LADDER])
     compared = forecasts.join(actual, COUNTRY, "left")
     return _assessed(
         compared.toDF(COUNTRY, "last_score", "predicted_score", "actual_score"),
-        "Happiness forecast",
+        output_root,
+        "ladder_forecast",
         mae=F.expr("avg(abs(predicted_score - actual_score))"),
         mae_of_last_score=F.expr("avg(abs(last_score - actual_score))"),
     )
 
 
-def gdp_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
+def gdp_imputation(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Every history row with a GDP estimate from its other figures, used where GDP is missing.
 
-    No estimate comes from a model that saw the row's country, so the logged error on known
+    No estimate comes from a model that saw the row's country, so the saved error on known
     values is a held-out one.
     """
     features = [YEAR, *(measure for measure in ALL_MEASURES if measure != GDP)]
     history = read_history(spark, data_dir, [COUNTRY, YEAR, *ALL_MEASURES])
     estimated, rmse, stddev = estimate(history, GDP, features, "estimated_gdp")
-    _log.info("GDP estimates for held-out countries: %s", {"rmse": rmse, "stddev_of_gdp": stddev})
-    return estimated.select(
+    filled = estimated.select(
         COUNTRY,
         YEAR,
         F.col(GDP).alias(HISTORY_NAMES[GDP]),
@@ -121,12 +132,16 @@ def gdp_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(GDP, "estimated_gdp").alias("filled_gdp"),
         F.col(GDP).isNull().alias("is_imputed"),
     )
+    figures = {"rmse": F.lit(rmse), "stddev_of_gdp": F.lit(stddev)}
+    return _assessed(filled, output_root, "gdp_imputation", **figures)
 
 
-def continent_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def continent_classifier(
+    spark: SparkSession, data_dir: str, output_root: str | None = None
+) -> DataFrame:
     """The continent that each 2021 row's figures resemble, also where the rules name none.
 
-    No prediction comes from a model that saw the row's country, so the logged accuracy is a
+    No prediction comes from a model that saw the row's country, so the saved accuracy is a
     held-out one.
     """
     rows = with_continent(read_snapshot(spark, data_dir, [COUNTRY, REGION, *ALL_MEASURES]))
@@ -138,14 +153,15 @@ def continent_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
     return _assessed(
         predicted.select(COUNTRY, REGION, CONTINENT, "predicted_continent"),
-        "Continents of held-out countries",
+        output_root,
+        "continent_classifier",
         accuracy=accuracy(F.col("predicted_continent")),
         accuracy_of_commonest=F.greatest(*(accuracy(rule.label) for rule in CONTINENT_RULES)),
     )
 
 
 def peer_countries(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    """For each country, the five whose standardised 2021 figures lie nearest to its own."""
+    """For each country, five whose standardised 2021 figures lie near, mostly the nearest."""
     return nearest_neighbours(_profiles(spark, data_dir).table, ALL_MEASURES, k)
 
 
@@ -178,8 +194,16 @@ def _profiles(spark: SparkSession, data_dir: str) -> Profiles:
     return standard_profiles(read_snapshot(spark, data_dir, [COUNTRY, *ALL_MEASURES]), ALL_MEASURES)
 
 
-def _assessed(predictions: DataFrame, subject: str, **metrics: Column) -> DataFrame:
-    """Compute the predictions once, and log how good they are from that same pass."""
-    kept, measured = checkpoint_measured(predictions, **metrics)
-    _log.info("%s: %s", subject, measured)
-    return kept
+def _assessed(
+    predictions: DataFrame, output_root: str | None, name: str, **metrics: Column
+) -> DataFrame:
+    """Save the predictions, and beside them how good they are, as measured in that same pass."""
+    spark, observation = predictions.sparkSession, Observation()
+    output_root = output_root or scratch_folder(spark, "models")
+    named = [metric.cast("double").alias(label) for label, metric in metrics.items()]
+    observed = predictions.observe(observation, F.count("*").cast("double").alias("n_rows"), *named)
+    saved, measured = save(observed, output_root, name), observation.get
+    quality = pa.table({"metric": list(measured), "value": list(measured.values())})
+    save(spark.createDataFrame(quality).coalesce(1), output_root, f"{name}_quality")
+    _log.info("Quality of %s: %s", name, measured)
+    return saved

@@ -16,6 +16,7 @@ from wellpanel.columns import (
     YEAR,
 )
 from wellpanel.operators import sketches, statistics
+from wellpanel.operators.bootstrap import bootstrap_mean_change
 from wellpanel.operators.cross_products import correlations
 from wellpanel.operators.series import complete
 from wellpanel.sources.tables import read_history, read_panel, read_snapshot
@@ -69,4 +70,4 @@ def gdp_change_bootstrap(
     If the interval includes 0, the change may be chance.
     """
     base = read_history(spark, data_dir).where(F.col(YEAR) == base_year)
-    return statistics.bootstrap_mean_change(base, read_snapshot(spark, data_dir), GDP, seed=seed)
+    return bootstrap_mean_change(base, read_snapshot(spark, data_dir), GDP, seed=seed)
