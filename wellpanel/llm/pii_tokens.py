@@ -78,6 +78,8 @@ class Tokens:
         seen_before = np.zeros(len(nodes), np.uint64)
         for earlier, later in skips:
             seen_before[later] = 1 + (nodes[later] - nodes[earlier] <= _STUTTER_TOKENS)
+        # The chain already ties a token to the next; a second edge would count its say twice.
+        skips = [(a[nodes[b] > nodes[a] + 1], b[nodes[b] > nodes[a] + 1]) for a, b in skips]
 
         two_before = word_hashes(lower, *neighbour(-2))
         cues = [
