@@ -9,12 +9,12 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.datasets import odd_tables, write_tables
-from tests.sessions import LARGE_SCALE
+from tests.sessions import EVENT_LOG, LARGE_SCALE
 from wellpanel.runtime import SESSION_SETTINGS, settings
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
         .config(map=SESSION_SETTINGS)
@@ -23,6 +23,8 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.ui.retainedExecutions", "10")
+        .config(map=EVENT_LOG)
+        .config("spark.eventLog.dir", str(tmp_path_factory.mktemp("events")))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 import io
-from contextlib import redirect_stdout
+import json
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
+from dataclasses import dataclass
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +16,45 @@ from wellpanel.runtime import TASK_ROWS_SETTING
 # Nothing may be broadcast for its size, and forty rows are too many for one task.
 LARGE_SCALE = {"spark.sql.autoBroadcastJoinThreshold": "-1", TASK_ROWS_SETTING: "40"}
 
+# An event log of plain text, without the bulky events that ``work_done`` has no use for.
+EVENT_LOG = {
+    "spark.eventLog.enabled": "true",
+    "spark.eventLog.compress": "false",
+    "spark.eventLog.rolling.enabled": "false",
+    "spark.eventLog.excludedPatterns": ",".join(
+        f"SparkListener{event}"
+        for event in (
+            *("SQLExecutionStart", "SQLAdaptiveExecutionUpdate", "JobStart"),
+            *("StageSubmitted", "TaskStart", "TaskEnd"),
+        )
+    ),
+}
+
+
+@dataclass
+class Work:
+    n_jobs: int = 0
+    rows_read: int = 0
+    rows_shuffled: int = 0
+
+
+@contextmanager
+def work_done(spark: SparkSession) -> Iterator[Work]:
+    """Counts everything that Spark runs in a block, also what lies behind a checkpoint."""
+    (log,) = Path(spark.conf.get("spark.eventLog.dir")).glob("local-*")
+    events, work = spark.sparkContext._jsc.sc().listenerBus(), Work()
+    events.waitUntilEmpty()
+    with log.open() as lines:
+        lines.seek(0, io.SEEK_END)
+        yield work
+        events.waitUntilEmpty()
+        for event in map(json.loads, lines):
+            work.n_jobs += event["Event"] == "SparkListenerJobEnd"
+            if event["Event"] == "SparkListenerStageCompleted":
+                sums = {own["Name"]: own["Value"] for own in event["Stage Info"]["Accumulables"]}
+                work.rows_read += sums.get("internal.metrics.input.recordsRead", 0)
+                work.rows_shuffled += sums.get("internal.metrics.shuffle.write.recordsWritten", 0)
+
 
 def plan_of(df: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as printed:

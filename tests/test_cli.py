@@ -6,6 +6,7 @@ import re
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.test_jobs_match_sql import STATEMENTS
@@ -52,11 +53,22 @@ def test_the_report_runs_from_csv_folders(spark, tmp_path, command):
     assert_same_rows(read_report(spark, out), MAIN_FIGURES)
 
 
+def test_text_that_java_would_read_as_a_number_stops_the_csv_report(spark, tmp_path):
+    snapshot, history = write_csv_folders(tmp_path)
+    (file,) = Path(history).iterdir()
+    # The years are corrupted on purpose.
+    file.write_text(file.read_text().replace(",2019,", ",2019d,"))
+    paths = ["--snapshot", snapshot, "--history", history, "--out", str(tmp_path / "out")]
+    with pytest.raises(PySparkException, match="must be bigint: 2019d"):
+        main(["report", "--format", "csv", *paths])
+    assert not (tmp_path / "out").exists()
+
+
 def test_revisions_are_merged_into_a_new_and_then_the_stored_history(spark, odd_dir, tmp_path):
     merge = ["merge", "--feed", f"{odd_dir}/history_revisions.parquet", "--out", str(tmp_path)]
     main([*merge, "--history", f"{odd_dir}/wellbeing_history.parquet"])
     main(merge)
-    stored = stored_history(spark, str(tmp_path)).read()
+    stored = stored_history(spark, str(tmp_path))
     assert_matches_sql(stored, revisions_sql.HISTORY_UPSERT, odd_dir)
 
 
@@ -74,8 +86,8 @@ def test_files_are_ingested_once(spark, tmp_path):
     out = tmp_path / "out"
     for _ in range(2):
         main(["ingest", "--snapshot", snapshot, "--history", history, "--out", str(out)])
-    by_kind = spark.read.parquet(str(out / "panel")).groupBy("file_kind").count()
-    assert_same_rows(by_kind, [("snapshot", 13), ("history", 17)])
+    by_kind = spark.read.parquet(str(out / "lines")).groupBy("outcome", "file_kind").count()
+    assert_same_rows(by_kind, [("panel", "snapshot", 13), ("panel", "history", 17)])
 
 
 @pytest.mark.parametrize(
@@ -83,6 +95,6 @@ def test_files_are_ingested_once(spark, tmp_path):
 )
 def test_jobs_without_sql_run_on_empty_tables(spark, empty_dir, tmp_path, name):
     main(["run", name, "--data", empty_dir, "--out", str(tmp_path)])
-    (saved,) = tmp_path.iterdir()
+    (saved,) = set(tmp_path.iterdir()) - {tmp_path / f"{name}_quality"}
     n_fixed_rows = {"gdp_change_bootstrap": 1, "ladder_regression": 7}
     assert spark.read.parquet(str(saved)).count() == n_fixed_rows.get(name, 0)

@@ -60,12 +60,14 @@ def test_sources_in_different_layouts_stack_by_name(spark, any_ansi_mode):
 
 
 @pytest.mark.parametrize(
-    ("value", "kind"), [
-        ("NA", "double"),
-        ("NaN", "double"),
+    ("value", "kind"),
+    [
+        *((text, "double") for text in ("NA", "NaN", "7d", "5f", "0x1p3", "inf", "Infinity")),
+        ("1e999", "double"),
+        ("2019f", "bigint"),
         ("2019/20", "bigint"),
         (2019.5, "bigint"),
-    ]
+    ],
 )
 def test_a_value_that_is_not_the_number_fails_the_job(spark, any_ansi_mode, value, kind):
     df = spark.createDataFrame([(value,)], ["figure"])
@@ -73,6 +75,11 @@ def test_a_value_that_is_not_the_number_fails_the_job(spark, any_ansi_mode, valu
         conform(df, {"figure": kind}).collect()
 
 
+def test_decimal_and_scientific_text_is_a_number(spark, any_ansi_mode):
+    df = spark.createDataFrame([("1.0E-4",), (" -7 ",), ("+.5",), ("6.",)], ["figure"])
+    assert_same_rows(conform(df, {"figure": "double"}), [(1e-4,), (-7.0,), (0.5,), (6.0,)])
+
+
 def test_missing_columns_and_unusable_types_fail_at_once(spark):
     df = spark.range(1).select(F.lit(True).alias("year"))
     with pytest.raises(SchemaError, match="Missing columns .'name'."):

@@ -6,9 +6,18 @@ import re
 
 import pytest
 
-from tests.sessions import plan_of
-from wellpanel.plans import deliveries, questions, rankings, regions, rules, statistics, trends
-from wellpanel.sources.tables import read_history, read_panel, read_snapshot
+from tests.sessions import plan_of, work_done
+from wellpanel.plans import (
+    deliveries,
+    questions,
+    rankings,
+    regions,
+    report,
+    rules,
+    statistics,
+    trends,
+)
+from wellpanel.sources.tables import read_history, read_panel, read_snapshot, read_table
 
 
 def n_shuffles(plan: str) -> int:
@@ -41,10 +50,6 @@ def test_the_winner_is_picked_without_a_sort_and_broadcast(spark, small_dir):
         (rules.label_by_rule_table, 0),
         (deliveries.csv_header_names, 0),
         (rankings.top_k_rows, 0),
-        (rankings.rank_within_year, 0),
-        (rankings.leaders_per_year, 0),
-        (rankings.top_countries_history, 0),
-        (statistics.approx_rank_within_year, 0),
         (deliveries.csv_column_types, 1),
         (trends.ladder_by_year_wide, 1),
         (trends.latest_known_figures, 1),
@@ -55,3 +60,39 @@ def test_rows_stay_in_the_jvm_and_are_shuffled_no_more_than_needed(spark, small_
     plan = plan_of(job(spark, small_dir))
     assert n_shuffles(plan) == expected
     assert not re.search("Python|Pandas|CartesianProduct|NestedLoop", plan)
+
+
+@pytest.mark.parametrize(
+    ("job", "most_jobs", "most_scans", "most_shuffled"),
+    [
+        (rankings.rank_within_year, 8, 2, 1.6),
+        (rankings.leaders_per_year, 8, 2, 0.01),
+        (rankings.top_countries_history, 10, 1.1, 0.01),
+        (statistics.approx_rank_within_year, 8, 2, 0.01),
+        (regions.continent_most_frequent_leader, 14, 1.1, 1.1),
+        (report.report_with_restart, 30, 7.2, 0.2),
+    ],
+)
+def test_all_the_work_of_a_job_is_in_proportion_to_the_panel(
+    spark, medium_dir, job, most_jobs, most_scans, most_shuffled
+):
+    n_rows = read_panel(spark, medium_dir).count()
+    with work_done(spark) as work:
+        result = job(spark, medium_dir)
+        result.write.format("noop").mode("overwrite").save()
+    assert 0 < work.n_jobs <= most_jobs
+    assert n_rows <= work.rows_read <= most_scans * n_rows
+    assert work.rows_shuffled <= most_shuffled * n_rows
+    assert not re.search("Python|Pandas|CartesianProduct|NestedLoop", plan_of(result))
+
+
+def test_a_delivery_is_parsed_once_and_each_kind_of_file_is_read_apart(spark, medium_dir, tmp_path):
+    lines = read_table(spark, medium_dir, "csv_lines")
+    n_lines = lines.count()
+    with work_done(spark) as loading:
+        panel = deliveries.load_lines(lines, str(tmp_path)).panel
+    # One scan finds the headers, and one checks and writes the lines.
+    assert (loading.rows_read, loading.rows_shuffled) == (2 * n_lines, 0)
+    with work_done(spark) as reading:
+        snapshot = panel.where("file_kind = 'snapshot'").collect()
+    assert reading.rows_read == len(snapshot) < n_lines / 2

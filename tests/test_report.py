@@ -10,7 +10,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
-from tests.sessions import nothing_is_cached
+from tests.datasets import write_table, write_tables
+from tests.sessions import nothing_is_cached, work_done
 from tests.worked_example import ANSWERS, MAIN_FIGURES, write_csv_folders
 from wellpanel.functions.rules import Rule
 from wellpanel.operators.harmonise import SchemaError
@@ -57,7 +58,8 @@ def test_bad_deliveries_are_quarantined_and_change_no_answer(spark, tmp_path, ca
     assert "Quarantined 3 of 33 lines" in caplog.text
 
     quarantine, files, profile = (
-        spark.read.parquet(str(root / name)) for name in ("quarantine", "files", "profile")
+        spark.read.parquet(str(root / name))
+        for name in ("lines/outcome=quarantine", "files", "profile")
     )
     file_name = F.substring_index("file_path", "/", -1)
     assert_same_rows(
@@ -87,6 +89,19 @@ def test_a_restart_finishes_after_a_failure(spark, sources, tmp_path, monkeypatc
     assert_same_rows(read_report(spark, str(tmp_path)), MAIN_FIGURES)
 
 
+def test_a_restart_on_the_same_files_reads_no_row_and_a_changed_file_is_noticed(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "data", wellbeing_snapshot=[("First", "Asia", 5.0)])
+    report.report_with_restart(spark, data_dir, str(tmp_path / "out"))
+    with work_done(spark) as work:
+        report.report_with_restart(spark, data_dir, str(tmp_path / "out"))
+    assert work.rows_read == 0
+
+    late = Path(data_dir, "wellbeing_snapshot.parquet", "late.parquet")
+    write_table(late, "wellbeing_snapshot", [("Late", "Asia", 6.0)])
+    figures = report.report_with_restart(spark, data_dir, str(tmp_path / "out"))
+    assert figures.where(figures.folder == report.HAPPIEST).first().country_name == "Late"
+
+
 def test_a_restart_replaces_damaged_folders(spark, sources, tmp_path):
     run_report(*sources, str(tmp_path))
     # Made-up damage: one file cut short, and one left over from another attempt.

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import math
+import re
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_matches_sql, assert_same_rows
+from tests.sessions import plan_of
 from wellpanel.plans import revisions, revisions_sql, storage, storage_sql
 from wellpanel.sources import parquet, tables
 from wellpanel.sources.feeds import read_feed
@@ -17,7 +20,7 @@ from wellpanel.sources.stores import BatchFolders, UpsertTable
 
 
 def data_files(folder: Path) -> set[Path]:
-    return set(folder.rglob("part-*"))
+    return {file for file in folder.rglob("part-*") if not file.parent.name.startswith(".")}
 
 
 def test_a_save_replaces_rows_and_schema_and_spares_other_folders(spark, tmp_path):
@@ -77,6 +80,28 @@ def test_loading_an_edition_again_rewrites_no_other_year(spark, odd_dir, tmp_pat
     assert data_files(tmp_path) - data_files(edition) == other_years
 
 
+def test_a_refused_or_stopped_load_leaves_the_old_edition(spark, odd_dir, tmp_path, monkeypatch):
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    storage.edition_rollover(spark, odd_dir, str(tmp_path))
+    snapshot = tables.read_table(spark, odd_dir, tables.SNAPSHOT_TABLE)
+    with pytest.raises(PySparkException, match="must be double"):
+        storage.load_edition(snapshot.withColumn("ladder_score", F.lit("n/a")), str(tmp_path), 2021)
+    monkeypatch.setattr(parquet, "rename", stop)
+    with pytest.raises(RuntimeError, match="stopped"):
+        storage.load_edition(snapshot.limit(1), str(tmp_path), 2021)
+    stored = spark.read.parquet(str(tmp_path / storage.STORED_PANEL))
+    assert_matches_sql(tables.conform_history(stored), storage_sql.EDITION_ROLLOVER, odd_dir)
+
+
+def test_the_files_of_a_year_do_not_grow_with_the_tasks(spark, small_dir, tmp_path):
+    storage.store_by_year(tables.read_history(spark, small_dir).repartition(20), str(tmp_path))
+    snapshot = tables.read_table(spark, small_dir, tables.SNAPSHOT_TABLE)
+    stored = storage.load_edition(snapshot.repartition(20), str(tmp_path), 2021)
+    assert len(data_files(tmp_path)) == stored.select("year").distinct().count()
+
+
 def test_a_fingerprint_tells_moved_nulls_and_copies_but_not_order(spark):
     def of(*rows):
         return fingerprint(spark.createDataFrame(list(rows), "a double, b double"))
@@ -142,6 +167,27 @@ def test_a_stopped_merge_of_revisions_can_be_repeated(spark, odd_dir, tmp_path,
         merged = revisions.merge_revisions(feed, str(tmp_path))
         assert_matches_sql(merged, revisions_sql.HISTORY_UPSERT, odd_dir)
     assert_same_rows(
-        spark.read.parquet(str(tmp_path / "keyless_revisions")),
+        spark.read.parquet(str(tmp_path / "keyless_revisions")).drop("batch"),
         feed.where("country_name IS NULL OR year IS NULL").distinct(),
     )
+
+
+@pytest.mark.parametrize("order", [(0, 1, 2), (2, 0, 1, 2)])
+def test_the_feed_merged_in_pieces_in_any_order_equals_one_merge(spark, odd_dir, tmp_path, order):
+    revisions.store_history(tables.read_table(spark, odd_dir, tables.HISTORY_TABLE), str(tmp_path))
+    feed = read_feed(spark, tables.table_path(odd_dir, tables.REVISIONS_TABLE))
+    for piece in order:
+        merged = revisions.merge_revisions(feed.where(f"revision_id % 3 = {piece}"), str(tmp_path))
+    assert_matches_sql(merged, revisions_sql.HISTORY_UPSERT, odd_dir)
+
+
+def test_filters_and_projections_reach_a_store_with_pending_merges(
+    spark, large_scale, medium_dir, tmp_path
+):
+    revisions.store_history(tables.read_history(spark, medium_dir), str(tmp_path))
+    feed = read_feed(spark, tables.table_path(medium_dir, tables.REVISIONS_TABLE))
+    merged = revisions.merge_revisions(feed.where("revision_id % 500 = 0"), str(tmp_path))
+    plan = plan_of(merged.where("year = 2019").select("life_ladder"))
+    scans = re.findall(r"PushedFilters: (.*)\nReadSchema: (.*)", plan)
+    assert "LeftAnti" in plan and len(scans) >= 2
+    assert all("EqualTo(year,2019)" in pushed and "gdp" not in read for pushed, read in scans)

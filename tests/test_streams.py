@@ -12,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.datasets import odd_tables, write_table, write_tables
-from tests.sessions import nothing_is_cached
+from tests.sessions import nothing_is_cached, work_done
 from tests.worked_example import HISTORY_CSV, write_csv_folders
 from wellpanel.columns import SCORE_COLUMNS
 from wellpanel.plans import deliveries_sql, streams, streams_sql
@@ -112,17 +112,23 @@ def test_a_leader_that_is_lowered_or_deleted_gives_way(spark, tmp_path):
         )
 
 
-def test_daily_counts_can_forget_old_revisions_without_counting_them_again(spark, tmp_path):
-    data_dir = write_tables(tmp_path / "data")
-    job = DailyCounts(spark, str(tmp_path / "out"), forget_after="5 days")
-    n_forgotten = 0
-    for days in ([1, 2, 19, 20], [1, 18, 19]):
-        deliver(data_dir, [revision(day, "a", 5.0) for day in days])
-        query = job.start(stream_feed(spark, f"{data_dir}/history_revisions.parquet"))
-        query.awaitTermination()
-        n_forgotten += sum(step.stateOperators[0].numRowsRemoved for step in query.recentProgress)
-    assert n_forgotten == 2
-    assert_matches_sql(job.result(), streams_sql.DAILY_REVISION_COUNTS, data_dir)
+@pytest.mark.parametrize("job_class", [ScoreAlerts, RegionYearMeans])
+def test_a_small_batch_reads_only_its_own_buckets(spark, tmp_path, job_class):
+    plan, sql = JOBS[job_class]
+    names = [f"Land {number}" for number in range(16_000)]
+    data_dir = write_tables(
+        tmp_path / "data",
+        wellbeing_history=[(name, 2020, 5.0) for name in names],
+        wellbeing_snapshot=[(name, "North") for name in names],
+        history_revisions=[(100 + n, *revision(1, name, 6.0)[1:]) for n, name in enumerate(names)],
+    )
+    plan(spark, data_dir, str(tmp_path / "out"))
+    deliver(data_dir, [revision(2, names[0], 9.0), revision(3, names[1], 1.0)])
+    with work_done(spark) as work:
+        result = plan(spark, data_dir, str(tmp_path / "out"))
+    # Two of sixteen buckets, of at most three tables.
+    assert work.rows_read < 3.3 * len(names) * 2 / 16
+    assert_matches_sql(result, sql, data_dir)
 
 
 def test_the_history_has_its_leaders_before_any_revision_arrives(spark, tmp_path):
@@ -165,16 +171,30 @@ def test_lines_are_ingested_once_across_a_stop(spark, odd_dir, tmp_path, monkeyp
     write_table(inbox / "2.parquet", "csv_lines", [line for line in lines if line[0] < 2])
     per_file = run()
 
-    assert_matches_sql(job.panel.read_all(), deliveries_sql.CSV_INGEST_PANEL, odd_dir)
-    assert_matches_sql(job.quarantine.read_all(), deliveries_sql.CSV_QUARANTINE, odd_dir)
+    assert_matches_sql(job.panel(), deliveries_sql.CSV_INGEST_PANEL, odd_dir)
+    assert_matches_sql(job.quarantine(), deliveries_sql.CSV_QUARANTINE, odd_dir)
     data_lines = [file_id for file_id, _, line_no, text in lines if line_no > 1 and text]
     assert_same_rows(
         per_file.selectExpr("file_id", "n_accepted + n_rejected"),
         {(file_id, data_lines.count(file_id)) for file_id, *_ in lines},
     )
+    means = f"""
+        SELECT file_id, avg(ladder_score) AS avg_ladder_score
+        FROM ({deliveries_sql.CSV_INGEST_PANEL}) WHERE ladder_score IS NOT NULL GROUP BY file_id
+    """
+    assert_matches_sql(per_file.select("file_id", "avg_ladder_score").dropna(), means, odd_dir)
     assert nothing_is_cached(spark)
 
 
+def test_a_backlog_is_worked_off_in_batches_of_whole_files(spark, tmp_path):
+    snapshot_dir, history_dir = write_csv_folders(tmp_path)
+    Path(history_dir, "again.csv").write_text(HISTORY_CSV)
+    job = FileIngest(spark, str(tmp_path / "out"))
+    per_file = job.catch_up(stream_text(spark, snapshot_dir, history_dir, batch_bytes=1))
+    assert list(job.lines.finished()) == [1, 0]
+    assert_same_rows(per_file.select("n_accepted", "n_rejected"), [(13, 0), (17, 0), (17, 0)])
+
+
 def test_csv_files_are_picked_up_as_they_land(spark, tmp_path):
     snapshot_dir, history_dir = write_csv_folders(tmp_path)
     job = FileIngest(spark, str(tmp_path / "out"))

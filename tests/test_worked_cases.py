@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from tests.comparison import assert_same_rows
 from tests.datasets import write_tables
-from wellpanel.plans import quality, rankings, regions, report, revisions, trends
+from wellpanel.plans import quality, rankings, regions, report, revisions, rules, trends
 
 
 def test_a_renamed_series_is_joined_up_and_loses_its_slips(spark, tmp_path):
@@ -36,6 +36,17 @@ def test_a_renamed_series_is_joined_up_and_loses_its_slips(spark, tmp_path):
     )
 
 
+def test_spellings_of_a_name_merge_and_blank_names_drop_out(spark, tmp_path):
+    spellings = ["Caféland", "Caféland", " CAFÉLAND", "Cafe\u0301land ", "old land", "", "  "]
+    data_dir = write_tables(
+        tmp_path,
+        wellbeing_history=[(name, 2020, float(score)) for score, name in enumerate(spellings, 1)],
+        country_renames=[("Old Land", "caféland"), ("Caféland", "")],
+    )
+    cleaned = quality.cleaned_panel(spark, data_dir)
+    assert_same_rows(cleaned, [("Caféland", 2020, 3.0, None, None, 5, 0)])
+
+
 def test_a_past_report_knows_a_revision_only_once_it_was_received(spark, tmp_path):
     issued, received = datetime(2021, 4, 1), datetime(2021, 6, 1)
     data_dir = write_tables(
@@ -70,3 +81,99 @@ def test_equal_scores_leave_no_variance_to_split(spark, tmp_path):
     data_dir = write_tables(tmp_path, wellbeing_snapshot=snapshot)
     split = regions.continent_variance_split(spark, data_dir)
     assert_same_rows(split, [(2021, 10, 0.0, 0.0, None)])
+
+
+def gdp_revision(number: int, name: str, gdp: float | None, issued: int, received: int) -> tuple:
+    """A revision of 2020, issued and received in the given months; without a GDP it deletes."""
+    times = datetime(2021, issued, 1), datetime(2021, received, 1)
+    return number, name, 2020, "upsert" if gdp else "delete", None, gdp, None, *times
+
+
+def test_each_vintage_has_what_was_received_and_a_late_revision_overrides_nothing(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path,
+        wellbeing_history=[("a", 2020, None, 8.0), ("a", 2020, None, 9.0), (None, 2020, None, 6.0)],
+        history_revisions=[
+            *[gdp_revision(1, "b", 13.0, issued=4, received=4)] * 2,
+            gdp_revision(2, "a", 11.0, issued=5, received=5),
+            gdp_revision(3, "a", 99.0, issued=4, received=7),
+            gdp_revision(4, "b", None, issued=8, received=8),
+        ],
+    )
+    vintages = {4: (4, 9.0), 5: (3, 10.0), 7: (3, 10.0), 8: (2, 8.5)}
+    expected = [(date(2021, month, 1), *figures) for month, figures in vintages.items()]
+    assert_same_rows(revisions.gdp_mean_by_vintage(spark, data_dir), expected)
+
+
+def test_a_figure_holds_until_the_next_revision_even_a_delete_or_one_at_once(spark, tmp_path):
+    feed = [
+        *[gdp_revision(1, "a", 8.0, issued=4, received=9)] * 2,
+        gdp_revision(2, "a", 8.0, issued=4, received=4),
+        gdp_revision(9, "a", None, issued=5, received=5),
+        gdp_revision(3, "a", 7.0, issued=6, received=6),
+    ]
+    data_dir = write_tables(tmp_path, history_revisions=feed)
+    periods = revisions.revision_validity_periods(spark, data_dir)
+    assert_same_rows(
+        periods.selectExpr("revision_id", "month(valid_from)", "month(valid_to)", "is_current"),
+        [(1, 4, 4, False), (2, 4, 5, False), (3, 6, None, True)],
+    )
+
+
+def test_a_slipped_point_is_an_outlier_only_among_enough_varying_scores(spark, tmp_path):
+    scores = {"slip": (5, 6, 6.5, 7, 65), "few": (5, 6, 7, 65), "flat": (5, 5, 5, 6, 65)}
+    history = [(name, 2010 + n, own) for name in scores for n, own in enumerate(scores[name])]
+    found = quality.score_outliers(spark, write_tables(tmp_path, wellbeing_history=history))
+    assert_same_rows(found, [("slip", 2014, 65.0, 6.5, 0.5)])
+
+
+def test_a_streak_in_the_top_tenth_is_shared_on_a_tie_and_ends_at_a_gap(spark, tmp_path):
+    scores = {2015: (9, 1), 2016: (9, 9), 2017: (None, 1), 2018: (9, 1)}
+    history = [(name, year, own) for year in scores for name, own in zip("ab", scores[year])]
+    streaks = rankings.top_decile_streaks(spark, write_tables(tmp_path, wellbeing_history=history))
+    assert_same_rows(streaks, [("a", 2015, 2016, 2), ("a", 2018, 2018, 1), ("b", 2016, 2017, 2)])
+
+
+def test_gaps_are_filled_on_a_straight_line_and_nothing_is_extended(spark, tmp_path):
+    history = [("a", 2017, 5.0), ("a", 2018, None, 1.0), ("a", 2018, None, 8.0), ("a", 2019, 5.0)]
+    snapshot = [("a", None, None, 9.5)]
+    data_dir = write_tables(tmp_path, wellbeing_history=history, wellbeing_snapshot=snapshot)
+    line = [(2018, 8.0, False), (2019, 8.5, True), (2020, 9.0, True), (2021, 9.5, False)]
+    assert_same_rows(trends.interpolated_panel(spark, data_dir), [("a", *point) for point in line])
+
+
+def test_countries_of_one_year_take_places_but_do_not_move(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path,
+        wellbeing_history=[("gone", 2020, 9), ("a", 2020, 5), ("b", 2020, 5), ("b", 2020, 1)],
+        wellbeing_snapshot=[("a", None, 8), ("new", None, 7), ("b", None, 6), (None, None, 9)],
+    )
+    assert_same_rows(rankings.rank_movers(spark, data_dir), [("a", 2, 1, 1), ("b", 2, 3, -1)])
+
+
+def test_the_audit_tells_active_hidden_and_dead_rules(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path,
+        wellbeing_snapshot=[("a", "East Asia"), ("a", "East Asia"), ("b", "Asia"), (None, None)],
+        label_rules=[
+            (1, "set", 1, "Asia", "Asia", None, ["b", None]),
+            (2, "set", 2, "East", "East"),
+            (3, "set", 3, "Nobody", None, []),
+            (4, "set", 3, "Rest"),
+        ],
+    )
+    audit = [(1, 2, 2, "active"), (2, 2, 0, "hidden"), (3, 0, 0, "dead"), (4, 4, 2, "active")]
+    assert_same_rows(rules.rule_coverage_audit(spark, data_dir).drop("rule_set"), audit)
+
+
+def test_a_continents_leader_counts_years_not_rows_and_ties_go_to_the_first_name(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path,
+        wellbeing_snapshot=[("a", "Asia", 1), ("b", "Europe", 2), ("b", "Asia", 2)],
+        wellbeing_history=[
+            *[("a", 2019, 7)] * 3,
+            *[("b", 2019, 7), ("y", 2019, 9), ("x", 2020, 3)],
+        ],
+    )
+    leaders = regions.continent_most_frequent_leader(spark, data_dir)
+    assert_same_rows(leaders, [("Asia", "b", 2), ("Not classified", "x", 1)])

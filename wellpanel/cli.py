@@ -39,10 +39,12 @@ def _session() -> SparkSession:
 def _report(arguments: argparse.Namespace) -> None:
     """Save the report's answers from two tables; a restart completes a stopped run."""
     spark = _session()
-    read = partial(read_csv, spark) if arguments.format == "csv" else spark.read.parquet
-    snapshot, history = read(arguments.snapshot), read(arguments.history)
+    # Read as text, numbers go through the report's own check, which is stricter than inference.
+    read_text = partial(read_csv, spark, text_columns=None)
+    paths = arguments.snapshot, arguments.history
+    snapshot, history = map(read_text if arguments.format == "csv" else spark.read.parquet, paths)
     settings = ReportSettings.for_edition(arguments.year)
-    run_report(snapshot, history, arguments.out, settings, cache=arguments.cache)
+    run_report(snapshot, history, arguments.out, settings, cache=arguments.cache, input_paths=paths)
     read_report(spark, arguments.out).show(truncate=False)
 
 
@@ -68,7 +70,7 @@ def _load_edition(arguments: argparse.Namespace) -> None:
 
 
 def _merge(arguments: argparse.Namespace) -> None:
-    """Apply the feed of all revisions so far to the stored history."""
+    """Apply revisions to the stored history, in any order and as often as they come."""
     spark = _session()
     if arguments.history:
         store_history(spark.read.parquet(arguments.history), arguments.out)

@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wellpanel.columns import COUNTRY
+from wellpanel.functions.text import folded_name
 from wellpanel.operators.graphs import chain_ends
-from wellpanel.operators.joins import Lookup
+from wellpanel.operators.joins import Lookup, lookup_join
 from wellpanel.operators.ranking import first_per_group
+from wellpanel.runtime import checkpoint
 
 Ranges = Mapping[str, tuple[float, float]]
 
@@ -31,10 +33,28 @@ def current_names(renames: DataFrame) -> DataFrame:
 
 
 def under_current_names(df: DataFrame, renames: DataFrame, entity: str = COUNTRY) -> DataFrame:
-    """``df`` with every former name replaced by the one in use today, where that is known."""
-    known = current_names(renames).where("NOT in_cycle").select("old_name", "current_name")
-    renamed = Lookup(known, ["old_name"]).join(df, on=[entity])
-    return renamed.withColumn(entity, F.coalesce("current_name", entity)).drop("current_name")
+    """``df`` with one name for each entity: today's, in its commonest spelling.
+
+    Names that differ only in outer spaces, case or the encoding of accents are the same, also in
+    ``renames``. Of equally common spellings the first wins. Rows with a null or blank name go.
+    """
+    ends = {end: F.nullif(folded_name(F.col(end)), F.lit("")) for end in ("old_name", "new_name")}
+    mentions = df.select(F.col(entity).alias("name"), F.lit(1).alias("n"))
+    names = checkpoint(
+        mentions.union(renames.select("new_name", F.lit(0)))
+        .groupBy("name")
+        .agg(F.sum("n").alias("n"))
+        .where(F.trim("name") != "")
+        .withColumn("old_name", folded_name(F.col("name")))
+    )
+    spellings = names.groupBy(F.col("old_name").alias("today")).agg(
+        F.trim(F.min_by("name", F.struct(-F.col("n"), "name"))).alias("spelling")
+    )
+    renamed = names.join(current_names(renames.withColumns(ends)), "old_name", "left")
+    renamed = renamed.select("name", F.coalesce("current_name", "old_name").alias("today"))
+    known = Lookup(lookup_join(renamed, spellings, ["today"]).drop("today"), ["name"])
+    respelled = known.join(df, "inner", on=[entity])
+    return respelled.withColumn(entity, F.col("spelling")).drop("spelling")
 
 
 def consolidate(df: DataFrame, keys: Sequence[str], plausible: Ranges) -> DataFrame:

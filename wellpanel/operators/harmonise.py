@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 from functools import reduce
 
@@ -11,6 +12,10 @@ from pyspark.sql import types as T
 
 from wellpanel.functions.text import normalise_name, quoted
 
+# Decimal or scientific notation. Spark's cast alone would also take "7d", "0x1p3" or "inf".
+_NUMBER = r"\A\s*[+-]?([0-9]++\.?[0-9]*+|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
+_CHECKED = "checked_on_read"
+
 
 class SchemaError(ValueError):
     """A source's columns cannot be brought to the layout that a job needs."""
@@ -57,6 +62,13 @@ def conform(
     return df.select(*(column(name, kind) for name, kind in layout.items()))
 
 
+def check_values(conformed: DataFrame) -> None:
+    """Fail now if :func:`conform` would refuse a value. Only columns where it could are read."""
+    doubtful = [quoted(field.name) for field in conformed.schema if _CHECKED in field.metadata]
+    if doubtful:
+        conformed.select(*doubtful).write.format("noop").mode("overwrite").save()
+
+
 def stack(*sources: DataFrame) -> DataFrame:
     """All rows of all sources, repeats included, with columns matched by name."""
     return reduce(lambda left, right: left.unionByName(right), sources)
@@ -78,8 +90,9 @@ def _strict_cast(field: T.StructField, kind: str) -> Column:
     if kind == "string" or isinstance(source, (lossless, T.NullType)):
         return value.cast(kind).alias(field.name)
 
-    number = value.try_cast("double")
+    text, number = value.cast("string"), value.try_cast("double")
     converted = number.try_cast(kind)
-    fits = value.isNull() | ((converted == number) & ~F.isnan(number))
-    complaint = F.concat(F.lit(f"Column {field.name!r} must be {kind}: "), value.cast("string"))
-    return F.when(fits, converted).otherwise(F.raise_error(complaint)).alias(field.name)
+    is_number = text.rlike(_NUMBER) & (F.abs(number) < math.inf)
+    fits = value.isNull() | (is_number & (converted == number))
+    complaint = F.raise_error(F.concat(F.lit(f"Column {field.name!r} must be {kind}: "), text))
+    return F.when(fits, converted).otherwise(complaint).alias(field.name, metadata={_CHECKED: True})

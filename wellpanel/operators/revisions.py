@@ -40,6 +40,14 @@ def deciding_revisions(feed: DataFrame) -> DataFrame:
     return by_key.agg(last_issued().alias("last")).select(*KEY, "last.*")
 
 
+def issued_after(deciding: DataFrame, stored: DataFrame) -> DataFrame:
+    """The deciding revisions that outrank the revision ``stored`` for their key, if any."""
+    order = F.struct(*ISSUE_ORDER)
+    known = stored.where(F.col("revision_id").isNotNull()).select(*KEY, order.alias("known"))
+    is_later = F.col("known").isNull() | (order > F.col("known"))
+    return deciding.join(known, list(KEY), "left").where(is_later).drop("known")
+
+
 def revised_history(history: DataFrame, feed: DataFrame) -> DataFrame:
     """The history with each revised key's rows replaced by its deciding revision, or removed."""
     deciding = checkpoint(deciding_revisions(feed))

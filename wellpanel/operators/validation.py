@@ -25,14 +25,16 @@ from wellpanel.columns import (
 )
 from wellpanel.functions import csv_records as csv
 from wellpanel.functions.text import normalised_name
-from wellpanel.operators.joins import lookup_join
+from wellpanel.operators.joins import Lookup
 
-ACCEPTED_SCHEMA = """
+CHECKED_SCHEMA = """
     file_id bigint, line_no bigint, file_kind string, country_name string,
     regional_indicator string, year bigint, ladder_score double, logged_gdp_per_capita double,
-    healthy_life_expectancy double
+    healthy_life_expectancy double, reason string, line_text string, outcome string
 """
-REJECTED_SCHEMA = "file_id bigint, line_no bigint, reason string, line_text string"
+# Stored under these columns, the panel, the quarantine and each kind of file are read apart.
+PARTITION_COLUMNS = ("outcome", "file_kind")
+PANEL, QUARANTINE = "panel", "quarantine"
 
 _LOADED_COLUMNS = (COUNTRY, REGION, YEAR, *PANEL_MEASURES)
 
@@ -71,7 +73,7 @@ def column_types(lines: DataFrame) -> DataFrame:
         .otherwise("double")
     )
     return (
-        _with_fields(lookup_join(_non_empty(lines), widths, ["file_id"], "inner"))
+        _with_fields(Lookup(widths, ["file_id"]).join(_non_empty(lines), "inner", keyed=lines))
         .where(F.array_size("fields") == F.col("n_fields"))
         .select("file_id", "line_no", F.posexplode("fields").alias("position", "field"))
         .withColumn("text", csv.unquote(F.col("field")))
@@ -96,7 +98,7 @@ def check_lines(lines: DataFrame, snapshot_year: int = SNAPSHOT_YEAR) -> DataFra
     """
     is_snapshot, year = _is_snapshot(), F.col(YEAR)
     data = _non_empty(lines).where(F.col("line_no") > 1)
-    parsed = _with_fields(lookup_join(data, _usable_layouts(lines), ["file_id"]))
+    parsed = _with_fields(Lookup(_usable_layouts(lines), ["file_id"]).join(data, keyed=lines))
     texts = _computed_once(
         parsed, {name: csv.unquote(F.get("fields", f"{name}_index")) for name in _LOADED_COLUMNS}
     )
@@ -120,21 +122,19 @@ def check_lines(lines: DataFrame, snapshot_year: int = SNAPSHOT_YEAR) -> DataFra
         *(_number(measure, "double").alias(measure) for measure in PANEL_MEASURES),
         "reason",
         F.when(F.col("reason").isNotNull(), F.col("line_text")).alias("line_text"),
+        F.when(F.col("reason").isNull(), PANEL).otherwise(QUARANTINE).alias("outcome"),
     )
 
 
 def accepted(checked: DataFrame) -> DataFrame:
     """The typed rows of the lines that passed :func:`check_lines`."""
-    return checked.where(F.col("reason").isNull()).drop("reason", "line_text")
+    return checked.where(F.col("outcome") == PANEL).drop("reason", "line_text", "outcome")
 
 
 def rejected(checked: DataFrame) -> DataFrame:
-    """The lines that failed :func:`check_lines`, as delivered and with the reason.
-
-    They are rebalanced, or every task would save a small file of its own few.
-    """
-    failed = checked.where(F.col("reason").isNotNull())
-    return failed.select("file_id", "line_no", "reason", "line_text").hint("rebalance")
+    """The lines that failed :func:`check_lines`, as delivered and with the reason."""
+    failed = checked.where(F.col("outcome") == QUARANTINE)
+    return failed.select("file_id", "line_no", "reason", "line_text")
 
 
 def _headers(lines: DataFrame) -> DataFrame:

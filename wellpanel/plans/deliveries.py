@@ -12,14 +12,15 @@ from wellpanel.columns import HISTORY, PANEL_COLUMNS, REGION, SNAPSHOT, SNAPSHOT
 from wellpanel.operators import validation
 from wellpanel.operators.profile import source_profiles
 from wellpanel.plans.report import DEFAULT_SETTINGS, ReportSettings, read_report, run_report
-from wellpanel.runtime import cached, run_together, scratch_folder
+from wellpanel.runtime import run_together, scratch_folder
 from wellpanel.sources.deliveries import read_lines
-from wellpanel.sources.parquet import save
+from wellpanel.sources.files import below
+from wellpanel.sources.parquet import save, save_partitioned
 from wellpanel.sources.tables import LINES_TABLE, read_table
 
 _log = logging.getLogger(__name__)
 
-PANEL_FOLDER = "panel"
+LINES_FOLDER = "lines"
 QUARANTINE_FOLDER = "quarantine"
 PROFILE_FOLDER = "profile"
 FILES_FOLDER = "files"
@@ -33,17 +34,16 @@ class Loaded(NamedTuple):
 
 
 def load_lines(lines: DataFrame, output_root: str, snapshot_year: int = SNAPSHOT_YEAR) -> Loaded:
-    """Check all lines once, then replace the folders of accepted rows and of rejected lines."""
+    """Check all lines and write them in the same pass, in place of the folder ``lines``.
+
+    Its parts ``outcome=panel`` and ``outcome=quarantine`` are the two tables.
+    """
     tally = Observation()
-    with cached(validation.check_lines(lines, snapshot_year)) as checked:
-        counted = checked.observe(tally, F.count("*").alias("all"), F.count("reason").alias("bad"))
-        saved = run_together(
-            lines.sparkSession,
-            lambda: save(validation.accepted(counted), output_root, PANEL_FOLDER),
-            lambda: save(validation.rejected(checked), output_root, QUARANTINE_FOLDER),
-        )
+    checked = validation.check_lines(lines, snapshot_year)
+    counted = checked.observe(tally, F.count("*").alias("all"), F.count("reason").alias("bad"))
+    saved = save_partitioned(counted, output_root, LINES_FOLDER, *validation.PARTITION_COLUMNS)
     _log.info("Quarantined %(bad)d of %(all)d lines", tally.get)
-    return Loaded(*saved)
+    return Loaded(validation.accepted(saved), validation.rejected(saved))
 
 
 def report_from_lines(
@@ -55,10 +55,11 @@ def report_from_lines(
     snapshot = panel.where(is_snapshot).select(*PANEL_COLUMNS, REGION).drop(YEAR)
     history = panel.where(~is_snapshot).select(*PANEL_COLUMNS)
     sources = {SNAPSHOT: snapshot, HISTORY: history}
+    paths = [below(output_root, LINES_FOLDER)]
     run_together(
         lines.sparkSession,
         lambda: save(source_profiles(sources), output_root, PROFILE_FOLDER),
-        lambda: run_report(snapshot, history, output_root, settings),
+        lambda: run_report(snapshot, history, output_root, settings, input_paths=paths),
     )
     return read_report(lines.sparkSession, output_root)
 
@@ -84,8 +85,8 @@ def report_from_csv(
 ) -> DataFrame:
     """The whole report from a stored delivery: validate, profile, harmonise, answer and save.
 
-    Beside the seven answers it writes the folders ``panel``, ``quarantine`` and ``profile``, and it
-    returns the main figure of every saved row. Rejected lines affect no answer.
+    Beside the seven answers it writes ``profile``, and ``lines`` with the panel and the quarantine.
+    It returns the main figure of every saved row. Rejected lines affect no answer.
     ``report_from_folders``, the command ``report-csv``, runs the same steps on folders of files.
     """
     lines = read_table(spark, data_dir, LINES_TABLE)
@@ -112,7 +113,8 @@ def csv_quarantine(spark: SparkSession, data_dir: str, output_root: str | None =
     """
     checked = validation.check_lines(read_table(spark, data_dir, LINES_TABLE))
     output_root = output_root or scratch_folder(spark, "ingest")
-    return save(validation.rejected(checked), output_root, QUARANTINE_FOLDER)
+    # Otherwise every task would save a small file of its own few.
+    return save(validation.rejected(checked).hint("rebalance"), output_root, QUARANTINE_FOLDER)
 
 
 def csv_header_names(spark: SparkSession, data_dir: str) -> DataFrame:

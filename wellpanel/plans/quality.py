@@ -86,8 +86,9 @@ def score_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def cleaned_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per country and year under today's names, without impossible figures.
 
-    It joins up the series that renames had split, and averages conflicting rows. Rows without a
-    name or a year belong to no series and are left out.
+    It joins up the series that renames or spelling had split, and averages conflicting rows. Names
+    that are equal without outer spaces, in lower case and with accents composed are one country,
+    which goes by its commonest spelling. Rows with a null or blank name, or no year, are left out.
     """
     rows = series.complete(tables.read_panel(spark, data_dir), COUNTRY, YEAR)
     renames = tables.read_table(spark, data_dir, tables.RENAMES_TABLE)

@@ -82,7 +82,26 @@ QUALIFY count(*) OVER own >= 5
 """
 
 CLEANED_PANEL = f"""
-SELECT coalesce(current_name, country_name) AS country_name, year,
+WITH dated AS (SELECT * FROM ({PANEL}) WHERE year IS NOT NULL),
+names AS (
+    SELECT name, sum(n) AS n, nfc_normalize(lower(trim(name, ' '))) AS folded
+    FROM (
+        SELECT country_name AS name, 1 AS n FROM dated
+        UNION ALL SELECT new_name, 0 FROM country_renames
+    )
+    WHERE trim(name, ' ') <> ''
+    GROUP BY name
+),
+spellings AS (
+    SELECT folded AS today, trim(first(name ORDER BY n DESC, name), ' ') AS spelling
+    FROM names GROUP BY folded
+),
+folded_renames AS (
+    SELECT nullif(nfc_normalize(lower(trim(old_name, ' '))), '') AS old_name,
+           nullif(nfc_normalize(lower(trim(new_name, ' '))), '') AS new_name, since_year
+    FROM country_renames
+)
+SELECT spelling AS country_name, year,
        avg(ladder_score) FILTER (score_fits) AS ladder_score,
        avg(logged_gdp_per_capita) FILTER (gdp_fits) AS logged_gdp_per_capita,
        avg(healthy_life_expectancy) FILTER (life_fits) AS healthy_life_expectancy,
@@ -93,8 +112,11 @@ FROM (
     SELECT *, ladder_score BETWEEN 0 AND 10 AS score_fits,
            logged_gdp_per_capita BETWEEN 4 AND 14 AS gdp_fits,
            healthy_life_expectancy BETWEEN 20 AND 100 AS life_fits
-    FROM ({PANEL}) WHERE country_name IS NOT NULL AND year IS NOT NULL
+    FROM dated
 )
-LEFT JOIN ({CURRENT_COUNTRY_NAMES}) ON old_name = country_name
+JOIN names ON name = country_name
+LEFT JOIN ({CURRENT_COUNTRY_NAMES.replace("country_renames", "folded_renames")})
+    ON old_name = folded
+JOIN spellings ON today = coalesce(current_name, folded)
 GROUP BY 1, 2
 """

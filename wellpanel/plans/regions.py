@@ -15,11 +15,12 @@ from wellpanel.columns import (
     YEAR,
 )
 from wellpanel.operators import ranking
-from wellpanel.operators.joins import Lookup, lookup_join
+from wellpanel.operators.joins import Lookup
 from wellpanel.operators.labelling import country_regions, with_continent
 from wellpanel.operators.profile import value_counts
 from wellpanel.operators.series import complete
 from wellpanel.operators.statistics import variance_split
+from wellpanel.runtime import checkpoint
 from wellpanel.sources.tables import read_panel, read_snapshot
 
 
@@ -53,16 +54,12 @@ def continent_year_means(spark: SparkSession, data_dir: str) -> DataFrame:
 def continent_most_frequent_leader(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each continent, the country that was its happiest in the most years."""
     scores = complete(read_panel(spark, data_dir, SCORE_COLUMNS), *SCORE_COLUMNS)
-    regions = _regions(spark, data_dir)
-    best = ranking.best_values(with_continent(regions.join(scores)), LADDER, [CONTINENT, YEAR])
-    # Only rows with some continent's top score have their regions looked up a second time.
-    top_scores = best.table.select(YEAR, LADDER).distinct()
-    contenders = lookup_join(scores, top_scores, [YEAR, LADDER], "semi").distinct()
-    wins = (
-        best.join(with_continent(contenders.join(regions.table, COUNTRY, "left")), "semi")
-        .groupBy(CONTINENT, COUNTRY)
-        .agg(F.count_distinct(YEAR).alias("wins"))
-    )
+    # With one row per country and year no key is hot, so the regions need only a plain join.
+    best = scores.groupBy(COUNTRY, YEAR).agg(F.max(LADDER).alias(LADDER))
+    regions = country_regions(read_snapshot(spark, data_dir, [COUNTRY, REGION]))
+    located = checkpoint(with_continent(best.join(regions, COUNTRY, "left")).drop(REGION))
+    leaders = ranking.leaders(located, LADDER, [CONTINENT, YEAR])
+    wins = leaders.groupBy(CONTINENT, COUNTRY).agg(F.count("*").alias("wins"))
     return ranking.first_per_group(wins, [CONTINENT], ranking.best_first("wins")).drop("place")
 
 

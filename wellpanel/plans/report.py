@@ -23,7 +23,7 @@ from wellpanel.columns import (
     SNAPSHOT_YEAR,
 )
 from wellpanel.functions.rules import CONTINENT_RULES, Rule
-from wellpanel.operators.harmonise import stack, stack_labelled
+from wellpanel.operators.harmonise import check_values, stack, stack_labelled
 from wellpanel.plans import questions
 from wellpanel.runtime import cached, map_together, scratch_folder
 from wellpanel.sources import receipts, tables
@@ -80,27 +80,31 @@ def run_report(
     settings: ReportSettings = DEFAULT_SETTINGS,
     folders: Collection[str] = FOLDERS,
     cache: bool = False,
+    input_paths: Sequence[str] = (),
 ) -> list[str]:
     """Save the answers for two source tables below ``output_root``; return the folders written.
 
-    Both tables are checked in full before anything is written. Each finished folder gets a
-    receipt for the rows and settings that it came from, so a restart keeps what is complete and
-    replaces what is missing, half-written or from other input. Turn ``cache`` on for sources that
-    are costly to read, such as CSV; on Parquet, each answer's own pruned scan is cheaper.
+    Both tables are checked before anything is written. Each finished folder gets a receipt for the
+    input and settings that it came from, so a restart keeps what is complete and replaces what is
+    missing, half-written or from other input.
+
+    If the tables are simply the content of some ``input_paths``, pass those. The input is then
+    known by its files, and a restart with nothing to do reads no row; otherwise all rows are
+    hashed. Turn ``cache`` on for sources that are costly to read, such as CSV.
     """
     if unknown := set(folders) - set(FOLDERS):
         raise ValueError(f"The report has no answers named {sorted(unknown)}")
     spark = snapshot.sparkSession
-    panel = stack_labelled(
-        {
-            SNAPSHOT: tables.conform_snapshot(
-                snapshot, [*PANEL_COLUMNS, REGION], settings.snapshot_year
-            ),
-            HISTORY: tables.conform_history(history),
-        }
-    )
+    snapshot = tables.conform_snapshot(snapshot, [*PANEL_COLUMNS, REGION], settings.snapshot_year)
+    history = tables.conform_history(history)
+    panel = stack_labelled({SNAPSHOT: snapshot, HISTORY: history})
     with cached(panel) if cache else nullcontext():
-        made_from = f"{__version__} {settings} {receipts.fingerprint(panel)}"
+        identity = input_paths and receipts.file_identity(spark, *input_paths)
+        made_from = f"{__version__} {settings} {identity or receipts.fingerprint(panel)}"
+        if all(receipts.has_receipt(spark, below(output_root, f), made_from) for f in folders):
+            return []
+        if input_paths:
+            map_together(spark, check_values, [snapshot, history])
         answers = _answers(panel, output_root, settings)
 
         def finish(chain: Sequence[str]) -> list[str]:
@@ -139,10 +143,11 @@ def report_with_restart(
     and the result, the main figure of every saved row, equals that of an unbroken run.
     """
     output_root = output_root or scratch_folder(spark, "report")
-    snapshot = tables.read_table(spark, data_dir, tables.SNAPSHOT_TABLE)
-    history = tables.read_table(spark, data_dir, tables.HISTORY_TABLE)
-    run_report(snapshot, history, output_root, folders=FOLDERS[:stop_after])
-    run_report(snapshot, history, output_root)
+    names = tables.SNAPSHOT_TABLE, tables.HISTORY_TABLE
+    paths = [tables.table_path(data_dir, name) for name in names]
+    snapshot, history = map(spark.read.parquet, paths)
+    for folders in (FOLDERS[:stop_after], FOLDERS):
+        run_report(snapshot, history, output_root, folders=folders, input_paths=paths)
     return read_report(spark, output_root)
 
 

@@ -11,10 +11,10 @@ from wellpanel.columns import GDP, HISTORY_NAMES, SNAPSHOT_YEAR
 from wellpanel.operators import revisions
 from wellpanel.plans.report import read_report, run_report
 from wellpanel.runtime import run_together, scratch_folder
-from wellpanel.sources.feeds import REVISED_SCHEMA, read_feed
+from wellpanel.sources.feeds import FEED_SCHEMA, REVISED_SCHEMA, read_feed
 from wellpanel.sources.files import below
 from wellpanel.sources.parquet import save
-from wellpanel.sources.stores import UpsertTable
+from wellpanel.sources.stores import BatchFolders, UpsertTable
 from wellpanel.sources.tables import (
     HISTORY_TABLE,
     REVISIONS_TABLE,
@@ -26,32 +26,45 @@ from wellpanel.sources.tables import (
 )
 
 
-def stored_history(spark: SparkSession, output_root: str) -> UpsertTable:
-    """The table below ``output_root`` that holds the history with its revisions applied."""
-    return UpsertTable(spark, below(output_root, "history"), REVISED_SCHEMA, revisions.KEY)
+def stored_history(spark: SparkSession, output_root: str) -> DataFrame:
+    """The history below ``output_root``, with all revisions applied that were merged so far."""
+    rows = _history_table(spark, output_root).read()
+    return rows.where("NOT is_withdrawn").drop("issued_at", "is_withdrawn")
 
 
 def store_history(history: DataFrame, output_root: str) -> None:
     """Start the stored history afresh from a table of published figures."""
     rows = conform_history(history).withColumnsRenamed(HISTORY_NAMES)
-    unrevised = rows.withColumn("revision_id", F.lit(None).cast("bigint"))
-    stored_history(history.sparkSession, output_root).replace(unrevised)
+    unrevised = {
+        "revision_id": F.lit(None).cast("bigint"),
+        "issued_at": F.lit(None).cast("timestamp_ntz"),
+        "is_withdrawn": F.lit(False),
+    }
+    _history_table(history.sparkSession, output_root).replace(rows.withColumns(unrevised))
 
 
 def merge_revisions(feed: DataFrame, output_root: str) -> DataFrame:
-    """Apply each key's deciding revision in ``feed`` to the stored history, and return that.
+    """Apply any part of the feed to the stored history, and return that.
 
-    Revisions without a full key go to the folder ``keyless_revisions``. A merge that is stopped
-    leaves the table readable, and merging the same feed again changes no row. Pass the whole
-    feed each time: only then can a late revision be told to be older than the one it follows.
+    The table remembers which revision decides each key, also a withdrawn one, and takes only later
+    ones. Parts may therefore come in any order or again, and a stopped merge can be repeated.
+    Revisions without a full key are added to the folder ``keyless_revisions``, each once.
     """
-    table = stored_history(feed.sparkSession, output_root)
-    run_together(
-        feed.sparkSession,
-        lambda: save(revisions.keyless_revisions(feed), output_root, "keyless_revisions"),
-        lambda: table.merge(revisions.deciding_revisions(feed), table.next_batch_id()),
-    )
-    return table.read()
+    spark = feed.sparkSession
+    table = _history_table(spark, output_root)
+    keyless = BatchFolders(spark, below(output_root, "keyless_revisions"), FEED_SCHEMA)
+
+    def set_aside() -> None:
+        new = revisions.keyless_revisions(feed).join(keyless.read_all(), "revision_id", "anti")
+        keyless.write(new, next(keyless.finished(), -1) + 1)
+
+    def apply() -> None:
+        later = revisions.issued_after(revisions.deciding_revisions(feed), table.read())
+        changes = later.withColumnRenamed("is_deleted", "is_withdrawn")
+        table.merge(changes.withColumn("is_deleted", F.lit(False)), table.next_batch_id())
+
+    run_together(spark, set_aside, apply)
+    return stored_history(spark, output_root)
 
 
 def history_upsert(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
@@ -93,10 +106,17 @@ def report_as_of(
     received = _feed(spark, data_dir).where(F.col("received_at") < moment)
     history = revisions.revised_history(_history(spark, data_dir), received)
     snapshot = read_table(spark, data_dir, SNAPSHOT_TABLE)
-    run_report(snapshot, save(history, output_root, "history_as_of"), output_root)
+    history = save(history, output_root, "history_as_of")
+    paths = table_path(data_dir, SNAPSHOT_TABLE), below(output_root, "history_as_of")
+    run_report(snapshot, history, output_root, input_paths=paths)
     return read_report(spark, output_root)
 
 
+def _history_table(spark: SparkSession, output_root: str) -> UpsertTable:
+    schema = f"{REVISED_SCHEMA}, issued_at timestamp_ntz, is_withdrawn boolean"
+    return UpsertTable(spark, below(output_root, "history"), schema, revisions.KEY)
+
+
 def _history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The checked history under its own column names, which the feed uses too."""
     return read_history(spark, data_dir).withColumnsRenamed(HISTORY_NAMES)

@@ -80,12 +80,17 @@ def edition_rollover(
     The other years' files are not rewritten, and loading an edition again changes no row.
     """
     output_root = output_root or scratch_folder(spark, "store")
-    parquet.save_partitioned(tables.read_history(spark, data_dir), output_root, STORED_PANEL, YEAR)
+    store_by_year(tables.read_history(spark, data_dir), output_root)
     snapshot = tables.read_table(spark, data_dir, tables.SNAPSHOT_TABLE)
     return load_edition(snapshot, output_root, year)
 
 
+def store_by_year(panel: DataFrame, output_root: str) -> DataFrame:
+    """Start the stored panel afresh, with as few files for each year as its size allows."""
+    return parquet.save_partitioned(panel.hint("rebalance", YEAR), output_root, STORED_PANEL, YEAR)
+
+
 def load_edition(snapshot: DataFrame, output_root: str, year: int) -> DataFrame:
-    """Make ``snapshot`` the stored panel's whole content for ``year``; safe to repeat."""
+    """Make ``snapshot`` the stored panel's whole content for ``year``, unless it is refused."""
     edition = tables.conform_snapshot(snapshot, year=year)
     return parquet.replace_partition(edition, output_root, STORED_PANEL, YEAR, year)

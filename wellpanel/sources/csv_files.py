@@ -31,21 +31,23 @@ def read_csv(
     path: str,
     schema: T.StructType | str | None = None,
     missing: str = "",
-    text_columns: Collection[str] = (),
+    text_columns: Collection[str] | None = (),
     multi_line: bool = False,
 ) -> DataFrame:
     """Read a CSV file or folder, with names from the header and types from the values.
 
     A ``schema`` saves the pass that infers the types. ``missing`` is the token for null.
-    ``text_columns`` stay strings even if all their values look like numbers. ``multi_line``
-    allows line breaks inside quotes, at the price of reading each file in one task. A line that
-    does not fit, or a file with another header, fails the read instead of giving nulls.
+    ``text_columns`` stay strings even if all their values look like numbers; None stands for all
+    columns. ``multi_line`` allows line breaks inside quotes, at the price of reading each file in
+    one task. A line that does not fit, or a file with another header, fails the read.
     """
 
     def reader():
         strict = {"mode": "FAILFAST", "enforceSchema": False}
         return spark.read.options(**_DIALECT, **strict, nullValue=missing, multiLine=multi_line)
 
+    if schema is None and text_columns is None:
+        return reader().csv(path)
     if schema is None:
         inferred = reader().option("inferSchema", True).csv(path).schema
         schema = T.StructType(

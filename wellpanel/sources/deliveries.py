@@ -10,7 +10,7 @@ from wellpanel.columns import HISTORY, SNAPSHOT
 from wellpanel.operators.harmonise import stack
 from wellpanel.operators.joins import lookup_join
 from wellpanel.runtime import checkpoint
-from wellpanel.sources.files import file_stream, watchable
+from wellpanel.sources.files import BATCH_BYTES, file_stream, watchable
 
 LINES_SCHEMA = "file_id bigint, file_kind string, line_no bigint, line_text string"
 
@@ -20,14 +20,16 @@ def read_lines(spark: SparkSession, snapshot_dir: str, history_dir: str) -> Data
     return number_lines(_scan_text(spark.read, snapshot_dir, history_dir))
 
 
-def stream_lines(spark: SparkSession, path: str) -> DataFrame:
-    """A Parquet folder of lines that are numbered already, as a stream."""
-    return file_stream(spark).schema(LINES_SCHEMA).parquet(watchable(spark, path))
+def stream_lines(spark: SparkSession, path: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """A stream of numbered lines from Parquet files, each of which holds whole delivered files."""
+    return file_stream(spark, batch_bytes).schema(LINES_SCHEMA).parquet(watchable(spark, path))
 
 
-def stream_text(spark: SparkSession, snapshot_dir: str, history_dir: str) -> DataFrame:
+def stream_text(
+    spark: SparkSession, snapshot_dir: str, history_dir: str, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """The lines of the files that land in two folders, as a stream for :func:`number_lines`."""
-    return _scan_text(file_stream(spark), snapshot_dir, history_dir)
+    return _scan_text(file_stream(spark, batch_bytes), snapshot_dir, history_dir)
 
 
 def _scan_text(

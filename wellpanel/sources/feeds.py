@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wellpanel.sources.files import file_stream, watchable
+from wellpanel.sources.files import BATCH_BYTES, file_stream, watchable
 
 FEED_SCHEMA = """
     revision_id bigint, country_name string, year bigint, change_type string,
@@ -18,9 +18,6 @@ REVISED_SCHEMA = """
     healthy_life_expectancy_at_birth double, revision_id bigint
 """
 
-# A backlog is worked off in steps of this size, so that a failure loses one step at most.
-BATCH_BYTES = 64 * 2**30
-
 
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
     """All revisions in a Parquet file or folder."""
@@ -29,5 +26,4 @@ def read_feed(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_feed(spark: SparkSession, path: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """The revisions at ``path`` as a stream that picks up each new file once."""
-    reader = file_stream(spark).schema(FEED_SCHEMA).option("maxBytesPerTrigger", batch_bytes)
-    return reader.parquet(watchable(spark, path))
+    return file_stream(spark, batch_bytes).schema(FEED_SCHEMA).parquet(watchable(spark, path))

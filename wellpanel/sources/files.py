@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import re
 from contextlib import closing
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+# A backlog is worked off in steps of this size, so that a failure loses one step at most.
+BATCH_BYTES = 64 * 2**30
+
+_HIDDEN = re.compile(r"\..*|_[^=]*")
+
 
 def below(root: str, name: str) -> str:
     """The path of ``name`` directly below ``root``.
@@ -24,12 +30,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def file_stream(spark: SparkSession) -> DataStreamReader:
-    """A stream reader that takes every new file.
+def file_stream(spark: SparkSession, batch_bytes: int) -> DataStreamReader:
+    """A stream reader that takes every new file, whole, about ``batch_bytes`` of them at a time.
 
     By default Spark silently skips a file whose timestamp lies a week behind the newest one's.
     """
-    return spark.readStream.option("maxFileAge", "36500d")
+    return spark.readStream.options(maxFileAge="36500d", maxBytesPerTrigger=batch_bytes)
 
 
 def watchable(spark: SparkSession, path: str) -> str:
@@ -70,6 +76,27 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(content)
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder another name, which must be free."""
+    file_system, location = _resolve(spark, path)
+    if exists(spark, new_path) or not file_system.rename(location, _resolve(spark, new_path)[1]):
+        raise OSError(f"Could not rename {path} to {new_path}")
+
+
+def describe(spark: SparkSession, pattern: str) -> list[tuple[str, int, int]]:
+    """The path, size and modification time of every file that a reader of ``pattern`` would see."""
+    file_system, location = _resolve(spark, pattern)
+    found, pending = [], list(file_system.globStatus(location) or ())
+    while pending:
+        status = pending.pop()
+        if status.isDirectory():
+            inside = file_system.listStatus(status.getPath())
+            pending += [own for own in inside if not _HIDDEN.fullmatch(own.getPath().getName())]
+        else:
+            found.append((str(status.getPath()), status.getLen(), status.getModificationTime()))
+    return sorted(found)
+
+
 def _resolve(spark: SparkSession, path: str):
     # PySpark has no file API of its own; this is the Hadoop one that its readers use.
     location = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 
 from wellpanel.runtime import checkpoint
-from wellpanel.sources.files import below
+from wellpanel.sources.files import below, exists, rename
 
 
 def save(df: DataFrame, root: str, name: str) -> DataFrame:
@@ -35,23 +37,32 @@ def save_balanced(df: DataFrame, root: str, name: str, n_files: int) -> DataFram
     return _read_like(df, path)
 
 
-def save_partitioned(df: DataFrame, root: str, name: str, column: str) -> DataFrame:
-    """Save ``df`` with one sub-folder for each value of ``column``."""
+def save_partitioned(df: DataFrame, root: str, name: str, *columns: str) -> DataFrame:
+    """Save ``df`` with one sub-folder for each value of the ``columns``.
+
+    Every task writes a file for each value that it holds. Where there are many, rebalance first.
+    """
     path = below(root, name)
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(column).parquet(path)
+    writer.partitionBy(*columns).parquet(path)
     return _read_like(df, path)
 
 
 def replace_partition(df: DataFrame, root: str, name: str, column: str, value: int) -> DataFrame:
     """Make the rows of ``df`` that have ``value`` the whole content of that one partition.
 
-    No other partition is read or written, and repeating a stopped call completes it. Unlike a
-    dynamic overwrite, this also empties the partition when there are no such rows.
+    The rows are written to a hidden folder beside it, which takes its place only once it is
+    complete, so a refused or stopped write leaves the old rows readable. Those then stay in a
+    hidden ``.replaced-*`` folder for a retention job. No other partition is touched, and repeating
+    a call that was stopped at any point completes it.
     """
     path = below(root, name)
-    rows = df.where(df[column] == value).drop(column)
-    rows.write.mode("overwrite").parquet(below(path, f"{column}={value:d}"))
+    spark, partition, load = df.sparkSession, below(path, f"{column}={value:d}"), uuid.uuid4().hex
+    incoming = below(path, f".incoming-{value:d}-{load}")
+    df.where(df[column] == value).drop(column).hint("rebalance").write.parquet(incoming)
+    if exists(spark, partition):
+        rename(spark, partition, below(path, f".replaced-{value:d}-{load}"))
+    rename(spark, incoming, partition)
     return _read_like(df, path)
 
 

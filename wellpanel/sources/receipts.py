@@ -20,6 +20,12 @@ def fingerprint(df: DataFrame) -> str:
     return ":".join(map(str, sums))
 
 
+def file_identity(spark: SparkSession, *paths: str) -> str:
+    """A text that changes with the name, size or time of any file at the paths. Reads no row."""
+    listing = [files.describe(spark, path) for path in paths]
+    return hashlib.sha256(repr(listing).encode()).hexdigest()
+
+
 def write_receipt(spark: SparkSession, folder: str, made_from: str) -> None:
     """Record that the files now in ``folder`` are complete, and what they were made from."""
     files.touch(spark, _receipt_path(spark, folder, made_from))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,13 +25,22 @@ class BatchFolders:
     """Numbered writes, used either as additions (``read_all``) or as versions (``read_last``).
 
     Files are sorted by the columns ``sort_by``, so that a filter on them skips most of each file.
+    A filter on the columns ``partition_by`` skips whole files.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, sort_by: Sequence[str] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        sort_by: Sequence[str] = (),
+        partition_by: Sequence[str] = (),
+    ):
         self.spark = spark
         self.path = path
         self.schema = T.StructType.fromDDL(schema)
         self.sort_by = sort_by
+        self.partition_by = partition_by
 
     def folder(self, batch_id: int) -> str:
         """Where one write is kept."""
@@ -43,7 +52,7 @@ class BatchFolders:
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.sort_by)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.mode("overwrite").parquet(self.folder(batch_id))
+        writer.mode("overwrite").partitionBy(*self.partition_by).parquet(self.folder(batch_id))
 
     def finished(self, after: int = -1, before: float = math.inf) -> Iterator[int]:
         """The numbers of the complete writes strictly between two bounds, newest first."""
@@ -64,6 +73,13 @@ class BatchFolders:
         """The rows of the given writes, each with its write's number in ``batch``."""
         return self._scan([self.folder(batch_id) for batch_id in batch_ids])
 
+    def read_parts(self, batch_by_part: Mapping[int, int]) -> DataFrame:
+        """Some values of the one partition column, each from its own write; no other is listed."""
+        (column,) = self.partition_by
+        folders = [files.below(self.folder(n), f"{column}={at}") for at, n in batch_by_part.items()]
+        filled = [folder for folder in folders if files.exists(self.spark, folder)]
+        return self._scan(filled).drop("batch")
+
     def read_all(self, before: float = math.inf) -> DataFrame:
         """The rows of all complete writes below ``before``; only the last may have broken off."""
         newest = self.newest(before)

@@ -7,48 +7,52 @@ from pyspark.sql import functions as F
 
 from wellpanel.columns import LADDER, SNAPSHOT_YEAR
 from wellpanel.operators import validation
-from wellpanel.runtime import cached, run_together
+from wellpanel.runtime import run_together
 from wellpanel.sources.deliveries import number_lines
 from wellpanel.streaming.job import StreamJob
 
 
 class LineIngest(StreamJob):
-    """Adds good lines to the table ``panel``, bad ones to ``quarantine``, and notes the ``files``.
+    """Checks each batch of numbered lines into the table ``lines``, and notes the ``files``.
 
-    The stream carries numbered lines, and all lines of a file must arrive together.
+    The parts ``outcome=panel`` and ``outcome=quarantine`` of that table hold the good and the bad
+    lines. All lines of a delivered file must arrive together.
     """
 
     def __init__(self, spark: SparkSession, root: str, snapshot_year: int = SNAPSHOT_YEAR):
         super().__init__(spark, root)
         self.snapshot_year = snapshot_year
-        self.panel = self._table("panel", validation.ACCEPTED_SCHEMA)
-        self.quarantine = self._table("quarantine", validation.REJECTED_SCHEMA)
+        self.lines = self._table("lines", validation.CHECKED_SCHEMA, *validation.PARTITION_COLUMNS)
         self.files = self._table("files", "file_id bigint, file_kind string")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(validation.check_lines(batch, self.snapshot_year)) as checked:
-            files = batch.select(*self.files.schema.names).distinct()
-            run_together(
-                self.spark,
-                lambda: self.panel.write(validation.accepted(checked), batch_id),
-                lambda: self.quarantine.write(validation.rejected(checked), batch_id),
-                lambda: self.files.write(files, batch_id),
-            )
+        run_together(
+            self.spark,
+            lambda: self.lines.write(validation.check_lines(batch, self.snapshot_year), batch_id),
+            lambda: self.files.write(batch.select(*self.files.schema.names).distinct(), batch_id),
+        )
+
+    def panel(self) -> DataFrame:
+        """The typed rows of all lines accepted so far."""
+        return validation.accepted(self.lines.read_all())
+
+    def quarantine(self) -> DataFrame:
+        """All lines rejected so far, each with the reason."""
+        return validation.rejected(self.lines.read_all())
 
     def result(self) -> DataFrame:
         """One row per file: its stored and its quarantined lines, and its mean score."""
-        stored = self.panel.read_all().select("file_id", LADDER, F.lit(True).alias("is_stored"))
-        refused = self.quarantine.read_all().select("file_id", F.lit(False).alias("is_stored"))
+        outcome = F.col("outcome")
         return (
-            stored.unionByName(refused, allowMissingColumns=True)
+            self.lines.read_all()
             .unionByName(self.files.read_all().select("file_id"), allowMissingColumns=True)
             .groupBy("file_id")
             .agg(
-                F.count_if("is_stored").alias("n_accepted"),
-                F.count_if(~F.col("is_stored")).alias("n_rejected"),
+                F.count_if(outcome == validation.PANEL).alias("n_accepted"),
+                F.count_if(outcome == validation.QUARANTINE).alias("n_rejected"),
                 F.avg(LADDER).alias("avg_ladder_score"),
             )
         )

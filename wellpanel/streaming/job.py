@@ -73,8 +73,8 @@ class StreamJob(ABC):
     def _take_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.store(batch, batch_id)
 
-    def _table(self, name: str, schema: str) -> BatchFolders:
-        return BatchFolders(self.spark, below(self.root, name), schema)
+    def _table(self, name: str, schema: str, *partition_by: str) -> BatchFolders:
+        return BatchFolders(self.spark, below(self.root, name), schema, partition_by=partition_by)
 
 
 class StatefulJob(StreamJob):

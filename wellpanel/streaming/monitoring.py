@@ -7,13 +7,15 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wellpanel.columns import HISTORY_NAMES, LADDER, YEAR
+from wellpanel.columns import HISTORY_NAMES, LADDER
 from wellpanel.functions.arithmetic import percent_change
 from wellpanel.operators.harmonise import stack
 from wellpanel.operators.joins import Lookup, lookup_join
 from wellpanel.operators.revisions import KEY, is_delete
 from wellpanel.operators.series import complete
+from wellpanel.sources.files import below
 from wellpanel.streaming.arrivals import first_arrivals
+from wellpanel.streaming.buckets import BUCKET, BucketedReference, by_bucket
 from wellpanel.streaming.job import StatefulJob, StreamJob
 
 
@@ -23,22 +25,13 @@ class DailyCounts(StatefulJob):
     A revision is late if it was received more than ``allowed_delay`` after its issue. That is
     read from the row, not from a watermark, so the order of arrival changes no count. Late
     revisions are also listed in the table ``late``.
-
-    By default every revision is remembered for ever. With ``forget_after``, such as ``"90 days"``,
-    one is forgotten once the feed's ``received_at`` has moved that far past its own. Set it only
-    if nothing is delivered further out of order, for such rows would not be counted.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        allowed_delay: timedelta = timedelta(days=7),
-        forget_after: str | None = None,
+        self, spark: SparkSession, root: str, allowed_delay: timedelta = timedelta(days=7)
     ):
         super().__init__(spark, root)
         self.allowed_delay = allowed_delay
-        self.forget_after = forget_after
         self.counts = self._table(
             "counts", "issue_day date, n_on_time bigint, n_deletes bigint, n_late bigint"
         )
@@ -49,13 +42,7 @@ class DailyCounts(StatefulJob):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        columns = [*KEY, "change_type", "issued_at", "received_at"]
-        if self.forget_after is None:
-            return first_arrivals(stream, columns)
-        clocked = stream.withColumn("clock", F.col("received_at").cast("timestamp"))
-        return first_arrivals(
-            clocked.withWatermark("clock", self.forget_after), [*columns, "clock"]
-        )
+        return first_arrivals(stream, [*KEY, "change_type", "issued_at", "received_at"])
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         is_late = F.col("received_at") > F.col("issued_at") + F.lit(self.allowed_delay)
@@ -80,18 +67,21 @@ class DailyCounts(StatefulJob):
 class ScoreAlerts(StreamJob):
     """One alert for each revision that moves a published score by more than ``limit`` percent.
 
-    The published score of a country and year is its highest in a harmonised ``history``. Resent
-    revisions are recognised in the stored alerts, so the many harmless ones need no state.
+    The published score of a country and year is its highest in a harmonised ``history``, which
+    must stay the same for as long as ``root`` is used. Resent revisions are recognised in the
+    stored alerts, so the many harmless ones need no state. Scores and alerts are both stored by
+    bucket of the key, and a batch reads only the buckets that it touches.
     """
 
     def __init__(self, spark: SparkSession, root: str, history: DataFrame, limit: float = 10.0):
         super().__init__(spark, root)
-        self.history = complete(history, *KEY, LADDER).select(*KEY, LADDER)
+        self.published = BucketedReference(below(root, "published"), history, _highest_scores, KEY)
         self.limit = limit
         self.alerts = self._table(
             "alerts",
             "revision_id bigint, country_name string, year bigint, "
-            "published_score double, revised_score double, pct_change double",
+            "published_score double, revised_score double, pct_change double, bucket bigint",
+            BUCKET,
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -100,19 +90,22 @@ class ScoreAlerts(StreamJob):
         return upserts.select("revision_id", *KEY, F.col(score).alias("revised_score"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        keys = Lookup(batch.select(*KEY).distinct(), KEY, first=F.min(YEAR), last=F.max(YEAR))
-        in_span = F.col(YEAR).between(keys.metrics["first"], keys.metrics["last"])
-        published = (
-            keys.join(self.history.where(in_span), "semi")
-            .groupBy(*KEY)
-            .agg(F.max(LADDER).alias("published_score"))
-        )
+        keys = self.published.with_bucket(batch.select(*KEY).distinct())
+        keys = Lookup(keys, KEY, buckets=F.collect_set(BUCKET))
+        touched = keys.metrics["buckets"]
+        published = keys.join(self.published.read(touched), "semi")
         change = percent_change(F.col("published_score"), F.col("revised_score"))
-        compared = lookup_join(batch, published, KEY, "inner").withColumn("pct_change", change)
-        raised = self.alerts.read_all(before=batch_id).selectExpr("revision_id", "true AS raised")
-        alerts = compared.where(F.abs("pct_change") > self.limit).distinct()
-        new = alerts.join(raised, "revision_id", "left").where("raised IS NULL")
-        self.alerts.write(new, batch_id)
+        compared = lookup_join(batch, published, KEY, "inner")
+        alerts = compared.withColumn("pct_change", change).where(F.abs("pct_change") > self.limit)
+        earlier = self.alerts.read_all(before=batch_id).where(F.col(BUCKET).isin(touched))
+        raised = earlier.selectExpr("revision_id", "true AS raised")
+        new = alerts.distinct().join(raised, "revision_id", "left").where("raised IS NULL")
+        self.alerts.write(by_bucket(new), batch_id)
 
     def result(self) -> DataFrame:
-        return self.alerts.read_all()
+        return self.alerts.read_all().drop(BUCKET)
+
+
+def _highest_scores(history: DataFrame) -> DataFrame:
+    scored = complete(history, *KEY, LADDER)
+    return scored.groupBy(*KEY).agg(F.max(LADDER).alias("published_score"))

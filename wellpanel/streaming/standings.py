@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wellpanel.columns import COUNTRY, HISTORY_NAMES, LADDER, REGION, YEAR
 from wellpanel.operators.harmonise import stack
-from wellpanel.operators.joins import Lookup, lookup_join
+from wellpanel.operators.joins import Lookup
 from wellpanel.operators.labelling import country_regions
 from wellpanel.operators.ranking import leaders
 from wellpanel.operators.revisions import KEY, has_key
@@ -19,6 +19,7 @@ from wellpanel.sources.feeds import REVISED_SCHEMA
 from wellpanel.sources.files import below
 from wellpanel.sources.stores import UpsertTable
 from wellpanel.streaming.arrivals import deciding_so_far
+from wellpanel.streaming.buckets import BUCKET, BucketedReference, buckets_in, by_bucket
 from wellpanel.streaming.job import StatefulJob
 
 _SCORES_SCHEMA = "year bigint, country_name string, ladder_score double"
@@ -118,35 +119,49 @@ class YearlyLeaders(RevisionFollower):
 class RegionYearMeans(RevisionFollower):
     """The number and mean score of the standing revisions, by region and year.
 
-    Regions come from a harmonised ``snapshot``. The years that a batch touches are averaged
-    afresh rather than adjusted, so a wild score leaves no trace once it is superseded.
+    Regions come from a harmonised ``snapshot``, which must stay the same for as long as ``root`` is
+    used. Regions, standing revisions and their sums are stored by bucket of the country. The
+    buckets that a batch touches are summed afresh rather than adjusted, so a wild score leaves no
+    trace once it is superseded; no other bucket is read.
     """
 
     def __init__(self, spark: SparkSession, root: str, snapshot: DataFrame):
         super().__init__(spark, root)
-        self.snapshot = snapshot.select(COUNTRY, REGION)
-        schema = f"{_SCORES_SCHEMA}, regional_indicator string"
-        self.standing = UpsertTable(spark, below(root, "standing"), schema, KEY, [YEAR])
-        self.means = self._table(
-            "means",
-            "regional_indicator string, year bigint, n_countries bigint, avg_ladder_score double",
+        path = below(root, "regions")
+        self.regions = BucketedReference(path, snapshot, country_regions, [COUNTRY])
+        schema = f"{_SCORES_SCHEMA}, regional_indicator string, bucket bigint"
+        self.standing = self._table("standing", schema, BUCKET)
+        group = "regional_indicator string, year bigint, n_countries bigint"
+        # A bucket's standing revisions are in the write that ``written_in`` names.
+        self.sums = self._table(
+            "sums", f"{group}, n_scores bigint, total double, bucket bigint, written_in bigint"
         )
+        self.means = self._table("means", f"{group}, avg_ladder_score double")
 
     def apply(self, changes: DataFrame, batch_id: int) -> None:
-        named = lookup_join(self.snapshot, changes.select(COUNTRY).distinct(), [COUNTRY], "semi")
-        located = changes.join(country_regions(named), COUNTRY, "left")
-        self.standing.merge(located.withColumn(LADDER, _revised_score()), batch_id)
+        changes = self.regions.with_bucket(changes).withColumn(LADDER, _revised_score())
+        touched, sums = buckets_in(changes), self.sums.read_last(before=batch_id)
+        is_touched = F.col(BUCKET).isin(touched)
+        written_in = sums.where(is_touched).select(BUCKET, "written_in").distinct().collect()
+        unchanged = self.standing.read_parts(dict(written_in)).join(changes, list(KEY), "anti")
+        regions = self.regions.read(touched).drop(BUCKET)
+        located = changes.where("NOT is_deleted").join(regions, COUNTRY, "left")
+        standing = stack(unchanged, located.select(*unchanged.columns))
+        self.standing.write(by_bucket(standing), batch_id)
 
-        first, last = changes.agg(F.min(YEAR), F.max(YEAR)).first()
-        touched = F.lit(False) if first is None else F.col(YEAR).between(first, last)
         fresh = (
-            self.standing.read()
-            .where(touched)
-            .groupBy(REGION, YEAR)
-            .agg(F.count("*").alias("n_countries"), F.avg(LADDER).alias("avg_ladder_score"))
+            self.standing.read([batch_id])
+            .groupBy(BUCKET, REGION, YEAR, F.col("batch").alias("written_in"))
+            .agg(
+                F.count("*").alias("n_countries"),
+                F.count(LADDER).alias("n_scores"),
+                F.sum(LADDER).alias("total"),
+            )
         )
-        kept = self.means.read_last(before=batch_id).where(~touched)
-        self.means.write(stack(fresh, kept), batch_id)
+        self.sums.write(stack(fresh, sums.where(~is_touched)).hint("rebalance"), batch_id)
+        mean = F.try_divide(F.sum("total"), F.sum("n_scores")).alias("avg_ladder_score")
+        groups = self.sums.read([batch_id]).groupBy(REGION, YEAR)
+        self.means.write(groups.agg(F.sum("n_countries").alias("n_countries"), mean), batch_id)
 
     def result(self) -> DataFrame:
         return self.means.read_last()
