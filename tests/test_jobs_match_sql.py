@@ -54,6 +54,7 @@ STATEMENTS = {
     storage.csv_scan_inferred: storage_sql.HISTORY_THROUGH_CSV,
     storage.parquet_sink_overwrite: storage_sql.PUBLISHED_SCORES,
     storage.edition_rollover: storage_sql.EDITION_ROLLOVER,
+    storage.edition_release_gate: storage_sql.EDITION_AUDIT,
     quality.input_profile: quality_sql.INPUT_PROFILE,
     quality.panel_grain_violations: quality_sql.PANEL_GRAIN_VIOLATIONS,
     quality.source_reconciliation: quality_sql.SOURCE_RECONCILIATION,

@@ -11,6 +11,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_matches_sql, assert_same_rows
+from tests.datasets import write_tables
 from tests.sessions import plan_of
 from wellpanel.plans import revisions, revisions_sql, storage, storage_sql
 from wellpanel.sources import parquet, tables
@@ -102,6 +103,25 @@ def test_the_files_of_a_year_do_not_grow_with_the_tasks(spark, small_dir, tmp_pa
     assert len(data_files(tmp_path)) == stored.select("year").distinct().count()
 
 
+def test_an_edition_is_published_up_to_exactly_the_limits_and_then_stays(spark, tmp_path):
+    def release(folder: str, n_raised: int, n_renamed: int):
+        base = [(f"Land {n}", 2020, *[float(n)] * 7) for n in range(20)]
+        new = [
+            (name if n >= n_renamed else f"New {n}", None, *[n + 100.0 * (n < n_raised)] * 7)
+            for n, (name, *_) in enumerate(base)
+        ]
+        data_dir = write_tables(tmp_path / folder, wellbeing_history=base, wellbeing_snapshot=new)
+        audit = storage.edition_release_gate(spark, data_dir, str(tmp_path / "out"))
+        return audit.drop("measure").distinct().collect(), new
+
+    at_the_limits, published = release("good", n_raised=1, n_renamed=4)
+    assert at_the_limits == [(20, 20, 4, 0.05, True, 20)]
+    assert release("shifted", n_raised=2, n_renamed=0)[0] == [(20, 20, 0, 0.1, False, 0)]
+    assert release("thinned", n_raised=0, n_renamed=5)[0] == [(20, 20, 5, 0.0, False, 0)]
+    assert_same_rows(spark.read.parquet(str(tmp_path / "out" / "edition")), published)
+    assert spark.read.parquet(str(tmp_path / "out" / "audit")).where("n_lost = 5").count() == 7
+
+
 def test_a_fingerprint_tells_moved_nulls_and_copies_but_not_order(spark):
     def of(*rows):
         return fingerprint(spark.createDataFrame(list(rows), "a double, b double"))

@@ -12,15 +12,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wellpanel.functions.arithmetic import ramps, to_precision, weighted_sum
+from wellpanel.functions.arithmetic import ramps, weighted_sum
 from wellpanel.models.moments import Moments, moments
 from wellpanel.operators.series import complete
+from wellpanel.operators.statistics import rough_quantiles
 
 # Curves bend at these quantiles of a measure. Beyond the outer two they are flat, so a slipped
 # decimal point cannot drag a prediction far.
 _KNOT_QUANTILES = (0.005, 0.2, 0.4, 0.6, 0.8, 0.995)
-# Knots are placed to about three digits, which leaves few enough values to count each.
-_KNOT_BITS = 10
 
 
 @dataclass(frozen=True)
@@ -88,17 +87,10 @@ def fit_additive(df: DataFrame, target: str, features: Sequence[str]) -> Additiv
 
 
 def _pieces(rows: DataFrame, features: Sequence[str]) -> list[_Piece]:
-    knots = (
-        rows.select(F.posexplode(F.array(*features)).alias("feature", "value"))
-        .groupBy("feature", to_precision(F.col("value"), _KNOT_BITS).alias("value"))
-        .count()
-        .groupBy("feature")
-        .agg(F.percentile("value", list(_KNOT_QUANTILES), F.col("count")))
-        .collect()
-    )
+    knots = rough_quantiles(rows, F.array(*features), _KNOT_QUANTILES)
     return [
         _Piece(features[number], low, high)
-        for number, values in sorted(knots)
+        for number, values in sorted(knots.items())
         for low, high in pairwise(sorted(set(values)))
     ]
 

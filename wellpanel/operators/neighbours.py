@@ -8,7 +8,7 @@ the others of its cell. Neighbours that one curve separates mostly share a cell
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -19,6 +19,8 @@ from wellpanel.columns import COUNTRY
 from wellpanel.operators.ranking import first_per_group
 from wellpanel.runtime import checkpoint_counted, shuffle_partitions
 
+CELL_POINTS = 2048
+
 _KEY_BITS = 62
 _SEEKERS_AT_ONCE = 256
 # A generous limit on the relative rounding error of a squared distance.
@@ -26,12 +28,7 @@ _ROUNDING = 1e-12
 
 
 def nearest_neighbours(
-    df: DataFrame,
-    features: Sequence[str],
-    k: int,
-    entity: str = COUNTRY,
-    n_curves: int = 6,
-    cell_points: int = 2048,
+    df: DataFrame, features: Sequence[str], k: int, entity: str = COUNTRY
 ) -> DataFrame:
     """``k`` near other entities of each: ``peer_no``, ``peer_name`` and the true ``distance``.
 
@@ -40,30 +37,51 @@ def nearest_neighbours(
     are among the true ``k`` nearest, and all are if the table fits one cell.
     """
     axes = [f"axis_{number}" for number in range(len(features))]
+    found = compare_in_cells(
+        df.select(entity, *features).toDF("name", *axes),
+        axes,
+        lambda cell: _nearest_in_cell(cell.sort_values("name"), axes, k),
+        "name string, peer_name string, distance double",
+        cell_points=max(CELL_POINTS, 100 * k),
+    )
+    once = found.repartition("name").distinct()
+    nearest = first_per_group(once, ["name"], ["distance", "peer_name"], k, "peer_no")
+    return nearest.select(F.col("name").alias(entity), "peer_no", "peer_name", "distance")
+
+
+def compare_in_cells(
+    points: DataFrame,
+    axes: Sequence[str],
+    compare: Callable[[pd.DataFrame], pd.DataFrame],
+    schema: str,
+    by: Sequence[str] = (),
+    n_curves: int = 6,
+    cell_points: int = CELL_POINTS,
+) -> DataFrame:
+    """Apply ``compare`` to cells of nearby points; each point is in one cell of each curve.
+
+    A point is known by its ``name`` and the columns ``by``, whose groups are kept together as far
+    as cells allow. A null coordinate is placed at 0.
+    """
 
     @F.pandas_udf("array<bigint>")
-    def places(points: pd.DataFrame) -> pd.Series:
-        keys = [_curve_keys(points.to_numpy(), curve) for curve in range(n_curves)]
+    def places(spots: pd.DataFrame) -> pd.Series:
+        keys = [_curve_keys(spots.fillna(0).to_numpy(), curve) for curve in range(n_curves)]
         return pd.Series(list(np.column_stack(keys)))
 
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for cell in _cells(batches, max(cell_points, k + 1)):
-            yield _nearest_in_cell(cell.sort_values("name"), axes, k)
+    def compare_cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for cell in _cells(batches, cell_points):
+            yield compare(cell.drop_duplicates([*by, "name"]))
 
-    points = df.select(entity, *features).toDF("name", *axes)
-    points, n_points = checkpoint_counted(points.withColumn("keys", places(F.struct(*axes))))
+    placed, n_points = checkpoint_counted(points.withColumn("keys", places(F.struct(*axes))))
     n_cells = 1 + n_curves * max(0, math.ceil(n_points / cell_points) - 1)
-    n_tasks = min(n_cells, shuffle_partitions(df.sparkSession))
-    found = (
-        points.select("name", *axes, F.posexplode("keys").alias("curve", "key"))
-        .repartitionByRange(n_tasks, "curve", "key", "name")
-        .sortWithinPartitions("curve", "key", "name")
-        .mapInPandas(search, "name string, peer_name string, distance double")
-        .repartition("name")
-        .distinct()
+    order = ["curve", *by, "key", "name"]
+    return (
+        placed.select(*points.columns, F.posexplode("keys").alias("curve", "key"))
+        .repartitionByRange(min(n_cells, shuffle_partitions(points.sparkSession)), *order)
+        .sortWithinPartitions(*order)
+        .mapInPandas(compare_cells, schema)
     )
-    nearest = first_per_group(found, ["name"], ["distance", "peer_name"], k, "peer_no")
-    return nearest.select(F.col("name").alias(entity), "peer_no", "peer_name", "distance")
 
 
 def _curve_keys(points: np.ndarray, curve: int) -> np.ndarray:
@@ -86,10 +104,10 @@ def _cells(batches: Iterator[pd.DataFrame], size: int) -> Iterator[pd.DataFrame]
     for batch in batches:
         waiting = pd.concat([waiting, batch])
         while len(waiting) >= 2 * size:
-            yield waiting[:size].drop_duplicates("name")
+            yield waiting[:size]
             waiting = waiting[size:]
     if waiting is not None:
-        yield waiting.drop_duplicates("name")
+        yield waiting
 
 
 def _nearest_in_cell(cell: pd.DataFrame, axes: list[str], k: int) -> pd.DataFrame:

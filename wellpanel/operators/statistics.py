@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wellpanel.columns import COUNTRY
-from wellpanel.functions.arithmetic import pearson, varies, without_noise
+from wellpanel.functions.arithmetic import pearson, to_precision, varies, without_noise
 from wellpanel.operators.joins import Lookup, join_all, lookup_join
 from wellpanel.operators.ranking import value_standings
 from wellpanel.operators.series import complete
@@ -19,6 +19,8 @@ from wellpanel.runtime import map_together
 _NORMAL_QUARTILE = 0.6745
 OUTLIER_Z = 3.5
 
+_ROUGH_BITS = 10
+
 
 def rank_correlation(df: DataFrame, first: str, second: str, by: Sequence[str]) -> DataFrame:
     """Spearman's coefficient in each group; tied rows get the mean of the places they fill."""
@@ -104,3 +106,20 @@ def outliers(
     z_score = F.try_divide(_NORMAL_QUARTILE * distance, F.col("median_deviation"))
     has_enough = F.col("n_values") >= fewest_values
     return measured.where(has_enough & (z_score > z_limit)).drop("n_values")
+
+
+def rough_quantiles(
+    df: DataFrame, values: Column, fractions: Sequence[float]
+) -> dict[int, list[float]]:
+    """For each place of an array that has values, their quantiles to about three digits.
+
+    At that precision the values are few enough to count each, so row order plays no part.
+    """
+    return dict(
+        complete(df.select(F.posexplode(values).alias("place", "value")), "value")
+        .groupBy("place", to_precision(F.col("value"), _ROUGH_BITS).alias("value"))
+        .count()
+        .groupBy("place")
+        .agg(F.percentile("value", list(fractions), F.col("count")))
+        .collect()
+    )

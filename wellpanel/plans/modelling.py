@@ -6,10 +6,7 @@ figures, one row of ``metric`` and ``value`` each, under that name with ``_quali
 
 from __future__ import annotations
 
-import logging
-
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellpanel.columns import (
@@ -37,12 +34,9 @@ from wellpanel.operators.labelling import with_continent
 from wellpanel.operators.neighbours import nearest_neighbours
 from wellpanel.operators.pareto import top_tiers
 from wellpanel.operators.series import one_per_entity
-from wellpanel.runtime import scratch_folder
-from wellpanel.sources.parquet import save
+from wellpanel.sources.assessments import save_assessed
 from wellpanel.sources.tables import read_history, read_panel, read_snapshot
 
-_log = logging.getLogger(__name__)
-
 
 def composition_adjusted_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean happiness by year, plain and corrected for which countries took part that year."""
@@ -87,7 +81,7 @@ def ladder_contributions(
         .withColumn("n_missing", n_missing)
         .drop(*EXPLAINING_MEASURES)
     )
-    return _assessed(
+    return save_assessed(
         explained,
         output_root,
         "ladder_contributions",
@@ -106,7 +100,7 @@ def ladder_forecast(
     forecasts = smoothed_forecasts(_earlier_years(spark, data_dir), LADDER)
     actual = one_per_entity(read_snapshot(spark, data_dir, [COUNTRY, LADDER]), [LADDER])
     compared = forecasts.join(actual, COUNTRY, "left")
-    return _assessed(
+    return save_assessed(
         compared.toDF(COUNTRY, "last_score", "predicted_score", "actual_score"),
         output_root,
         "ladder_forecast",
@@ -133,7 +127,7 @@ def gdp_imputation(spark: SparkSession, data_dir: str, output_root: str | None =
         F.col(GDP).isNull().alias("is_imputed"),
     )
     figures = {"rmse": F.lit(rmse), "stddev_of_gdp": F.lit(stddev)}
-    return _assessed(filled, output_root, "gdp_imputation", **figures)
+    return save_assessed(filled, output_root, "gdp_imputation", **figures)
 
 
 def continent_classifier(
@@ -151,7 +145,7 @@ def continent_classifier(
     def accuracy(guess: Column | str) -> Column:
         return F.avg((label == guess).cast("double"))
 
-    return _assessed(
+    return save_assessed(
         predicted.select(COUNTRY, REGION, CONTINENT, "predicted_continent"),
         output_root,
         "continent_classifier",
@@ -192,18 +186,3 @@ def _earlier_years(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _profiles(spark: SparkSession, data_dir: str) -> Profiles:
     return standard_profiles(read_snapshot(spark, data_dir, [COUNTRY, *ALL_MEASURES]), ALL_MEASURES)
-
-
-def _assessed(
-    predictions: DataFrame, output_root: str | None, name: str, **metrics: Column
-) -> DataFrame:
-    """Save the predictions, and beside them how good they are, as measured in that same pass."""
-    spark, observation = predictions.sparkSession, Observation()
-    output_root = output_root or scratch_folder(spark, "models")
-    named = [metric.cast("double").alias(label) for label, metric in metrics.items()]
-    observed = predictions.observe(observation, F.count("*").cast("double").alias("n_rows"), *named)
-    saved, measured = save(observed, output_root, name), observation.get
-    quality = pa.table({"metric": list(measured), "value": list(measured.values())})
-    save(spark.createDataFrame(quality).coalesce(1), output_root, f"{name}_quality")
-    _log.info("Quality of %s: %s", name, measured)
-    return saved

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wellpanel.columns import COUNTRY, HISTORY, SNAPSHOT
+from wellpanel.columns import ALL_MEASURES, COUNTRY, HISTORY, SNAPSHOT, SNAPSHOT_YEAR, YEAR
+from wellpanel.models.continuations import continuations, series_ends
 from wellpanel.operators import graphs
 from wellpanel.operators.cleaning import current_names
 from wellpanel.operators.harmonise import stack_labelled
@@ -13,7 +14,14 @@ from wellpanel.operators.joins import lookup_join
 from wellpanel.operators.series import complete
 from wellpanel.operators.spelling import with_suggestion
 from wellpanel.runtime import checkpoint
-from wellpanel.sources.tables import RENAMES_TABLE, read_history, read_snapshot, read_table
+from wellpanel.sources.assessments import save_assessed
+from wellpanel.sources.tables import (
+    RENAMES_TABLE,
+    read_history,
+    read_panel,
+    read_snapshot,
+    read_table,
+)
 
 
 def name_match_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,3 +80,43 @@ def country_name_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def current_country_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each former name's name today, after all later renames; none if they go in a circle."""
     return current_names(read_table(spark, data_dir, RENAMES_TABLE))
+
+
+def rename_suggestions(
+    spark: SparkSession, data_dir: str, output_root: str | None = None, most_gap: int = 3
+) -> DataFrame:
+    """For each name whose series stops before 2021, the later name whose figures continue it.
+
+    The list of renames plays no part in that. It only marks the suggestions that it has already,
+    and the share of its renames that were found is saved as ``rename_suggestions_quality``.
+    """
+    ends = series_ends(read_panel(spark, data_dir, [COUNTRY, YEAR, *ALL_MEASURES]), ALL_MEASURES)
+    stopped = ends.where(F.col("last") < SNAPSHOT_YEAR).selectExpr("name AS old_name", "last")
+    suggested = continuations(ends, len(ALL_MEASURES), most_gap, before=SNAPSHOT_YEAR)
+    listed = (
+        read_table(spark, data_dir, RENAMES_TABLE)
+        .select("old_name", "new_name")
+        .distinct()
+        .join(stopped, "old_name")
+        .join(ends.selectExpr("name AS new_name", "first"), "new_name")
+        .where((F.col("first") - F.col("last")).between(1, most_gap))
+        .selectExpr("old_name", "new_name", "true AS listed")
+    )
+    findable = listed.selectExpr("old_name", "true AS findable").distinct()
+    rows = (
+        stopped.join(suggested, "old_name", "left")
+        .join(findable, "old_name", "left")
+        .join(listed, ["old_name", "new_name"], "left")
+        .selectExpr(
+            *("old_name", "last AS last_year", "new_name AS suggested_name", "since AS since_year"),
+            *("listed IS NOT NULL AS is_listed", "findable"),
+        )
+    )
+    return save_assessed(
+        rows,
+        output_root,
+        "rename_suggestions",
+        "findable",
+        share_of_listed_found=F.expr("try_divide(count_if(is_listed), count(findable))"),
+        share_of_suggestions_listed=F.expr("try_divide(count_if(is_listed), count(since_year))"),
+    )

@@ -5,7 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wellpanel.columns import COUNTRY, HISTORY_RENAMES, LADDER, REGION, SNAPSHOT_YEAR, YEAR
+from wellpanel.columns import (
+    ALL_MEASURES,
+    COUNTRY,
+    HISTORY_RENAMES,
+    LADDER,
+    REGION,
+    SNAPSHOT_YEAR,
+    YEAR,
+)
+from wellpanel.operators.drift import audit_drift
 from wellpanel.operators.harmonise import conform
 from wellpanel.runtime import scratch_folder
 from wellpanel.sources import parquet, tables
@@ -94,3 +103,43 @@ def load_edition(snapshot: DataFrame, output_root: str, year: int) -> DataFrame:
     """Make ``snapshot`` the stored panel's whole content for ``year``, unless it is refused."""
     edition = tables.conform_snapshot(snapshot, year=year)
     return parquet.replace_partition(edition, output_root, STORED_PANEL, YEAR, year)
+
+
+def edition_release_gate(
+    spark: SparkSession,
+    data_dir: str,
+    output_root: str | None = None,
+    most_drift: float = 0.05,
+    most_lost: float = 0.2,
+) -> DataFrame:
+    """Audit the 2021 edition against 2020, and publish it only if every measure passes.
+
+    A measure fails if its distribution has shifted too far or too many countries have lost it.
+    """
+    snapshot = tables.read_table(spark, data_dir, tables.SNAPSHOT_TABLE)
+    history = tables.read_table(spark, data_dir, tables.HISTORY_TABLE)
+    output_root = output_root or scratch_folder(spark, "release")
+    return release_edition(snapshot, history, output_root, most_drift, most_lost)
+
+
+def release_edition(
+    snapshot: DataFrame,
+    history: DataFrame,
+    output_root: str,
+    most_drift: float,
+    most_lost: float,
+    base_year: int = SNAPSHOT_YEAR - 1,
+) -> DataFrame:
+    """Save the folder ``audit``; if all of it passes, replace ``edition`` with the snapshot as is.
+
+    Returns the audit with ``n_published``, the rows read back, or 0 for a refused edition. A
+    refused or stopped release leaves the earlier ``edition`` readable.
+    """
+    columns = [COUNTRY, YEAR, *ALL_MEASURES]
+    base = tables.conform_history(history, columns).where(F.col(YEAR) == base_year)
+    new = tables.conform_snapshot(snapshot, columns)
+    audit = audit_drift(base, new, ALL_MEASURES, most_drift, most_lost)
+    audit, n_published = parquet.save(audit, output_root, "audit"), 0
+    if audit.where("NOT passed").isEmpty():
+        n_published = parquet.publish(snapshot, output_root, "edition").count()
+    return audit.withColumn("n_published", F.lit(n_published).cast("bigint"))

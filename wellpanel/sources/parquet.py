@@ -6,6 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame
 
+from wellpanel.functions.text import quoted
 from wellpanel.runtime import checkpoint
 from wellpanel.sources.files import below, exists, rename
 
@@ -48,23 +49,33 @@ def save_partitioned(df: DataFrame, root: str, name: str, *columns: str) -> Data
     return _read_like(df, path)
 
 
+def publish(df: DataFrame, root: str, name: str) -> DataFrame:
+    """:func:`save` for a folder whose old rows must stay readable if the write fails or stops.
+
+    The rows go to a hidden folder beside it, which takes its place once it is complete. The old
+    ones then stay in a hidden ``.replaced-*`` folder, for a retention job to clear. Repeating a
+    call that was stopped at any point completes it.
+    """
+    spark, path, load = df.sparkSession, below(root, name), f"{name}-{uuid.uuid4().hex}"
+    incoming = below(root, f".incoming-{load}")
+    df.write.parquet(incoming)
+    if exists(spark, path):
+        rename(spark, path, below(root, f".replaced-{load}"))
+    rename(spark, incoming, path)
+    return _read_like(df, path)
+
+
 def replace_partition(df: DataFrame, root: str, name: str, column: str, value: int) -> DataFrame:
-    """Make the rows of ``df`` that have ``value`` the whole content of that one partition.
+    """:func:`publish` the rows of ``df`` that have ``value`` as the whole of that one partition.
 
-    The rows are written to a hidden folder beside it, which takes its place only once it is
-    complete, so a refused or stopped write leaves the old rows readable. Those then stay in a
-    hidden ``.replaced-*`` folder for a retention job. No other partition is touched, and repeating
-    a call that was stopped at any point completes it.
+    No other partition is read or written. Unlike a dynamic overwrite, this also empties the
+    partition when there are no such rows.
     """
     path = below(root, name)
-    spark, partition, load = df.sparkSession, below(path, f"{column}={value:d}"), uuid.uuid4().hex
-    incoming = below(path, f".incoming-{value:d}-{load}")
-    df.where(df[column] == value).drop(column).hint("rebalance").write.parquet(incoming)
-    if exists(spark, partition):
-        rename(spark, partition, below(path, f".replaced-{value:d}-{load}"))
-    rename(spark, incoming, partition)
+    rows = df.where(df[column] == value).drop(column)
+    publish(rows.hint("rebalance"), path, f"{column}={value:d}")
     return _read_like(df, path)
 
 
 def _read_like(df: DataFrame, path: str) -> DataFrame:
-    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*map(quoted, df.columns))
