@@ -72,6 +72,15 @@ def test_groups_equal_brute_force_however_sets_are_blocked(spark, texts, block_s
     assert_same_rows(groups.select("doc_id", "n_shingles", "component_id"), expected)
 
 
+def test_variants_that_link_only_through_their_original_are_all_found(spark):
+    rng = random.Random(3)
+    original = corpora.prose(rng, 150)
+    texts = [*(corpora.edited(rng, original, rng.choice([4, 5])) for _ in range(700)), original]
+    groups = similarity_groups(corpora.documents(spark, texts), block_sets=64)
+    expected = [row[:3] for row in brute_force(texts)]
+    assert_same_rows(groups.select("doc_id", "n_shingles", "component_id"), expected)
+
+
 def test_links_are_counted_exactly_at_other_settings(spark, large_scale, texts):
     options = {"shingle_words": 3, "threshold": 0.8, "count_links": True, "block_sets": 32}
     groups = similarity_groups(corpora.documents(spark, texts), **options)

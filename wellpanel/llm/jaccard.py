@@ -6,8 +6,8 @@
 3. A large class of a block is a *crowd*. One member of each crowd, and every other set, tries one
    crowd that it shares a prefix token with. A huge group of near copies thus becomes one *unit*
    without its members all meeting.
-4. Where a prefix token still occurs in several units, the sets that have it visit the trees of the
-   other units. That finds every link that was missed so far.
+4. Where a prefix token still occurs in several units, the sets that have it visit those trees of
+   the other units that their remaining lengths leave possible. That finds every link left.
 
 Only links that connect two classes leave a task, never all pairs.
 """
@@ -35,6 +35,7 @@ from wellpanel.runtime import checkpoint, checkpoint_counted, checkpoint_measure
 
 _TOKENS_PER_BLOCK_SET = 1024
 _CROWD_SHARE = 1 / 32
+_VISITORS_PER_LOT = 128
 # Added to a unit's number for each doubling of its size, so that small units visit large ones.
 _UNIT_RANK = 2**56
 
@@ -118,17 +119,19 @@ def _connect(sets: DataFrame, join: _BlockJoin) -> DataFrame:
     """The sets with ``first_id`` lowered to that of their component, and with ``n_links``."""
     placed, found = checkpoint_measured(
         sets.select("digest", "first_id", "home", "tokens", "size", "node", "n_copies")
-        .repartitionByRange("home", "node")
-        .sortWithinPartitions("home", "node")
+        .repartitionByRange("home", "size", "node")
+        .sortWithinPartitions("home", "size", "node")
         .mapInArrow(join.join_blocks, _PLACED),
         crowds=F.count_if("crowds"),
     )
     doors = _doors(placed, join.threshold)
     if found["crowds"]:
         introduced = _meet(placed, doors, _introductions(doors), join)
-        met = _meet(placed, doors, _visits(_with_units(doors, introduced)), join).union(introduced)
+        visits = _visits(_with_units(doors, introduced), join.threshold)
+        met = _meet(placed, doors, visits, join).union(introduced)
     else:
-        met = _meet(placed, doors, _visits(doors.withColumn("unit", F.col("host"))), join)
+        visits = _visits(doors.withColumn("unit", F.col("host")), join.threshold)
+        met = _meet(placed, doors, visits, join)
 
     members = _with_components(placed.drop("tokens"), met)
     if join.count_links:
@@ -142,15 +145,20 @@ def _connect(sets: DataFrame, join: _BlockJoin) -> DataFrame:
 def _doors(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Each set with every ``door`` that leads from its prefix to other hosts.
 
-    A door stands for all the prefix tokens that occur in exactly the same hosts.
+    A door stands for all the prefix tokens that occur in exactly the same hosts. A set's ``reach``
+    is its number of tokens from the first of those on, which bounds any overlap that starts there.
     """
     part, whole = threshold.as_integer_ratio()
     prefix = f"slice(tokens, 1, size(tokens) - (size * {part} + {whole - 1}) DIV {whole} + 1)"
-    postings = sets.selectExpr("node", "root", "host", "crowds", f"explode({prefix}) AS token")
+    own = ["node", "root", "host", "crowds", "size"]
+    postings = sets.selectExpr(*own, "size(tokens) AS n_shared", f"{prefix} AS prefix").selectExpr(
+        *own, "n_shared", "posexplode(prefix) AS (place, token)"
+    )
     of_hosts = "struct(min(host) AS low, max(host) AS high, bit_xor(xxhash64(host)) AS hash)"
     tokens = postings.select("token", "host").distinct().groupBy("token")
     doors = tokens.agg(F.expr(of_hosts).alias("door")).where("door.low < door.high")
-    return checkpoint(lookup_join(postings, doors, ["token"], "inner").drop("token").distinct())
+    by_door = lookup_join(postings, doors, ["token"], "inner").groupBy(*own, "door")
+    return checkpoint(by_door.agg(F.expr("max(bigint(n_shared - place)) AS reach")))
 
 
 def _introductions(doors: DataFrame) -> DataFrame:
@@ -179,31 +187,51 @@ def _with_units(doors: DataFrame, introduced: DataFrame) -> DataFrame:
     return with_units.withColumn("unit", F.coalesce("unit", "host"))
 
 
-def _visits(doors: DataFrame) -> DataFrame:
-    """Each set with the hosts of all larger units behind its doors.
+def _visits(doors: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each set with those hosts of larger units behind its doors where it could still link.
 
     A set meets a unit before it meets that unit's hosts, so a huge unit never fans out to itself.
     """
-    hosts = checkpoint(doors.selectExpr("struct(door, unit) AS behind", "host").distinct())
-    units = checkpoint(hosts.select("behind.door", "behind").distinct())
+    part, whole = threshold.as_integer_ratio()
+    could_link = f"least(reach, longest) * {part + whole} >= (size + smallest) * {part}"
+    hosts = checkpoint(
+        doors.groupBy(F.struct("door", "unit").alias("behind"), "host").agg(
+            F.max("reach").alias("longest"), F.min("size").alias("smallest")
+        )
+    )
+    units = checkpoint(
+        hosts.groupBy(F.col("behind.door").alias("door"), "behind").agg(
+            F.max("longest").alias("longest"), F.min("smallest").alias("smallest")
+        )
+    )
     return (
-        doors.select("node", "door", "unit")
+        doors.select("node", "door", "unit", "size", "reach")
         .join(units.hint("merge"), "door")
-        .where("unit < behind.unit")
+        .where(f"unit < behind.unit AND {could_link}")
+        .drop("longest", "smallest")
         .join(hosts.hint("merge"), "behind")
+        .where(could_link)
     )
 
 
 def _meet(sets: DataFrame, doors: DataFrame, visits: DataFrame, join: _BlockJoin) -> DataFrame:
-    """Let each ``node`` probe the tree of a ``host``. Returns the roots that this ``joined``."""
-    visitors = checkpoint(visits.selectExpr("host", "node", "true AS is_visitor").distinct())
-    residents = doors.selectExpr("host", "node", "false AS is_visitor").distinct()
+    """Let each ``node`` probe the tree of a ``host``. Returns the roots that this ``joined``.
+
+    A host with many visitors receives them in several lots, each with its own copy of the tree.
+    """
+    visits = checkpoint(visits.select("host", "node").distinct())
+    n_lots = F.ceil(F.count("*") / _VISITORS_PER_LOT).alias("n_lots")
+    lots = Lookup(visits.groupBy("host").agg(n_lots), ["host"])
+    visitors = lots.join(visits).selectExpr(
+        "host", "node", "pmod(xxhash64(node), n_lots) AS lot", "true AS is_visitor"
+    )
+    residents = lots.join(doors.select("host", "node"), "inner").distinct()
+    residents = residents.selectExpr("host", "node", "explode(sequence(0, n_lots - 1))", "false")
     return checkpoint(
-        residents.join(visitors.select("host").distinct(), "host", "semi")
-        .union(visitors)
+        visitors.union(residents)
         .join(sets.select(*TokenSet._fields).hint("merge"), "node")
-        .repartition("host")
-        .sortWithinPartitions("host", "is_visitor")
+        .repartition("host", "lot")
+        .sortWithinPartitions("host", "lot", "is_visitor")
         .mapInArrow(join.visit_hosts, "node long, root long, joined long, n_links long")
     )
 
