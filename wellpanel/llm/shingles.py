@@ -27,8 +27,8 @@ from wellpanel.llm.texts import BLOCK_TEXTS, TextBlock, byte_set, text_blocks, w
 from wellpanel.runtime import shuffle_partitions
 
 _WORD_BYTES = byte_set(set(range(256)) - set(b" \t\n\v\f\r"))
-_CHUNK_BYTES = 2**22
-_TEXT_BYTES_PER_BUCKET = 2**24
+_CHUNK_BYTES = 2**21
+_TEXT_BYTES_PER_BUCKET = 2**23
 
 # A token is a shingle's hash under six bits that hold the bit length of its count.
 _HASH_BITS = 57
@@ -38,7 +38,7 @@ _HASH_MASK = np.uint64(2**_HASH_BITS - 1)
 _TAG_BITS = 16
 _ENTRY_HASH_BITS = 64 - _TAG_BITS
 
-_MESSAGES = "bucket long, chunk binary, entries binary"
+_MESSAGES = "bucket int, chunk binary, entries binary"
 _ANSWERS = "chunk binary, tokens binary, tags binary"
 _SETS = "digest binary, n_copies long, first_id long, size long, tokens array<long>, home long"
 
@@ -79,7 +79,7 @@ def ordered_sets(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame
     text is similar to none. Similar texts mostly have the same ``home``, their lowest shared hash.
     """
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_buckets = max(4 * shuffle_partitions(texts.sparkSession), n_bytes // _TEXT_BYTES_PER_BUCKET)
+    n_buckets = max(shuffle_partitions(texts.sparkSession), n_bytes // _TEXT_BYTES_PER_BUCKET)
     bucket_bits = (n_buckets - 1).bit_length()
 
     def count_bucket(messages: pa.Table) -> pa.Table:
@@ -93,6 +93,7 @@ def ordered_sets(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame
     return (
         texts.sortWithinPartitions("digest", "id")
         .mapInArrow(partial(_send_chunks, width=width, bucket_bits=bucket_bits), _MESSAGES)
+        .repartitionById(2**bucket_bits, "bucket")
         .groupBy("bucket")
         .applyInArrow(count_bucket, _ANSWERS)
         .groupBy("chunk")
@@ -151,9 +152,10 @@ def _chunk_messages(
     sized = pa.record_batch(texts | {"size": np.bincount(owners, minlength=len(block))})
     own = _Chunk(sized, hashes[shingle[common]], owners[common].astype(np.uint16))
     blobs = [arrays.to_blobs(by_bucket, entries), pa.array([pickle.dumps((*own,))], pa.binary())]
+    own_bucket = -1 - xxhash.xxh32_intdigest(name) // 2
     return pa.record_batch(
         {
-            "bucket": np.append(buckets[by_bucket[:-1]], -1 - xxhash.xxh32_intdigest(name)),
+            "bucket": np.append(buckets[by_bucket[:-1]], own_bucket).astype(np.int32),
             "chunk": pa.repeat(name, len(by_bucket)),
             "entries": pa.concat_arrays(blobs),
         }
