@@ -22,7 +22,7 @@ from wellpanel.llm.merges import ByteVocabulary
 from wellpanel.llm.stretches import Stretches
 from wellpanel.llm.texts import TextBlock, text_blocks
 from wellpanel.llm.transducer import MAX_WORD_BYTES, Transducer, compile_transducer
-from wellpanel.runtime import scratch_folder
+from wellpanel.runtime import checkpoint, scratch_folder
 from wellpanel.sources.files import write_bytes
 
 _BLOCK_BYTES = 2**22
@@ -53,13 +53,8 @@ class LexiconTokenizer:
         The lexicon is written to ``lexicon_path``, by default a new file in the shared folder.
         """
         spark, vocabulary = docs.sparkSession, ByteVocabulary(tokenizer_path)
-        frequent = (
-            word_counts(docs, vocabulary, text_col)
-            .where(F.length("word") <= MAX_WORD_BYTES)
-            .orderBy(F.desc("count"), "word")
-            .limit(n_words)
-        )
-        words = frequent.toArrow()["word"].combine_chunks()
+        with frames.releasing_shuffles(spark):
+            words = _most_frequent(word_counts(docs, vocabulary, text_col), n_words)
         lexicon = dict(zip(words.tolist(), arrays.to_lists(*vocabulary.merge(words)).tolist()))
         lexicon_path = lexicon_path or scratch_folder(spark, "lexicon")
         write_bytes(spark, lexicon_path, compile_transducer(lexicon))
@@ -121,6 +116,16 @@ def word_counts(docs: DataFrame, vocabulary: ByteVocabulary, text_col: str = "te
     )
 
 
+def _most_frequent(counts: DataFrame, n_words: int) -> pa.Array:
+    """The words for a lexicon. The least count is found first, so that tasks send few others."""
+    counts = checkpoint(counts.where(F.length("word") <= MAX_WORD_BYTES))
+    levels = counts.groupBy("count").agg(F.count("*")).orderBy(F.desc("count")).take(n_words)
+    n_down_to = np.cumsum([n_having for _, n_having in levels])
+    least = next((level[0] for level, n in zip(levels, n_down_to) if n >= n_words), 0)
+    frequent = counts.where(F.col("count") >= least).orderBy(F.desc("count"), "word")
+    return frequent.limit(n_words).toArrow()["word"].combine_chunks()
+
+
 def _encode(
     block: TextBlock, vocabulary: ByteVocabulary, lexicon: Transducer
 ) -> tuple[np.ndarray, np.ndarray]:
