@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import textwrap
 
+import numpy as np
 import pytest
 
 from tests.llm import corpora
@@ -62,8 +63,8 @@ def test_the_similarity_is_the_cosine_of_tf_idf_vectors(spark):
     files = spark.createDataFrame([("LICENSE", "Licence a a"), ("src/x", "")], FILES)
     rare = 1 + math.log(2)
     # The terms "licence", "a" and "licence a", and in the file also the unknown "a a".
-    template, notice = [1, rare, rare], [1, rare * rare, rare, 1]
-    cosine = sum(a * b for a, b in zip(template, notice)) / math.hypot(*template) / math.hypot(*notice)
+    template, notice = [1, rare, rare, 0], [1, rare * rare, rare, 1]
+    cosine = np.dot(template, notice) / math.hypot(*template) / math.hypot(*notice)
     rows = scan_licences(files, templates=templates).collect()
     assert [(row.licence, row.similarity) for row in rows] == [("A", pytest.approx(cosine))] * 2
 

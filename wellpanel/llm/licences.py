@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 from wellpanel.llm import frames
 from wellpanel.llm.licence_templates import RESERVED, standard_templates
 from wellpanel.operators.joins import Lookup, join_all, lookup_join
-from wellpanel.runtime import checkpoint
+from wellpanel.runtime import checkpoint, shuffle_partitions
 
 # Every notice has one of these, in lower case.
 CUES = (
@@ -38,7 +40,7 @@ def scan_licences(
     min_similarity: float = 0.7,
     cues: Sequence[str] = CUES,
 ) -> DataFrame:
-    """Add each file's ``licence``, the ``similarity`` of its notice, and where that stands.
+    """Replace each file's text by its ``licence``, its notice's ``similarity``, and the source.
 
     ``licence_from`` is ``file`` or ``directory``, and ``licence_path`` names the file with the
     notice. All four are null for a file under no licence. Whole texts are searched, line by line
@@ -51,27 +53,30 @@ def scan_licences(
     spark = files.sparkSession
     path, text = F.col(path_col).cast("string"), frames.text_of(text_col)
     is_licence_file = F.coalesce(path.rlike(_LICENCE_FILE), F.lit(False))
-    content, folder = frames.spare_name(), frames.spare_name()
-    keys = {
-        content: frames.digest_of(F.concat(is_licence_file.cast("string"), text)),
-        folder: F.regexp_extract(path, r"(?s)^(.*/)?", 0),
-    }
-    keyed = files.withColumns(keys)
-
+    row, folder, cued, own, inherited = (frames.spare_name() for _ in range(5))
     with frames.releasing_shuffles(spark):
+        # The only pass over the texts.
+        files = checkpoint(
+            files.withColumns(
+                {
+                    row: F.monotonically_increasing_id(),
+                    folder: F.regexp_extract(path, r"(?s)^(.*/)?", 0),
+                    cued: _passages(text, is_licence_file, cues),
+                }
+            ).drop(text_col)
+        )
         described = [path.alias("path"), is_licence_file.alias("is_licence_file")]
-        lowered = keyed.select(content, folder, *described, F.lower(text).alias("text"))
-        passages = checkpoint(_passages(lowered, cues))
+        passages = files.select(row, folder, *described, F.explode(cued).alias("passage"))
+        passages = passages.withColumn("passage_id", frames.digest_of(F.col("passage")))
         known = _template_vectors(spark, templates or standard_templates())
         matches = _best_templates(passages, known).where(F.col("similarity") >= min_similarity)
         notices = lookup_join(passages.drop("passage"), matches, ["passage_id"], "inner")
         notices = checkpoint(notices.withColumn("notice", _ranked_notice()))
 
-        own, inherited = frames.spare_name(), frames.spare_name()
-        by_content = notices.groupBy(content).agg(F.min("notice").alias(own))
+        by_row = notices.groupBy(row).agg(F.min("notice").alias(own))
         declared = notices.where("is_licence_file").groupBy(folder).agg(F.min("notice"))
-        by_folder = _inherit(keyed.select(folder), declared).toDF(folder, inherited)
-        joined = join_all(keyed, [Lookup(by_content, [content]), Lookup(by_folder, [folder])])
+        by_folder = _inherit(files.select(folder), declared).toDF(folder, inherited)
+        joined = join_all(files.drop(cued), [Lookup(by_row, [row]), Lookup(by_folder, [folder])])
 
     has_own, notice = F.col(own).isNotNull(), F.coalesce(own, inherited)
     results = [
@@ -80,33 +85,22 @@ def scan_licences(
         F.when(has_own, "file").when(notice.isNotNull(), "directory"),
         F.when(has_own, path).otherwise(notice["path"]),
     ]
-    return joined.withColumns(dict(zip(_RESULTS, results))).drop(content, folder, own, inherited)
+    return joined.withColumns(dict(zip(_RESULTS, results))).drop(row, folder, own, inherited)
 
 
-def _passages(files: DataFrame, cues: Sequence[str]) -> DataFrame:
+def _passages(text: Column, is_licence_file: Column, cues: Sequence[str]) -> Column:
     """Each line and paragraph with a cue; also all those paragraphs, or a whole licence file."""
 
-    def has_cue(text: Column) -> Column:
-        found = F.lit(False)
-        for cue in cues:
-            found |= text.contains(cue)
-        return found
-
-    whole = F.when(F.col("is_licence_file"), F.col("text"))
-    candidates = F.concat(
-        F.filter(F.split("text", "\n"), has_cue),
-        F.col("paragraphs"),
-        F.array(whole.otherwise(F.array_join("paragraphs", "\n"))),
-    )
-    # A filter here would be pushed below the lower-casing, and repeat that for every cue.
-    cued = F.explode(F.filter(F.array("text"), has_cue))
-    return (
-        files.withColumn("text", cued)
-        .withColumn("paragraphs", F.filter(F.split("text", _BLANK_LINE), has_cue))
-        .withColumn("passage", F.explode(F.array_distinct(candidates)))
-        .withColumn("passage_id", frames.digest_of(F.col("passage")))
-        .drop("text", "paragraphs")
-    )
+    def has_cue(passage: Column) -> Column:
+        return reduce(or_, (passage.contains(cue) for cue in cues))
+
+    def cut(lowered: Column) -> Column:
+        lines, paragraphs = (F.filter(F.split(lowered, at), has_cue) for at in ("\n", _BLANK_LINE))
+        whole = F.when(is_licence_file, lowered).otherwise(F.array_join(paragraphs, "\n"))
+        return F.array_distinct(F.concat(lines, paragraphs, F.array(whole)))
+
+    # Inside an array, the text is lower-cased once and not once for every cue.
+    return F.flatten(F.transform(F.filter(F.array(F.lower(text)), has_cue), cut))
 
 
 def _term_frequencies(df: DataFrame, keys: Sequence[str], text: Column) -> DataFrame:
@@ -150,6 +144,8 @@ def _best_templates(passages: DataFrame, known: DataFrame) -> DataFrame:
     Terms that no template has, such as a holder's name, lengthen the passage with the least weight.
     """
     distinct = passages.select("passage_id", "passage").dropDuplicates(["passage_id"])
+    # Few bytes make much work here, and this one shuffle serves every step that follows.
+    distinct = distinct.repartition(shuffle_partitions(passages.sparkSession), "passage_id")
     own_weight = F.col("tf") * F.coalesce("idf", F.lit(1.0))
     norm = F.sqrt(F.sum(own_weight**2).over(Window.partitionBy("passage_id")))
     return (
