@@ -46,7 +46,7 @@ def test_the_transducer_knows_its_words_and_no_others(tmp_path):
 
 def test_words_share_the_states_of_their_endings(tmp_path):
     stems, endings = {b"walk": 1, b"talk": 2}, {b"ing": 7, b"ed": 8}
-    lexicon = {stem + ending: [stems[stem], endings[ending]] for stem in stems for ending in endings}
+    lexicon = {stem + end: [stems[stem], endings[end]] for stem in stems for end in endings}
     assert mapped(lexicon, tmp_path).n_arcs == len("wt" "alk" "ing" "ed") + 1
 
 
@@ -75,6 +75,21 @@ def test_any_ids_decode_as_in_the_library(spark, path, library):
     assert tokenizer.encode(corpora.documents(spark, [])).collect() == []
 
 
+def test_bytes_that_are_no_utf_8_count_as_the_replacement_character(spark, path):
+    # The text is corrupted on purpose.
+    docs = spark.sql("SELECT string(X'61FF62') AS text")
+    encoded = LexiconTokenizer.compile(docs, path).encode(docs, and_decode=True)
+    assert encoded.select("decoded").collect() == [("a\ufffdb",)]
+
+
+def test_the_lexicon_holds_the_most_frequent_words(spark, path, tmp_path):
+    docs = corpora.documents(spark, ["c b b a a d d d"])
+    LexiconTokenizer.compile(docs, path, n_words=2, lexicon_path=str(tmp_path / "two-words"))
+    lexicon = Transducer(str(tmp_path / "two-words"))
+    n_ids, _ = lexicon.look_up(*arrays.from_blobs(pa.array([" a", " b", "c", " d"]), np.uint8))
+    assert n_ids.tolist() == [1, 0, 0, 1]
+
+
 def test_words_are_counted_over_all_texts(spark, path):
     docs = corpora.documents(spark, ["it's it's, it", None, "it\n\nit"])
     counts = {bytes(word): n for word, n in word_counts(docs, ByteVocabulary(path)).collect()}

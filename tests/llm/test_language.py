@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tests.comparison import assert_same_rows
 from tests.llm import corpora
 from wellpanel.llm import jobs
 from wellpanel.llm.frames import training_sample
@@ -29,7 +30,7 @@ def model(spark):
 def test_the_kernel_counts_shared_n_grams():
     texts = ["Banana", "bandana", "é", "a\x00a", "ab", "NAB é", "banana"]
     encoded = [text.lower().encode() for text in texts]
-    sets = [{data[at : at + n] for n in (1, 2, 3, 4) for at in range(len(data))} for data in encoded]
+    sets = [{own[at : at + n] for n in (1, 2, 3, 4) for at in range(len(own))} for own in encoded]
     expected = [[len(a & b) / math.sqrt(len(a) * len(b)) for b in sets] for a in sets]
     spectra = Spectra.of(corpora.block_of(texts))
     vocabulary = np.unique(spectra.grams)
@@ -65,7 +66,7 @@ def test_the_sample_is_bounded_and_ignores_copies_and_partitioning(spark):
     sample, n_rows = training_sample(rows, "text", 50)
     assert n_rows == {0: 8980, 1: 20}
     assert dict(sample.groupBy("label").agg(F.count_distinct("text")).collect()) == {0: 50, 1: 20}
-    assert set(sample.collect()) == set(training_sample(rows.repartition(5), "text", 50)[0].collect())
+    assert_same_rows(sample, training_sample(rows.repartition(5), "text", 50)[0])
 
 
 def test_the_job_is_right_on_held_out_documents_whose_labels_it_never_sees(

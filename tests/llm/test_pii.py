@@ -55,7 +55,7 @@ def tagged(tagger, *texts: str) -> list[list[str]]:
 
 def test_the_linear_time_patterns_match_the_plain_ones():
     rng = random.Random(0)
-    parts = [*"a@@.._+-( )19é", "b.c", "255", "256", "007", "1.2.", "+1 555", "4111 1111 ", "11111111"]
+    parts = [*"a@@.._+-( )19é", "b.c", "255", "256", "007", "1.2.", "+1 555", "4111 1111 ", "1" * 8]
     texts = ["".join(rng.choices(parts, k=rng.randint(0, 16))) for _ in range(20_000)]
     expected = [plain_spans(text) for text in texts]
     assert [pattern_spans(text) for text in texts] == expected

@@ -37,7 +37,8 @@ def test_the_index_finds_exactly_the_best_rows_even_among_ties(k):
     matrix = rng.integers(1, 9, (1500, 40)) / 8 * (rng.random((1500, 40)) < 0.08)
     matrix = matrix[np.argsort(matrix.argmax(axis=1))]
     rows, terms = np.nonzero(matrix)
-    index = BlockMaxIndex(arrays.bounds_of((matrix > 0).sum(axis=1)), terms, matrix[rows, terms], 40)
+    bounds = arrays.bounds_of((matrix > 0).sum(axis=1))
+    index = BlockMaxIndex(bounds, terms, matrix[rows, terms], 40)
     for query in matrix[::15]:
         scores = matrix @ query
         best = np.argsort(-scores, kind="stable")[: min(k, np.count_nonzero(scores))]

@@ -53,7 +53,8 @@ def test_the_neighbour_job_reaches_its_recall(spark, small_dir):
 
 def test_recall_holds_over_many_leaves_with_clusters_unequal_norms_and_copies(spark):
     rng = np.random.default_rng(0)
-    clustered = rng.normal(size=(40, 24))[rng.integers(40, size=3000)] + rng.normal(0, 0.3, (3000, 24))
+    centres = rng.normal(size=(40, 24))[rng.integers(40, size=3000)]
+    clustered = centres + rng.normal(0, 0.3, centres.shape)
     matrix = (clustered * rng.uniform(0.7, 1.3, (3000, 1))).astype(np.float32).astype(float)
     matrix[::3] = matrix[0]
     df = vectors(spark, list(enumerate(matrix.tolist())))

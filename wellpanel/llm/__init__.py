@@ -2,8 +2,10 @@
 
 Nothing else in the library depends on this package. Its operators share these rules:
 
-* A null text counts as an empty one, and an empty table gives an empty result.
-* An operator on documents returns every input row with all its columns, and adds its results.
-  An input column that has the name of a result is replaced.
+* A null text counts as an empty one, and bytes that are not valid UTF-8 count as U+FFFD.
+* An empty table gives an empty result.
+* Texts are never cut short, so a task needs memory in proportion to the longest one.
+* Unless it says otherwise, an operator on documents returns every input row with all its columns,
+  and adds its results. An input column that has the name of a result is replaced.
 * Intermediate tables are checkpointed in ``spark.checkpoint.dir``, so they outlive any executor.
 """

@@ -4,18 +4,19 @@ from __future__ import annotations
 
 import pickle
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import AbstractContextManager
 from typing import Any
 
 import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellpanel.llm.texts import BLOCK_BYTES, TextBlock, text_blocks
 from wellpanel.operators.joins import Lookup
-from wellpanel.runtime import settings
+from wellpanel.runtime import checkpoint, settings
 from wellpanel.sources.files import total_bytes
 
 MAX_LABELS = 1000
@@ -25,8 +26,8 @@ _HASH_RANGE = 2**40
 
 
 def text_of(column: str) -> Column:
-    """A text column with nulls as empty texts."""
-    return F.coalesce(F.col(column).cast("string"), F.lit(""))
+    """A text column with nulls as empty texts, and U+FFFD for bytes that are not valid UTF-8."""
+    return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))
 
 
 def digest_of(text: Column) -> Column:
@@ -107,25 +108,25 @@ def training_sample(
 ) -> tuple[DataFrame, dict[Any, int]]:
     """At most ``per_label`` distinct values of ``key`` for each non-null ``label``, drawn by hash.
 
-    Also returns how many rows each label has in all. The sample has a column ``draw`` that
-    numbers each label's rows from 1 in hash order, and does not depend on the partitioning. A
-    filter thins each label to about twice its quota before anything is shuffled.
+    Also returns how many rows each label has in all. The sample has that hash as ``lot``, and does
+    not depend on the partitioning. A filter thins each label to about twice its quota before
+    anything is shuffled.
     """
     labelled = labelled.where(F.col("label").isNotNull()).select("label", key)
     by_label = labelled.groupBy("label").agg(F.count("*"), F.approx_count_distinct(key))
     counted = by_label.orderBy("label").take(MAX_LABELS + 1)
     if len(counted) > MAX_LABELS:
         raise ValueError(f"A classifier takes {MAX_LABELS} distinct labels at most")
-    share = F.lit(0.0)
-    if counted:
-        shares = [(label, 2.0 * per_label / max(n_keys, 1)) for label, _, n_keys in counted]
-        share = F.create_map(*(F.lit(x) for pair in shares for x in pair))[F.col("label")]
-    sample = (
-        labelled.withColumn("lot", F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(_HASH_RANGE)))
-        .where(F.col("lot") < share * _HASH_RANGE)
-        .distinct()
-        .withColumn("draw", F.row_number().over(Window.partitionBy("label").orderBy("lot", key)))
-        .where(F.col("draw") <= per_label)
-        .drop("lot")
-    )
-    return sample, {label: n_rows for label, n_rows, _ in counted}
+
+    def below(limits: Mapping[Any, float]) -> Column:
+        pairs = [F.lit(item) for pair in limits.items() for item in pair]
+        return F.col("lot") < F.create_map(*pairs)[F.col("label")] if limits else F.lit(False)
+
+    lot = F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(_HASH_RANGE)) / _HASH_RANGE
+    shares = {label: 2 * per_label / max(n_keys, 1) for label, _, n_keys in counted}
+    thinned = checkpoint(labelled.withColumn("lot", lot).where(below(shares)).distinct())
+    lots = defaultdict(list)
+    for label, drawn in sorted(thinned.select("label", "lot").collect()):
+        lots[label].append(drawn)
+    first_left_out = {label: min(own[per_label:], default=1.0) for label, own in lots.items()}
+    return thinned.where(below(first_left_out)), {label: n_rows for label, n_rows, _ in counted}

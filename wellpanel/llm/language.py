@@ -29,6 +29,7 @@ _GRAM_BITS = 8 * _LONGEST
 # Moves every byte of valid UTF-8 up by one, which leaves zero to mean "past the end of the text".
 _NONZERO = bytes(min(value + 1, 255) for value in range(256))
 _FIT_TASKS = 8
+_LANDMARK_BYTES = 2**14
 _BLOCK_BYTES = 2**17
 _DENSE_CELLS = 2**22
 
@@ -130,8 +131,7 @@ def fit_language_model(
         return LanguageModel([], np.empty(0, np.int64), np.empty((0, 0)))
     sample = checkpoint(sample.repartition(_FIT_TASKS))
 
-    chosen = sample.where(F.col("draw") <= max(1, n_landmarks // len(languages))).toArrow()
-    chosen = chosen.sort_by([("label", "ascending"), ("draw", "ascending")])
+    chosen = _landmarks(sample, max(1, n_landmarks // len(languages)))
     landmarks = Spectra.of(TextBlock(chosen["text"].combine_chunks()))
     vocabulary = np.unique(landmarks.grams)
     shared = frames.share(spark, (landmarks, vocabulary))
@@ -167,3 +167,11 @@ def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "te
         lambda block: shared.value.predict(block), "lang_pred string, score double", _BLOCK_BYTES
     )
     return frames.with_fields(docs, predict(frames.text_of(text_col)))
+
+
+def _landmarks(sample: DataFrame, per_language: int) -> pa.Table:
+    """The first texts drawn for each language. Long ones, which swell the model, come last."""
+    is_long = (F.octet_length("text") > _LANDMARK_BYTES).alias("is_long")
+    drawn = sample.select("label", is_long, "lot").toArrow().to_pandas()
+    first = drawn.sort_values(["is_long", "lot"]).groupby("label").head(per_language)
+    return sample.where(F.col("lot").isin(first.lot.tolist())).toArrow().sort_by("lot")

@@ -54,7 +54,7 @@ def fit_tagger_to_corpus(
     texts = docs.select(F.lit(0).alias("label"), frames.text_of(text_col).alias("text"))
     short = texts.where(F.octet_length("text").between(1, example_bytes))
     drawn, _ = frames.training_sample(short, "text", n_examples)
-    carriers = drawn.toArrow().sort_by("draw")["text"].to_pylist()
+    carriers = drawn.toArrow().sort_by("lot")["text"].to_pylist()
     return fit_tagger(planted_examples(carriers, n_examples))
 
 

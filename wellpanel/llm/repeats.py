@@ -274,7 +274,7 @@ class _Shard:
         return pa.table([digests, starts[span] + shift, ends[span] + shift], _SPAN)
 
     def runs_to_merge(self) -> Iterator[list[dict]]:
-        """For each crowded anchor, its distinct windows in suffix order, cut into slices by hash."""
+        """For each crowded anchor, its distinct windows in suffix order, sliced by hash."""
         _, row_of_piece = np.unique(self.piece_of_row, return_index=True)
         row = row_of_piece[self.piece_at[self.distinct_windows]]
         anchors, n_lots = self.rows["anchor"].to_numpy(), self.rows["n_lots"].to_numpy()
