@@ -69,7 +69,7 @@ def scan_licences(
         passages = files.select(row, folder, *described, F.explode(cued).alias("passage"))
         passages = passages.withColumn("passage_id", frames.digest_of(F.col("passage")))
         known = _template_vectors(spark, templates or standard_templates())
-        matches = _best_templates(passages, known).where(F.col("similarity") >= min_similarity)
+        matches = _best_templates(passages, known, min_similarity)
         notices = lookup_join(passages.drop("passage"), matches, ["passage_id"], "inner")
         notices = checkpoint(notices.withColumn("notice", _ranked_notice()))
 
@@ -115,7 +115,7 @@ def _term_frequencies(df: DataFrame, keys: Sequence[str], text: Column) -> DataF
 
 
 def _template_vectors(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
-    """Each ``term`` of the templates with its ``idf``, and its weight in those that have it.
+    """Each ``term`` of each ``template``, with its ``idf`` and its ``weight`` in the unit vector.
 
     A term counts as rare if few licences have it, however many wordings each of them has.
     """
@@ -129,30 +129,35 @@ def _template_vectors(spark: SparkSession, templates: Sequence[tuple[str, str]])
     n_licences = len({licence for licence, _ in templates})
     weight = F.col("tf") * F.col("idf")
     norm = F.sqrt(F.sum(weight**2).over(Window.partitionBy("template")))
-    return (
+    return checkpoint(
         _term_frequencies(listed, ["template", "licence"], F.lower("text"))
         .withColumn("idf", 1 + F.ln(n_licences / n_having))
-        .withColumn("weight", weight / norm)
-        .groupBy("term", "idf")
-        .agg(F.collect_list(F.struct("template", "licence", "weight")).alias("postings"))
+        .select("template", "licence", "term", "idf", (weight / norm).alias("weight"))
     )
 
 
-def _best_templates(passages: DataFrame, known: DataFrame) -> DataFrame:
-    """For each distinct passage, the ``licence`` of the nearest template and the ``similarity``.
+def _best_templates(passages: DataFrame, known: DataFrame, min_similarity: float) -> DataFrame:
+    """For each distinct passage near enough to a template, its ``licence`` and ``similarity``.
 
     Terms that no template has, such as a holder's name, lengthen the passage with the least weight.
+    No cosine exceeds the length of the known part, so passages with too little of it are skipped.
     """
     distinct = passages.select("passage_id", "passage").dropDuplicates(["passage_id"])
-    # Few bytes make much work here, and this one shuffle serves every step that follows.
-    distinct = distinct.repartition(shuffle_partitions(passages.sparkSession), "passage_id")
-    own_weight = F.col("tf") * F.coalesce("idf", F.lit(1.0))
-    norm = F.sqrt(F.sum(own_weight**2).over(Window.partitionBy("passage_id")))
+    # Few bytes make much work here, so these partitions are not left for Spark to coalesce.
+    distinct = distinct.repartition(1 + shuffle_partitions(passages.sparkSession), "passage_id")
+    known_weight = F.col("tf") * F.col("idf")
+    own_weight = F.coalesce(known_weight, "tf")
+
+    def length(weight: Column) -> Column:
+        return F.sqrt(F.sum(weight * weight).over(Window.partitionBy("passage_id")))
+
+    shares = {"own_weight": own_weight, "known_part": length(known_weight)}
     return (
         _term_frequencies(distinct, ["passage_id"], F.col("passage"))
-        .join(F.broadcast(known), "term", "left")
-        .withColumn("own_weight", own_weight / norm)
-        .select("passage_id", "own_weight", F.inline("postings"))
+        .join(F.broadcast(known.select("term", "idf").distinct()), "term", "left")
+        .withColumns({name: part / length(own_weight) for name, part in shares.items()})
+        .where(F.round("known_part", 9) >= min_similarity)
+        .join(F.broadcast(known.drop("idf")), "term")
         .groupBy("passage_id", "template", "licence")
         .agg(F.round(F.sum(F.col("own_weight") * F.col("weight")), 9).alias("similarity"))
         .groupBy("passage_id")
@@ -160,6 +165,7 @@ def _best_templates(passages: DataFrame, known: DataFrame) -> DataFrame:
             F.min_by("licence", F.struct(-F.col("similarity"), "licence")).alias("licence"),
             F.max("similarity").alias("similarity"),
         )
+        .where(F.col("similarity") >= min_similarity)
     )
 
 
