@@ -7,6 +7,8 @@ they change a text. An empty table passes through every stage.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from wellpanel.llm import frames, jobs, packing, pii
 from wellpanel.llm.jaccard import drop_near_duplicates
 from wellpanel.llm.language import UNDETERMINED, fit_language_model, identify_language
 from wellpanel.llm.repeats import remove_repeats
-from wellpanel.runtime import scratch_folder
+from wellpanel.runtime import SESSION_SETTINGS, scratch_folder
 from wellpanel.sources.files import below
 from wellpanel.sources.tables import read_table
 
@@ -84,6 +86,16 @@ def run(spark: SparkSession, sf_dir: str, output_root: str | None = None) -> Dat
     return docs
 
 
+def main() -> None:
+    """Prepare the documents of a data folder for training."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, metavar="PATH", help="folder of input tables")
+    parser.add_argument("--out", required=True, metavar="PATH", help="root for the stages' results")
+    arguments = parser.parse_args()
+    spark = SparkSession.builder.appName("corpus").config(map=SESSION_SETTINGS).getOrCreate()
+    run(spark, arguments.data, arguments.out)
+
+
 def _set_aside(docs: DataFrame) -> DataFrame:
     """The text beside a struct of the other columns, where no operator's results replace them."""
     others = [docs[quoted(name)] for name in docs.columns if name != "text"]
@@ -98,3 +110,7 @@ def _restored(docs: DataFrame) -> list[Column]:
 
 def _recounted(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
+
+
+if __name__ == "__main__":
+    main()
