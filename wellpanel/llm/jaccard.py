@@ -23,7 +23,7 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wellpanel.llm import arrays, frames
@@ -33,6 +33,10 @@ from wellpanel.operators.graphs import components
 from wellpanel.operators.joins import Lookup, lookup_join
 from wellpanel.runtime import checkpoint, checkpoint_counted, checkpoint_measured, task_rows
 
+SHINGLE_WORDS = 5
+THRESHOLD = 0.75
+BLOCK_SETS = 512
+
 _TOKENS_PER_BLOCK_SET = 1024
 _CROWD_SHARE = 1 / 32
 _VISITORS_PER_LOT = 128
@@ -49,10 +53,10 @@ def similarity_groups(
     docs: DataFrame,
     id_col: str = "doc_id",
     text_col: str = "text",
-    shingle_words: int = 5,
-    threshold: float = 0.75,
+    shingle_words: int = SHINGLE_WORDS,
+    threshold: float = THRESHOLD,
     count_links: bool = False,
-    block_sets: int = 512,
+    block_sets: int = BLOCK_SETS,
 ) -> DataFrame:
     """Add ``n_shingles`` and ``component_id``, the smallest id that links lead to.
 
@@ -66,57 +70,77 @@ def similarity_groups(
     similar pair of distinct texts must then be looked at, which grouping alone avoids.
     ``block_sets`` is how many sets share a tree; it changes no result.
     """
-    if not 0 < threshold <= 1 or shingle_words < 1:
-        raise ValueError("threshold must be above 0 and at most 1, and shingle_words positive")
-    join = _BlockJoin(Fraction(threshold).limit_denominator(10**6), count_links, block_sets)
-    text, doc_id = frames.text_of(text_col), F.col(id_col).cast("long")
-    digest = frames.digest_of(text)
-    texts = docs.select(digest.alias("digest"), doc_id.alias("id"), text.alias("text"))
-    with frames.releasing_shuffles(docs.sparkSession):
-        distinct = ordered_sets(texts, shingle_words, join.threshold)
-        distinct = checkpoint(distinct.withColumn("node", F.monotonically_increasing_id()))
-        linked = _connect(distinct.where(F.col("tokens").isNotNull()), join)
-    alone = distinct.where(F.col("tokens").isNull()).withColumn("n_links", F.lit(0))
-    results = ["digest", "size AS n_shingles", "first_id AS component_id"]
+    options = shingle_words, threshold, count_links, block_sets
+    results = ["digest", "size AS n_shingles", "component_id"]
     if count_links:
         results.append("if(size > 0, n_links + n_copies - 1, 0) AS n_links")
-    by_text = linked.selectExpr(*results).union(alone.selectExpr(*results))
-    grouped = frames.with_lookup(docs, digest, by_text, "digest")
-    component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(doc_id)
-    return grouped.withColumn("component_id", component)
+    by_text = _groups_by_text(docs, id_col, text_col, *options).selectExpr(*results)
+    grouped = frames.with_lookup(docs, _digest(text_col), by_text, "digest")
+    component = F.when(F.col("n_shingles") > 0, F.col("component_id"))
+    return grouped.withColumn("component_id", component.otherwise(F.col(id_col).cast("long")))
 
 
 def drop_near_duplicates(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options: float
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    shingle_words: int = SHINGLE_WORDS,
+    threshold: float = THRESHOLD,
 ) -> DataFrame:
     """Keep the row with the smallest id of each group of :func:`similarity_groups`.
 
     The columns stay as they are. Of rows with the same id and text one stays; rows that share the
-    smallest id but differ in text all do. Texts without words are in no group and stay.
+    smallest id but differ in text all do. Rows without words are in no group, and all stay.
     """
-    digest = frames.digest_of(frames.text_of(text_col))
-    key = F.struct(F.col(id_col).alias("id"), digest.alias("digest"))
-    is_first = F.col(id_col).eqNullSafe(F.col("component_id"))
-    grouped = similarity_groups(docs.select(id_col, text_col), id_col, text_col, **options)
-    name, stays = frames.spare_name(), frames.spare_name()
-    # Only rows that go or are repeated are listed, which often spares the texts a shuffle.
-    listed = (
-        grouped.groupBy(key.alias(name), is_first.alias(stays))
-        .count()
-        .where(~F.col(stays) | (F.col("count") > 1))
-        .drop("count")
-    )
+    by_text = _groups_by_text(docs, id_col, text_col, shingle_words, threshold)
+    doubled = by_text.where("size > 0 AND (n_copies > 1 OR NOT first_id <=> component_id)")
+    key = F.struct(F.col(id_col).cast("long").alias("id"), _digest(text_col).alias("digest"))
+    row, stays = frames.spare_name(), frames.spare_name()
     with frames.releasing_shuffles(docs.sparkSession):
-        verdicts = Lookup(listed, [name], n_repeated=F.count_if(stays))
-    judged = verdicts.join(docs.withColumn(name, key))
+        rows = checkpoint(docs.groupBy(key.alias("row")).count())
+        # Only rows that go or are repeated are listed, which may spare the texts a shuffle.
+        listed = (
+            lookup_join(rows.select("row", "count", "row.digest"), doubled, ["digest"], "inner")
+            .selectExpr(f"row AS {row}", f"row.id <=> component_id AS {stays}", "count")
+            .where(f"NOT {stays} OR count > 1")
+        )
+        verdicts = Lookup(listed.drop("count"), [row], n_repeated=F.count_if(stays))
+    judged = verdicts.join(docs.withColumn(row, key))
     kept = judged.where(F.col(stays).isNull())
     if verdicts.metrics["n_repeated"]:
-        kept = kept.union(judged.where(stays).dropDuplicates([name]))
-    return kept.drop(name, stays)
+        kept = kept.union(judged.where(stays).dropDuplicates([row]))
+    return kept.drop(row, stays)
+
+
+def _digest(text_col: str) -> Column:
+    return frames.digest_of(frames.text_of(text_col))
+
+
+def _groups_by_text(
+    docs: DataFrame,
+    id_col: str,
+    text_col: str,
+    shingle_words: int,
+    threshold: float,
+    count_links: bool = False,
+    block_sets: int = BLOCK_SETS,
+) -> DataFrame:
+    """Each distinct text with its ``component_id``, and its ``n_links`` to rows of other texts."""
+    if not 0 < threshold <= 1 or shingle_words < 1:
+        raise ValueError("threshold must be above 0 and at most 1, and shingle_words positive")
+    join = _BlockJoin(Fraction(threshold).limit_denominator(10**6), count_links, block_sets)
+    texts = docs.select(_digest(text_col), F.col(id_col).cast("long"), frames.text_of(text_col))
+    with frames.releasing_shuffles(docs.sparkSession):
+        distinct = ordered_sets(texts.toDF("digest", "id", "text"), shingle_words, join.threshold)
+        distinct = checkpoint(distinct.withColumn("node", F.monotonically_increasing_id()))
+        linked = _connect(distinct.where("tokens IS NOT NULL"), join)
+    own = ["digest", "size", "n_copies", "first_id"]
+    alone = distinct.where("tokens IS NULL").select(*own, "first_id", F.lit(0))
+    return linked.select(*own, "component_id", "n_links").union(alone)
 
 
 def _connect(sets: DataFrame, join: _BlockJoin) -> DataFrame:
-    """The sets with ``first_id`` lowered to that of their component, and with ``n_links``."""
+    """The sets with their ``component_id``, the least ``first_id`` in it, and ``n_links``."""
     placed, found = checkpoint_measured(
         sets.select("digest", "first_id", "home", "tokens", "size", "node", "n_copies")
         .repartitionByRange("home", "size", "node")
@@ -138,8 +162,8 @@ def _connect(sets: DataFrame, join: _BlockJoin) -> DataFrame:
         more = met.groupBy("node").agg(F.sum("n_links").alias("n_more"))
         members = members.join(more, "node", "left")
         members = members.withColumn("n_links", F.expr("n_links + coalesce(n_more, 0)"))
-    first_ids = members.groupBy("component").agg(F.min("first_id").alias("first_id"))
-    return lookup_join(members.drop("first_id"), first_ids, ["component"])
+    first_ids = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    return lookup_join(members, first_ids, ["component"])
 
 
 def _doors(sets: DataFrame, threshold: Fraction) -> DataFrame:
