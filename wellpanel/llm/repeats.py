@@ -54,7 +54,7 @@ _RUN_DDL = "merger bigint, data binary, starts binary, places binary"
 
 
 def find_repeats(
-    docs: DataFrame, text_col: str = "text", min_bytes: int = 400, anchor_pieces: int = 256
+    docs: DataFrame, text_col: str = "text", min_bytes: int = 400, anchor_pieces: int = 96
 ) -> DataFrame:
     """Add ``repeats``: the ascending byte ranges ``(start, end)`` that repeated windows cover.
 
