@@ -38,6 +38,7 @@ _PLANE_BITS = 32
 _ID_BITS = 20
 _STRING_BITS = _PLANE_BITS + _ID_BITS
 _SCORES_AT_ONCE = 2**20
+_SMALL_PASS_VECTORS = 2**17
 
 _HITS = "query_id long, id long, score double"
 
@@ -64,7 +65,7 @@ def nearest_neighbours(
 
     Every row is indexed. ``sample_rows`` vectors place the borders of the leaves, and
     ``pilot_queries`` queries tune the search to ``recall``. The vectors are shuffled once for each
-    tree, ``trees_per_pass`` at a time.
+    tree, ``trees_per_pass`` at a time, or more if the vectors are few.
     """
     spark = rows.sparkSession
     with frames.releasing_shuffles(spark):
@@ -81,6 +82,7 @@ def nearest_neighbours(
             enough = _rows_needed(rows, pilots, shared, k, recall)
             depth = f"greatest(size(filter(counts, n -> n >= {enough})) - 1, 0) AS depth"
             ascended = descended.selectExpr("id", "vector", depth)
+            trees_per_pass = max(trees_per_pass, _SMALL_PASS_VECTORS // of_rows["n"])
             for first in range(0, n_trees, trees_per_pass):
                 trees = range(first, min(first + trees_per_pass, n_trees))
                 hits = _visit_leaves(rows, ascended, shared, trees, k)
