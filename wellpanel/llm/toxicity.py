@@ -11,10 +11,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wellpanel.llm import arrays, frames
@@ -23,7 +24,7 @@ from wellpanel.llm.texts import FIRST_BYTES, TextBlock, text_blocks, word_hashes
 from wellpanel.runtime import checkpoint_measured
 
 _STEM_BYTES = (4, 5, 6, 7)
-# A term's likelihood-ratio statistic must reach this, which chance does once in 100,000 times.
+# A term's likelihood-ratio statistic must reach this, which chance very seldom does.
 _LEAST_EVIDENCE = 19.5
 # A term must be this many times as common among the toxic examples as among the others.
 _LEAST_LIFT = 10
@@ -94,7 +95,8 @@ def fit_toxicity_model(
 
     Labels that are null or have no document are ignored. An id with both labels counts as toxic,
     and one with several texts takes part with the last in sort order. Without any example, every
-    text scores 0. Probabilities refer to the labels' shares in all of ``labels``.
+    text scores 0. Term weights come from all of ``docs``, and probabilities refer to the shares in
+    all of ``labels``.
     """
     doc_id = F.col(id_col).cast("long").alias("id")
     judged = (
@@ -120,7 +122,8 @@ def fit_toxicity_model(
 
     count = frames.block_function(count_block, "terms array<long>, counts array<long>")
     counted = frames.with_fields(examples, count("text")).drop("text").toArrow()
-    return _index_examples(counted, term_hashes, n_labelled, k)
+    idf = _idf(docs.select(frames.text_of(text_col).alias("text")), term_hashes)
+    return _index_examples(counted, term_hashes, idf, n_labelled, k)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
@@ -174,20 +177,16 @@ def _telling_terms(examples: DataFrame, n_toxic: int, n_other: int, n_terms: int
     if not n_toxic or not n_other:
         return np.empty(0, np.int64)
 
-    def log_likelihood(hits: str, n: int) -> str:
-        share = f"({hits}) / {n}"
-        return f"nvl(({hits}) * ln({share}), 0) + nvl(({n} - ({hits})) * ln(1 - {share}), 0)"
+    def surprise(hits: str, n_examples: int) -> Column:
+        expected = (F.col("toxic") + F.col("other")) * n_examples / (n_toxic + n_other)
+        return F.coalesce(2 * F.col(hits) * F.ln(F.col(hits) / expected), F.lit(0))
 
-    apart = f"{log_likelihood('toxic', n_toxic)} + {log_likelihood('other', n_other)}"
     chosen = (
         examples.mapInArrow(_example_counts, "term long, toxic long, other long")
         .groupBy("term")
         .agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
         .where(f"toxic / {n_toxic} >= {_LEAST_LIFT} * other / {n_other}")
-        .selectExpr(
-            "term",
-            f"2 * ({apart} - ({log_likelihood('toxic + other', n_toxic + n_other)})) AS evidence",
-        )
+        .withColumn("evidence", surprise("toxic", n_toxic) + surprise("other", n_other))
         .where(F.col("evidence") >= _LEAST_EVIDENCE)
         .orderBy(F.desc("evidence"), "term")
         .limit(n_terms)
@@ -196,7 +195,7 @@ def _telling_terms(examples: DataFrame, n_toxic: int, n_other: int, n_terms: int
 
 
 def _example_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many toxic and other examples of a block each term occurs."""
+    """How often each term occurs in the toxic and the other examples, at most twice in any one."""
     for batch in batches:
         labels = batch["label"].to_numpy()
         for block in text_blocks(batch["text"], 2**22):
@@ -204,19 +203,33 @@ def _example_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             for words, hashes in kinds:
                 terms, numbers = np.unique(hashes, return_inverse=True)
                 pairs = np.sort(numbers * len(block) + text[words])
-                term, example = np.divmod(pairs[arrays.changes(pairs)], len(block))
+                is_first = arrays.changes(pairs)
+                term, example = np.divmod(pairs[is_first | np.roll(is_first, 1)], len(block))
                 counts = np.bincount(2 * term + labels[example], minlength=2 * len(terms))
                 yield pa.record_batch({"term": terms, "toxic": counts[1::2], "other": counts[::2]})
             labels = labels[len(block) :]
 
 
+def _idf(texts: DataFrame, term_hashes: np.ndarray) -> np.ndarray:
+    """The inverse document frequency of each term over all texts that have a word."""
+    terms = np.arange(len(term_hashes) + 1)
+
+    def count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n_having = np.zeros(len(terms), np.int64)
+        for block in chain.from_iterable(text_blocks(batch["text"]) for batch in batches):
+            n_having += np.bincount(term_counts(block, term_hashes)[1], minlength=len(terms))
+        yield pa.record_batch({"term": terms, "n": n_having})
+
+    sums = texts.mapInArrow(count_texts, "term long, n long").groupBy("term").sum("n").toArrow()
+    n_having = np.bincount(sums[0], sums[1], len(terms))
+    return 1 + np.log((1 + n_having[-1]) / (1 + n_having))
+
+
 def _index_examples(
-    examples: pa.Table, term_hashes: np.ndarray, n_labelled: dict[int, int], k: int
+    examples: pa.Table, term_hashes: np.ndarray, idf: np.ndarray, n_labelled: dict[int, int], k: int
 ) -> ToxicityModel:
     ids, labels = examples["id"].to_numpy(), examples["label"].to_numpy()
     bounds, terms = arrays.from_lists(examples["terms"])
-    n_having = np.bincount(terms, minlength=len(term_hashes) + 1)
-    idf = 1 + np.log((1 + len(ids)) / (1 + n_having))
     vectors = _, _, weights = tf_idf(bounds, terms, arrays.from_lists(examples["counts"])[1], idf)
 
     # Examples with the same heaviest terms lie together, and equal ones in an order of chance.
