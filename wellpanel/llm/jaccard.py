@@ -19,7 +19,7 @@ from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import groupby
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -104,10 +104,10 @@ def drop_near_duplicates(
             .selectExpr(f"row AS {row}", f"row.id <=> component_id AS {stays}", "count")
             .where(f"NOT {stays} OR count > 1")
         )
-        verdicts = Lookup(listed.drop("count"), [row], n_repeated=F.count_if(stays))
-    judged = verdicts.join(docs.withColumn(row, key))
+        decisions = Lookup(listed.drop("count"), [row], n_repeated=F.count_if(stays))
+    judged = decisions.join(docs.withColumn(row, key))
     kept = judged.where(F.col(stays).isNull())
-    if verdicts.metrics["n_repeated"]:
+    if decisions.metrics["n_repeated"]:
         kept = kept.union(judged.where(stays).dropDuplicates([row]))
     return kept.drop(row, stays)
 
@@ -292,13 +292,12 @@ class _BlockJoin:
 
     def visit_hosts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Probe each host's tree with its visitors, which are read one at a time."""
-        rows = (
-            row
-            for batch in batches
-            for row in zip(batch["host"].tolist(), batch["is_visitor"].tolist(), _read_sets(batch))
+        keys = ["host", "lot", "is_visitor"]
+        rows = chain.from_iterable(
+            zip(*(batch[key].tolist() for key in keys), _read_sets(batch)) for batch in batches
         )
-        for (_, is_visitor), group in groupby(rows, key=lambda row: row[:2]):
-            sets = (row[2] for row in group)
+        for (*_, is_visitor), group in groupby(rows, key=lambda row: row[:-1]):
+            sets = (row[-1] for row in group)
             if not is_visitor:
                 residents = list(sets)
                 continue
