@@ -40,7 +40,6 @@ def test_a_rule_table_is_read_in_rule_order_without_null_entries(spark, odd_dir)
     assert current[0] == Rule("Pacific", only_countries=("Australia", "New Zeeland"), rule_id=9)
 
 
-def test_an_oversized_rule_table_is_refused_rather_than_cut(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr(labelling, "MAX_RULES", 9)
+def test_an_oversized_rule_table_is_refused_rather_than_cut(spark, odd_dir):
     with pytest.raises(ValueError, match="at most 9 rules"):
-        labelling.load_rule_sets(read_table(spark, odd_dir, RULES_TABLE))
+        labelling.load_rule_sets(read_table(spark, odd_dir, RULES_TABLE), max_rules=9)

@@ -11,8 +11,8 @@ from wellpanel.columns import COUNTRY, YEAR
 from wellpanel.operators.joins import lookup_join
 from wellpanel.operators.series import complete
 
-# A KLL sketch of this size places a quantile to within 0.0002 of the values.
-_KLL_SIZE = 16_384
+# A KLL sketch of this size places a quantile to within 0.0004 of the values.
+_KLL_SIZE = 8_192
 # A theta sketch with 2**14 entries counts with a standard error of 0.8%.
 _THETA_BITS = 14
 # With 2**9 - 1 quantiles per group, a share is off by at most 1/512 and the sketch's error.

@@ -47,10 +47,10 @@ def with_suggestion(names: DataFrame, known: DataFrame, column: str = COUNTRY) -
     ``suggested_name`` is the one with the least ``distance``, then the first by code point; both
     are null if there is none.
 
-    No two names are compared. Each is filed under itself and under every way to strike out one of
-    its characters. Two names are within one edit exactly if they share an entry, and one of them
-    is whole there or both lost the same position. Known names that lost the same position fit
-    equally well, so an entry keeps only the first of them, however crowded it is.
+    Each name is filed under itself and under every way to strike out one of its characters, and is
+    compared only with its winner. Two names are within one edit exactly if they share an entry, and
+    one of them is whole there or both lost the same position. Known names that lost the same
+    position fit equally well, so an entry keeps only the first of them, however crowded it is.
     """
     folded = folded_name(F.col(column)).alias("_folded")
     spellings = complete(known, column).groupBy(folded).agg(F.min(column).alias("suggested_name"))
@@ -78,8 +78,13 @@ def with_suggestion(names: DataFrame, known: DataFrame, column: str = COUNTRY) -
         )
         .selectExpr("_number", "coalesce(same, near) AS known", "bigint(same IS NULL) AS distance")
     )
-    suggestions = spellings.selectExpr("_number AS known", "suggested_name").join(best, "known")
-    return numbered.join(suggestions.drop("known"), "_number", "left").drop("_number", "_folded")
+    spelled = spellings.selectExpr("_number AS known", "_folded AS _known", "suggested_name")
+    is_near = F.levenshtein("_folded", "_known", 1) >= 0
+    return (
+        numbered.join(spelled.join(best, "known").drop("known"), "_number", "left")
+        .withColumns({own: F.when(is_near, F.col(own)) for own in ("suggested_name", "distance")})
+        .drop("_number", "_folded", "_known")
+    )
 
 
 def _entries(names: DataFrame) -> DataFrame:

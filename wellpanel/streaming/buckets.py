@@ -17,7 +17,7 @@ _FEWEST_BUCKETS = 16
 _TASKS_PER_BUCKET = 50
 
 
-class BucketedReference:
+class BucketedTable:
     """What ``derive`` makes of a ``source``, stored on first use in hash buckets of its ``keys``.
 
     The number of buckets follows the size of the source. It is also the number of the table's one

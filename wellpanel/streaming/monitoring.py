@@ -15,7 +15,7 @@ from wellpanel.operators.revisions import KEY, is_delete
 from wellpanel.operators.series import complete
 from wellpanel.sources.files import below
 from wellpanel.streaming.arrivals import first_arrivals
-from wellpanel.streaming.buckets import BUCKET, BucketedReference, by_bucket
+from wellpanel.streaming.buckets import BUCKET, BucketedTable, by_bucket
 from wellpanel.streaming.job import StatefulJob, StreamJob
 
 
@@ -75,7 +75,7 @@ class ScoreAlerts(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str, history: DataFrame, limit: float = 10.0):
         super().__init__(spark, root)
-        self.published = BucketedReference(below(root, "published"), history, _highest_scores, KEY)
+        self.published = BucketedTable(below(root, "published"), history, _highest_scores, KEY)
         self.limit = limit
         self.alerts = self._table(
             "alerts",

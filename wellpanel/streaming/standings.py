@@ -19,7 +19,7 @@ from wellpanel.sources.feeds import REVISED_SCHEMA
 from wellpanel.sources.files import below
 from wellpanel.sources.stores import UpsertTable
 from wellpanel.streaming.arrivals import deciding_so_far
-from wellpanel.streaming.buckets import BUCKET, BucketedReference, buckets_in, by_bucket
+from wellpanel.streaming.buckets import BUCKET, BucketedTable, buckets_in, by_bucket
 from wellpanel.streaming.job import StatefulJob
 
 _SCORES_SCHEMA = "year bigint, country_name string, ladder_score double"
@@ -128,7 +128,7 @@ class RegionYearMeans(RevisionFollower):
     def __init__(self, spark: SparkSession, root: str, snapshot: DataFrame):
         super().__init__(spark, root)
         path = below(root, "regions")
-        self.regions = BucketedReference(path, snapshot, country_regions, [COUNTRY])
+        self.regions = BucketedTable(path, snapshot, country_regions, [COUNTRY])
         schema = f"{_SCORES_SCHEMA}, regional_indicator string, bucket bigint"
         self.standing = self._table("standing", schema, BUCKET)
         group = "regional_indicator string, year bigint, n_countries bigint"
