@@ -26,6 +26,7 @@ from wellpanel.runtime import checkpoint
 _END_PERIODS = 3
 # The most that one measure counts against a pair, so that a single slip cannot hide it.
 _WORST_MISS = 8
+_LEAST_ODDS = 50
 _QUARTILES = (0.25, 0.5, 0.75)
 _QUARTILE_RANGE_IN_STDDEVS = 1.349
 
@@ -66,8 +67,8 @@ def continuations(ends: DataFrame, n_measures: int, most_gap: int, before: int)
     """Pairs of an ``old_name`` and the ``new_name`` that continues it from the period ``since``.
 
     ``ends`` comes from :func:`series_ends`. The old series stops ahead of the period ``before``.
-    The new one starts 1 to ``most_gap`` periods later, and its odds beat the number of series that
-    start then. No name has two partners; ties go to the first name.
+    The new one starts 1 to ``most_gap`` periods later, and its odds far exceed the number of series
+    that start then. No name has two partners; ties go to the first name.
     """
     centres, spreads = _centres_and_spreads(ends, "start", n_measures)
     axes, unit = [f"axis_{n}" for n in range(n_measures)], float(np.mean(spreads))
@@ -98,7 +99,8 @@ def continuations(ends: DataFrame, n_measures: int, most_gap: int, before: int)
         "since bigint, old_name string, new_name string, odds double",
         by=["since"],
     )
-    likely = lookup_join(checkpoint(pairs), starting, ["since"]).where("odds > chance")
+    likely = lookup_join(checkpoint(pairs), starting, ["since"])
+    likely = likely.where(F.col("odds") - F.col("chance") > np.log(_LEAST_ODDS))
     surest = F.expr("round(odds - chance, 6)").desc()
     chosen = first_per_group(likely, ["old_name"], [surest, "new_name"])
     granted = first_per_group(chosen, ["new_name"], [surest, "old_name"])
