@@ -81,7 +81,8 @@ def _planted(rng: random.Random) -> Iterator[_Phrase]:
             yield [(again, kind), (rng.choice(_ENDINGS), None)]
     for form in rng.choices(_LOOK_ALIKES, k=_PLANTED_PER_TEXT):
         yield from [[(_fill(form + rng.choice(_ENDINGS), rng), None)]] * rng.choice([1, 1, 2])
-    yield from [[(_fill("$" + rng.choice(_ENDINGS), rng), None)]] * rng.choice([1, 1, 2, 4, 60])
+    term = _fill(rng.choice(["$", "$ $"]) + rng.choice(_ENDINGS), rng)
+    yield from [[(term, None)]] * rng.choice([1, 1, 2, 4, 60])
     # Headings and stutters: capitals in a row are no name without a reason.
     form = rng.choice(["$", _fill("$", rng)]) + rng.choice(_ENDINGS)
     yield [(_fill(" ".join([form] * rng.choice([1, 2, 3, 5, 20])), rng), None)]
