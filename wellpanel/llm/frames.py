@@ -7,6 +7,7 @@ import uuid
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import AbstractContextManager
+from functools import wraps
 from typing import Any
 
 import pyarrow as pa
@@ -23,6 +24,10 @@ MAX_LABELS = 1000
 
 _SMALL_SCAN_BYTES_PER_CORE = 2**23
 _HASH_RANGE = 2**40
+_SPARING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def text_of(column: str) -> Column:
@@ -50,6 +55,21 @@ def share(spark: SparkSession, model: Any) -> Broadcast:
     return spark.sparkContext.broadcast(WithCode())
 
 
+def tidily(task: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """``task``, after which its Python worker gives the memory that it freed back to the system.
+
+    Workers outlive their tasks, and would otherwise hold it through later stages of the JVM.
+    """
+
+    @wraps(task)
+    def run(batches: Iterator) -> Iterator:
+        yield from task(batches)
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
+    return run
+
+
 def block_function(
     process: Callable[[TextBlock], Mapping[str, Any]], schema: str, max_bytes: int = BLOCK_BYTES
 ) -> Callable[[Column], Column]:
@@ -64,7 +84,7 @@ def block_function(
                 yield pa.record_batch(process(block)).to_struct_array()
 
     # Otherwise Spark would evaluate it a second time for a filter on its result.
-    return F.arrow_udf(over_blocks, schema).asNondeterministic()
+    return F.arrow_udf(tidily(over_blocks), schema).asNondeterministic()
 
 
 def with_fields(df: DataFrame, struct: Column) -> DataFrame:
@@ -89,8 +109,11 @@ def with_lookup(df: DataFrame, key: Column, table: DataFrame, table_key: str) ->
 
 
 def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
-    """Within this block, Spark frees a query's shuffle files as soon as it is checkpointed."""
-    return settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+    """Within this block, Spark frees a query's shuffle files as soon as its result is stored.
+
+    Such queries fill the heap, so the Arrow batches that lie outside it are kept small too.
+    """
+    return settings(spark, _SPARING)
 
 
 def on_all_cores(df: DataFrame) -> DataFrame:

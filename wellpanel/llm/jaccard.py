@@ -43,6 +43,7 @@ _VISITORS_PER_LOT = 128
 # Added to a unit's number for each doubling of its size, so that small units visit large ones.
 _UNIT_RANK = 2**56
 
+_MET = "node long, root long, joined long, n_links long"
 _PLACED = (
     "digest binary, first_id long, home long, tokens array<long>, size long, node long, "
     "n_copies long, root long, host long, crowds boolean, n_links long"
@@ -145,7 +146,7 @@ def _connect(sets: DataFrame, join: _BlockJoin) -> DataFrame:
         sets.select("digest", "first_id", "home", "tokens", "size", "node", "n_copies")
         .repartitionByRange("home", "size", "node")
         .sortWithinPartitions("home", "size", "node")
-        .mapInArrow(join.join_blocks, _PLACED),
+        .mapInArrow(frames.tidily(join.join_blocks), _PLACED),
         crowds=F.count_if("crowds"),
     )
     doors = _doors(placed, join.threshold)
@@ -256,7 +257,7 @@ def _meet(sets: DataFrame, doors: DataFrame, visits: DataFrame, join: _BlockJoin
         .join(sets.select(*TokenSet._fields).hint("merge"), "node")
         .repartition("host", "lot")
         .sortWithinPartitions("host", "lot", "is_visitor")
-        .mapInArrow(join.visit_hosts, "node long, root long, joined long, n_links long")
+        .mapInArrow(frames.tidily(join.visit_hosts), _MET)
     )
 
 

@@ -73,12 +73,13 @@ def find_repeats(
     texts = docs.where(F.octet_length(text) >= min_bytes).select(
         frames.digest_of(text).alias("digest"), text.alias("text")
     )
+    search = frames.tidily(partial(_search_shards, width=min_bytes))
     with frames.releasing_shuffles(docs.sparkSession):
         found = checkpoint(
             _suspect_pieces(texts, min_bytes, anchor_pieces)
             .repartition("lot")
             .sortWithinPartitions("lot")
-            .mapInArrow(partial(_search_shards, width=min_bytes), f"{_SPAN_DDL}, {_RUN_DDL}")
+            .mapInArrow(search, f"{_SPAN_DDL}, {_RUN_DDL}")
         )
 
     def merge_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,7 +140,7 @@ def _suspect_pieces(texts: DataFrame, width: int, anchor_pieces: int) -> DataFra
         texts.dropDuplicates(["digest"])
         .join(suspects.hint("merge"), "digest")
         .mapInArrow(
-            partial(_fetch_pieces, width=width),
+            frames.tidily(partial(_fetch_pieces, width=width)),
             "digest binary, n_copies long, anchor long, n_lots long, start long, piece binary",
         )
         .withColumn("lot", F.expr("xxhash64(anchor, pmod(xxhash64(digest, start), n_lots))"))

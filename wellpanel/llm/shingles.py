@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wellpanel.llm import arrays
+from wellpanel.llm.frames import tidily
 from wellpanel.llm.texts import BLOCK_TEXTS, TextBlock, byte_set, text_blocks, word_hashes
 from wellpanel.runtime import shuffle_partitions
 
@@ -92,7 +93,7 @@ def ordered_sets(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame
     # Sorted, copies lie side by side, and a task that runs again forms the same chunks.
     return (
         texts.sortWithinPartitions("digest", "id")
-        .mapInArrow(partial(_send_chunks, width=width, bucket_bits=bucket_bits), _MESSAGES)
+        .mapInArrow(tidily(partial(_send_chunks, width=width, bucket_bits=bucket_bits)), _MESSAGES)
         .repartitionById(2**bucket_bits, "bucket")
         .groupBy("bucket")
         .applyInArrow(count_bucket, _ANSWERS)
