@@ -69,10 +69,10 @@ class Tokens:
         n_before = np.minimum(self.starts - previous_end, _GAP_BYTES)
         gap_before = loads[self.starts - n_before] & FIRST_BYTES[n_before]
         gap_after = loads[self.ends] & FIRST_BYTES[np.minimum(neighbour(1)[0] - self.ends, 1)]
-        sort, *shapes = _shapes(spelled)
 
         follows = (np.diff(nodes, prepend=-2) == 1) & ~arrays.changes(self.text)
         self.continues = follows & np.isin(gap_before, _INNER_GAPS)
+        sort, *shapes = _shapes(spelled, self.continues)
         chains = [np.flatnonzero(self.continues), np.flatnonzero(follows & ~self.continues)]
         skips = self._skip_edges(spelled)
         seen_before = np.zeros(len(nodes), np.uint64)
@@ -134,8 +134,11 @@ def _slices(block: TextBlock, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
     return arrays.to_blobs(arrays.bounds_of(ends - starts), data).view(pa.string())
 
 
-def _shapes(tokens: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """What sort of token each is, which signs it has, and those together with its length."""
+def _shapes(tokens: TextBlock, continues: np.ndarray) -> tuple[np.ndarray, ...]:
+    """What sort of token each is, which signs it has, and those together with its length.
+
+    A short number also differs by whether it stands among others, as a card's groups of digits do.
+    """
 
     def count(members: bytes) -> np.ndarray:
         return arrays.part_sums(tokens.is_in(members), tokens.bounds)
@@ -148,8 +151,10 @@ def _shapes(tokens: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         count(byte_set(b".")).clip(max=np.where(sort == _ADDRESS, 1, 4)),
         np.where(sort == _NUMBER, count(byte_set(b"-")).clip(max=4), 0),
     )
+    after_number = continues & (sort == _NUMBER) & np.roll(sort == _NUMBER, 1)
     shape = _combine(
         signs,
+        (after_number | np.roll(after_number, -1)) & (lengths <= 4),
         np.where(sort == _NUMBER, n_digits.clip(max=20), 0),
         np.where(sort == _MIXTURE, np.digitize(lengths, _LENGTH_STEPS), 0),
         (sort == _MIXTURE) & (count(_HEX) == lengths),
