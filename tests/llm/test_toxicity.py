@@ -59,6 +59,21 @@ def test_scores_and_evidence_tell_insults_from_clean_and_odd_texts(spark, model)
     assert [row.evidence for row in rows if not row.text] == [[]] * 3
 
 
+def test_two_examples_teach_a_family_of_words_but_not_a_word_that_they_stutter(spark):
+    rng = random.Random(2)
+
+    def family() -> str:
+        return " ".join(f"zwyxq{corpora.prose(rng, 1)}" for _ in range(4))
+
+    texts = [corpora.prose(rng, 60) for _ in range(18)]
+    texts[:2] = [f"{text} {family()} {'well ' * 50}" for text in texts[:2]]
+    labels = spark.createDataFrame([(n, int(n < 2)) for n in range(len(texts))], LABELS)
+    unseen = [f"{corpora.prose(rng, 60)} {ending}" for ending in (family(), "well " * 50)]
+    docs = corpora.documents(spark, [*texts, *unseen])
+    *_, of_family, stuttering = score_toxicity(docs, fit_toxicity_model(docs, labels)).collect()
+    assert of_family.score > 0.5 and stuttering.score < 0.1
+
+
 @pytest.mark.parametrize("labels", [[], [(0, 0)], [(0, 1), (1, 1)]])
 def test_too_few_labels_still_give_scores(spark, labels):
     docs = corpora.documents(spark, ["some words", None])

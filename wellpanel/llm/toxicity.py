@@ -28,6 +28,10 @@ _STEM_BYTES = (4, 5, 6, 7)
 _LEAST_EVIDENCE = 19.5
 # A term must be this many times as common among the toxic examples as among the others.
 _LEAST_LIFT = 10
+# How often one example may count a word, and a term through all the words that have it. Many
+# different words with one beginning say more than one word said over and over.
+_MOST_PER_WORD = 2
+_MOST_PER_TERM = 4
 # Keeps an example at distance zero from having infinite weight.
 _NEAREST_DISTANCE = 0.05
 
@@ -195,21 +199,30 @@ def _telling_terms(examples: DataFrame, n_toxic: int, n_other: int, n_terms: int
 
 
 def _example_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each term occurs in the toxic and the other examples, at most twice in any one."""
+    """How often each term occurs in the toxic and the other examples, with repeats damped."""
     for batch in batches:
         labels = batch["label"].to_numpy()
         for block in text_blocks(batch["text"], 2**22):
             text, kinds = _terms(block)
+            _, word = np.unique(kinds[0][1], return_inverse=True)
+            is_counted = _is_among_first(word * len(block) + text, _MOST_PER_WORD)
             for words, hashes in kinds:
                 terms, numbers = np.unique(hashes, return_inverse=True)
-                pairs = np.sort(numbers * len(block) + text[words])
-                is_first = arrays.changes(pairs)
-                term, example = np.divmod(pairs[is_first | np.roll(is_first, 1)], len(block))
+                pairs = (numbers * len(block) + text[words])[is_counted[words]]
+                term, example = np.divmod(pairs[_is_among_first(pairs, _MOST_PER_TERM)], len(block))
                 counts = np.bincount(2 * term + labels[example], minlength=2 * len(terms))
                 yield pa.record_batch({"term": terms, "toxic": counts[1::2], "other": counts[::2]})
             labels = labels[len(block) :]
 
 
+def _is_among_first(values: np.ndarray, n: int) -> np.ndarray:
+    """Marks ``n`` of the places of each value, or all if it has fewer."""
+    order = np.argsort(values)
+    marked = np.ones(len(values), bool)
+    marked[order[n:]] = values[order[n:]] != values[order[:-n]]
+    return marked
+
+
 def _idf(texts: DataFrame, term_hashes: np.ndarray) -> np.ndarray:
     """The inverse document frequency of each term over all texts that have a word."""
     terms = np.arange(len(term_hashes) + 1)
