@@ -96,6 +96,29 @@ def test_a_refused_or_stopped_load_leaves_the_old_edition(spark, odd_dir, tmp_pa
     assert_matches_sql(tables.conform_history(stored), storage_sql.EDITION_ROLLOVER, odd_dir)
 
 
+@pytest.mark.parametrize("process_dies", [False, True])
+def test_a_swap_that_stops_halfway_is_undone(spark, tmp_path, monkeypatch, process_dies):
+    root, rename = str(tmp_path), parquet.rename
+
+    def hide_only(session, path, new_path):
+        if ".incoming-" in path:
+            raise RuntimeError("stopped")
+        rename(session, path, new_path)
+
+    for n_rows in (1, 2):
+        parquet.publish(spark.range(n_rows), root, "first-table")
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+        patch.setattr(parquet, "rename", hide_only)
+        if process_dies:
+            patch.setattr(parquet, "recover", lambda *_: [])
+        parquet.publish(spark.range(3), root, "first-table")
+    assert (tmp_path / "first-table").exists() != process_dies
+
+    parquet.publish(spark.range(4), root, "second-table")
+    assert_same_rows(spark.read.parquet(str(tmp_path / "first-table")), [(0,), (1,)])
+    assert parquet.recover(spark, root) == []
+
+
 def test_the_files_of_a_year_do_not_grow_with_the_tasks(spark, small_dir, tmp_path):
     storage.store_by_year(tables.read_history(spark, small_dir).repartition(20), str(tmp_path))
     snapshot = tables.read_table(spark, small_dir, tables.SNAPSHOT_TABLE)

@@ -8,7 +8,10 @@ from pyspark.sql import DataFrame
 
 from wellpanel.functions.text import quoted
 from wellpanel.runtime import checkpoint
-from wellpanel.sources.files import below, exists, rename
+from wellpanel.sources.files import below, exists, list_folder, rename
+
+_INCOMING = ".incoming-"
+_REPLACED = ".replaced-"
 
 
 def save(df: DataFrame, root: str, name: str) -> DataFrame:
@@ -53,18 +56,37 @@ def publish(df: DataFrame, root: str, name: str) -> DataFrame:
     """:func:`save` for a folder whose old rows must stay readable if the write fails or stops.
 
     The rows go to a hidden folder beside it, which takes its place once it is complete. The old
-    ones then stay in a hidden ``.replaced-*`` folder, for a retention job to clear. Repeating a
-    call that was stopped at any point completes it.
+    ones then stay in a hidden ``.replaced-*`` folder, for a retention job to clear. If the swap
+    fails halfway, they are put back at once; if the process dies there, by the next call for
+    ``root`` or by :func:`recover`. Only one process may publish below a root at a time.
     """
     spark, path, load = df.sparkSession, below(root, name), f"{name}-{uuid.uuid4().hex}"
-    incoming = below(root, f".incoming-{load}")
+    recover(spark, root)
+    incoming = below(root, _INCOMING + load)
     df.write.parquet(incoming)
-    if exists(spark, path):
-        rename(spark, path, below(root, f".replaced-{load}"))
-    rename(spark, incoming, path)
+    try:
+        if exists(spark, path):
+            rename(spark, path, below(root, _REPLACED + load))
+        rename(spark, incoming, path)
+    except BaseException:
+        recover(spark, root)
+        raise
     return _read_like(df, path)
 
 
+def recover(spark: SparkSession, root: str) -> list[str]:
+    """Put back each folder that a stopped :func:`publish` hid and did not replace; name them."""
+    entries, restored = set(list_folder(spark, root)), []
+    for hidden in sorted(entry for entry in entries if entry.startswith(_REPLACED)):
+        load = hidden.removeprefix(_REPLACED)
+        name = load.rpartition("-")[0]
+        if _INCOMING + load in entries and name not in entries:
+            rename(spark, below(root, hidden), below(root, name))
+            entries.add(name)
+            restored.append(name)
+    return restored
+
+
 def replace_partition(df: DataFrame, root: str, name: str, column: str, value: int) -> DataFrame:
     """:func:`publish` the rows of ``df`` that have ``value`` as the whole of that one partition.
 
