@@ -53,6 +53,13 @@ def test_large_counts_are_close_and_do_not_move_with_copies(spark):
     assert_same_rows(with_copies, counts.withColumn("n_rows", 2 * F.col("n_rows")))
 
 
+def test_running_counts_carry_over_thousands_of_scattered_years(spark):
+    names = spark.range(2500).selectExpr("string(id % 700) AS country_name", "id * id - 9 AS year")
+    expected = [(n * n - 9, 1, 1, min(n + 1, 700)) for n in range(2500)]
+    assert_same_rows(entity_counts(names), expected)
+    assert entity_counts(names.where("year IS NULL")).collect() == []
+
+
 def test_shares_above_are_close_and_keep_the_order(spark, data_dir):
     found = statistics.approx_rank_within_year(spark, data_dir).toPandas()
     assert len(found) == len(load_panel(data_dir).dropna(subset=[YEAR, LADDER]))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, GroupedData, Window
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 from wellpanel.columns import COUNTRY, YEAR
 from wellpanel.operators.joins import lookup_join
 from wellpanel.operators.series import complete
+from wellpanel.operators.skew import SLICE, range_slices
+from wellpanel.runtime import checkpoint_counted
 
 # A KLL sketch of this size places a quantile to within 0.0004 of the values.
 _KLL_SIZE = 8_192
@@ -39,23 +42,35 @@ def entity_counts(df: DataFrame, entity: str = COUNTRY, period: str = YEAR) -> D
 
     A theta sketch depends only on the set of names. Spark's mergeable HyperLogLog does not: its
     estimate moves with the order and the partitioning of the rows.
+
+    The running union is taken within slices of the periods and carried across them, so a task
+    holds the sketches of about the square root of all periods.
     """
     # Hashing first makes the empty name count, which the sketch would skip.
     name = F.when(F.col(entity).isNotNull(), F.xxhash64(entity))
-    # The window sees one sketch per period.
-    so_far = F.theta_union_agg("names", _THETA_BITS).over(Window.orderBy(period))
-    return (
+    united = F.theta_union_agg("names", _THETA_BITS)
+    periods, n_periods = checkpoint_counted(
         _in_lots(complete(df, period), [period])
         .agg(F.count("*").alias("n"), F.theta_sketch_agg(name, _THETA_BITS).alias("names"))
         .groupBy(period)
-        .agg(F.sum("n").alias("n_rows"), F.theta_union_agg("names", _THETA_BITS).alias("names"))
-        .select(
-            period,
-            "n_rows",
-            F.theta_sketch_estimate("names").alias("n_entities"),
-            F.theta_sketch_estimate(so_far).alias("n_entities_so_far"),
-        )
+        .agg(F.sum("n").alias("n_rows"), united.alias("names"))
+    )
+    sliced = range_slices(periods, [period], max(1, math.isqrt(n_periods)))
+    earlier_slices = Window.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        sliced.groupBy(SLICE)
+        .agg(united.alias("names"))
+        .select(SLICE, united.over(earlier_slices).alias("names"))
+    )
+    # What a slice inherits enters its window as a first row without a period.
+    so_far = united.over(Window.partitionBy(SLICE).orderBy(F.asc_nulls_first(period)))
+    counts = sliced.unionByName(carried, allowMissingColumns=True).select(
+        period,
+        "n_rows",
+        F.theta_sketch_estimate("names").alias("n_entities"),
+        F.theta_sketch_estimate(so_far).alias("n_entities_so_far"),
     )
+    return complete(counts, period)
 
 
 def with_share_above(df: DataFrame, measure: str, by: Sequence[str]) -> DataFrame:
