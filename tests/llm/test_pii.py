@@ -15,6 +15,7 @@ from tests.llm import corpora
 from wellpanel.llm import jobs, pii
 from wellpanel.llm.pii_examples import planted_examples
 from wellpanel.llm.pii_patterns import pattern_spans
+from wellpanel.llm.pii_tokens import Tokens
 from wellpanel.llm.skip_chain import Graph, SkipChainCrf
 
 PLAIN_PATTERNS = {
@@ -84,6 +85,25 @@ def test_skip_edges_carry_a_name_to_distant_mentions_in_its_own_document_only(ta
     assert len(tagged(replace(tagger, potentials=only_chains), text)[0]) < 3
 
 
+def test_one_title_is_enough_for_a_thousand_mentions(tagger):
+    rng = random.Random(0)
+    mentions = " ".join(f"{corpora.prose(rng, 12)} Lane. Then" for _ in range(500))
+    assert tagged(tagger, f"{mentions} so Dr. Lane {mentions}", mentions) == [["Lane"] * 1001, []]
+
+
+def test_a_credential_without_digits_is_known_by_the_name_that_it_is_assigned_to(tagger):
+    secrets = ["use password=plumtreehorse now", 'Token = "QwErTyUiOp"', '{"api_key": "ab-cd-ef"}']
+    assert tagged(tagger, *secrets) == [["plumtreehorse"], ["QwErTyUiOp"], ["ab-cd-ef"]]
+    harmless = ['colour = "green" and size=Large', "the password is long", "password=", "ends here"]
+    assert tagged(tagger, *harmless) == [[]] * 4
+
+
+def test_a_stutter_is_far_from_being_a_name_but_a_doubled_name_is_one(tagger):
+    stutters = Tokens(corpora.block_of(["At " * 40, "The, so.\n" * 20 + "The,\nThe end"]))
+    assert tagger.marginals(stutters.graph)[0].min() > 0.9
+    assert tagged(tagger, "so Dr. Li Li spoke") == [["Li Li"]]
+
+
 def test_spans_planted_in_unseen_texts_are_found(tagger, small_dir):
     carriers = list(corpora.stored_texts(small_dir).values())
     texts, truth = zip(*planted_examples(carriers[::-1], 200))

@@ -30,6 +30,11 @@ _ENTITIES = {
         ["$", "$ $"],
     ),
 }
+# Settings whose value has no digit: only the name tells a credential from a harmless option.
+_SECRET_SETTINGS = ["password", "passwd", "passphrase", "secret", "token", "api_key", "access_key"]
+_OTHER_SETTINGS = ["mode", "type", "class", "name", "format", "~", "~", "~_~", "$"]
+_SETTING_LAYOUTS = ["{}=|", "{} = |", '{}="|"', '{} = "|"', "{} = '|'", '"{}": "|"']
+_SETTING_VALUES = ["~", "~~", "$$$", "~-~-~"]
 _LOOK_ALIKES = [
     *("in 19##", "20##", "20##-0#-1#", "19##-20##", "&", "&.##", "& %", "#,###", "1#:##", "#.#"),
     *("v#.#.#", "#.&.#", "#.#.#.#.#", "page &", "order ########", "ISBN 978##########", "#th"),
@@ -81,6 +86,10 @@ def _planted(rng: random.Random) -> Iterator[_Phrase]:
             yield [(again, kind), (rng.choice(_ENDINGS), None)]
     for form in rng.choices(_LOOK_ALIKES, k=_PLANTED_PER_TEXT):
         yield from [[(_fill(form + rng.choice(_ENDINGS), rng), None)]] * rng.choice([1, 1, 2])
+    for names, kind in ((_SECRET_SETTINGS, "secret"), *[(_OTHER_SETTINGS, None)] * 2):
+        name = _fill(rng.choice(names), rng)
+        before, after = rng.choice(_SETTING_LAYOUTS).format(name).split("|")
+        yield [(before, None), (_fill(rng.choice(_SETTING_VALUES), rng), kind), (after, None)]
     term = _fill(rng.choice(["$", "$ $"]) + rng.choice(_ENDINGS), rng)
     yield from [[(term, None)]] * rng.choice([1, 1, 2, 4, 60])
     # Headings and stutters: capitals in a row are no name without a reason.

@@ -1,9 +1,9 @@
 """The tokens of some texts as the graph of a skip-chain random field.
 
 A token is a run of letters and digits, joined across single signs such as ``.`` or ``@``. A plain
-lower-case word is never personal data, so it is context and not a node. Nodes are tied to the
-next token, and across any distance to the previous token of their document that is the same or
-similar: the same but for case and joining signs.
+lower-case word is context and not a node, unless it is assigned, as in ``password=word``. Nodes are
+tied to the next token, and across any distance to the first token of their document that is the
+same or similar: the same but for case and joining signs.
 """
 
 from __future__ import annotations
@@ -22,12 +22,13 @@ from wellpanel.llm.texts import FIRST_BYTES, TextBlock, byte_set, word_hashes
 # Label 0 is "no personal data".
 LABELS = (None, *PATTERN_KINDS, "secret", "person")
 
-_ADDRESS, _WORD, _NUMBER, _MIXTURE = range(4)
+_ADDRESS, _WORD, _NUMBER, _MIXTURE, _ASSIGNED_WORD = range(5)
 _LABELS_BY_SORT = [
     (None, "email"),
     (None, "person"),
     (None, "ip", "card", "phone"),
     (None, "secret"),
+    (None, "secret", "person"),
 ]
 _JOINERS = b"._%+@-"
 _JOINER = byte_set(_JOINERS)
@@ -38,9 +39,9 @@ _HEX = byte_set(string.hexdigits.encode())
 _LENGTH_STEPS = [2, 4, 8, 12, 16, 20, 32, 65]
 # What may stand between two tokens of one name or number.
 _INNER_GAPS = [int.from_bytes(gap, "little") for gap in (b" ", b" (", b") ", b")")]
+# What stands right before a value that is assigned to a name.
+_ASSIGNMENTS = (b"=", b"= ", b'="', b"='", b'= "', b"= '", b':"', b': "', b": '")
 _GAP_BYTES = 4
-# A token that comes again this soon is a stutter rather than a further mention.
-_STUTTER_TOKENS = 2
 
 
 class Tokens:
@@ -52,7 +53,8 @@ class Tokens:
     def __init__(self, block: TextBlock):
         starts, ends = _token_ranges(block)
         text = arrays.owners(block.by_text(starts))
-        nodes = _nodes(block, starts, ends)
+        assigned = _is_assigned(block, starts, text)
+        nodes = np.flatnonzero(_stands_out(block, starts, ends) | assigned)
         self.starts, self.ends, self.text = starts[nodes], ends[nodes], text[nodes]
         spelled = TextBlock(_slices(block, self.starts, self.ends))
 
@@ -73,13 +75,15 @@ class Tokens:
         follows = (np.diff(nodes, prepend=-2) == 1) & ~arrays.changes(self.text)
         self.continues = follows & np.isin(gap_before, _INNER_GAPS)
         sort, *shapes = _shapes(spelled, self.continues)
-        chains = [np.flatnonzero(self.continues), np.flatnonzero(follows & ~self.continues)]
-        skips = self._skip_edges(spelled)
-        seen_before = np.zeros(len(nodes), np.uint64)
-        for earlier, later in skips:
-            seen_before[later] = 1 + (nodes[later] - nodes[earlier] <= _STUTTER_TOKENS)
-        # The chain already ties a token to the next; a second edge would count its say twice.
-        skips = [(a[nodes[b] > nodes[a] + 1], b[nodes[b] > nodes[a] + 1]) for a, b in skips]
+        is_word = sort == _WORD
+        sort[is_word & assigned[nodes]] = _ASSIGNED_WORD
+        first, same = self._first_mentions(spelled)
+        seen_before = first < np.arange(len(nodes))
+        skips = [np.flatnonzero(seen_before & alike) for alike in (same, ~same)]
+        # Mentions of one token are tied already, and words in different phrases tell each other
+        # nothing.
+        follows &= arrays.changes(first) & (self.continues | ~(is_word | np.roll(is_word, 1)))
+        chains = [np.flatnonzero(follows & close) for close in (self.continues, ~self.continues)]
 
         two_before = word_hashes(lower, *neighbour(-2))
         cues = [
@@ -87,25 +91,30 @@ class Tokens:
             _combine(two_before, previous),
             _combine(two_before, self.continues),
         ]
-        looks = [*shapes, previous, gap_before, gap_after]
-        templates = [seen_before, *cues, *looks]
+        looks = [*shapes, gap_before, gap_after]
+        templates = [seen_before, previous, *cues, *looks]
         features = np.array([_combine(sort, np.uint64(n), own) for n, own in enumerate(templates)])
-        # Only what is said before a capitalised word can make it a name.
-        features[-len(looks) :, sort == _WORD] = NO_FEATURE
+        # Only what is said before a word can make it a name or a secret.
+        features[-len(looks) :, is_word] = NO_FEATURE
+        # A title counts only with the gap after it, but the name of a setting in any layout.
+        features[1, sort == _WORD] = NO_FEATURE
+        # The odds against a name count once, however often it is mentioned.
+        features[0, (sort == _WORD) & seen_before] = NO_FEATURE
         allowed = np.array([[label in own for own in _LABELS_BY_SORT] for label in LABELS])[:, sort]
-        self.graph = Graph(features, allowed, [(to - 1, to) for to in chains], skips)
+        edges = [(to - 1, to) for to in chains], [(first[to], to) for to in skips]
+        self.graph = Graph(features, allowed, *edges, cued=np.flatnonzero(sort == _WORD))
 
-    def _skip_edges(self, spelled: TextBlock) -> list[tuple[np.ndarray, np.ndarray]]:
-        """The edges between the same tokens, and those between merely similar ones."""
+    def _first_mentions(self, spelled: TextBlock) -> tuple[np.ndarray, np.ndarray]:
+        """For each node the first similar one of its text, and whether that is spelled the same."""
         folded = spelled.lower()
         bounds = arrays.bounds_of(~folded.is_in(_JOINER))[folded.bounds]
         alike = word_hashes(folded.data.translate(None, _JOINERS), bounds[:-1], bounds[1:])
         order = np.argsort(alike, kind="stable")
-        again = np.flatnonzero(~arrays.changes(alike[order]) & ~arrays.changes(self.text[order]))
-        earlier, later = order[again - 1], order[again]
+        opens = arrays.changes(alike[order]) | arrays.changes(self.text[order])
+        first = np.empty_like(order)
+        first[order] = order[opens][np.cumsum(opens) - 1]
         exact = word_hashes(spelled.data, spelled.bounds[:-1], spelled.bounds[1:])
-        same = exact[earlier] == exact[later]
-        return [(earlier[same], later[same]), (earlier[~same], later[~same])]
+        return first, exact[first] == exact
 
 
 def _token_ranges(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
@@ -116,8 +125,8 @@ def _token_ranges(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
     return block.runs(inside | joins[:-1])
 
 
-def _nodes(block: TextBlock, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """The numbers of the tokens that start with a capital, or have a digit or ``@``."""
+def _stands_out(block: TextBlock, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Whether each token starts with a capital, or has a digit or ``@``."""
     first_bytes = np.frombuffer(block.data, np.uint8)[starts]
     is_node = np.frombuffer(_CAPITAL, bool)[first_bytes]
     marks = np.flatnonzero(block.is_in(_MARK))
@@ -126,7 +135,17 @@ def _nodes(block: TextBlock, starts: np.ndarray, ends: np.ndarray) -> np.ndarray
     wide = np.flatnonzero(first_bytes > 0x7F)
     initials = pc.utf8_slice_codeunits(_slices(block, starts[wide], ends[wide]), 0, 1)
     is_node[wide] |= pc.utf8_is_upper(initials).to_numpy(zero_copy_only=False)
-    return np.flatnonzero(is_node)
+    return is_node
+
+
+def _is_assigned(block: TextBlock, starts: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """Whether each token comes right after a sign of assignment in its own text."""
+    before = arrays.eight_bytes(bytes(8) + block.data)[starts]
+    room, assigned = starts - block.bounds[text], np.zeros(len(starts), bool)
+    for sign in _ASSIGNMENTS:
+        matches = before >> 8 * (8 - len(sign)) == int.from_bytes(sign, "little")
+        assigned |= matches & (room >= len(sign))
+    return assigned
 
 
 def _slices(block: TextBlock, starts: np.ndarray, ends: np.ndarray) -> pa.Array:

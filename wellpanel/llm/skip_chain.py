@@ -17,6 +17,8 @@ NO_FEATURE = 0
 _MAX_SWEEPS = 20
 _LEAST_PRIOR = 0.05
 _LEAST_SUPPORT = 10
+_LEAST_PRECISION = 0.5
+_LEAST_CUE_PRECISION = 0.9
 _SETTLED = 0.01
 _STEP = 3
 _RULED_OUT = -1000
@@ -29,13 +31,15 @@ class Graph(NamedTuple):
     ``features`` has a row of hashes for each feature template, ``allowed`` a row of booleans for
     each label, and both have a column for each node. ``chains`` and ``skips`` have the earlier and
     the later nodes of each family of edges. The edges of a family share their potentials, and a
-    node is at most once at either end of them.
+    node is at most once at their later end. At the ``cued`` nodes, the features after the first
+    are cues: one may speak for a label, but never against it.
     """
 
     features: np.ndarray
     allowed: np.ndarray
     chains: list[tuple[np.ndarray, np.ndarray]]
     skips: list[tuple[np.ndarray, np.ndarray]]
+    cued: np.ndarray = np.empty(0, np.int64)
 
     @property
     def edges(self) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -62,7 +66,8 @@ class SkipChainCrf:
 
         Edges may only penalise disagreement, the features of the first template must favour label
         0, and a feature may speak for another label only if it mostly comes with that label.
-        Otherwise a token could earn a label just by being repeated often enough.
+        Otherwise a token could earn a label just by being repeated often enough. Cues must be
+        surer still, since nothing weighs against them.
         """
         features, counts = np.unique(graph.features, return_counts=True)
         features = features[(counts >= _LEAST_FEATURE_COUNT) & (features != NO_FEATURE)]
@@ -76,7 +81,10 @@ class SkipChainCrf:
         squares = [np.ones_like(values) for values in parameters]
         messages = crf._no_messages(graph)
         seen = crf._by_feature(rows, truth)
-        telling = (seen >= _LEAST_SUPPORT) & (2 * seen >= seen.sum(axis=0))
+        is_cue = np.isin(features, graph.features[1:, graph.cued])
+        precision = np.where(is_cue, _LEAST_CUE_PRECISION, _LEAST_PRECISION)
+        telling = (seen >= _LEAST_SUPPORT) & (seen >= precision * seen.sum(axis=0))
+        floors = np.where(is_cue, 0, -np.inf).astype(np.float32)
         ceilings = np.where(telling, np.inf, 0).astype(np.float32)
         ceilings[1:, np.unique(rows[0][rows[0] < len(features)])] = -_LEAST_PRIOR
         for _ in range(n_steps):
@@ -87,7 +95,7 @@ class SkipChainCrf:
                 shrinkage = _STEP * l1 / np.sqrt(square)
                 values -= values.clip(-shrinkage, shrinkage)
             crf.potentials[:] = _as_penalties(crf.potentials)
-            np.minimum(parameters[0], ceilings, out=parameters[0])
+            np.clip(parameters[0], floors, ceilings, out=parameters[0])
         return crf
 
     def marginals(self, graph: Graph) -> np.ndarray:
@@ -114,8 +122,8 @@ class SkipChainCrf:
         beliefs = sum(self.weights.take(template, axis=1) for template in rows)
         beliefs[~graph.allowed] = _RULED_OUT
         for (earlier, later), (forward, back) in zip(graph.edges, messages):
-            beliefs[:, later] += forward
-            beliefs[:, earlier] += back
+            _add_at(beliefs, later, forward)
+            _add_at(beliefs, earlier, back)
         changed_in = np.zeros(rows.shape[1], np.int8)
         for sweep in range(1, n_sweeps + 1):
             for ends, both, factor in zip(graph.edges, messages, np.exp(self.potentials)):
@@ -126,7 +134,7 @@ class SkipChainCrf:
                     sent -= sent.max(axis=0)
                     change = sent - both[way][:, live]
                     both[way][:, live] = sent
-                    beliefs[:, receivers] += change
+                    _add_at(beliefs, receivers, change)
                     changed_in[receivers[np.abs(change).max(axis=0) > _SETTLED]] = sweep
             if sweep not in changed_in:
                 break
@@ -156,9 +164,18 @@ class SkipChainCrf:
         return np.array(sums)[:, :-1]
 
 
+def _add_at(beliefs: np.ndarray, nodes: np.ndarray, messages: np.ndarray) -> None:
+    """Add each message to the beliefs of its node, which may get several."""
+    for of_label, amounts in zip(beliefs, messages):
+        np.add.at(of_label, nodes, amounts)
+
+
 def _as_penalties(potentials: np.ndarray) -> np.ndarray:
-    """Agreeing costs nothing, and changing label at least as much as going by way of label 0."""
-    costs = potentials.clip(max=0) * (1 - np.eye(potentials.shape[1]))
+    """Agreeing costs nothing, and changing label at least as much as going by way of label 0.
+
+    The cost is the same both ways, so that a node without evidence sends no message.
+    """
+    costs = (potentials + potentials.mT).clip(max=0) / 2 * (1 - np.eye(potentials.shape[1]))
     return np.minimum(costs, costs[:, :, :1] + costs[:, :1, :]) * (1 - np.eye(costs.shape[1]))
 
 
