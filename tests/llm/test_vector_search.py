@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 
 from tests.comparison import assert_same_rows
 from tests.llm import corpora
+from wellpanel import runtime
 from wellpanel.llm import jobs, jobs_sql
 from wellpanel.llm.maxscore import InvertedIndex, quantise, top_k
 from wellpanel.llm.prefix_forest import nearest_neighbours
@@ -63,6 +64,15 @@ def test_recall_holds_over_many_leaves_with_clusters_unequal_norms_and_copies(sp
     assert_recall_and_exact_scores(found, matrix, 10)
 
 
+def test_a_crowd_of_equal_queries_passes_through_its_leaves_in_small_batches(spark):
+    matrix = np.random.default_rng(1).normal(size=(400, 8)).astype(np.float32).astype(float)
+    matrix[::3] = matrix[0]
+    df = vectors(spark, list(enumerate(matrix.tolist())))
+    with runtime.settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "16"}):
+        found = nearest_neighbours(df, df, n_trees=6, leaf_rows=50)
+    assert_recall_and_exact_scores(found, matrix, 1)
+
+
 def test_odd_vectors_take_no_part_in_the_forest(spark):
     df = corpora.with_clashing_columns(vectors(spark, ODD_VECTORS), "score", "vector")
     found = nearest_neighbours(df, df.where("vec_id IN (0, 4, 5, 6, 7, 8)"), n_trees=4)

@@ -16,9 +16,11 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import chain, groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +44,9 @@ _SMALL_PASS_VECTORS = 2**17
 
 _HITS = "query_id long, id long, score double"
 
+_Batches = Iterator[pa.RecordBatch]
+_Meeting = Callable[[int, pa.RecordBatch, _Batches], _Batches]
+
 
 def nearest_neighbours(
     rows: DataFrame,
@@ -189,33 +194,61 @@ def _place(
     return df.mapInArrow(place, ", ".join(["leaf long", "string long", *fields]))
 
 
+def _meet_in_leaves(holding: DataFrame, asking: DataFrame, meet: _Meeting, ddl: str) -> DataFrame:
+    """Call ``meet`` with each visited leaf, its rows sorted by string, and its queries in batches.
+
+    Only the leaf is held in memory, however many queries come to it.
+    """
+
+    def runs(batches: _Batches) -> Iterator[tuple[tuple[int, int], pa.RecordBatch]]:
+        for batch in batches:
+            keys = 2 * batch["leaf"].to_numpy() + batch["asks"].to_numpy()
+            for start, stop in pairwise(arrays.run_bounds(keys)):
+                yield divmod(keys[start], 2), batch[start:stop]
+
+    def through_leaves(batches: _Batches) -> _Batches:
+        latest = {}
+        for (leaf, asks), run in groupby(runs(batches), key=itemgetter(0)):
+            _, first = next(run)
+            parts = chain([first], map(itemgetter(1), run))
+            if asks:
+                yield from meet(leaf, latest.get(leaf, first[:0]), parts)
+            else:
+                latest = {leaf: pa.concat_batches(list(parts))}
+
+    return (
+        holding.withColumn("asks", F.lit(0))
+        .unionByName(asking.withColumn("asks", F.lit(1)), allowMissingColumns=True)
+        .repartition("leaf")
+        .sortWithinPartitions("leaf", "asks", "string")
+        .mapInArrow(through_leaves, ddl)
+    )
+
+
 def _descend(rows: DataFrame, queries: DataFrame, shared: Broadcast) -> DataFrame:
     """For each query ``id``, the ``counts`` of rows under its prefixes by depth, over all trees."""
 
-    def count(key: tuple[pa.Scalar], held: pa.Table, asked: pa.Table) -> pa.Table:
+    def count(leaf: int, held: pa.RecordBatch, visitors: _Batches) -> _Batches:
         forest: _Forest = shared.value
-        tree, ordered = key[0].as_py() // forest.n_leaves, np.sort(held["string"].to_numpy())
+        tree, ordered = leaf // forest.n_leaves, held["string"].to_numpy()
         depths = np.arange(_STRING_BITS + 1)
-        first, last = _prefix_range(asked["string"].to_numpy()[:, None], depths)
-        counts = np.searchsorted(ordered, last, "right") - np.searchsorted(ordered, first)
-        # Rows in the other leaves under a short prefix are estimated from the sample.
-        share = forest.share_before(tree, last) - forest.share_before(tree, first)
-        spills = forest.leaves(tree, first) < forest.leaves(tree, last)
-        counts = np.maximum(counts, (spills * share * forest.n_rows).astype(np.int64))
-        bounds = np.arange(len(asked) + 1) * len(depths)
-        return pa.table({"id": asked["id"], "counts": arrays.to_lists(bounds, counts.ravel())})
+        for asked in visitors:
+            first, last = _prefix_range(asked["string"].to_numpy()[:, None], depths)
+            counts = np.searchsorted(ordered, last, "right") - np.searchsorted(ordered, first)
+            # Rows in the other leaves under a short prefix are estimated from the sample.
+            share = forest.share_before(tree, last) - forest.share_before(tree, first)
+            spills = forest.leaves(tree, first) < forest.leaves(tree, last)
+            counts = np.maximum(counts, (spills * share * forest.n_rows).astype(np.int64))
+            by_query = arrays.to_lists(np.arange(len(asked) + 1) * len(depths), counts.ravel())
+            yield pa.record_batch({"id": asked["id"], "counts": by_query})
 
     trees = range(len(shared.value.planes))
     zeros = f"array_repeat(0L, {_STRING_BITS + 1})"
     total = f"aggregate(collect_list(counts), {zeros}, (a, b) -> zip_with(a, b, (m, n) -> m + n))"
-    return (
-        _place(rows, shared, trees, [])
-        .groupBy("leaf")
-        .cogroup(_place(queries, shared, trees, ["id"], as_queries=True).groupBy("leaf"))
-        .applyInArrow(count, "id long, counts array<long>")
-        .groupBy("id")
-        .agg(F.expr(total).alias("counts"))
-    )
+    asking = _place(queries, shared, trees, ["id"], as_queries=True)
+    holding = _place(rows, shared, trees, [])
+    by_tree = _meet_in_leaves(holding, asking, count, "id long, counts array<long>")
+    return by_tree.groupBy("id").agg(F.expr(total).alias("counts"))
 
 
 def _rows_needed(
@@ -259,25 +292,24 @@ def _visit_leaves(
 ) -> DataFrame:
     """The best ``k`` rows under each query's prefix in each leaf of the given trees."""
 
-    def search(held: pa.Table, asked: pa.Table) -> pa.Table:
-        held = held.sort_by("string")
-        ordered, ids, query_ids = (c.to_numpy() for c in (held["string"], held["id"], asked["id"]))
-        matrix, query_matrix = shared.value.matrix(held), shared.value.matrix(asked)
-        first, last = _prefix_range(asked["string"].to_numpy(), asked["depth"].to_numpy())
-        starts, stops = np.searchsorted(ordered, first), np.searchsorted(ordered, last, "right")
-        subtree = starts * (len(held) + 1) + stops
-        order = np.argsort(subtree)
-        bounds = arrays.run_bounds(subtree[order])
-        hits = [(query_ids[:0], ids[:0], np.empty(0))]
-        for same in (order[a:b] for a, b in zip(bounds, bounds[1:])):
-            under = slice(starts[same[0]], stops[same[0]])
-            best = _top(query_matrix[same], query_ids[same], matrix[under], ids[under], k)
-            hits += [(query_ids[same[query]], ids[under][row], score) for query, row, score in best]
-        return pa.table([*map(np.concatenate, zip(*hits))], ["query_id", "id", "score"])
+    def search(_: int, held: pa.RecordBatch, visitors: _Batches) -> _Batches:
+        forest: _Forest = shared.value
+        ordered, ids, matrix = held["string"].to_numpy(), held["id"].to_numpy(), forest.matrix(held)
+        for asked in visitors:
+            query_ids, query_matrix = asked["id"].to_numpy(), forest.matrix(asked)
+            first, last = _prefix_range(asked["string"].to_numpy(), asked["depth"].to_numpy())
+            starts, stops = np.searchsorted(ordered, first), np.searchsorted(ordered, last, "right")
+            subtree = starts * (len(held) + 1) + stops
+            order = np.argsort(subtree)
+            hits = [(query_ids[:0], ids[:0], np.empty(0))]
+            for same in (order[a:b] for a, b in pairwise(arrays.run_bounds(subtree[order]))):
+                under = slice(starts[same[0]], stops[same[0]])
+                best = _top(query_matrix[same], query_ids[same], matrix[under], ids[under], k)
+                hits += [(query_ids[same[at]], ids[under][row], score) for at, row, score in best]
+            yield pa.record_batch([*map(np.concatenate, zip(*hits))], ["query_id", "id", "score"])
 
     asking = _place(queries, shared, trees, ["id", "vector", "depth"], as_queries=True)
-    holding = _place(rows, shared, trees, ["id", "vector"])
-    return holding.groupBy("leaf").cogroup(asking.groupBy("leaf")).applyInArrow(search, _HITS)
+    return _meet_in_leaves(_place(rows, shared, trees, ["id", "vector"]), asking, search, _HITS)
 
 
 def _top(
