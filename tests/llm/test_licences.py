@@ -36,6 +36,7 @@ def test_files_take_their_own_notice_or_else_the_nearest_licence_file(spark, any
         ("a/src/z.py", commented(WORDING["Apache-2.0"]), "Apache-2.0", own, "a/src/z.py"),
         ("a/src/LICENSE", "Ask us for a licence to fish here.", "MIT", above, "a/LICENSE"),
         ("ab/x.py", "print()", None, None, None),
+        ("ab/license.py", "SPDX-License-Identifier: ISC", "ISC", own, "ab/license.py"),
         ("b/late.c", late, "ISC", own, "b/late.c"),
         ("b/closed.c", "All rights reserved.", RESERVED, own, "b/closed.c"),
         ("c/LICENSE-B", "Licensed under the MIT License", "MIT", own, "c/LICENSE-B"),

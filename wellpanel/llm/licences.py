@@ -27,6 +27,8 @@ CUES = (
 )
 
 _LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying|unlicense)([._-][^/]*)?$"
+# Endings of program files: the header of ``license_check.py`` speaks only for that file.
+_PROGRAM_FILE = r"(?i)\.(c|cc|cpp|cs|go|h|hpp|java|jsx?|kt|php|pl|py|rb|rs|scala|sh|swift|tsx?)$"
 _BLANK_LINE = r"\n[^\p{L}\p{N}\n]*+\n"
 _WORD = r"\p{L}+|\p{N}+(?:\.\p{N}+)?"
 _RESULTS = ("licence", "similarity", "licence_from", "licence_path")
@@ -52,7 +54,7 @@ def scan_licences(
     """
     spark = files.sparkSession
     path, text = F.col(path_col).cast("string"), frames.text_of(text_col)
-    is_licence_file = F.coalesce(path.rlike(_LICENCE_FILE), F.lit(False))
+    is_licence_file = path.isNotNull() & path.rlike(_LICENCE_FILE) & ~path.rlike(_PROGRAM_FILE)
     row, folder, cued, own, inherited = (frames.spare_name() for _ in range(5))
     with frames.releasing_shuffles(spark):
         # The only pass over the texts.
