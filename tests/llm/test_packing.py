@@ -100,6 +100,12 @@ def test_repeated_rows_are_all_placed_and_rows_without_length_take_no_room(spark
         pack(df, capacity=9)
 
 
+def test_rows_without_length_make_no_sequence(spark):
+    rows = [(1, 0, 1, b"abcd"), (2, 0, 0, b""), (3, 0, None, None)]
+    pieces = spark.createDataFrame(rows, "doc_id long, piece int, length long, ids binary")
+    assert [row[:2] for row in sequences(pack(pieces)).collect()] == [(0, b"abcd")]
+
+
 def test_an_empty_table_gives_no_rows(spark, path):
     assert pack(cut_pieces(corpora.documents(spark, []), path, end_id=1)).collect() == []
 

@@ -103,10 +103,14 @@ def pack(pieces: DataFrame, capacity: int = 4096, length_col: str = "length") ->
 
 
 def sequences(packed: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """One row for each sequence of packed pieces: its ``ids``, and which ``pieces`` lie where."""
+    """One row for each sequence of packed pieces: its ``ids``, and which ``pieces`` lie where.
+
+    Rows that took no room are in no sequence, and are left out.
+    """
     in_order = F.sort_array(F.collect_list(F.struct("offset", "length", id_col, "piece", "ids")))
     return (
-        packed.groupBy("sequence_id")
+        packed.where(F.col("sequence_id").isNotNull())
+        .groupBy("sequence_id")
         .agg(in_order.alias("pieces"))
         .select(
             "sequence_id",
