@@ -45,5 +45,28 @@ def test_each_stage_acts_on_its_cases_and_leaves_clean_documents_alone(spark, tm
     assert all(len(piece.ids) == 4 * piece.length <= 4 * (4096 - piece.offset) for piece in pieces)
 
 
+def test_a_repeated_passage_goes_from_51_words_or_400_bytes_on(spark):
+    rng = random.Random(1)
+    short, quoted, fifty = (corpora.prose(rng, n_words) for n_words in (51, 51, 50))
+    tiny = " ".join(rng.choices("abcdefgh", k=51))
+    one_word = "".join(rng.choices("abcdefgh", k=400))
+    assert max(len(passage.encode()) for passage in (short, quoted, fifty)) < 390
+    cases = [
+        (f"one {short} two", "one  two"),
+        (short.replace(" ", "\n") + " three", " three"),
+        (f'four "{quoted}".', 'four "".'),
+        (f"five.{quoted}!six", "five.!six"),
+        (f"seven {tiny}", "seven "),
+        (tiny, None),
+        (f"1{one_word}2", "12"),
+        (f"3{one_word}4", "34"),
+        *((text, text) for text in (f"eight. {fifty} nine", f"ten. {fifty} none")),
+    ]
+    docs = corpora.documents(spark, [text for text, _ in cases])
+    rows = corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()
+    expected = {n: kept for n, (_, kept) in enumerate(cases) if kept}
+    assert {row.doc_id: row.text for row in rows} == expected
+
+
 def test_an_empty_table_passes_through(spark, tmp_path):
     assert list(run_on(spark, corpora.documents(spark, []), tmp_path).values()) == [[]] * 5

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -54,6 +55,33 @@ def test_suffixes_are_sorted_and_their_common_prefixes_right(values, limit):
     assert common_prefixes(data, order, limit).tolist() == [min(n, limit) for n in shared]
 
 
+@pytest.mark.parametrize("n_words", [3, 12])
+def test_repeated_runs_of_words_equal_counting_every_run(spark, large_scale, n_words):
+    rng = random.Random(n_words)
+    spaces = [" ", " ", "\n\n", "\xa0", "\u3000"]
+    words = ["a", "éb"] if n_words > 3 else corpora.prose(rng, 12).split()
+    texts = [
+        "".join(rng.choice(words) + rng.choice(spaces) for _ in range(rng.randrange(50))).strip()
+        for _ in range(80)
+    ]
+    texts += [None, "", "- " * 30, *[corpora.prose(rng, 20)] * 2]
+
+    def runs(text: str | None) -> list[tuple]:
+        at = [word.span() for word in re.finditer(r"\S+", text or "")]
+        return [
+            (tuple(text[start:end].split()), len(text[:start].encode()), len(text[:end].encode()))
+            for (start, _), (_, end) in zip(at, at[n_words - 1 :])
+        ]
+
+    seen = Counter(run for text in texts for run, _, _ in runs(text))
+    expected = [[] for _ in texts]
+    for text, spans in zip(texts, expected):
+        for run, start, end in runs(text):
+            if seen[run] > 1:
+                spans.append((spans.pop()[0] if spans and spans[-1][1] >= start else start, end))
+    assert found(spark, texts, min_words=n_words) == expected
+
+
 def test_a_passage_goes_from_exactly_the_least_length_on(spark):
     passage = corpora.prose(random.Random(0), 300, "abcdefgh")
     long_enough, too_short = passage[:400], passage[500:899]

@@ -35,6 +35,7 @@ from wellpanel.llm.suffix_array import (
     suffix_array,
 )
 from wellpanel.llm.texts import TextBlock
+from wellpanel.llm.word_runs import LEAST_WORDS, repeated_runs
 from wellpanel.operators.joins import Lookup
 from wellpanel.runtime import checkpoint
 
@@ -54,7 +55,11 @@ _RUN_DDL = "merger bigint, data binary, starts binary, places binary"
 
 
 def find_repeats(
-    docs: DataFrame, text_col: str = "text", min_bytes: int = 400, anchor_pieces: int = 96
+    docs: DataFrame,
+    text_col: str = "text",
+    min_bytes: int = 400,
+    anchor_pieces: int = 96,
+    min_words: int | None = None,
 ) -> DataFrame:
     """Add ``repeats``: the ascending byte ranges ``(start, end)`` that repeated windows cover.
 
@@ -63,13 +68,17 @@ def find_repeats(
     so a repeated row is covered entirely. A null, empty or shorter text gets an empty list.
 
     ``anchor_pieces`` is how many pieces of one anchor a shard takes on average; it changes no
-    result.
+    result. With ``min_words``, the ranges also cover every repeated run of that many words, even
+    in a text shorter than ``min_bytes``; see :func:`wellpanel.llm.word_runs.repeated_runs`.
     """
     if min_bytes not in MIN_BYTES_RANGE:
         raise ValueError(f"min_bytes must be in {MIN_BYTES_RANGE}")
+    if min_words is not None and min_words < LEAST_WORDS:
+        raise ValueError(f"min_words must be {LEAST_WORDS} at least")
     # A piece is shorter than three windows; the rest is room for shards above the average.
     anchor_pieces = min(anchor_pieces, MAX_SHARD_BYTES // (12 * min_bytes))
     text = frames.text_of(text_col)
+    by_words = repeated_runs(docs, text, min_words) if min_words else None
     texts = docs.where(F.octet_length(text) >= min_bytes).select(
         frames.digest_of(text).alias("digest"), text.alias("text")
     )
@@ -90,7 +99,8 @@ def find_repeats(
     within = found.where(F.col("merger").isNull()).select(*_SPAN.names)
     runs = found.where(F.col("merger").isNotNull()).select(*_RUN.names)
     across = runs.groupBy("merger").applyInArrow(merge_slice, _SPAN_DDL)
-    spans = _longest_spans(within.union(across))
+    by_bytes = within.union(across)
+    spans = _longest_spans(by_bytes if by_words is None else by_bytes.union(by_words))
     marked = frames.with_lookup(docs, frames.digest_of(text), spans, "digest")
     return marked.withColumn("repeats", F.coalesce("repeats", F.array()))
 
