@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import textwrap
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -59,6 +60,26 @@ def test_every_standard_wording_is_told_from_its_relatives_inside_a_header(spark
     assert [row.licence for row in rows] == [row.path for row in rows]
 
 
+def test_a_notice_needs_no_cue(spark):
+    legal_code = Path(__file__).with_name("data").joinpath("CC0-1.0.txt").read_text("utf-8")
+    files = [("a/LICENSE", legal_code), ("a/x.py", ""), ("b/y.py", commented("CC0 1.0 Universal"))]
+    rows = scan_licences(spark.createDataFrame([("LICENSE", MIT_FILE), *files], FILES)).collect()
+    assert {row.path: (row.licence, row.licence_path) for row in rows} == {
+        "LICENSE": ("MIT", "LICENSE"),
+        "a/LICENSE": ("CC0-1.0", "a/LICENSE"),
+        "a/x.py": ("CC0-1.0", "a/LICENSE"),
+        "b/y.py": ("CC0-1.0", "b/y.py"),
+    }
+
+
+def test_further_templates_need_no_cues_of_their_own(spark):
+    # These wordings are made up for the test.
+    templates = [("A", "Share it as you like"), ("B", "Úsalo según quieras"), ("C", "7.5 12")]
+    files = spark.createDataFrame([(name, commented(text)) for name, text in templates], FILES)
+    rows = scan_licences(files, templates=templates).collect()
+    assert {row.path: row.licence for row in rows} == {"A": "A", "B": "B", "C": "C"}
+
+
 def test_the_similarity_is_the_cosine_of_tf_idf_vectors(spark):
     templates = [("A", "licence a"), ("B", "licence b")]
     files = spark.createDataFrame([("LICENSE", "Licence a a"), ("src/x", "")], FILES)

@@ -1,6 +1,6 @@
 """The licence of every file in a set of directory trees, in DataFrame operations alone.
 
-Passages that speak of rights are compared with licence templates by the cosine of sparse TF-IDF
+Lines and paragraphs are compared with licence templates by the cosine of sparse TF-IDF
 vectors. A file without a notice of its own inherits from the licence file in the nearest
 directory above it.
 """
@@ -8,8 +8,12 @@ directory above it.
 from __future__ import annotations
 
 import json
+import math
+import re
+from collections import defaultdict
 from collections.abc import Sequence
 from functools import reduce
+from itertools import groupby
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -20,7 +24,7 @@ from wellpanel.llm.licence_templates import RESERVED, standard_templates
 from wellpanel.operators.joins import Lookup, join_all, lookup_join
 from wellpanel.runtime import checkpoint, shuffle_partitions
 
-# Every notice has one of these, in lower case.
+# The paragraphs of a file that have one of these, in lower case, are also scored as one notice.
 CUES = (
     *("licen", "copyright", "rights reserved", "permission", "redistribut", "public domain"),
     *("released under", "creative commons", "cc by"),
@@ -31,6 +35,7 @@ _LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying|unlicense)([._-][^/]*)?$"
 _PROGRAM_FILE = r"(?i)\.(c|cc|cpp|cs|go|h|hpp|java|jsx?|kt|php|pl|py|rb|rs|scala|sh|swift|tsx?)$"
 _BLANK_LINE = r"\n[^\p{L}\p{N}\n]*+\n"
 _WORD = r"\p{L}+|\p{N}+(?:\.\p{N}+)?"
+_BETWEEN_WORDS = r"[^\p{L}\p{N}]*+"
 _RESULTS = ("licence", "similarity", "licence_from", "licence_path")
 
 
@@ -51,26 +56,28 @@ def scan_licences(
 
     Paths are separated by ``/``. A file with a null or empty text still inherits; one with a null
     path does not. ``templates`` are pairs of licence and wording, by default the standard ones.
+    ``cues`` only choose the paragraphs that are also scored together; a notice needs none.
     """
     spark = files.sparkSession
     path, text = F.col(path_col).cast("string"), frames.text_of(text_col)
     is_licence_file = path.isNotNull() & path.rlike(_LICENCE_FILE) & ~path.rlike(_PROGRAM_FILE)
-    row, folder, cued, own, inherited = (frames.spare_name() for _ in range(5))
+    row, folder, kept, own, inherited = (frames.spare_name() for _ in range(5))
     with frames.releasing_shuffles(spark):
+        known = _template_vectors(spark, templates or standard_templates())
+        key_terms = _key_terms(known, min_similarity)
         # The only pass over the texts.
         files = checkpoint(
             files.withColumns(
                 {
                     row: F.monotonically_increasing_id(),
                     folder: F.regexp_extract(path, r"(?s)^(.*/)?", 0),
-                    cued: _passages(text, is_licence_file, cues),
+                    kept: _passages(text, is_licence_file, key_terms, cues),
                 }
             ).drop(text_col)
         )
         described = [path.alias("path"), is_licence_file.alias("is_licence_file")]
-        passages = files.select(row, folder, *described, F.explode(cued).alias("passage"))
+        passages = files.select(row, folder, *described, F.explode(kept).alias("passage"))
         passages = passages.withColumn("passage_id", frames.digest_of(F.col("passage")))
-        known = _template_vectors(spark, templates or standard_templates())
         matches = _best_templates(passages, known, min_similarity)
         notices = lookup_join(passages.drop("passage"), matches, ["passage_id"], "inner")
         notices = checkpoint(notices.withColumn("notice", _ranked_notice()))
@@ -78,7 +85,7 @@ def scan_licences(
         by_row = notices.groupBy(row).agg(F.min("notice").alias(own))
         declared = notices.where("is_licence_file").groupBy(folder).agg(F.min("notice"))
         by_folder = _inherit(files.select(folder), declared).toDF(folder, inherited)
-        joined = join_all(files.drop(cued), [Lookup(by_row, [row]), Lookup(by_folder, [folder])])
+        joined = join_all(files.drop(kept), [Lookup(by_row, [row]), Lookup(by_folder, [folder])])
 
     has_own, notice = F.col(own).isNotNull(), F.coalesce(own, inherited)
     results = [
@@ -90,19 +97,72 @@ def scan_licences(
     return joined.withColumns(dict(zip(_RESULTS, results))).drop(row, folder, own, inherited)
 
 
-def _passages(text: Column, is_licence_file: Column, cues: Sequence[str]) -> Column:
-    """Each line and paragraph with a cue; also all those paragraphs, or a whole licence file."""
+def _key_terms(known: DataFrame, min_similarity: float) -> list[str]:
+    """Terms of which a passage must have one to reach ``min_similarity`` with any template.
+
+    No cosine exceeds the length of the part of the template that the passage shares. Terms are
+    spared while they make up too little of each. The order changes no result: short words that many
+    licences have go first, since ordinary prose is likely to have them too.
+    """
+    squares, idfs = defaultdict(dict), {}
+    for template, term, idf, weight in known.select("template", "term", "idf", "weight").collect():
+        squares[term][template], idfs[term] = weight**2, idf
+
+    def rarity(term: str) -> float:
+        return sum(len(word) ** 2 + idfs[word] ** 2 for word in term.split(" "))
+
+    spared, keys = {}, set()
+    for term in sorted(sorted(squares), key=rarity):
+        # A pair with a key word is found by that word.
+        if keys.isdisjoint(term.split(" ")):
+            with_term = {n: spared.get(n, 0) + square for n, square in squares[term].items()}
+            if round(math.sqrt(max(with_term.values())), 9) < min_similarity:
+                spared |= with_term
+            else:
+                keys.add(term)
+    return sorted(keys)
+
+
+def _pattern_of(terms: Sequence[str]) -> str:
+    """A pattern that is found in every text with one of the terms.
+
+    They are grouped by their first character, so that few of them are tried at any one place.
+    """
+
+    def spelled(term: str) -> str:
+        words = (f"{w}(?![a-z])" if w.isalpha() else re.escape(w) for w in term.split(" "))
+        return _BETWEEN_WORDS.join(words)
+
+    at_letter, at_digit = [], []
+    for first, group in groupby(sorted(map(spelled, terms)), key=lambda term: term[0]):
+        rests = (term[1:] for term in group)
+        (at_letter if first.isalpha() else at_digit).append(f"{first}(?:{'|'.join(rests)})")
+    return "|".join([f"(?<![a-z])(?:{'|'.join(at_letter)})", *at_digit])
+
+
+def _passages(
+    text: Column, is_licence_file: Column, key_terms: Sequence[str], cues: Sequence[str]
+) -> Column:
+    """The lines, the paragraphs, and those with a cue as one or else a whole licence file.
+
+    Only passages without a key term are left out, since they cannot match.
+    """
+    pattern = _pattern_of(key_terms)
+
+    def can_match(passage: Column) -> Column:
+        return passage.rlike(pattern)
 
     def has_cue(passage: Column) -> Column:
         return reduce(or_, (passage.contains(cue) for cue in cues))
 
     def cut(lowered: Column) -> Column:
-        lines, paragraphs = (F.filter(F.split(lowered, at), has_cue) for at in ("\n", _BLANK_LINE))
-        whole = F.when(is_licence_file, lowered).otherwise(F.array_join(paragraphs, "\n"))
-        return F.array_distinct(F.concat(lines, paragraphs, F.array(whole)))
+        lines, paragraphs = (F.split(lowered, at) for at in ("\n", _BLANK_LINE))
+        cued = F.array_join(F.filter(paragraphs, has_cue), "\n")
+        whole = F.when(is_licence_file, lowered).otherwise(cued)
+        return F.array_distinct(F.filter(F.concat(lines, paragraphs, F.array(whole)), can_match))
 
-    # Inside an array, the text is lower-cased once and not once for every cue.
-    return F.flatten(F.transform(F.filter(F.array(F.lower(text)), has_cue), cut))
+    # Inside an array, the text is lower-cased once and not once for every use.
+    return F.flatten(F.transform(F.filter(F.array(F.lower(text)), can_match), cut))
 
 
 def _term_frequencies(df: DataFrame, keys: Sequence[str], text: Column) -> DataFrame:
