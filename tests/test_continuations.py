@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 import pytest
 
 from tests.comparison import assert_same_rows
 from tests.datasets import load, load_panel, write_tables
 from wellpanel.columns import COUNTRY, YEAR
+from wellpanel.models.continuations import continuations
 from wellpanel.plans import names
 
 
@@ -38,6 +40,17 @@ def test_a_series_goes_to_its_nearest_timely_continuation_whatever_is_listed(
     )
 
 
+def test_a_series_that_lacks_measures_is_continued_in_a_crowded_year(spark):
+    figures = np.random.default_rng(0).normal(0, 100, (30_000, 7)).tolist()
+    rows = [(f"new {n}", 2012, 2021, own, own) for n, own in enumerate(figures)]
+    for n, own in enumerate(figures[:4200]):
+        rows.append((f"old {n}", 2005, 2011, own, [None, None, *own[2:]]))
+    schema = "name string, first int, last int, start array<double>, end array<double>"
+    found = continuations(spark.createDataFrame(rows, schema), 7, 3, before=2021).collect()
+    n_right = sum(row.new_name == row.old_name.replace("old", "new") for row in found)
+    assert n_right == len(found) == 4200
+
+
 def test_most_listed_renames_are_found_from_the_figures(spark, medium_dir, tmp_path):
     found = names.rename_suggestions(spark, medium_dir, str(tmp_path)).toPandas()
     years = load_panel(medium_dir).groupby(COUNTRY)[YEAR]

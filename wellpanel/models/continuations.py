@@ -15,20 +15,23 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wellpanel.columns import COUNTRY, YEAR
-from wellpanel.operators.joins import lookup_join
-from wellpanel.operators.neighbours import compare_in_cells
+from wellpanel.operators.joins import Lookup
 from wellpanel.operators.ranking import first_per_group
 from wellpanel.operators.series import complete
 from wellpanel.operators.statistics import rough_quantiles
-from wellpanel.runtime import checkpoint
+from wellpanel.runtime import checkpoint, shuffle_partitions
 
 # An end of a series is the median of this many periods.
 _END_PERIODS = 3
 # The most that one measure counts against a pair, so that a single slip cannot hide it.
 _WORST_MISS = 8
 _LEAST_ODDS = 50
+# How many series of each side a task takes on average; it changes no result.
+_BLOCK_SERIES = 4096
+_OLD_SERIES_AT_ONCE = 64
 _QUARTILES = (0.25, 0.5, 0.75)
 _QUARTILE_RANGE_IN_STDDEVS = 1.349
+_PAIRS = "since bigint, old_name string, new_name string, odds double"
 
 
 def series_ends(
@@ -69,6 +72,9 @@ def continuations(ends: DataFrame, n_measures: int, most_gap: int, before: int)
     ``ends`` comes from :func:`series_ends`. The old series stops ahead of the period ``before``.
     The new one starts 1 to ``most_gap`` periods later, and its odds far exceed the number of series
     that start then. No name has two partners; ties go to the first name.
+
+    Every timely pair is weighed. The old and the new series of a period are dealt into blocks, and
+    each old block meets each new one, so the work grows with the product of their numbers.
     """
     centres, spreads = _centres_and_spreads(ends, "start", n_measures)
     axes, unit = [f"axis_{n}" for n in range(n_measures)], float(np.mean(spreads))
@@ -77,29 +83,41 @@ def continuations(ends: DataFrame, n_measures: int, most_gap: int, before: int)
         scaled = [((F.col(figures)[n] - centres[n]) / unit).alias(x) for n, x in enumerate(axes)]
         return ends.select("name", F.lit(is_old).alias("is_old"), since.alias("since"), *scaled)
 
-    def best_in_cell(cell: pd.DataFrame) -> pd.DataFrame:
-        new = cell[~cell.is_old].sort_values("name")
-        old = cell[cell.is_old & cell.since.isin(new.since)]
-        odds = np.where(old.since.to_numpy()[:, None] == new.since.to_numpy(), 0, -np.inf)
-        for axis, spread in zip(axes, spreads):
-            misses = ((old[axis].to_numpy()[:, None] - new[axis].to_numpy()) * unit) ** 2 / 2
-            odds += np.nan_to_num(np.log(2 * spread) - misses.clip(max=_WORST_MISS))
-        best = odds.argmax(axis=1) if len(new) else []
-        found = {"new_name": new["name"].to_numpy()[best], "odds": odds[range(len(old)), best]}
+    def best_in_blocks(blocks: pd.DataFrame) -> pd.DataFrame:
+        new = blocks[~blocks.is_old].sort_values("name")
+        old = blocks[blocks.is_old & (len(new) > 0)]
+        stops, starts = (side[axes].to_numpy(float) for side in (old, new))
+        best, odds = _best_starts(stops, starts, unit, spreads)
+        found = {"new_name": new["name"].to_numpy()[best], "odds": odds}
         return old[["since"]].assign(old_name=old["name"], **found)
 
-    starting = ends.groupBy(F.col("first").alias("since")).agg(F.ln(F.count("*")).alias("chance"))
-    last = F.col("last")
+    def n_blocks(is_own: Column) -> Column:
+        return F.ceil(F.count_if(is_own) / _BLOCK_SERIES)
+
+    def block(is_own: Column, count: Column) -> Column:
+        own = F.array(F.pmod(F.xxhash64("name"), count))
+        return F.explode(F.when(is_own, own).otherwise(F.sequence(F.lit(0), count - 1)))
+
+    last, is_old = F.col("last"), F.col("is_old")
     later = F.explode(F.when(last < before, F.sequence(last + 1, last + most_gap)))
-    stopping = lookup_join(points("end", later, True), starting, ["since"], "semi")
-    pairs = compare_in_cells(
-        stopping.union(points("start", F.col("first"), False)),
-        axes,
-        best_in_cell,
-        "since bigint, old_name string, new_name string, odds double",
-        by=["since"],
+    both = points("end", later, True).union(points("start", F.col("first"), False))
+    counts = both.groupBy("since").agg(
+        F.ln(F.count_if(~is_old)).alias("chance"),
+        n_blocks(is_old).alias("n_old_blocks"),
+        n_blocks(~is_old).alias("n_new_blocks"),
+    )
+    periods = Lookup(counts.where("n_old_blocks > 0 AND n_new_blocks > 0"), ["since"])
+    meeting = ["since", "old_block", "new_block"]
+    pairs = (
+        periods.join(both, "inner")
+        .withColumn("old_block", block(is_old, F.col("n_old_blocks")))
+        .withColumn("new_block", block(~is_old, F.col("n_new_blocks")))
+        # Few bytes make much work here, so these partitions are not left for Spark to coalesce.
+        .repartition(shuffle_partitions(ends.sparkSession), *meeting)
+        .groupBy(*meeting)
+        .applyInPandas(best_in_blocks, _PAIRS)
     )
-    likely = lookup_join(checkpoint(pairs), starting, ["since"])
+    likely = periods.join(checkpoint(pairs))
     likely = likely.where(F.col("odds") - F.col("chance") > np.log(_LEAST_ODDS))
     surest = F.expr("round(odds - chance, 6)").desc()
     chosen = first_per_group(likely, ["old_name"], [surest, "new_name"])
@@ -107,6 +125,23 @@ def continuations(ends: DataFrame, n_measures: int, most_gap: int, before: int)
     return granted.select("old_name", "new_name", "since")
 
 
+def _best_starts(
+    stops: np.ndarray, starts: np.ndarray, unit: float, spreads: Sequence[float]
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each stop, the first start with the highest log odds, and those odds.
+
+    A measure that either of them lacks counts neither way.
+    """
+    best, highest = np.empty(len(stops), np.int64), np.empty(len(stops))
+    for first in range(0, len(stops), _OLD_SERIES_AT_ONCE):
+        some, odds = slice(first, first + _OLD_SERIES_AT_ONCE), 0
+        for stop, start, spread in zip(stops[some].T, starts.T, spreads):
+            misses = ((stop[:, None] - start) * unit) ** 2 / 2
+            odds += np.nan_to_num(np.log(2 * spread) - misses.clip(max=_WORST_MISS))
+        best[some], highest[some] = odds.argmax(axis=1), odds.max(axis=1)
+    return best, highest
+
+
 def _centres_and_spreads(df: DataFrame, column: str, width: int) -> tuple[list[float], list[float]]:
     """For each place of an array column, its median and a robust standard deviation."""
     centres, spreads = [0.0] * width, [1.0] * width
