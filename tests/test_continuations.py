@@ -5,11 +5,14 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
 from tests.datasets import load, load_panel, write_tables
+from tests.sessions import work_done
 from wellpanel.columns import COUNTRY, YEAR
-from wellpanel.models.continuations import continuations
+from wellpanel.models.continuations import continuations, series_ends
+from wellpanel.models.linkage import likeliest_pairs
 from wellpanel.plans import names
 
 
@@ -51,6 +54,66 @@ def test_a_series_that_lacks_measures_is_continued_in_a_crowded_year(spark):
     assert n_right == len(found) == 4200
 
 
+def test_a_crowded_year_is_shuffled_in_proportion_to_its_series(spark):
+    spreads = [4, 30, 4, 40, 4, 3, 4]
+    figures = F.array(*(F.round(F.randn(n) * spread, 1) for n, spread in enumerate(spreads)))
+
+    def shuffled_per_pair(n_pairs: int) -> float:
+        ends = spark.range(0, n_pairs, 1, 1).withColumns({"start": figures, "end": figures})
+        old = ends.selectExpr("*", "string(id) AS name", "2005 AS first", "2011 AS last")
+        new = ends.selectExpr("*", "id || '+' AS name", "2012 AS first", "2021 AS last")
+        with work_done(spark) as work:
+            found = continuations(old.union(new), 7, 3, before=2021).collect()
+        assert sum(row.new_name == f"{row.old_name}+" for row in found) == len(found) == n_pairs
+        return work.rows_shuffled / n_pairs
+
+    assert shuffled_per_pair(36_000) < 1.2 * shuffled_per_pair(9_000)
+
+
+@pytest.mark.parametrize("weights", [[9.0, 8.0, 7.0, 6.0], [6.0, 5.0, 3.0, -1.0]])
+def test_the_surest_pairs_are_those_of_weighing_every_pair(spark, any_scale, weights):
+    # Made-up figures, coarse enough to tie, with copies, slipped values and missing measures.
+    rng, n_series, measures = np.random.default_rng(0), 1500, ["a", "b", "c", "d"]
+    figures = rng.normal(0, [20, 8, 3, 1], (n_series, 4))[rng.integers(n_series, size=n_series)]
+    stops, starts = sides = (figures + rng.normal(0, 0.6, (2, n_series, 4))).round()
+    sides[rng.random(sides.shape) < 0.05] *= 10
+    sides[rng.random(sides.shape) < 0.15] = np.nan
+
+    def table(side: np.ndarray):
+        rows = [(f"{n:04}", 2012, *own) for n, own in enumerate(np.where(side == side, side, None))]
+        return spark.createDataFrame(rows, ["name", "since", *measures])
+
+    misses = np.minimum((stops[:, None] - starts) ** 2 / 2, 8)
+    surety = np.nansum(weights - misses, axis=2) - np.log(n_series)
+    expected = {
+        f"{n:04}": (f"{own.argmax():04}", pytest.approx(own.max()))
+        for n, own in enumerate(surety)
+        if own.max() > np.log(50)
+    }
+    pairs = likeliest_pairs(table(stops), table(starts), dict(zip(measures, weights))).collect()
+    surest_last = sorted(pairs, key=lambda row: (-row.surety, row.new_name), reverse=True)
+    assert {row.old_name: (row.new_name, row.surety) for row in surest_last} == expected
+    assert n_series / 4 < len(expected) < n_series
+
+
+def test_an_end_is_the_median_of_the_known_figures_of_three_years(spark):
+    steady = [("Steady", year, 2.0 * (year - 2000)) for year in range(2000, 2021)]
+    whole = [("Whole", 2000, 9.0), ("Whole", 2001, 2.0), ("Whole", 2001, 4.0), ("Whole", 2002, 8.0)]
+    holed = [("Holed", 2000, 1.0), ("Holed", 2002, 8.0), ("Holed", 2003, 9.0)]
+    odd = [("Holed", 2009, None), ("Lone", 2005, 3.0), (None, 2000, 1.0), ("Lone", None, 7.0)]
+    panel = spark.createDataFrame(steady + whole + holed + odd, [COUNTRY, YEAR, "score"])
+    ends = series_ends(panel, ["score"])
+    assert_same_rows(
+        ends.selectExpr("name", "first", "last", "start[0] + 4000", "end[0] + 4000"),
+        [
+            ("Steady", 2000, 2020, 0.0, 0.0),
+            ("Whole", 2000, 2002, 4.0, 4.0),
+            ("Holed", 2000, 2009, 2.5, None),
+            ("Lone", 2005, 2005, -7.0, -7.0),
+        ],
+    )
+
+
 def test_most_listed_renames_are_found_from_the_figures(spark, medium_dir, tmp_path):
     found = names.rename_suggestions(spark, medium_dir, str(tmp_path)).toPandas()
     years = load_panel(medium_dir).groupby(COUNTRY)[YEAR]

@@ -7,31 +7,23 @@ counts as small, and what drift is usual, is measured on all series.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wellpanel.columns import COUNTRY, YEAR
-from wellpanel.operators.joins import Lookup
+from wellpanel.models.linkage import likeliest_pairs
 from wellpanel.operators.ranking import first_per_group
 from wellpanel.operators.series import complete
 from wellpanel.operators.statistics import rough_quantiles
-from wellpanel.runtime import checkpoint, shuffle_partitions
+from wellpanel.runtime import checkpoint
 
 # An end of a series is the median of this many periods.
 _END_PERIODS = 3
-# The most that one measure counts against a pair, so that a single slip cannot hide it.
-_WORST_MISS = 8
-_LEAST_ODDS = 50
-# How many series of each side a task takes on average; it changes no result.
-_BLOCK_SERIES = 4096
-_OLD_SERIES_AT_ONCE = 64
 _QUARTILES = (0.25, 0.5, 0.75)
 _QUARTILE_RANGE_IN_STDDEVS = 1.349
-_PAIRS = "since bigint, old_name string, new_name string, odds double"
 
 
 def series_ends(
@@ -41,29 +33,38 @@ def series_ends(
 
     Figures are net of the usual drift, in units of the usual change from one period to the next.
     """
-    own = Window.partitionBy(entity)
-    in_order, now = own.orderBy(period), F.col(period)
-
-    def step(measure: str) -> Column:
-        follows = now == F.lag(period).over(in_order) + 1
-        return F.when(follows, F.col(measure) - F.lag(measure).over(in_order))
-
-    spans = {"first": F.min(period).over(own), "last": F.max(period).over(own)}
-    periods = checkpoint(
+    means = [f"mean_{n}" for n in range(len(measures))]
+    series = checkpoint(
         complete(df, entity, period)
-        .groupBy(entity, period)
-        .agg(*(F.avg(measure).alias(measure) for measure in measures))
-        .withColumns({**spans, "steps": F.array(*map(step, measures))})
+        .groupBy(F.col(entity).alias("name"), F.col(period).alias("period"))
+        .agg(*(F.avg(measure).alias(mean) for measure, mean in zip(measures, means)))
+        # Gathered after the shuffle; a list has one entry per period, however many rows that had.
+        .repartition("name")
+        .groupBy("name")
+        .agg(F.sort_array(F.collect_list(F.struct("period", *means))).alias("periods"))
+    )
+    periods, now, then = F.col("periods"), F.col("now"), F.col("then")
+    later = F.slice(periods, 2, F.array_size(periods))
+    steps = (
+        series.select(F.inline(F.arrays_zip(periods, later)).alias("then", "now"))
+        .where(now["period"] == then["period"] + 1)
+        .select(F.array(*(now[mean] - then[mean] for mean in means)).alias("steps"))
     )
-    drifts, noises = _centres_and_spreads(periods, "steps", len(measures))
+    drifts, noises = _centres_and_spreads(steps, "steps", len(measures))
 
-    def figures(near: str) -> Column:
-        is_near = F.abs(now - F.col(near)) < _END_PERIODS
-        net = ((F.col(m) - d * now) / n for m, d, n in zip(measures, drifts, noises))
-        return F.array(*(F.median(F.when(is_near, value)) for value in net))
+    def figures(near: list[Column]) -> Column:
+        def net(at: Column, mean: str, drift: float, noise: float) -> Column:
+            is_near = F.abs(at["period"] - near[0]["period"]) < _END_PERIODS
+            return F.when(is_near, (at[mean] - drift * at["period"]) / noise)
 
-    by_name = periods.groupBy(F.col(entity).alias("name"), *spans)
-    return checkpoint(by_name.agg(figures("first").alias("start"), figures("last").alias("end")))
+        usual = zip(means, drifts, noises)
+        return F.array(*(_median([net(at, *measure) for at in near]) for measure in usual))
+
+    earliest = [F.try_element_at(periods, F.lit(1 + n)) for n in range(_END_PERIODS)]
+    latest = [F.try_element_at(periods, F.lit(-1 - n)) for n in range(_END_PERIODS)]
+    spans = {"first": earliest[0]["period"], "last": latest[0]["period"]}
+    ends = series.withColumns({**spans, "start": figures(earliest), "end": figures(latest)})
+    return checkpoint(ends.drop("periods"))
 
 
 def continuations(ends: DataFrame, n_measures: int, most_gap: int, before: int) -> DataFrame:
@@ -73,73 +74,30 @@ def continuations(ends: DataFrame, n_measures: int, most_gap: int, before: int)
     The new one starts 1 to ``most_gap`` periods later, and its odds far exceed the number of series
     that start then. No name has two partners; ties go to the first name.
 
-    Every timely pair is weighed. The old and the new series of a period are dealt into blocks, and
-    each old block meets each new one, so the work grows with the product of their numbers.
+    The result is that of weighing every timely pair; see :mod:`wellpanel.models.linkage`.
     """
-    centres, spreads = _centres_and_spreads(ends, "start", n_measures)
-    axes, unit = [f"axis_{n}" for n in range(n_measures)], float(np.mean(spreads))
-
-    def points(figures: str, since: Column, is_old: bool) -> DataFrame:
-        scaled = [((F.col(figures)[n] - centres[n]) / unit).alias(x) for n, x in enumerate(axes)]
-        return ends.select("name", F.lit(is_old).alias("is_old"), since.alias("since"), *scaled)
-
-    def best_in_blocks(blocks: pd.DataFrame) -> pd.DataFrame:
-        new = blocks[~blocks.is_old].sort_values("name")
-        old = blocks[blocks.is_old & (len(new) > 0)]
-        stops, starts = (side[axes].to_numpy(float) for side in (old, new))
-        best, odds = _best_starts(stops, starts, unit, spreads)
-        found = {"new_name": new["name"].to_numpy()[best], "odds": odds}
-        return old[["since"]].assign(old_name=old["name"], **found)
+    _, spreads = _centres_and_spreads(ends, "start", n_measures)
+    weights = {f"axis_{n}": math.log(2 * spread) for n, spread in enumerate(spreads)}
 
-    def n_blocks(is_own: Column) -> Column:
-        return F.ceil(F.count_if(is_own) / _BLOCK_SERIES)
+    def points(figures: str, since: Column) -> DataFrame:
+        axes = (F.col(figures)[n].alias(axis) for n, axis in enumerate(weights))
+        return ends.select("name", since.alias("since"), *axes)
 
-    def block(is_own: Column, count: Column) -> Column:
-        own = F.array(F.pmod(F.xxhash64("name"), count))
-        return F.explode(F.when(is_own, own).otherwise(F.sequence(F.lit(0), count - 1)))
-
-    last, is_old = F.col("last"), F.col("is_old")
+    last = F.col("last")
     later = F.explode(F.when(last < before, F.sequence(last + 1, last + most_gap)))
-    both = points("end", later, True).union(points("start", F.col("first"), False))
-    counts = both.groupBy("since").agg(
-        F.ln(F.count_if(~is_old)).alias("chance"),
-        n_blocks(is_old).alias("n_old_blocks"),
-        n_blocks(~is_old).alias("n_new_blocks"),
-    )
-    periods = Lookup(counts.where("n_old_blocks > 0 AND n_new_blocks > 0"), ["since"])
-    meeting = ["since", "old_block", "new_block"]
-    pairs = (
-        periods.join(both, "inner")
-        .withColumn("old_block", block(is_old, F.col("n_old_blocks")))
-        .withColumn("new_block", block(~is_old, F.col("n_new_blocks")))
-        # Few bytes make much work here, so these partitions are not left for Spark to coalesce.
-        .repartition(shuffle_partitions(ends.sparkSession), *meeting)
-        .groupBy(*meeting)
-        .applyInPandas(best_in_blocks, _PAIRS)
-    )
-    likely = periods.join(checkpoint(pairs))
-    likely = likely.where(F.col("odds") - F.col("chance") > np.log(_LEAST_ODDS))
-    surest = F.expr("round(odds - chance, 6)").desc()
-    chosen = first_per_group(likely, ["old_name"], [surest, "new_name"])
+    likely = likeliest_pairs(points("end", later), points("start", F.col("first")), weights)
+    surest = F.col("surety").desc()
+    chosen = first_per_group(checkpoint(likely), ["old_name"], [surest, "new_name"])
     granted = first_per_group(chosen, ["new_name"], [surest, "old_name"])
     return granted.select("old_name", "new_name", "since")
 
 
-def _best_starts(
-    stops: np.ndarray, starts: np.ndarray, unit: float, spreads: Sequence[float]
-) -> tuple[np.ndarray, np.ndarray]:
-    """For each stop, the first start with the highest log odds, and those odds.
-
-    A measure that either of them lacks counts neither way.
-    """
-    best, highest = np.empty(len(stops), np.int64), np.empty(len(stops))
-    for first in range(0, len(stops), _OLD_SERIES_AT_ONCE):
-        some, odds = slice(first, first + _OLD_SERIES_AT_ONCE), 0
-        for stop, start, spread in zip(stops[some].T, starts.T, spreads):
-            misses = ((stop[:, None] - start) * unit) ** 2 / 2
-            odds += np.nan_to_num(np.log(2 * spread) - misses.clip(max=_WORST_MISS))
-        best[some], highest[some] = odds.argmax(axis=1), odds.max(axis=1)
-    return best, highest
+def _median(values: Sequence[Column]) -> Column:
+    """The median of those of a row's values that are not null."""
+    nulls_last = F.sort_array(F.array(*values), asc=False)
+    n_known = sum(value.isNotNull().cast("int") for value in values)
+    upper, lower = (F.get(nulls_last, F.shiftright(n, 1)) for n in (n_known - 1, n_known))
+    return upper / 2 + lower / 2
 
 
 def _centres_and_spreads(df: DataFrame, column: str, width: int) -> tuple[list[float], list[float]]:
