@@ -22,7 +22,6 @@ from wellpanel.sources.files import below
 from wellpanel.sources.tables import read_table
 
 LEAST_LANGUAGE_SCORE = 0.2
-LEAST_PASSAGE_WORDS = 51
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,7 +46,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out every repeated passage of 51 words or of 400 bytes; drop what this leaves blank."""
     is_whole = F.size("repeats") == 0
-    cut = remove_repeats(_set_aside(docs), min_words=LEAST_PASSAGE_WORDS)
+    cut = remove_repeats(_set_aside(docs), min_words=jobs.LEAST_PASSAGE_WORDS)
     cut = cut.where(is_whole | F.col("kept_text").rlike(r"\S"))
     text = F.when(is_whole, F.col("text")).otherwise(F.col("kept_text"))
     return _recounted(cut.withColumn("text", text).select(_restored(docs)))

@@ -18,6 +18,8 @@ from wellpanel.llm import jobs
 from wellpanel.llm.repeats import find_repeats, remove_repeats
 from wellpanel.llm.suffix_array import common_prefixes, suffix_array
 
+LETTERS = re.compile(r"[0-9A-Za-z\xc0-\u1fff\u3000-\U0010ffff]+")
+
 
 def brute_force(texts: list[str | None], width: int) -> list[list[tuple[int, int]]]:
     encoded = [(text or "").encode() for text in texts]
@@ -32,6 +34,29 @@ def brute_force(texts: list[str | None], width: int) -> list[list[tuple[int, int
     return result
 
 
+def count_passages(texts: list[str], n_words: int = 51) -> list[int]:
+    """How many stretches of each text repeated runs cover, with or without their outer signs."""
+
+    def runs(text: str) -> list[tuple]:
+        words = list(re.finditer(r"\S+", text))
+        parts = [list(LETTERS.finditer(text, *word.span())) or [word] for word in words]
+        return [
+            (start, end, " ".join(text[start:end].split()))
+            for first, last in enumerate(range(n_words - 1, len(words)))
+            for start in {words[first].start(), parts[first][-1].start()}
+            for end in {words[last].end(), parts[last][0].end()}
+        ]
+
+    seen, counts = Counter(run for text in texts for _, _, run in runs(text)), []
+    for text in texts:
+        count, reach = 0, -1
+        for start, end, run in sorted(runs(text)):
+            if seen[run] > 1:
+                count, reach = count + (start > reach), max(reach, end)
+        counts.append(count)
+    return counts
+
+
 def without(text: str, spans: list[tuple[int, int]]) -> bytes:
     data = text.encode()
     for start, end in reversed(spans):
@@ -136,4 +161,19 @@ def test_the_job_reports_what_brute_force_removes(spark, small_dir):
         n_bytes, kept = len(text.encode()), without(text, spans)
         digest = hashlib.sha256(kept).hexdigest()
         expected.append((doc_id, n_bytes, n_bytes - len(kept), len(spans), digest))
+    expected = [(*row, n) for row, n in zip(expected, count_passages(list(texts.values())))]
     assert_same_rows(jobs.repeated_passages(spark, small_dir), expected)
+
+
+def test_the_job_counts_passages_of_over_50_words_that_are_too_short_to_remove(
+    spark, any_scale, tmp_path
+):
+    rng = random.Random(2)
+    rare, common, fifty, long = (corpora.prose(rng, n, "abcdefgh") for n in (51, 55, 50, 90))
+    assert len(rare) < 390 and len(common) < 390 and len(long) > 400
+    texts = [f'a "{rare}." b', f"{rare} c d {common}", f"e {fifty} f", f"g {fifty} h", None]
+    texts += [f"({long})", f"[{long}]", *(f"{n} {common} {n}" for n in range(60))]
+    corpora.documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = jobs.repeated_passages(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [row.n_repeated_passages for row in rows] == [1, 2, 0, 0, 0, 1, 1, *[1] * 60]
+    assert [row.n_removed for row in rows] == [0, 0, 0, 0, 0, len(long), len(long), *[0] * 60]

@@ -10,11 +10,13 @@ from contextlib import AbstractContextManager
 from functools import wraps
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wellpanel.llm import arrays
 from wellpanel.llm.texts import BLOCK_BYTES, TextBlock, text_blocks
 from wellpanel.operators.joins import Lookup
 from wellpanel.runtime import checkpoint, settings
@@ -23,6 +25,7 @@ from wellpanel.sources.files import total_bytes
 MAX_LABELS = 1000
 
 _SMALL_SCAN_BYTES_PER_CORE = 2**23
+_SHARD_BYTES = 2**17
 _HASH_RANGE = 2**40
 _SPARING = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -87,6 +90,21 @@ def block_function(
     return F.arrow_udf(tidily(over_blocks), schema).asNondeterministic()
 
 
+def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Regroup rows with a ``piece`` of text, sorted by ``lot``, into shards of whole lots."""
+    rest = None
+    for batch in batches:
+        rows = batch if rest is None else pa.concat_batches([rest, batch])
+        lots = arrays.run_bounds(rows["lot"].to_numpy())[:-1]
+        offsets, _ = arrays.from_blobs(rows["piece"], np.uint8)
+        cuts = lots[arrays.changes(offsets[lots] // _SHARD_BYTES)]
+        for start, stop in zip(cuts, cuts[1:]):
+            yield rows[start:stop]
+        rest = rows[cuts[-1] :]
+    if rest is not None:
+        yield rest
+
+
 def with_fields(df: DataFrame, struct: Column) -> DataFrame:
     """Add each field of ``struct`` as a column, in place of any column of that name."""
     name = spare_name()

@@ -26,6 +26,7 @@ BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT_ID = 1
 TOXIC_FROM = 0.3
+LEAST_PASSAGE_WORDS = 51
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,12 +117,18 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every document, how much of it repeats in passages of 400 bytes, and what is left."""
+    """For every document, how much of it repeats in passages of 400 bytes, and what is left.
+
+    A passage of over 50 words is often shorter than that, and then stays. ``n_repeated_passages``
+    counts the stretches of a document that such passages cover, whatever their length in bytes.
+    """
+    docs = read_documents(spark, data_dir)
     n_bytes = F.octet_length(text_of("text")).cast("long")
-    return remove_repeats(read_documents(spark, data_dir), min_bytes=400).select(
+    return remove_repeats(docs, min_bytes=400, report_words=LEAST_PASSAGE_WORDS).select(
         "doc_id",
         n_bytes.alias("n_bytes"),
         (n_bytes - F.length("kept_bytes")).alias("n_removed"),
         F.size("repeats").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        F.size("word_repeats").cast("long").alias("n_repeated_passages"),
     )

@@ -43,7 +43,6 @@ MIN_BYTES_RANGE = range(8, 4097)
 
 _SLAB_WINDOWS = 2**15
 _POSITION_MASK = np.uint64(2**16 - 1)
-_SHARD_BYTES = 2**17
 
 _PIECES = "pieces array<struct<anchor bigint, start bigint, n_windows bigint, n_anchors bigint>>"
 _SPAN = pa.schema({"digest": pa.binary(), "start": pa.int64(), "end": pa.int64()})
@@ -60,6 +59,7 @@ def find_repeats(
     min_bytes: int = 400,
     anchor_pieces: int = 96,
     min_words: int | None = None,
+    report_words: int | None = None,
 ) -> DataFrame:
     """Add ``repeats``: the ascending byte ranges ``(start, end)`` that repeated windows cover.
 
@@ -70,15 +70,19 @@ def find_repeats(
     ``anchor_pieces`` is how many pieces of one anchor a shard takes on average; it changes no
     result. With ``min_words``, the ranges also cover every repeated run of that many words, even
     in a text shorter than ``min_bytes``; see :func:`wellpanel.llm.word_runs.repeated_runs`.
+    With ``report_words``, the ranges that such runs cover are added apart, as ``word_repeats``,
+    and have no effect on ``repeats``.
     """
     if min_bytes not in MIN_BYTES_RANGE:
         raise ValueError(f"min_bytes must be in {MIN_BYTES_RANGE}")
-    if min_words is not None and min_words < LEAST_WORDS:
-        raise ValueError(f"min_words must be {LEAST_WORDS} at least")
+    for name, n_words in {"min_words": min_words, "report_words": report_words}.items():
+        if n_words is not None and n_words < LEAST_WORDS:
+            raise ValueError(f"{name} must be {LEAST_WORDS} at least")
     # A piece is shorter than three windows; the rest is room for shards above the average.
     anchor_pieces = min(anchor_pieces, MAX_SHARD_BYTES // (12 * min_bytes))
     text = frames.text_of(text_col)
     by_words = repeated_runs(docs, text, min_words) if min_words else None
+    reported = repeated_runs(docs, text, report_words) if report_words else None
     texts = docs.where(F.octet_length(text) >= min_bytes).select(
         frames.digest_of(text).alias("digest"), text.alias("text")
     )
@@ -101,8 +105,11 @@ def find_repeats(
     across = runs.groupBy("merger").applyInArrow(merge_slice, _SPAN_DDL)
     by_bytes = within.union(across)
     spans = _longest_spans(by_bytes if by_words is None else by_bytes.union(by_words))
+    if reported is not None:
+        apart = _longest_spans(reported).withColumnRenamed("repeats", "word_repeats")
+        spans = spans.join(apart, "digest", "full")
     marked = frames.with_lookup(docs, frames.digest_of(text), spans, "digest")
-    return marked.withColumn("repeats", F.coalesce("repeats", F.array()))
+    return marked.withColumns({name: F.coalesce(name, F.array()) for name in spans.columns[1:]})
 
 
 def remove_repeats(docs: DataFrame, text_col: str = "text", **options: int) -> DataFrame:
@@ -227,7 +234,7 @@ def _fetch_pieces(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.
 def _search_shards(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     """Rows that hold either a repeated span or a run of windows to merge across shards."""
     schema = pa.unify_schemas([_SPAN, _RUN])
-    for rows in _shards(batches):
+    for rows in frames.shards(batches):
         shard = _Shard(rows, width)
         yield from pa.concat_tables(
             [schema.empty_table(), shard.repeated_spans()], promote_options="default"
@@ -236,21 +243,6 @@ def _search_shards(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa
             yield pa.RecordBatch.from_pylist(runs, schema)
 
 
-def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Regroup rows that are sorted by lot into shards of whole lots."""
-    rest = None
-    for batch in batches:
-        rows = batch if rest is None else pa.concat_batches([rest, batch])
-        lots = arrays.run_bounds(rows["lot"].to_numpy())[:-1]
-        offsets, _ = arrays.from_blobs(rows["piece"], np.uint8)
-        cuts = lots[arrays.changes(offsets[lots] // _SHARD_BYTES)]
-        for start, stop in zip(cuts, cuts[1:]):
-            yield rows[start:stop]
-        rest = rows[cuts[-1] :]
-    if rest is not None:
-        yield rest
-
-
 class _Shard:
     """The distinct pieces of some rows laid end to end, and which of their windows repeat."""
 

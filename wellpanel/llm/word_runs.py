@@ -3,7 +3,8 @@
 Words are what white space separates, and a *run* is ``n_words`` of them in a row. Its *anchor* is
 the lowest hash among the half runs inside it, so equal runs have equal anchors. Neighbouring runs
 with their anchor at one place form a *piece*. A piece whose anchor occurs once cannot repeat; the
-runs of all other pieces are compared by 128-bit digests of their words.
+runs of all other pieces are compared by 128-bit digests of their words. The pieces of an anchor
+meet in one task. Only those of a crowded anchor are spread, and their runs counted by a shuffle.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from wellpanel.llm import arrays, frames
 from wellpanel.llm.texts import TextBlock, byte_set, text_blocks, word_hashes
 from wellpanel.operators.joins import Lookup
-from wellpanel.runtime import checkpoint
+from wellpanel.runtime import checkpoint, task_rows
 
 LEAST_WORDS = 3
 
@@ -33,13 +34,17 @@ _RARE_SPACES = {
     3: "[\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]",
 }
 _POSITION_MASK = np.uint64(2**32 - 1)
+# An anchor with more pieces is crowded; it changes no result.
+_ANCHOR_PIECES = 2**10
+_PIECES_AT_ONCE = 2**11
 
 _PIECES = "pieces array<struct<anchor bigint, first bigint, n_runs bigint>>"
+_SUSPECTS = "digest binary, n_copies long, anchor long, n_lots long, start long, piece binary"
 _RUNS = "digest binary, n_copies bigint, run binary, start bigint, end bigint"
 
 
 def repeated_runs(docs: DataFrame, text: Column, n_words: int) -> DataFrame:
-    """The bytes ``start`` to ``end`` of every repeated run, with the ``digest`` of its text.
+    """Byte ranges ``start`` to ``end`` that cover just the repeated runs, by ``digest`` of text.
 
     The white space between the words may differ. A run may also begin at the last letters or
     digits of its first word and end after the first ones of its last, so that quotation marks or
@@ -48,27 +53,49 @@ def repeated_runs(docs: DataFrame, text: Column, n_words: int) -> DataFrame:
     texts = docs.where(F.octet_length(text) >= 2 * n_words - 1).select(
         frames.digest_of(text).alias("digest"), text.alias("text")
     )
-    list_pieces = frames.block_function(partial(_list_pieces, n_words=n_words), _PIECES)
     with frames.releasing_shuffles(docs.sparkSession):
-        # Listed anew for each use and not stored, which spares the disk.
-        pieces = texts.select("digest", F.inline(list_pieces("text")["pieces"]))
-        recurring = pieces.groupBy("anchor").count().where("count > 1").select("anchor")
-        suspects = checkpoint(
-            Lookup(recurring, ["anchor"])
-            .join(pieces, "semi")
-            .groupBy("digest", F.struct("first", "n_runs").alias("piece"))
-            .agg(F.count("*").alias("n_copies"))
-            .groupBy("digest", "n_copies")
-            .agg(F.collect_list("piece").alias("wanted"))
-        )
-        runs = checkpoint(
-            texts.dropDuplicates(["digest"])
-            .join(suspects.hint("merge"), "digest")
-            .mapInArrow(frames.tidily(partial(_list_runs, n_words=n_words)), _RUNS)
+        compared = checkpoint(
+            _suspect_pieces(texts, n_words)
+            .repartition("lot")
+            .sortWithinPartitions("lot")
+            .mapInArrow(frames.tidily(partial(_compare_pieces, n_words=n_words)), _RUNS)
         )
+        within, runs = compared.where("run IS NULL"), compared.where("run IS NOT NULL")
         repeated = runs.groupBy("run").agg(F.sum("n_copies").alias("n_seen")).where("n_seen > 1")
-        found = Lookup(repeated.select("run"), ["run"]).join(runs, "semi")
-        return checkpoint(found.select("digest", "start", "end"))
+        across = Lookup(repeated.select("run"), ["run"]).join(runs.where("n_copies = 1"), "semi")
+        return checkpoint(within.union(across).select("digest", "start", "end"))
+
+
+def _suspect_pieces(texts: DataFrame, n_words: int) -> DataFrame:
+    """The pieces whose anchor occurs again, once for each distinct text, with their bytes.
+
+    Pieces with the same ``lot`` must share a shard; an anchor has ``n_lots`` of them.
+    """
+    list_pieces = frames.block_function(partial(_list_pieces, n_words=n_words), _PIECES)
+    pieces = checkpoint(
+        texts.select("digest", list_pieces("text")["pieces"].alias("pieces"))
+        .groupBy("digest")
+        .agg(F.count("*").alias("n_copies"), F.first("pieces").alias("pieces"))
+    ).select("digest", "n_copies", F.inline("pieces"))
+    n_lots = F.ceil(F.count("*") / min(_ANCHOR_PIECES, task_rows(texts.sparkSession)))
+    recurring = (
+        pieces.groupBy("anchor")
+        .agg(n_lots.alias("n_lots"), F.sum("n_copies").alias("n_seen"))
+        .where("n_seen > 1")
+        .select("anchor", "n_lots")
+    )
+    suspects = checkpoint(
+        Lookup(recurring, ["anchor"])
+        .join(pieces, "inner")
+        .groupBy("digest", "n_copies")
+        .agg(F.collect_list(F.struct("anchor", "n_lots", "first", "n_runs")).alias("wanted"))
+    )
+    return (
+        texts.dropDuplicates(["digest"])
+        .join(suspects.hint("merge"), "digest")
+        .mapInArrow(frames.tidily(partial(_fetch_pieces, n_words=n_words)), _SUSPECTS)
+        .withColumn("lot", F.expr("xxhash64(anchor, pmod(xxhash64(digest, start), n_lots))"))
+    )
 
 
 def _with_plain_spaces(block: TextBlock) -> TextBlock:
@@ -113,31 +140,82 @@ def _doubling_steps(length: int) -> Iterator[int]:
         covered += step
 
 
-def _list_runs(batches: Iterator[pa.RecordBatch], n_words: int) -> Iterator[pa.RecordBatch]:
-    """One row for each run of each wanted piece of each text."""
+def _fetch_pieces(batches: Iterator[pa.RecordBatch], n_words: int) -> Iterator[pa.RecordBatch]:
+    """One row for each wanted piece of each text."""
     for batch in batches:
         done = 0
         for block in map(_with_plain_spaces, text_blocks(batch["text"])):
-            rows, done = batch[done : done + len(block)], done + len(block)
-            starts, ends = _run_spans(block, rows["wanted"], n_words)
-            row = np.searchsorted(block.bounds, starts, side="right") - 1
-            runs = [
-                xxhash.xxh3_128_digest(b" ".join(block.data[start:end].split()))
-                for start, end in zip(starts.tolist(), ends.tolist())
-            ]
-            yield pa.record_batch(
-                {name: rows[name].take(row) for name in ("digest", "n_copies")}
-                | {"run": pa.array(runs, pa.binary())}
-                | {"start": starts - block.bounds[row], "end": ends - block.bounds[row]}
-            )
-
-
-def _run_spans(block: TextBlock, wanted: pa.ListArray, n_words: int) -> np.ndarray:
-    """The starts and ends of the wanted runs, whole and without what is attached to their ends."""
+            texts, done = batch[done : done + len(block)], done + len(block)
+            starts, ends = block.runs(block.is_in(_NOT_SPACE))
+            by_text = block.by_text(starts)
+            wanted = pa.RecordBatch.from_struct_array(texts["wanted"].flatten())
+            rows = texts["wanted"].value_parent_indices().to_numpy()
+            for at in range(0, len(wanted), _PIECES_AT_ONCE):
+                some, row = wanted[at : at + _PIECES_AT_ONCE], rows[at : at + _PIECES_AT_ONCE]
+                first = by_text[row] + some["first"].to_numpy()
+                last = first + some["n_runs"].to_numpy() + n_words - 2
+                spans = zip(starts[first].tolist(), ends[last].tolist())
+                yield pa.record_batch(
+                    {name: texts[name].take(row) for name in ("digest", "n_copies")}
+                    | {name: some[name] for name in ("anchor", "n_lots")}
+                    | {"start": starts[first] - block.bounds[row]}
+                    | {"piece": [block.data[start:end] for start, end in spans]}
+                )
+
+
+def _compare_pieces(batches: Iterator[pa.RecordBatch], n_words: int) -> Iterator[pa.RecordBatch]:
+    for rows in frames.shards(batches):
+        yield _compare_shard(rows, n_words)
+
+
+def _compare_shard(rows: pa.RecordBatch, n_words: int) -> pa.RecordBatch:
+    """The spans that repeat within the shard, and each distinct ``run`` of a crowded anchor."""
+    distinct = rows["piece"].dictionary_encode()
+    piece, block = distinct.indices.to_numpy(), TextBlock(distinct.dictionary)
+    spans = _run_spans(block, n_words)
+    starts, ends = spans[:, spans[0].argsort(kind="stable")]
+    by_piece = block.by_text(starts)
+    runs = _run_digests(block, starts, ends)
+    kind = runs.dictionary_encode().indices.to_numpy()
+    n_copies = np.bincount(piece, rows["n_copies"].to_numpy())
+    n_seen = np.bincount(kind, n_copies[arrays.owners(by_piece)]).astype(np.int64)[kind]
+    repeats = n_seen > 1
+    # All runs of a piece overlap at its anchor, so those that repeat form one span.
+    low = np.minimum.reduceat(np.where(repeats, starts, len(block.data)), by_piece[:-1])[piece]
+    high = np.maximum.reduceat(np.where(repeats, ends, 0), by_piece[:-1])[piece]
+
+    settled = np.flatnonzero(low < high)
+    row_of_run = np.unique(piece, return_index=True)[1][arrays.owners(by_piece)]
+    crowded = np.flatnonzero(rows["n_lots"].to_numpy()[row_of_run] > 1)
+    run = crowded[np.unique(kind[crowded], return_index=True)[1]]
+    row = np.append(settled, row_of_run[run])
+    shift = (rows["start"].to_numpy() - block.bounds[piece])[row]
+    return pa.record_batch(
+        {
+            "digest": rows["digest"].take(row),
+            "n_copies": np.append(np.zeros_like(settled), n_seen[run]),
+            "run": pa.concat_arrays([pa.nulls(len(settled), pa.binary()), runs.take(run)]),
+            "start": np.append(low[settled], starts[run]) + shift,
+            "end": np.append(high[settled], ends[run]) + shift,
+        }
+    )
+
+
+def _run_digests(block: TextBlock, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """A digest of each run's words, joined by single spaces."""
+    inside = block.is_in(_NOT_SPACE)
+    kept = inside | np.append(False, inside[:-1])
+    plain = np.where(inside, np.frombuffer(block.data, np.uint8), ord(" "))[kept].tobytes()
+    dropped = np.flatnonzero(~kept)
+    spans = zip(*((at - np.searchsorted(dropped, at)).tolist() for at in (starts, ends)))
+    return pa.array([xxhash.xxh3_128_digest(plain[start:end]) for start, end in spans], pa.binary())
+
+
+def _run_spans(block: TextBlock, n_words: int) -> np.ndarray:
+    """The starts and ends of all runs, whole and without what is attached to their ends."""
     starts, ends = block.runs(block.is_in(_NOT_SPACE))
-    pieces = pa.RecordBatch.from_struct_array(wanted.flatten())
-    offsets = block.by_text(starts)[wanted.value_parent_indices().to_numpy()]
-    first = arrays.ranges(offsets + pieces["first"].to_numpy(), pieces["n_runs"].to_numpy())
+    by_text = block.by_text(starts)
+    first = arrays.ranges(by_text[:-1], np.diff(by_text) - n_words + 1)
     last = first + n_words - 1
     start, end = starts[first], ends[last]
 
