@@ -9,6 +9,7 @@ import pytest
 from tests.sessions import plan_of, work_done
 from wellpanel.plans import (
     deliveries,
+    quality,
     questions,
     rankings,
     regions,
@@ -51,6 +52,7 @@ def test_the_winner_is_picked_without_a_sort_and_broadcast(spark, small_dir):
         (deliveries.csv_header_names, 0),
         (rankings.top_k_rows, 0),
         (deliveries.csv_column_types, 1),
+        (quality.panel_grain_violations, 1),
         (trends.ladder_by_year_wide, 1),
         (trends.latest_known_figures, 1),
         (trends.country_trend_slopes, 1),
@@ -70,6 +72,7 @@ def test_rows_stay_in_the_jvm_and_are_shuffled_no_more_than_needed(spark, small_
         (rankings.top_countries_history, 10, 1.1, 0.01),
         (statistics.approx_rank_within_year, 8, 2, 0.01),
         (regions.continent_most_frequent_leader, 14, 1.1, 1.1),
+        (quality.panel_grain_violations, 6, 2, 1.05),
         (report.report_with_restart, 30, 7.2, 0.2),
     ],
 )

@@ -7,9 +7,10 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
-from tests.sessions import LARGE_SCALE, plan_of
+from tests.sessions import LARGE_SCALE, plan_of, work_done
 from wellpanel.operators.joins import Lookup, lookup_join
 from wellpanel.operators.ordered import distinct_with_next
+from wellpanel.operators.profile import repeated_keys
 from wellpanel.operators.ranking import with_rank
 from wellpanel.operators.skew import hot_key_hashes, split_hot
 from wellpanel.operators.statistics import medians
@@ -110,3 +111,13 @@ def test_next_values_equal_those_of_a_window(large_scale, rows):
     with_next = distinct_with_next(rows, "value", ["key"], ["value"], "next")
     assert largest_task_share(with_next) < 0.25
     assert_same_rows(with_next, rows.distinct().withColumn("next", following))
+
+
+def test_repeats_of_a_hot_key_are_merged_before_they_are_shuffled(spark, large_scale, rows):
+    flagged = F.col("value") > 0
+    repeats = repeated_keys(rows, ["key"], ["value"], flagged)
+    with work_done(spark) as work:
+        found = repeats.collect()
+    assert work.rows_shuffled < 0.75 * N_ROWS
+    counts = [F.count("*"), F.count_if(flagged), F.count_distinct("value")]
+    assert_same_rows(found, rows.groupBy("key").agg(*counts, F.min("value"), F.max("value")))

@@ -177,3 +177,36 @@ def test_a_continents_leader_counts_years_not_rows_and_ties_go_to_the_first_name
     )
     leaders = regions.continent_most_frequent_leader(spark, data_dir)
     assert_same_rows(leaders, [("Asia", "b", 2), ("Not classified", "x", 1)])
+
+
+def test_repeated_keys_count_null_as_a_name_a_year_and_a_figure(spark, any_scale, tmp_path):
+    # All names and figures are made up for the test.
+    data_dir = write_tables(
+        tmp_path,
+        wellbeing_snapshot=[("both", "Asia", 5), ("once", "Asia", 5), (None,), (None,)],
+        wellbeing_history=[
+            *[("both", 2021, 5), ("once", 2020, 5), ("Once", 2020, 5), (None, 2020, 5)],
+            *[("gaps", 2020, None, 9), ("gaps", 2020, 9), ("gaps", 2020, 9), ("gaps", 2020)],
+            *[("", None, 2, 8), ("", None, 2, 7), (None, None, 1), (None, None, 3)],
+            *[("many", 2020, number % 7 or None) for number in range(100)],
+        ],
+    )
+    assert_same_rows(
+        quality.panel_grain_violations(spark, data_dir),
+        [
+            ("both", 2021, 2, 1, 1, 5.0, 5.0),
+            ("gaps", 2020, 4, 0, 3, 9.0, 9.0),
+            ("many", 2020, 100, 0, 7, 1.0, 6.0),
+            ("", None, 2, 0, 2, 2.0, 2.0),
+            (None, 2021, 2, 2, 1, None, None),
+            (None, None, 2, 0, 2, 1.0, 3.0),
+        ],
+    )
+
+
+def test_both_zeros_are_one_version_and_so_are_all_nans(spark, tmp_path):
+    scores = [-0.0, float("nan"), 0.0, float("nan")]
+    history = [*(("a", 2020, score) for score in scores), *[("b", 2020, -0.0)] * 2]
+    found = quality.panel_grain_violations(spark, write_tables(tmp_path, wellbeing_history=history))
+    as_text = found.selectExpr("n_versions", "string(min_score)", "string(max_score)")
+    assert_same_rows(as_text, [(2, "0.0", "NaN"), (1, "0.0", "0.0")])

panel_grain_violations: shuffle the panel once, not twice

Symptom: panel_grain_violations wrote and read 261 MB of shuffle for 0.06 GB of input.
Evidence: It grouped by country, year and measures (143 MB), then by country and year (118 MB). Most keys have one row, so 4.22 and 3.80 of 4.24 million rows crossed the two shuffles.
Fix: repeated_keys shuffles ordinary keys once and counts their rows and versions over one sort. Keys too large for a task keep the two-step grouping, which spreads them out.
Effect: at 1 GB of input CPU 492 -> 569 s, shuffle 2.76 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.78 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 503 -> 235 MB; at 6 GB of input CPU 2092 -> 1639 s, shuffle 16.57 -> 9.14 GB, spill 0.00 -> 0.00 GB, read 2.05 -> 4.67 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 772 -> 302 MB; with hot keys, at 1 GB of input CPU 529 -> 443 s, shuffle 2.51 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.86 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 503 -> 235 MB.

@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wellpanel.functions.text import quoted
 from wellpanel.operators.harmonise import stack, stack_labelled
+from wellpanel.operators.skew import split_hot
 
 _OF_NUMBERS = {"mean": "avg", "stddev": "stddev_samp", "min_value": "min", "max_value": "max"}
 _OF_STRINGS = {"min_text": "min", "max_text": "max"}
+_FLAGGED = "_flagged"
 
 
 def column_profile(df: DataFrame) -> DataFrame:
@@ -45,10 +47,45 @@ def repeated_keys(
 
     ``n_versions`` counts the different combinations of ``measures``, ``n_flagged`` the rows that
     meet ``flagged``, and ``lowest`` and ``highest`` give the range of the first measure.
+
+    Most keys have a single row, so grouping would shrink nothing ahead of a shuffle. Ordinary keys
+    take one shuffle and one sort; only those too large for a task are grouped in two steps.
     """
+    light, heavy = split_hot(df.select(*keys, *measures, flagged.alias(_FLAGGED)), keys)
+    repeats = _repeats_by_sorting(light, keys, measures)
+    return repeats if heavy is None else stack(repeats, _repeats_by_grouping(heavy, keys, measures))
+
+
+def _repeats_by_sorting(df: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """In order of the measures, the dense rank of a key's last row is its number of versions."""
+    in_order = Window.partitionBy(*keys).orderBy(*measures)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    value = F.col(measures[0])
+    if isinstance(df.schema[measures[0]].dataType, T.DoubleType):
+        # This turns -0.0 into 0.0, as grouping does.
+        value += 0.0
+    return (
+        df.withColumn("n_rows", F.count("*").over(whole))
+        .where(F.col("n_rows") > 1)
+        .select(
+            *keys,
+            "n_rows",
+            F.count_if(_FLAGGED).over(whole).alias("n_flagged"),
+            F.dense_rank().over(in_order).cast("bigint").alias("n_versions"),
+            F.min(value).over(whole).alias("lowest"),
+            F.max(value).over(whole).alias("highest"),
+            F.row_number().over(in_order).alias("_row_no"),
+        )
+        .where(F.col("_row_no") == F.col("n_rows"))
+        .drop("_row_no")
+    )
+
+
+def _repeats_by_grouping(df: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """Copies are merged where they are read, and a key's versions are spread over all tasks."""
     return (
         df.groupBy(*keys, *measures)
-        .agg(F.count("*").alias("n_rows"), F.count_if(flagged).alias("n_flagged"))
+        .agg(F.count("*").alias("n_rows"), F.count_if(_FLAGGED).alias("n_flagged"))
         .groupBy(*keys)
         .agg(
             F.sum("n_rows").alias("n_rows"),
