@@ -56,6 +56,7 @@ def test_the_winner_is_picked_without_a_sort_and_broadcast(spark, small_dir):
         (trends.ladder_by_year_wide, 1),
         (trends.latest_known_figures, 1),
         (trends.country_trend_slopes, 1),
+        (trends.rolling_life_expectancy, 1),
     ],
 )
 def test_rows_stay_in_the_jvm_and_are_shuffled_no_more_than_needed(spark, small_dir, job, expected):
@@ -73,6 +74,7 @@ def test_rows_stay_in_the_jvm_and_are_shuffled_no_more_than_needed(spark, small_
         (statistics.approx_rank_within_year, 8, 2, 0.01),
         (regions.continent_most_frequent_leader, 14, 1.1, 1.1),
         (quality.panel_grain_violations, 6, 2, 1.05),
+        (trends.rolling_life_expectancy, 6, 2, 1.05),
         (report.report_with_restart, 30, 7.2, 0.2),
     ],
 )

@@ -12,6 +12,7 @@ from wellpanel.operators.joins import Lookup, lookup_join
 from wellpanel.operators.ordered import distinct_with_next
 from wellpanel.operators.profile import repeated_keys
 from wellpanel.operators.ranking import with_rank
+from wellpanel.operators.series import rolling_means
 from wellpanel.operators.skew import hot_key_hashes, split_hot
 from wellpanel.operators.statistics import medians
 from wellpanel.runtime import settings
@@ -121,3 +122,16 @@ def test_repeats_of_a_hot_key_are_merged_before_they_are_shuffled(spark, large_s
     assert work.rows_shuffled < 0.75 * N_ROWS
     counts = [F.count("*"), F.count_if(flagged), F.count_distinct("value")]
     assert_same_rows(found, rows.groupBy("key").agg(*counts, F.min("value"), F.max("value")))
+
+
+def test_a_hot_series_is_summed_by_period_before_it_is_shuffled(spark, large_scale):
+    series = spark.range(N_ROWS, numPartitions=24).selectExpr(
+        "if(id % 2 = 0, 0, id % 400) AS key", "id % 11 AS period", "id / 4 AS value"
+    )
+    means = rolling_means(series, "value", 3, "key", "period")
+    with work_done(spark) as work:
+        found = means.collect()
+    assert work.rows_shuffled < 0.6 * N_ROWS
+    recent = Window.partitionBy("key").orderBy("period").rangeBetween(-2, 0)
+    plain = series.select("key", "period", F.avg("value").over(recent), F.count("*").over(recent))
+    assert_same_rows(found, plain.distinct())

@@ -210,3 +210,25 @@ def test_both_zeros_are_one_version_and_so_are_all_nans(spark, tmp_path):
     found = quality.panel_grain_violations(spark, write_tables(tmp_path, wellbeing_history=history))
     as_text = found.selectExpr("n_versions", "string(min_score)", "string(max_score)")
     assert_same_rows(as_text, [(2, "0.0", "NaN"), (1, "0.0", "0.0")])
+
+
+def test_a_rolling_mean_spans_calendar_years_and_counts_every_row(spark, any_scale, tmp_path):
+    # All names and figures are made up for the test.
+    lives = [
+        *[("a", 2010, None), ("a", 2016, 50), ("a", 2017, 62), ("a", 2017, 62)],
+        *[("a", 2017, None), ("a", 2021, 66), ("a", None, 1), (None, 2020, 1), ("", 2020, 40)],
+        *[("many", 2019, 60), ("many", 2020, 70), ("many", 2020, None)] * 30,
+    ]
+    data_dir = write_tables(
+        tmp_path,
+        wellbeing_snapshot=[("a", None, None, None, None, 70), ("A",), (None,)],
+        wellbeing_history=[(name, year, None, None, None, life) for name, year, life in lives],
+    )
+    assert_same_rows(
+        trends.rolling_life_expectancy(spark, data_dir),
+        [
+            *[("a", 2010, None, 1), ("a", 2016, 50.0, 1), ("a", 2017, 58.0, 4)],
+            *[("a", 2021, 65.0, 5), ("A", 2021, None, 1), ("", 2020, 40.0, 1)],
+            *[("many", 2019, 60.0, 30), ("many", 2020, 65.0, 90)],
+        ],
+    )

rolling_life_expectancy: sum years and spans after one shuffle

Symptom: rolling_life_expectancy wrote and read 184 MB of shuffle for 0.06 GB of input.
Evidence: It shuffled by country and year to sum each year (92 MB), then by country for the window (91 MB). Most years have one row, so the sums only cut 4.24 million rows to 3.77 million wider ones.
Fix: rolling_means shuffles ordinary countries once, as name, year and value, and takes the yearly sums and the spans over one sort. A country too large for a task (spark.wellpanel.taskRows) is still summed by year before it is shuffled.
Effect: at 1 GB of input CPU 607 -> 477 s, shuffle 2.07 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.48 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 403 -> 302 MB; at 6 GB of input CPU 2264 -> 1563 s, shuffle 12.57 -> 3.36 GB, spill 0.00 -> 0.00 GB, read 1.16 -> 2.89 GB, longest task 18 -> 25 s, peak JVM execution memory of a task 537 -> 336 MB; with hot keys, at 1 GB of input CPU 524 -> 430 s, shuffle 1.75 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.56 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 369 -> 235 MB.

@@ -2,6 +2,7 @@
 
 Rows are reduced to one per entity and period before any window sees them. An entity that files
 a third of all rows therefore costs a window no more than one row for each period.
+:func:`rolling_means` saves a shuffle by doing so only for entities too large for a task.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from wellpanel.columns import COUNTRY, YEAR
 from wellpanel.functions.arithmetic import percent_change, varies
+from wellpanel.operators.skew import split_hot
 
 _FLAT_SLOPE = 1e-9
 
@@ -89,24 +91,39 @@ def changes_since_previous(
 def rolling_means(
     df: DataFrame, measure: str, span: int, entity: str = COUNTRY, period: str = YEAR
 ) -> DataFrame:
-    """At each of an entity's periods, the mean and the number of its rows in the last ``span``."""
-    recent = Window.partitionBy(entity).orderBy(period).rangeBetween(1 - span, 0)
+    """At each of an entity's periods, the mean and the number of its rows in the last ``span``.
+
+    Most periods have a single row, so grouping would shrink nothing ahead of a shuffle. For
+    ordinary entities, one shuffle and one sort serve the sums of each period and of each span.
+    """
+    in_order = Window.partitionBy(entity).orderBy(period)
+    same_period, recent = in_order.rangeBetween(0, 0), in_order.rangeBetween(1 - span, 0)
+    sums = {"total": F.sum(measure), "n_values": F.count(measure), "n_rows": F.count("*")}
     mean = F.try_divide(F.sum("total").over(recent), F.sum("n_values").over(recent))
-    return (
-        complete(df, entity, period)
-        .groupBy(entity, period)
-        .agg(
-            F.sum(measure).alias("total"),
-            F.count(measure).alias("n_values"),
-            F.count("*").alias("n_rows"),
-        )
-        .select(
+
+    def rolled(period_sums: DataFrame) -> DataFrame:
+        return period_sums.select(
             entity,
             period,
             mean.alias(f"avg_{measure}"),
             F.sum("n_rows").over(recent).alias("num_registers"),
         )
+
+    light, heavy = split_hot(complete(df, entity, period), [entity])
+    light_sums = light.select(
+        entity,
+        period,
+        *(aggregate.over(same_period).alias(name) for name, aggregate in sums.items()),
+        F.lag(period).over(in_order).eqNullSafe(F.col(period)).alias("is_repeat"),
+    ).where(~F.col("is_repeat"))
+    if heavy is None:
+        return rolled(light_sums)
+
+    heavy_sums = heavy.groupBy(entity, period).agg(
+        *(aggregate.alias(name) for name, aggregate in sums.items())
     )
+    # A window over the union of both would shuffle the ordinary entities again.
+    return rolled(light_sums).unionByName(rolled(heavy_sums))
 
 
 def interpolate(
