@@ -18,6 +18,7 @@ from wellpanel.plans import (
     statistics,
     trends,
 )
+from wellpanel.runtime import settings
 from wellpanel.sources.tables import read_history, read_panel, read_snapshot, read_table
 
 
@@ -91,6 +92,15 @@ def test_all_the_work_of_a_job_is_in_proportion_to_the_panel(
     assert not re.search("Python|Pandas|CartesianProduct|NestedLoop", plan_of(result))
 
 
+def test_scores_are_shuffled_once_to_meet_regions_too_large_to_broadcast(spark, medium_dir):
+    n_rows = read_panel(spark, medium_dir).count()
+    # Enough for the best score of each continent and year, but not for a row per country.
+    limit = {"spark.sql.autoBroadcastJoinThreshold": "20kb"}
+    with settings(spark, limit), work_done(spark) as work:
+        regions.continent_most_frequent_leader(spark, medium_dir).collect()
+    assert work.rows_shuffled <= 1.2 * n_rows
+
+
 def test_a_delivery_is_parsed_once_and_each_kind_of_file_is_read_apart(spark, medium_dir, tmp_path):
     lines = read_table(spark, medium_dir, "csv_lines")
     n_lines = lines.count()

@@ -232,3 +232,20 @@ def test_a_rolling_mean_spans_calendar_years_and_counts_every_row(spark, any_sca
             *[("many", 2019, 60.0, 30), ("many", 2020, 65.0, 90)],
         ],
     )
+
+
+def test_many_leading_rows_win_one_year_and_incomplete_rows_none(spark, any_scale, tmp_path):
+    # The rows are made up for the test.
+    data_dir = write_tables(
+        tmp_path,
+        wellbeing_snapshot=[("many", "Asia"), *[("z", "Asia")] * 2, ("z",), (None, "Europe", 9)],
+        wellbeing_history=[
+            *[("many", 2018, 8), ("many", 2018, 1), ("many", 2019, 2)] * 30,
+            *[("z", 2018, 7), ("z", 2019, 7), ("z", 2020, 7), ("z", 2020, 7), ("", 2020, 1)],
+            *[("many", None, 9), ("many", 2017, None), (None, 2020, 9), ("Australia", 2020, 3)],
+        ],
+    )
+    assert_same_rows(
+        regions.continent_most_frequent_leader(spark, data_dir),
+        [("Asia", "z", 2), ("Not classified", "", 1), ("Oceania", "Australia", 1)],
+    )

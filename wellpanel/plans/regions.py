continent_most_frequent_leader: drop the grouping before the join

Symptom: continent_most_frequent_leader wrote and read 174 MB of shuffle for 0.06 GB of input.
Evidence: Scores were shuffled by country and year to take their maximum (84 MB), then by country to meet the regions (83 MB). Most countries have one row a year, so 3.72 of 4.24 million rows crossed both shuffles.
Fix: Scores meet the regions through lookup_join, which leaves the rows of hot countries where they were read and shuffles the regions once they outgrow the broadcast threshold. Repeats are merged among the leaders, by counting distinct years.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 742 -> 553 s, shuffle 1.94 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.53 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 369 -> 67 MB; at 6 GB of input CPU 2661 -> 1750 s, shuffle 11.82 -> 3.97 GB, spill 0.00 -> 0.00 GB, read 1.19 -> 3.21 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 470 -> 134 MB; with hot keys, at 1 GB of input CPU 659 -> 542 s, shuffle 1.65 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.62 GB, longest task 17 -> 8 s, peak JVM execution memory of a task 336 -> 67 MB.

@@ -15,7 +15,7 @@ from wellpanel.columns import (
     YEAR,
 )
 from wellpanel.operators import ranking
-from wellpanel.operators.joins import Lookup
+from wellpanel.operators.joins import Lookup, lookup_join
 from wellpanel.operators.labelling import country_regions, with_continent
 from wellpanel.operators.profile import value_counts
 from wellpanel.operators.series import complete
@@ -54,12 +54,11 @@ def continent_year_means(spark: SparkSession, data_dir: str) -> DataFrame:
 def continent_most_frequent_leader(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each continent, the country that was its happiest in the most years."""
     scores = complete(read_panel(spark, data_dir, SCORE_COLUMNS), *SCORE_COLUMNS)
-    # With one row per country and year no key is hot, so the regions need only a plain join.
-    best = scores.groupBy(COUNTRY, YEAR).agg(F.max(LADDER).alias(LADDER))
     regions = country_regions(read_snapshot(spark, data_dir, [COUNTRY, REGION]))
-    located = checkpoint(with_continent(best.join(regions, COUNTRY, "left")).drop(REGION))
+    located = checkpoint(with_continent(lookup_join(scores, regions, [COUNTRY])).drop(REGION))
     leaders = ranking.leaders(located, LADDER, [CONTINENT, YEAR])
-    wins = leaders.groupBy(CONTINENT, COUNTRY).agg(F.count("*").alias("wins"))
+    # Merging a year's repeated rows only here, among the leaders, saves a shuffle of the panel.
+    wins = leaders.groupBy(CONTINENT, COUNTRY).agg(F.count_distinct(YEAR).alias("wins"))
     return ranking.first_per_group(wins, [CONTINENT], ranking.best_first("wins")).drop("place")
 
 
